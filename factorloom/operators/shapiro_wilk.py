@@ -1,0 +1,90 @@
+"""The Shapiro-Wilk test of normality, in the approximation of Royston (1995), "Remark AS R94"."""
+
+import math
+from typing import NamedTuple
+
+from numpy.polynomial.polynomial import polyval
+from pyspark.sql import DataFrame, Row
+
+from factorloom.functions.sql import aggregate, derive, quoted
+from factorloom.functions.statistics import normal_quantile, varies
+from factorloom.operators.distribution import sorted_places
+
+# The paper's polynomials, constant term first: corrections of the two outermost weights, and the
+# mean and log deviation of the transformed statistic for up to 11 values and for more.
+_WEIGHT_CORRECTIONS = (
+    (0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056),
+    (0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633),
+)
+_FEW_BOUND = (-2.273, 0.459)
+_FEW_MEAN = (0.5440, -0.39978, 0.025054, -0.0006714)
+_FEW_LOG_SD = (1.3822, -0.77857, 0.062767, -0.0020322)
+_MANY_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
+_MANY_LOG_SD = (-0.4803, -0.082676, 0.0030302)
+
+# The p-value is calibrated up to this many values.
+MAX_VALUES = 5_000
+
+
+class ShapiroWilk(NamedTuple):
+    """The statistic and its p-value; None where they aren't defined."""
+
+    w: float | None
+    p: float | None
+
+
+def shapiro_wilk(steps: DataFrame, column: str) -> ShapiroWilk:
+    """Test the values of a stored ``ecdf``. It needs three values that aren't all equal."""
+    value = quoted(column)
+    positioned = derive(sorted_places(steps), _p="(place - 0.375D) / (n_valid + 0.25D)")
+    scored = derive(positioned, _m=normal_quantile("_p"), _depth="least(place, n_valid + 1 - place)")
+    sums = aggregate(
+        scored,
+        [],
+        n="count(*)",
+        varying=varies(value),
+        squares=f"var_pop({value}) * count(*)",
+        mm="sum(_m * _m)",
+        mx=f"covar_pop(_m, {value}) * count(*)",
+        outer_m="array(max(IF(_depth = 1, _m, NULL)), max(IF(_depth = 2, _m, NULL)))",
+        outer_range=f"array({_range_at(1, value)}, {_range_at(2, value)})",
+    ).first()
+    if sums.n < 3 or not sums.varying:
+        return ShapiroWilk(None, None)
+    w = min(_weighted_sum(sums) ** 2 / sums.squares, 1.0)
+    return ShapiroWilk(w, _p_value(w, sums.n) if sums.n <= MAX_VALUES else None)
+
+
+def _range_at(depth: int, value: str) -> str:
+    return f"sum(IF(_depth = {depth}, sign(_m) * {value}, 0))"
+
+
+def _weighted_sum(sums: Row) -> float:
+    """The weights are normal scores, except for the outermost one or two pairs."""
+    if sums.n == 3:
+        return math.sqrt(0.5) * sums.outer_range[0]
+    total, inner_mx, inner_mm, inner_share = 0.0, sums.mx, sums.mm, 1.0
+    for depth in range(2 if sums.n > 5 else 1):
+        m, width = sums.outer_m[depth], sums.outer_range[depth]
+        weight = m / math.sqrt(sums.mm) + float(polyval(sums.n**-0.5, _WEIGHT_CORRECTIONS[depth]))
+        total += weight * width
+        inner_mx -= m * width
+        inner_mm -= 2 * m * m
+        inner_share -= 2 * weight * weight
+    return total + inner_mx * math.sqrt(inner_share / inner_mm)
+
+
+def _p_value(w: float, n: int) -> float:
+    if w == 1:
+        return 1.0
+    if n == 3:
+        return max(0.0, 6 / math.pi * math.asin(math.sqrt(w)) - 2)
+    y = math.log(1 - w)
+    if n <= 11:
+        room = polyval(n, _FEW_BOUND) - y
+        if room <= 0:
+            return 0.0
+        y, mean, log_sd = -math.log(room), polyval(n, _FEW_MEAN), polyval(n, _FEW_LOG_SD)
+    else:
+        mean, log_sd = polyval(math.log(n), _MANY_MEAN), polyval(math.log(n), _MANY_LOG_SD)
+    return 0.5 * math.erfc((y - mean) / math.exp(log_sd) / math.sqrt(2))
