@@ -21,9 +21,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def double(value: float) -> str:
+def double(value: float | None) -> str:
     """A number as an exact SQL double; a bare ``0.8`` would be read as a decimal."""
-    return f"double('{float(value)!r}')"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def text(value: str) -> str:
@@ -51,6 +51,14 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def derive_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add or replace a costly column, such as a parsed one, so that it is evaluated once per row.
+
+    Spark copies a projected expression into every later filter on it, but not a generated one.
+    """
+    return derive(rows, **{name: f"explode(array({expression}))"})
+
+
 def project(rows: DataFrame, /, *keep: str, **expressions: str) -> DataFrame:
     """Keep the named columns and append one column per keyword."""
     return rows.selectExpr(*map(quoted, keep), *_aliased(expressions))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from factorloom.functions.numbers import clip
 from factorloom.functions.sql import double
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -47,10 +48,9 @@ def spread(value: str) -> str:
 
 
 def pearson(x: str, y: str) -> str:
-    """Aggregate: the correlation over rows with both values; NULL if either side is constant."""
-    paired_x, paired_y = f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})"
-    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({paired_x}) * stddev_pop({paired_y}))"
-    return f"IF({varies(paired_x)} AND {varies(paired_y)}, {ratio}, NULL)"
+    """Aggregate: the correlation of two values that are never NULL; NULL if either is constant."""
+    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return f"IF({varies(x)} AND {varies(y)}, {clip(ratio, '-1', '1')}, NULL)"
 
 
 def sample_skewness(n: str, g1: str) -> str:

@@ -16,10 +16,12 @@ import pyarrow.compute as pc
 
 
 class Request(NamedTuple):
-    """One correlation to append: its input column, window length and output columns."""
+    """One correlation to append: its input column, its window and its output columns."""
 
     factor: str
     window: int
+    min_pairs: int
+    lag: int
     output: str
     pairs_output: str | None = None
 
@@ -34,18 +36,18 @@ class _Part(NamedTuple):
 
 
 def append_correlations(
-    batches: Iterable[pa.RecordBatch], requests: Sequence[Request], min_pairs: int, lag: int
+    batches: Iterable[pa.RecordBatch], requests: Sequence[Request]
 ) -> Iterator[pa.RecordBatch]:
     """Correlate columns with ``next_return``, in batches sorted by ``ts_code`` and date."""
     for batch in _whole_series(batches):
         starts = _series_starts(batch)
         places = np.arange(batch.num_rows) - np.repeat(starts, np.diff(starts, append=batch.num_rows))
         parts = {window: _split(places, window) for window in {r.window for r in requests}}
-        label = _values(batch, "next_return", places, lag)
         for request in requests:
-            factor = _values(batch, request.factor, places, lag)
+            factor = _values(batch, request.factor, places, request.lag)
+            label = _values(batch, "next_return", places, request.lag)
             pairs, correlation = _correlate(factor, label, *parts[request.window])
-            missing = (pairs < min_pairs) | np.isnan(correlation)
+            missing = (pairs < request.min_pairs) | np.isnan(correlation)
             batch = batch.append_column(request.output, pa.array(correlation, mask=missing))
             if request.pairs_output:
                 batch = batch.append_column(request.pairs_output, pa.array(pairs, pa.int64()))

@@ -1,14 +1,12 @@
 """Principal components of the factors, to show how many separate bets they hold."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame
 
-from factorloom.functions.sql import aggregate, quoted
-from factorloom.functions.statistics import varies
-from factorloom.models.linear import symmetric
+from factorloom.functions.sql import project
+from factorloom.operators.evaluation import column_correlations
 from factorloom.operators.factors import factor_names
+from factorloom.operators.panel import drop_missing
 from factorloom.sources.scratch import small_frame
 
 _LOADINGS = {"component": "int", "factor": "string", "eigenvalue": "double", "loading": "double"}
@@ -20,22 +18,16 @@ def principal_components(factors: DataFrame) -> DataFrame:
     Each vector's largest entry is positive. There are no rows if any factor is constant.
     """
     names = factor_names(factors)
-    columns = list(map(quoted, names))
-    covariances = (f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2))
-    found = aggregate(
-        factors.dropna(subset=columns),
-        [],
-        varying=" AND ".join(map(varies, columns)),
-        covariances=f"array({', '.join(covariances)})",
-    ).first()
+    matrix = np.eye(len(names))
+    for pair in column_correlations(drop_missing(project(factors, *names))).collect():
+        a, b = names.index(pair.factor_a), names.index(pair.factor_b)
+        matrix[a, b] = matrix[b, a] = pair.correlation
 
     records = []
-    if found.varying:
-        covariance = symmetric(found.covariances)
-        deviations = np.sqrt(covariance.diagonal())
-        eigenvalues, vectors = np.linalg.eigh(covariance / np.outer(deviations, deviations))
+    if np.isfinite(matrix).all():
+        eigenvalues, vectors = np.linalg.eigh(matrix)
         for component, index in enumerate(np.argsort(-eigenvalues), start=1):
             vector = vectors[:, index] * np.sign(max(vectors[:, index], key=abs))
-            loadings = zip(names, vector.tolist(), strict=True)
-            records += [(component, name, float(eigenvalues[index]), value) for name, value in loadings]
+            for name, loading in zip(names, vector.tolist(), strict=True):
+                records.append((component, name, float(eigenvalues[index]), loading))
     return small_frame(factors.sparkSession, records, _LOADINGS)

@@ -134,7 +134,7 @@ def account_performance(
 def performance_summary(accounts: DataFrame, by: Sequence[str] = (), places: int = 4) -> DataFrame:
     """The rounded means of the measures across accounts. Accounts without a value are skipped."""
     means = {name: f"bround(avg({name}), {places})" for name in (*RETURN_MEASURES, "sharpe_ratio")}
-    return aggregate(accounts, by, n_funds="count(*)", n_buys="sum(n_buys)", **means)
+    return aggregate(accounts, by, n_funds="count(*)", n_buys="nvl(sum(n_buys), 0)", **means)
 
 
 class Backtest:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from factorloom.functions.dates import month_label
-from factorloom.functions.sql import aggregate, derive, double, project, quoted
+from factorloom.functions.sql import aggregate, derive, double, project, quoted, stack, text
 from factorloom.functions.statistics import (
     normal_quantile,
     omnibus_k2,
@@ -40,10 +40,12 @@ def with_periods(rows: DataFrame) -> DataFrame:
     return derive(rows, period=f"explode(array('all', {month_label('trade_date')}))")
 
 
-def missing_profile(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_total``, ``n_valid``, ``n_missing`` and ``missing_share``."""
-    counts = aggregate(rows, by, n_total="count(*)", n_valid=f"count({quoted(column)})")
-    return derive(counts, **_MISSING)
+def missing_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per ``column_name``: ``n_total``, ``n_valid``, ``n_missing`` and ``missing_share``."""
+    valid = {f"_valid{index}": f"count({quoted(name)})" for index, name in enumerate(columns)}
+    counts = aggregate(rows, by, _total="count(*)", **valid)
+    cases = [(text(name), "_total", count) for name, count in zip(columns, valid, strict=True)]
+    return derive(stack(counts, by, ["column_name", "n_total", "n_valid"], cases), **_MISSING)
 
 
 def shape_moments(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

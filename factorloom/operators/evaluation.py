@@ -18,8 +18,9 @@ from factorloom.operators.calendar import Calendar
 from factorloom.operators.cross_section import leaders, rank_bucket, spearman, top_n, z_column, zscore
 from factorloom.operators.factors import LABEL, factor_names
 from factorloom.operators.groups import Groups
+from factorloom.operators.ic import rolling_ic_variants
 from factorloom.operators.panel import drop_missing, union_batches, with_all_cases
-from factorloom.operators.scoring import score_factors
+from factorloom.operators.scoring import composite_score
 from factorloom.operators.signals import robust_scores
 from factorloom.settings import IcRule, SignalRule
 from factorloom.sources.schemas import KEYS
@@ -110,16 +111,24 @@ def score_stability(scores: DataFrame, dates: Groups, n: int = 10) -> DataFrame:
     ).where("prev_date IS NOT NULL")
 
 
-def lookahead_bias(factors: DataFrame, n: int = 10, rule: IcRule = IcRule()) -> DataFrame:
-    """Per month, the next return of all scored rows and of the best ``n``, with and without look-ahead."""
+def scores_by_lag(factors: DataFrame, rule: IcRule = IcRule()) -> dict[int, DataFrame]:
+    """The scores and labels with look-ahead (lag 0) and without (lag 1), computed in one pass."""
+    names, rules = factor_names(factors), {lag: replace(rule, lag=lag) for lag in (0, 1)}
+    scores = zscore(rolling_ic_variants(factors, names, rules), names, factors)
+    for lag in rules:
+        scores = composite_score(scores, names, lag).withColumnRenamed("etf_score", f"score{lag}")
+    stored = materialize(project(scores, *KEYS, LABEL, *(f"score{lag}" for lag in rules)))
+    return {lag: project(stored, *KEYS, LABEL, etf_score=f"score{lag}") for lag in rules}
 
-    def outcomes(lag: int) -> DataFrame:
-        scores = score_factors(factors, rule=replace(rule, lag=lag)).where("etf_score IS NOT NULL")
-        picks = top_n(materialize(project(scores, "trade_date", "etf_score", LABEL)), "etf_score", n)
-        return derive(picks, ic_lag=str(lag), period=month_label("trade_date"))
 
+def lookahead_bias(factors: DataFrame, n: int = 10, rule: IcRule = IcRule()) -> DataFrame:
+    """Per month, the next return of all scored rows and of the best ``n``, with and without look-ahead."""
+    picks = [
+        derive(top_n(drop_missing(scores, ["etf_score"]), "etf_score", n), ic_lag=str(lag))
+        for lag, scores in scores_by_lag(factors, rule).items()
+    ]
     return aggregate(
-        drop_missing(union_batches(outcomes(0), outcomes(1)), [LABEL]),
+        derive(drop_missing(union_batches(*picks), [LABEL]), period=month_label("trade_date")),
         ["ic_lag", "period"],
         n_scored="count(*)",
         mean_return=f"avg({LABEL})",
@@ -131,16 +140,17 @@ def lookahead_bias(factors: DataFrame, n: int = 10, rule: IcRule = IcRule()) ->
 def factor_correlations(factors: DataFrame) -> DataFrame:
     """The correlation of the per-date z-scores of each two factors, over the rows that have both."""
     names = sorted(factor_names(factors))
-    case, pairs = {"factor_a": "string", "factor_b": "string"}, list(combinations(names, 2))
-    values = stack(
-        zscore(factors, names),
-        [],
-        [*case, "_a", "_b"],
-        [(text(a), text(b), quoted(z_column(a)), quoted(z_column(b))) for a, b in pairs],
-    )
-    complete = values.where("_a IS NOT NULL AND _b IS NOT NULL")
-    summary = aggregate(complete, list(case), n_pairs="count(*)", correlation=pearson("_a", "_b"))
-    return with_all_cases(summary, pairs, case, ["n_pairs"])
+    standardised = project(zscore(factors, names), **{name: quoted(z_column(name)) for name in names})
+    return column_correlations(standardised)
+
+
+def column_correlations(rows: DataFrame) -> DataFrame:
+    """The correlation of each two columns over the rows that have both; NULL if one is constant."""
+    pairs = list(combinations(rows.columns, 2))
+    cases = [(number, quoted(a), quoted(b)) for number, (a, b) in enumerate(pairs)]
+    values = stack(rows, [], ["_case", "a", "b"], cases).where("a IS NOT NULL AND b IS NOT NULL")
+    summary = aggregate(values, ["_case"], n_pairs="count(*)", correlation=pearson("a", "b"))
+    return with_all_cases(summary, pairs, {"factor_a": "string", "factor_b": "string"}, ["n_pairs"])
 
 
 def _next_returns(bars: DataFrame) -> DataFrame:

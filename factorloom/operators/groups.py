@@ -20,8 +20,11 @@ from factorloom.sources.scratch import materialize
 ASCENDING_RANK = "((_below + _upto + 1) / 2)"
 DESCENDING_RANK = "(_n - (_below + _upto - 1) / 2)"
 
-_MIN_SLICE_ROWS = 512
-_MIN_SLICES = 48
+# A group is kept whole while it has no more than this share of all rows, or is tiny anyway.
+_MAX_WHOLE_SHARE = 0.02
+_TINY_ROWS = 512
+
+_WANTED_SLICES = 1_024
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 
@@ -35,10 +38,11 @@ def measure_groups(rows: DataFrame, by: Sequence[str] = ()) -> "Groups":
     sizes = aggregate(rows, by, size="count(*)")
     n_groups, total, largest = sizes.selectExpr("count(*)", "sum(size)", "max(size)").first()
     total, largest = total or 0, largest or 0
-    limit = min(task_rows(rows.sparkSession), max(_MIN_SLICE_ROWS, total // _MIN_SLICES))
-    if by and largest <= limit:
+    per_task = task_rows(rows.sparkSession)
+    if by and largest <= min(per_task, max(_TINY_ROWS, total * _MAX_WHOLE_SHARE)):
         return WholeGroups(tuple(by), n_groups)
-    return SlicedGroups(tuple(by), n_groups, max(limit, total // _MAX_SLICES))
+    slice_rows = min(per_task, max(_TINY_ROWS, total // _WANTED_SLICES))
+    return SlicedGroups(tuple(by), n_groups, max(slice_rows, total // _MAX_SLICES))
 
 
 @dataclass(frozen=True)

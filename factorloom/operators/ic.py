@@ -3,7 +3,8 @@
 An IC here is a Pearson correlation over time within a fund, not across funds within a date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
@@ -18,17 +19,39 @@ from factorloom.settings import IcRule
 from factorloom.sources.schemas import KEYS
 
 
-def ic_column(factor: str) -> str:
+def ic_column(factor: str, variant: object = "") -> str:
     """The name of a factor's IC in a wide table."""
-    return f"{factor}_ic"
+    return f"{factor}_ic{variant}"
 
 
 def rolling_ic(
     factors: DataFrame, names: Sequence[str] | None = None, rule: IcRule = IcRule()
 ) -> DataFrame:
     """Add an IC column per factor. It is NULL with too few pairs, or if either side is constant."""
-    names = factor_names(factors) if names is None else names
-    return _correlated(factors, [Request(name, rule.window, ic_column(name)) for name in names], rule)
+    return rolling_ic_variants(factors, factor_names(factors) if names is None else names, {"": rule})
+
+
+def rolling_ic_variants(
+    factors: DataFrame, names: Sequence[str], rules: Mapping[object, IcRule], pairs: bool = False
+) -> DataFrame:
+    """Add the ICs under several named rules in one pass, and optionally ``<IC column>_pairs``.
+
+    Spark drops the shuffle and the sort when the rows come straight from a series window.
+    """
+    labelled = with_next_return(factors)
+    # mapInArrow can't take a column whose name has a dot, so the factors go in under their position.
+    inputs = {name: f"_factor{index}" for index, name in enumerate(names)}
+    series = labelled.withColumnsRenamed(inputs).repartition("ts_code").sortWithinPartitions(*KEYS)
+    requests, schema = [], StructType(list(series.schema))
+    for name, (variant, rule) in product(names, rules.items()):
+        output = ic_column(name, variant)
+        pairs_output = f"{output}_pairs" if pairs else None
+        requests.append(Request(inputs[name], rule.window, rule.min_pairs, rule.lag, output, pairs_output))
+        schema.add(output, DoubleType())
+        if pairs_output:
+            schema.add(pairs_output, LongType())
+    correlated = series.mapInArrow(partial(append_correlations, requests=requests), schema)
+    return correlated.withColumnsRenamed({alias: name for name, alias in inputs.items()})
 
 
 def ic_to_long(wide: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -56,46 +79,25 @@ def ic_table(factors: DataFrame, rule: IcRule = IcRule()) -> DataFrame:
 
 def ic_table_with_pairs(factors: DataFrame, rule: IcRule = IcRule()) -> DataFrame:
     """``ic_table`` with ``n_pairs``, the number of rows that each IC rests on."""
-    requests = [
-        Request(name, rule.window, ic_column(name), f"{name}_pairs") for name in factor_names(factors)
-    ]
-    cases = [(text(r.factor), quoted(r.pairs_output), quoted(r.output)) for r in requests]
-    long = stack(_correlated(factors, requests, rule), KEYS, ["factor", "n_pairs", "ts_ic"], cases)
-    return long.where("ts_ic IS NOT NULL")
+    names = factor_names(factors)
+    wide = rolling_ic_variants(factors, names, {"": rule}, pairs=True)
+    cases = [(text(n), quoted(f"{ic_column(n)}_pairs"), quoted(ic_column(n))) for n in names]
+    return stack(wide, KEYS, ["factor", "n_pairs", "ts_ic"], cases).where("ts_ic IS NOT NULL")
 
 
 def ic_window_sweep(factors: DataFrame, windows: Sequence[int], rule: IcRule = IcRule()) -> DataFrame:
-    """Summarise each factor's ICs under several window lengths, in one pass over the funds."""
+    """Summarise each factor's ICs under several window lengths."""
     names = factor_names(factors)
-    requests = [Request(name, w, f"{name}_ic{w}") for name, w in product(names, windows)]
-    sums = {"n": "count({})", "sum": "sum({})", "squares": "sum({0} * {0})", "size": "sum(abs({}))"}
-    per_fund = aggregate(
-        _correlated(factors, requests, rule),
-        ["ts_code"],
-        **{f"{r.output}_{s}": sql.format(quoted(r.output)) for r in requests for s, sql in sums.items()},
-    )
-    cases = [(text(r.factor), r.window, *(quoted(f"{r.output}_{s}") for s in sums)) for r in requests]
-    case = {"factor": "string", "window_rows": "int"}
+    wide = rolling_ic_variants(factors, names, {w: replace(rule, window=w) for w in windows})
+    cases = list(product(names, windows))
+    ics = stack(wide, ["ts_code"], ["_case", "ic"], enumerate(quoted(ic_column(*c)) for c in cases))
     summary = aggregate(
-        stack(per_fund, [], [*case, *sums], cases).where("n > 0"),
-        list(case),
-        n_ics="sum(n)",
-        n_funds="count(*)",
-        mean_ic="sum(sum) / sum(n)",
-        sd_ic="sqrt(try_divide(greatest(sum(squares) - pow(sum(sum), 2) / sum(n), 0), sum(n) - 1))",
-        mean_abs_ic="sum(size) / sum(n)",
+        ics.where("ic IS NOT NULL"),
+        ["_case"],
+        n_ics="count(*)",
+        n_funds="count(DISTINCT ts_code)",
+        mean_ic="avg(ic)",
+        sd_ic="stddev_samp(ic)",
+        mean_abs_ic="avg(abs(ic))",
     )
-    return with_all_cases(summary, product(names, windows), case, ["n_ics", "n_funds"])
-
-
-def _correlated(factors: DataFrame, requests: Sequence[Request], rule: IcRule) -> DataFrame:
-    """Spark drops the shuffle and the sort when the rows come straight from a series window."""
-    labelled = with_next_return(factors)
-    schema = StructType(list(labelled.schema))
-    for request in requests:
-        schema.add(request.output, DoubleType())
-        if request.pairs_output:
-            schema.add(request.pairs_output, LongType())
-    series = labelled.repartition("ts_code").sortWithinPartitions(*KEYS)
-    kernel = partial(append_correlations, requests=requests, min_pairs=rule.min_pairs, lag=rule.lag)
-    return series.mapInArrow(kernel, schema)
+    return with_all_cases(summary, cases, {"factor": "string", "window_rows": "int"}, ["n_ics", "n_funds"])

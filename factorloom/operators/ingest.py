@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from factorloom.functions.dates import parse_trade_date, shift_date, utc_date
-from factorloom.functions.sql import aggregate, day, derive, project, quoted, text
+from factorloom.functions.sql import aggregate, day, derive, derive_once, project, quoted, text
 from factorloom.operators.constituents import attach_fund
 from factorloom.operators.panel import (
     conform,
@@ -28,10 +28,10 @@ STOCK_HISTORY_DAYS = 365
 
 def typed_feed(feed: DataFrame) -> DataFrame:
     """Every landed row, with a date or NULL, finite numbers, and the requested code if it has none."""
-    columns = {"trade_date": parse_trade_date("trade_date")}
     if "request_code" in feed.columns:
-        columns["ts_code"] = "nvl(ts_code, request_code)" if "ts_code" in feed.columns else "request_code"
-    return with_finite_numbers(derive(feed, **columns))
+        delivered = "ts_code" if "ts_code" in feed.columns else "NULL"
+        feed = derive(feed, ts_code=f"nvl({delivered}, request_code)")
+    return with_finite_numbers(derive_once(feed, "trade_date", parse_trade_date("trade_date")))
 
 
 def readable_bars(feed: DataFrame) -> DataFrame:

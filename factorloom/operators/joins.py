@@ -50,7 +50,7 @@ def join_hot(
 class GroupFigures:
     """A table with one row per group, computed once so that it can be attached to the groups' rows.
 
-    Without ``by`` it is a single row, attached as literals. It is broadcast if the caller knows
+    Without ``by`` it is a single row, attached as a constant. It is broadcast if the caller knows
     its size to be ``bounded`` or if it is counted and found small, and joined otherwise.
     """
 
@@ -63,9 +63,8 @@ class GroupFigures:
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the figures of each row's group; NULL if it has none. NULL keys form a group too."""
         if not self.by:
-            values = self.rows.first() or [None] * len(self.rows.columns)
-            fields = zip(self.rows.schema, values, strict=True)
-            return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in fields})
+            only_row = self.rows.selectExpr("struct(*)").scalar()
+            return rows.withColumn("_figures", only_row).selectExpr("* EXCEPT (_figures)", "_figures.*")
 
         group = f"struct({', '.join(map(quoted, self.by))})"
         keyed, figures = derive(rows, _group=group), derive(self.rows, _group=group).drop(*self.by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.codes import is_code
 from factorloom.functions.dates import parse_compact_date
 from factorloom.functions.numbers import finite_or_null
-from factorloom.functions.sql import aggregate, derive, project, quoted, text
+from factorloom.functions.sql import aggregate, derive, derive_once, project, quoted, text
 from factorloom.operators.calendar import Calendar
 from factorloom.sources.schemas import KEYS, Schema
 from factorloom.sources.scratch import small_frame
@@ -50,7 +50,7 @@ def typed_panel(stored: DataFrame) -> DataFrame:
     Text dates must be ``yyyyMMdd``; rows with any other text, or without a code, are left out.
     """
     if dict(stored.dtypes)["trade_date"] == "string":
-        stored = derive(stored, trade_date=parse_compact_date("trade_date"))
+        stored = derive_once(stored, "trade_date", parse_compact_date("trade_date"))
     return with_finite_numbers(drop_missing(stored, KEYS))
 
 
@@ -98,9 +98,14 @@ def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = KEYS) ->
 def with_all_cases(
     summary: DataFrame, cases: Iterable[Sequence], schema: Schema, counts: Sequence[str]
 ) -> DataFrame:
-    """Give a report one row per case. A case without data has zero ``counts`` and NULL otherwise."""
-    every_case = small_frame(summary.sparkSession, cases, schema)
-    return every_case.join(summary, list(schema), "left").fillna(0, list(counts))
+    """Give a report one row per case. A case without data has zero ``counts`` and NULL otherwise.
+
+    ``summary`` names its cases by the columns of ``schema``, or by their position as ``_case``.
+    """
+    numbered = [(number, *case) for number, case in enumerate(cases)]
+    every_case = small_frame(summary.sparkSession, numbered, {"_case": "int", **schema})
+    key = ["_case"] if "_case" in summary.columns else list(schema)
+    return every_case.join(F.broadcast(summary), key, "left").drop("_case").fillna(0, list(counts))
 
 
 def self_mapped_rows(rows: DataFrame, left: str = "etf_code", right: str = "ts_code") -> DataFrame:

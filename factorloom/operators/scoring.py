@@ -12,13 +12,13 @@ from factorloom.settings import IcRule
 from factorloom.sources.schemas import KEYS
 
 
-def composite_score(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def composite_score(rows: DataFrame, names: Sequence[str], ic_variant: object = "") -> DataFrame:
     """Add ``etf_score``, the sum of z-score times IC over the ``n_terms`` factors that have both.
 
     Weights keep their sign and aren't normalised. The score is NULL without any term. A factor
     that lacks either column is skipped.
     """
-    pairs = [(z_column(name), ic_column(name)) for name in names]
+    pairs = [(z_column(name), ic_column(name, ic_variant)) for name in names]
     terms = [f"{quoted(z)} * {quoted(ic)}" for z, ic in pairs if {z, ic} <= set(rows.columns)]
     counted = derive(rows, n_terms=" + ".join(["0", *(f"int({t} IS NOT NULL)" for t in terms)]))
     total = " + ".join(["0D", *(f"coalesce({term}, 0D)" for term in terms)])

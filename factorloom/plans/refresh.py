@@ -16,8 +16,9 @@ from factorloom.operators.factors import LOOKBACK_BARS, add_factors, factor_name
 from factorloom.operators.ic import ic_to_long, rolling_ic
 from factorloom.operators.panel import clean_panel, typed_panel, universe
 from factorloom.operators.scoring import score_table
+from factorloom.operators.signals import signal_table
 from factorloom.plans.loads import update_bars, update_stock_bars
-from factorloom.settings import IcRule
+from factorloom.settings import IcRule, SignalRule
 from factorloom.sources.schemas import FACTORS, KEYS, LOSS_RATIOS, no_rows
 from factorloom.sources.scratch import materialize, pin, scratch_scope
 from factorloom.sources.tables import Load, Table
@@ -33,12 +34,17 @@ def nightly_stock_run(warehouse: Warehouse, feed: DataFrame, mapping: DataFrame,
 
 
 def nightly_fund_run(
-    warehouse: Warehouse, feed: DataFrame, industry_funds: DataFrame, as_of: dt.date, rule: IcRule = IcRule()
+    warehouse: Warehouse,
+    feed: DataFrame,
+    industry_funds: DataFrame,
+    as_of: dt.date,
+    ic_rule: IcRule = IcRule(),
+    signal_rule: SignalRule = SignalRule(),
 ) -> Load:
-    """Load the night's fund bars and bring the factor, IC and score tables up to date."""
+    """Load the night's fund bars and bring the tables of the factor model up to date."""
     load = update_bars(warehouse.fund_bars, feed, universe(industry_funds, "etf_code"), as_of)
     refresh_factors(warehouse)
-    refresh_scores(warehouse, rule)
+    refresh_scores(warehouse, ic_rule, signal_rule)
     return load
 
 
@@ -74,31 +80,42 @@ def refresh_factors(warehouse: Warehouse) -> None:
         warehouse.fund_bars.follow("factors", merge)
 
 
-def refresh_scores(warehouse: Warehouse, rule: IcRule = IcRule()) -> None:
-    """Upsert ICs and scores once the factors are up to date.
+def refresh_scores(
+    warehouse: Warehouse, ic_rule: IcRule = IcRule(), signal_rule: SignalRule = SignalRule()
+) -> None:
+    """Upsert ICs and scores, and signals if they are stored, once the factors are up to date.
 
     ICs change from the row before a fund's earliest new bar, which now has a next return. Scores
     change on those rows, and for all funds on the dates where any factor value has changed.
     """
 
     def merge(loaded: DataFrame) -> None:
-        factors, ics = warehouse.factors.as_stored(), warehouse.ics
+        factors = warehouse.factors.as_stored()
         names = factor_names(factors.read())
-        history = _with_history(factors, loaded, rule.window + rule.lag)
-        with_ics = rolling_ic(derive(history, next_date=indicators.later("trade_date")), names, rule)
+        history = _with_history(factors, loaded, ic_rule.window + ic_rule.lag)
+        with_ics = rolling_ic(derive(history, next_date=indicators.later("trade_date")), names, ic_rule)
         revised = materialize(with_ics.where("nvl(next_date, trade_date) >= since"))
-        ics.upsert(ic_to_long(revised, names), scope=project(revised, *KEYS))
+        warehouse.ics.upsert(ic_to_long(revised, names), scope=project(revised, *KEYS))
 
         dates = pin(aggregate(revised, ["trade_date"], restandardised="max(trade_date >= since)"))
-        inputs = [join_daily(table.read_beside(dates), dates, "left_semi") for table in (factors, ics)]
-        scores = join_daily(score_table(*inputs), dates)
-        flagged = scores.join(project(revised, *KEYS, reweighted="true"), list(KEYS), "left")
+        scores = score_table(rows_on_dates(factors, dates), rows_on_dates(warehouse.ics, dates))
+        flagged = join_daily(scores, dates).join(project(revised, *KEYS, reweighted="true"), list(KEYS), "left")
         warehouse.scores.upsert(materialize(flagged.where("restandardised OR reweighted")))
 
+        warehouse.signals.finish_rewrites()
+        if warehouse.signals.exists():
+            signals = signal_table(rows_on_dates(warehouse.scores, dates), signal_rule)
+            warehouse.signals.upsert(materialize(signals))
+
     with scratch_scope():
         warehouse.fund_bars.follow("scores", merge)
 
 
+def rows_on_dates(table: Table, dates: DataFrame) -> DataFrame:
+    """The stored rows of some dates, read from their partitions only."""
+    return join_daily(table.read_beside(dates), dates, "left_semi")
+
+
 def _with_history(table: Table, loaded: DataFrame, n_rows: int, counted: str = "true") -> DataFrame:
     """Each loaded fund's stored rows from its earliest loaded date, ``since``, and ``n_rows`` before.
 

@@ -9,7 +9,7 @@ from factorloom.operators import backtest, distribution
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.cross_section import top_n
 from factorloom.operators.joins import GroupFigures
-from factorloom.operators.panel import checked_panel, common_keys, with_all_cases
+from factorloom.operators.panel import checked_panel, common_keys, typed_panel, with_all_cases
 from factorloom.plans.parallel import side_by_side
 from factorloom.settings import TradingRule
 from factorloom.sources.csv import read_export
@@ -31,15 +31,8 @@ def backtest_report(
 
     It fails if the exports give two different prices or scores for one fund and date.
     """
-
-    def load(export: Folder, schema: Schema, columns: tuple[str, ...]) -> DataFrame:
-        return materialize(checked_panel(read_export(export, schema, ["ts_code"]), columns))
-
-    prices, signals = side_by_side(
-        target.spark,
-        lambda: load(price_export, FUND_BARS, ("close",)),
-        lambda: load(signal_export, SIGNALS, PICK_RULES),
-    )
+    prices = typed_panel(read_export(price_export, FUND_BARS, ["ts_code"]))
+    signals = materialize(checked_panel(read_export(signal_export, SIGNALS, ["ts_code"]), PICK_RULES))
     picks = signals
     for name in PICK_RULES:
         picks = top_n(picks, name, rule.picks, f"by_{name}")
@@ -90,7 +83,7 @@ def _write_profile(scores: DataFrame, folder: Folder) -> DataFrame:
     box = publish(distribution.box_summary(scores, _SCORE, fences), folder / "box")
     named = {f"{figure}_score": f"{figure}_value" for figure in ("mean", "sd", "min", "max")}
     report = project(
-        derive(profile.attach(box), **named),
+        derive(profile.attach(box.drop("n_valid")), **named),
         *("n_total", "n_valid", "n_missing", "missing_share"),
         *named,
         *(f"p{percent:02d}" for percent in distribution.PERCENTS),

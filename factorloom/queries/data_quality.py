@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.functions.sql import project
+from factorloom.functions.sql import project, text
 from factorloom.operators import distribution, quality
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.panel import drop_missing
+from factorloom.operators.panel import drop_missing, union_batches
 from factorloom.plans import checks
 from factorloom.queries.inputs import Inputs
 from factorloom.queries.loading import unified_feed_bars
-from factorloom.sources.schemas import KEYS
+from factorloom.sources.schemas import BAR_NUMBERS, KEYS
 
 
 def stock_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,17 @@ def fund_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fund_code_coverage(*tables)
 
 
+def missing_bar_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each number of the stored fund and stock bars is missing, which blanks factors."""
+    inputs = Inputs(spark, data_dir)
+    tables = {"fund_bars": inputs.panel("fund_bars"), "stock_bars": inputs.typed("stock_bars")}
+    profiles = [
+        distribution.missing_profile(bars, BAR_NUMBERS).selectExpr(f"{text(name)} AS source_table", "*")
+        for name, bars in tables.items()
+    ]
+    return union_batches(*profiles)
+
+
 def stock_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each stock's history, which stretch its row-counted windows."""
     bars = Inputs(spark, data_dir).typed("stock_bars")

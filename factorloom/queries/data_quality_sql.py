@@ -1,6 +1,13 @@
 """The results of the data checks, in DuckDB SQL."""
 
-from factorloom.queries.inputs_sql import FUND_PANEL, LISTED_FUNDS, SCORE_PANEL, STOCK_FEED, STOCK_FUNDS
+from factorloom.queries.inputs_sql import (
+    FUND_PANEL,
+    LISTED_FUNDS,
+    SCORE_PANEL,
+    STOCK_FEED,
+    STOCK_FUNDS,
+    STOCK_PANEL,
+)
 from factorloom.sources.schemas import BAR_NUMBERS
 
 STOCK_FEED_VALIDATION = f"""
@@ -31,6 +38,15 @@ WITH codes AS (
 )
 SELECT *, n_bar_dates > 0 AND n_score_dates > 0 AS in_both FROM counted"""
 
+MISSING_BAR_NUMBERS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS source_table, '{name}' AS column_name, count(*) AS n_total, count({name}) AS n_valid,
+           n_total - n_valid AS n_missing, n_missing / nullif(n_total, 0) AS missing_share
+    FROM ({panel})"""
+    for table, panel in (("fund_bars", FUND_PANEL), ("stock_bars", STOCK_PANEL))
+    for name in BAR_NUMBERS
+)
+
 STOCK_BAR_GAPS = """
 WITH steps AS (
     SELECT ts_code, trade_date AS next_date,

@@ -4,11 +4,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.functions.sql import project, quoted, stack, text
+from factorloom.functions.sql import derive, double, project, quoted, stack, text
 from factorloom.models.huber import huber_center
 from factorloom.operators import distribution
 from factorloom.operators.factors import factor_names
 from factorloom.operators.panel import drop_missing, seeded_sample, with_all_cases
+from factorloom.operators.shapiro_wilk import shapiro_wilk
 from factorloom.plans import reports
 from factorloom.queries.inputs import AS_OF, Inputs
 from factorloom.sources.csv import write_csv
@@ -39,6 +40,14 @@ def score_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeded_sample(drop_missing(Inputs(spark, data_dir).read("outside_scores")))
 
 
+def score_sample_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Shapiro-Wilk and K² tests on ``score_sample``; on all scores they would reject any flaw."""
+    sample = materialize(score_sample(spark, data_dir))
+    test = shapiro_wilk(materialize(distribution.ecdf(sample, _SCORE)), _SCORE)
+    moments = distribution.normality_k2(sample, _SCORE).withColumnsRenamed(_SCORE_NAMES)
+    return derive(moments, shapiro_w=double(test.w), shapiro_p=double(test.p))
+
+
 def score_normality_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """How normal each date's scores are, and so whether z-score limits can be trusted."""
     scores = drop_missing(Inputs(spark, data_dir).scores())

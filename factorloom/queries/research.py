@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.operators import evaluation, ic
+from factorloom.operators import backtest, evaluation, ic
+from factorloom.operators.cross_section import leaders
+from factorloom.operators.panel import union_batches
 from factorloom.queries.inputs import Inputs
 
 HORIZONS = (1, 7, 21)
@@ -42,6 +44,17 @@ def lookahead_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.lookahead_bias(Inputs(spark, data_dir).factors())
 
 
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole strategy, from bars to the backtest of its own ten best, with and without look-ahead."""
+    inputs = Inputs(spark, data_dir)
+    prices, summaries = inputs.typed("fund_bars"), []
+    for lag, scores in evaluation.scores_by_lag(inputs.factors()).items():
+        accounts = backtest.Backtest(prices, scores, leaders(scores, "etf_score")).performance()
+        summary = backtest.performance_summary(accounts)
+        summaries.append(summary.selectExpr(f"{lag} AS ic_lag", "*"))
+    return union_batches(*summaries)
+
+
 def ic_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors' predictive power and its steadiness under four window lengths."""
     return ic.ic_window_sweep(Inputs(spark, data_dir).factors(), IC_WINDOWS)

@@ -4,7 +4,7 @@ from itertools import combinations
 
 from factorloom.queries.inputs_sql import FINITE_SCORES, FUND_PANEL, average_rank, correlation
 from factorloom.queries.scoring_sql import FACTOR_TABLE, FACTOR_TERMS, labelled, scores_of, terms_of
-from factorloom.queries.trading_sql import signals_of, top_picks
+from factorloom.queries.trading_sql import signals_of, summary_of, top_picks
 from factorloom.sources.schemas import BAR_FACTORS
 
 
@@ -76,6 +76,10 @@ LOOKAHEAD_BIAS_REPORT = " UNION ALL ".join(
     for lag in (0, 1)
 )
 
+MODEL_BACKTEST = " UNION ALL ".join(
+    f"SELECT {lag} AS ic_lag, * FROM ({summary_of(top_picks(scores_of(FACTOR_TABLE, lag)))})" for lag in (0, 1)
+)
+
 IC_WINDOW_SWEEP = " UNION ALL ".join(
     f"""
     SELECT factor, {window} AS window_rows, count(ts_ic) AS n_ics, count(DISTINCT ts_code) AS n_funds,

@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.functions import indicators
+from factorloom.functions.numbers import relative_change
 from factorloom.functions.sql import project
 from factorloom.operators import factors, ic, scoring
 from factorloom.operators.constituents import loss_ratio
@@ -12,7 +14,7 @@ from factorloom.plans import factor_model, refresh
 from factorloom.plans.parallel import side_by_side
 from factorloom.queries.inputs import AS_OF, Inputs
 from factorloom.settings import IcRule
-from factorloom.sources.schemas import KEYS
+from factorloom.sources.schemas import BAR_FACTORS, KEYS
 from factorloom.sources.warehouse import Warehouse
 
 
@@ -24,6 +26,19 @@ def factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.factors.read()
 
 
+def fund_trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind the factors and their label, to trace a surprising value back to its bars."""
+    return project(
+        Inputs(spark, data_dir).panel("fund_bars"),
+        *KEYS,
+        "close",
+        daily_return=indicators.daily_return(),
+        average_5d=indicators.moving_average(5),
+        average_10d=indicators.moving_average(10),
+        next_return=relative_change(indicators.later("close"), "close"),
+    )
+
+
 def factors_with_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored factor table with the constituents' loss ratio as a ninth factor."""
     inputs = Inputs(spark, data_dir)
@@ -42,6 +57,12 @@ def ic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.ics.read()
 
 
+def ic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of the composite score side by side: one IC column per factor, for every bar."""
+    wide = ic.rolling_ic(Inputs(spark, data_dir).factors())
+    return project(wide, *KEYS, *map(ic.ic_column, BAR_FACTORS))
+
+
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and exported daily scores, built from the stored factors and ICs."""
     inputs = Inputs(spark, data_dir)
@@ -75,8 +96,10 @@ def custom_factor_ic(spark: SparkSession, data_dir: str) -> DataFrame:
 def extended_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from the bar factors, the loss ratio and the user's own factors together."""
     inputs = Inputs(spark, data_dir)
-    nine = factors.factors_with_loss(inputs.factors(), loss_ratio(inputs.read("stock_bars")))
-    extended = factors.add_factors(nine, inputs.panel("custom_factors"))
+    bars, losses = inputs.panel("fund_bars"), loss_ratio(inputs.read("stock_bars"))
+    # All three panels are already partitioned by code and date here, so these joins shuffle nothing.
+    joined = factors.add_factors(factors.factors_with_loss(bars, losses), inputs.panel("custom_factors"))
+    extended = factors.factor_table(joined, keep=[c for c in joined.columns if c not in bars.columns])
     return project(scoring.score_factors(extended), *KEYS, "n_terms", "etf_score")
 
 

@@ -3,6 +3,7 @@
 from factorloom.queries.inputs_sql import FUND_PANEL, STOCK_PANEL, finite
 from factorloom.queries.loading_sql import FUND_BARS_UPDATE
 from factorloom.queries.trading_sql import signals_of
+from factorloom.sources.schemas import BAR_FACTORS
 
 _SERIES = "PARTITION BY ts_code ORDER BY trade_date"
 _OWN_FACTORS = ("premium_rate", "share_flow", "news_tone", "bid_spread", "fee_rate")
@@ -77,12 +78,24 @@ def loss_ratios_of(bars: str, group: str = "etf_code") -> str:
 FACTOR_TABLE = factors_of(FUND_PANEL)
 FACTOR_TERMS = terms_of(labelled(FACTOR_TABLE))
 
+FUND_TREND_INDICATORS = f"""
+SELECT ts_code, trade_date, close, filled / nullif(lag(filled) OVER w, 0) - 1 AS daily_return,
+       CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS average_5d,
+       CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS average_10d,
+       lead(close) OVER w / nullif(close, 0) - 1 AS next_return
+FROM (SELECT *, last_value(close IGNORE NULLS) OVER ({_SERIES}) AS filled FROM ({FUND_PANEL}))
+WINDOW w AS ({_SERIES}), w5 AS ({_SERIES} ROWS 4 PRECEDING), w10 AS ({_SERIES} ROWS 9 PRECEDING)"""
+
 FACTORS_WITH_LOSS = f"""
 SELECT f.*, loss_ratio FROM ({FACTOR_TABLE}) f
 LEFT JOIN ({loss_ratios_of(STOCK_PANEL)}) l ON l.etf_code = f.ts_code AND l.trade_date = f.trade_date"""
 
 IC_TABLE = f"SELECT ts_code, trade_date, factor, ts_ic FROM ({FACTOR_TERMS}) WHERE ts_ic IS NOT NULL"
 
+_IC_COLUMNS = ", ".join(f"max(ts_ic) FILTER (factor = '{name}') AS {name}_ic" for name in BAR_FACTORS)
+
+IC_MATRIX = f"SELECT ts_code, trade_date, {_IC_COLUMNS} FROM ({FACTOR_TERMS}) GROUP BY ts_code, trade_date"
+
 SCORE_TABLE = f"SELECT ts_code, trade_date, etf_score FROM ({scores_of(FACTOR_TABLE)})"
 
 BARS_TO_SIGNALS = signals_of(SCORE_TABLE)

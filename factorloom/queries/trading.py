@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.functions.sql import project
 from factorloom.operators import backtest, signals
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.cross_section import leaders, top_n
+from factorloom.operators.cross_section import leaders, top_n, winsorize
 from factorloom.operators.panel import common_keys
-from factorloom.plans import factor_model, files, reports
+from factorloom.plans import factor_model, reports
 from factorloom.plans.parallel import side_by_side
 from factorloom.queries.inputs import Inputs
 from factorloom.settings import TradingRule
@@ -29,6 +29,13 @@ def signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.signals.read().drop("robust_z_skip", "signal_skip")
 
 
+def clipped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that clipping changes before they are ranked, with the value that they get."""
+    inputs = Inputs(spark, data_dir)
+    dates = inputs.score_dates()
+    return winsorize(dates.reusable(inputs.scores()), "etf_score", groups=dates).where("clipped != etf_score")
+
+
 def long_short_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hedged long and short signals, on which a missing score has no effect."""
     inputs = Inputs(spark, data_dir)
@@ -48,7 +55,7 @@ def backtest_report(spark: SparkSession, data_dir: str, rule: TradingRule = Trad
     prices, ranked = warehouse.export("fund_bars"), warehouse.export("signals")
     side_by_side(
         spark,
-        lambda: files.export_fund_bars(inputs.read("fund_bars"), prices),
+        lambda: write_csv(inputs.read("fund_bars"), prices),
         lambda: write_csv(signals.signal_table(inputs.scores(), dates=inputs.score_dates()), ranked),
     )
     return reports.backtest_report(prices, ranked, warehouse.report("backtest_curves"), rule)

@@ -84,6 +84,9 @@ _CURVES = curves_of(top_picks(SCORE_PANEL))
 
 SIGNAL_TABLE = f"SELECT * EXCLUDE (robust_z_skip, signal_skip) FROM ({signals_of(SCORE_PANEL)})"
 
+CLIPPED_SCORES = f"""
+SELECT ts_code, trade_date, etf_score, c AS clipped FROM ({clipped(SCORE_PANEL)}) WHERE c <> etf_score"""
+
 LONG_SHORT_SIGNALS = f"""
 SELECT ts_code, trade_date, robust_z, score_rank, IF(robust_z > 0, 1, -1) AS signal
 FROM ({signals_of(FINITE_SCORES)})

@@ -9,7 +9,7 @@ from factorloom.functions.dates import parse_trade_date
 from factorloom.functions.sql import SO_FAR, aggregate, derive, over, project, quoted
 from factorloom.sources.folders import Folder
 from factorloom.sources.parquet import check_replaceable
-from factorloom.sources.schemas import Schema, ddl
+from factorloom.sources.schemas import Schema, cast_to, ddl
 
 # RFC 4180 quoting, and white space kept as it is.
 _DIALECT = {
@@ -34,6 +34,14 @@ def read_csv(source: Folder, schema: Schema | None = None, dates: Sequence[str]
     return derive(rows, **{name: parse_trade_date(quoted(name)) for name in dates})
 
 
+def read_list(source: Folder, schema: Schema) -> DataFrame:
+    """Read the wanted columns of a hand-kept list in one CSV file. ``line_no`` rises down the file."""
+    rows = source.spark.read.options(**_DIALECT, nullValue="nan").csv(source.path)
+    # A block has fewer rows than bytes, and the low 33 bits of the id count the rows of a task.
+    position = f"_metadata.file_block_start + monotonically_increasing_id() % {2**33}"
+    return cast_to(derive(rows, line_no=position), schema)
+
+
 def write_csv(rows: DataFrame, target: Folder) -> None:
     """Replace an export. Every part file has the header, and NULL is an empty field."""
     check_replaceable(target)

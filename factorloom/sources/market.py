@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources import schemas
+from factorloom.sources.csv import read_list
 from factorloom.sources.folders import Folder
 from factorloom.sources.parquet import read_table
 
@@ -23,11 +24,15 @@ INPUT_SCHEMAS: dict[str, schemas.Schema | None] = {
     "outside_scores": schemas.SCORES,
     "custom_factors": None,
 }
+_HAND_KEPT = ("industries", "industry_funds", "stock_fund_map")
 
 
 @dataclass(frozen=True)
 class Market:
-    """A folder in which each input is a Parquet file, or a folder of them, ``<name>.parquet``."""
+    """A folder in which each input is a Parquet file, or a folder of them, ``<name>.parquet``.
+
+    A hand-kept list may instead be the file ``<name>.csv``.
+    """
 
     spark: SparkSession
     path: str
@@ -40,6 +45,8 @@ class Market:
         return Folder(self.spark, self.path).signature().n_bytes
 
     def read(self, name: str) -> DataFrame:
+        if name in _HAND_KEPT and not self.location(name).exists():
+            return read_list(Folder(self.spark, self.path) / f"{name}.csv", INPUT_SCHEMAS[name])
         return read_table(self.location(name), INPUT_SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,11 +3,11 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from factorloom.functions.sql import project
 from factorloom.sources.folders import Folder
-from factorloom.sources.schemas import Schema, cast_to, ddl
+from factorloom.sources.schemas import BAR_NUMBERS, INDEX_NUMBERS, Schema, cast_to, ddl
 
 
 def read_table(
@@ -25,7 +25,7 @@ def write_replace(
     """Replace a table, optionally with declared column types."""
     check_replaceable(target)
     typed = cast_to(rows, types) if types else rows
-    writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _writer(typed).mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(target.path, partitionBy=list(partition_by) or None)
 
 
@@ -33,10 +33,16 @@ def write_append(rows: DataFrame, target: Folder, partition_by: Sequence[str] =
     """Add rows to a table as new files."""
     # Writes to one folder share an attempt id by default, so this one's commit would also publish
     # the finished tasks that a killed write has left behind.
-    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer = _writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.parquet(target.path, "append", partitionBy=list(partition_by) or None)
 
 
+def write_partitions(rows: DataFrame, target: Folder, partition_by: Sequence[str]) -> None:
+    """Replace those partitions of a table that ``rows`` fall into."""
+    writer = _writer(rows).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(target.path, "overwrite", partitionBy=list(partition_by))
+
+
 def publish(rows: DataFrame, target: Folder) -> DataFrame:
     """Replace an unpartitioned table and return it as stored."""
     write_replace(rows, target)
@@ -50,3 +56,10 @@ def check_replaceable(target: Folder) -> None:
     ]
     if foreign:
         raise FileExistsError(f"{target.path} is not a table: it holds {', '.join(foreign[:3])}")
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for computed doubles. Unlike quotes, they never repeat."""
+    quotes = {*BAR_NUMBERS, *INDEX_NUMBERS}
+    computed = [name for name, kind in rows.dtypes if kind == "double" and name not in quotes]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in computed})

@@ -7,9 +7,12 @@ from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from factorloom.sources.folders import Folder, OwnFolder
-from factorloom.sources.schemas import Schema, cast_to, no_rows
+from factorloom.sources.parquet import write_append
+from factorloom.sources.schemas import Schema, ddl
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -43,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder.remove_at_exit()
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    write_append(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -67,7 +70,6 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A DataFrame of a few Python records, built without starting Python workers."""
-    records = [dict(zip(schema, record, strict=True)) for record in records]
-    if not records:
-        return no_rows(spark, schema)
-    return cast_to(spark.createDataFrame(pa.Table.from_pylist(records)), schema)
+    struct = StructType.fromDDL(ddl(schema))
+    named = [dict(zip(schema, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)

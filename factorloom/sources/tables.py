@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.sql import day, derive, project
 from factorloom.sources.folders import Folder
 from factorloom.sources.journal import Journal
-from factorloom.sources.parquet import read_table, write_append, write_replace
+from factorloom.sources.parquet import read_table, write_append, write_partitions, write_replace
 from factorloom.sources.schemas import KEYS, Schema, cast_to, ddl, no_rows
 
 log = logging.getLogger(__name__)
@@ -58,6 +58,10 @@ class Table:
     period: Period = Period.MONTH
     date: str = "trade_date"
 
+    def exists(self) -> bool:
+        """Whether any row has been stored."""
+        return bool(self._partitions_in(self.folder))
+
     def read(self, since: dt.date | None = None, before: dt.date | None = None) -> DataFrame:
         """The stored rows, optionally within a date range; none if the table doesn't exist yet."""
         partition, conditions = self.period.value, []
@@ -81,7 +85,7 @@ class Table:
 
     def as_stored(self) -> "Table":
         """The same table with the columns found in its files, which may be more than declared."""
-        if not self._partitions_in(self.folder):
+        if not self.exists():
             return self
         return self.with_schema(dict(read_table(self.folder).drop(self.period.value).dtypes))
 
@@ -156,8 +160,7 @@ class Table:
     def finish_rewrites(self) -> None:
         """Move staged partitions into the table, also those of an upsert that was stopped."""
         for staged in self._rewrites.batches(lacking=_APPLIED):
-            writer = read_table(staged, self._file_schema).write.partitionBy(self.period.value)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
+            write_partitions(read_table(staged, self._file_schema), self.folder, [self.period.value])
             self._rewrites.mark([staged], _APPLIED)
 
     def _apply(self, batch: Folder, write: Callable[[DataFrame], None]) -> None:
@@ -171,7 +174,7 @@ class Table:
         return spark.read.schema(ddl(self._change_schema)).parquet(*(b.path for b in batches))
 
     def _scan(self, condition: str) -> DataFrame:
-        if not self._partitions_in(self.folder):
+        if not self.exists():
             return self._no_rows()
         return read_table(self.folder, self._file_schema).where(condition).drop(self.period.value)
 

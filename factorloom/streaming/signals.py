@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from factorloom.functions.sql import project
+from factorloom.functions.sql import aggregate, project
 from factorloom.operators.calendar import join_daily
-from factorloom.operators.cross_section import measure_dates
 from factorloom.operators.panel import clean_panel
 from factorloom.operators.signals import signal_table
 from factorloom.plans.loads import insert_new
+from factorloom.plans.refresh import rows_on_dates
 from factorloom.settings import SignalRule
 from factorloom.sources.scratch import materialize, pin
 from factorloom.sources.warehouse import Warehouse
@@ -23,9 +23,9 @@ def stream_signals(
 
     def replace_dates(loaded: DataFrame) -> None:
         touched = pin(project(loaded, "trade_date").distinct())
-        known = join_daily(arrived.read_beside(touched), touched, "left_semi")
-        sizes = known.groupBy("trade_date").count().withColumnRenamed("count", "n_funds")
-        signals = signal_table(known, rule, measure_dates(known)).where("signal = 1")
+        known = rows_on_dates(arrived, touched)
+        sizes = aggregate(known, ["trade_date"], n_funds="count(*)")
+        signals = signal_table(known, rule).where("signal = 1")
         warehouse.long_signals.upsert(materialize(join_daily(signals, sizes)), scope=touched)
 
     def store_and_replace(batch: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,10 +10,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources.market import INPUT_SCHEMAS
 from factorloom.sources.schemas import PANEL, Schema, doubles
+from factorloom.sources.tables import Table
 
 OWN_FACTORS = ("premium_rate", "share_flow", "news_tone", "bid_spread", "fee_rate")
 CUSTOM_FACTORS = {**PANEL, **doubles([*OWN_FACTORS, "next_return"])}
@@ -102,6 +104,26 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for the job's process being killed."""
+
+
+def stop(*_) -> None:
+    raise Stop
+
+
+@contextmanager
+def stopped(owner: object, step: str, instead: Callable = stop) -> Iterator[None]:
+    """Expect the block to be stopped when it reaches a function of a module or class."""
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(owner, step, instead)
+        yield
+
+
+def data_files(table: Table) -> set[str]:
+    return {str(path) for path in Path(table.folder.path).glob("*=*/*.parquet")}
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     fields = [field for field in table.schema if not pa.types.is_nested(field.type)]
