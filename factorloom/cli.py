@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from factorloom.operators.panel import clean_panel, typed_panel, universe
 from factorloom.plans import checks, database_sync, factor_model, files, loads, refresh, reports
 from factorloom.queries.catalog import QUERIES
-from factorloom.session import start_session
+from factorloom.session import local_session, start_session
 from factorloom.settings import IcRule, SignalRule, TradingRule
 from factorloom.sources.database import JDBC_URL_SETTING, Database
 from factorloom.sources.folders import Folder
@@ -102,6 +102,7 @@ def stream(market: Market, warehouse: Warehouse, options: Namespace) -> None:
     """Keep bars, loss ratios, factors, long signals and feed monitors current as files arrive."""
     mapping, every = market.read("stock_fund_map"), options.every
     running = [
+        bars.stream_index_load(market.stream("index_feed"), market.read("industries"), warehouse, every),
         bars.stream_loss_ratios(market.stream("stock_feed"), mapping, warehouse, every),
         bars.stream_fund_factors(market.stream("fund_feed"), warehouse, every),
         signals.stream_signals(market.stream("outside_scores"), warehouse, _model_rules(options)[1], every),
@@ -113,7 +114,17 @@ def stream(market: Market, warehouse: Warehouse, options: Namespace) -> None:
 
 
 JOBS = (
-    import_bars, import_csv, full_load, build, nightly, repair, export, backtest, profile, sync_database, stream
+    import_bars,
+    import_csv,
+    full_load,
+    build,
+    nightly,
+    repair,
+    export,
+    backtest,
+    profile,
+    sync_database,
+    stream,
 )
 
 
@@ -127,7 +138,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("factorloom").setLevel(logging.INFO)
-    spark = spark or start_session()
+    spark = spark or (local_session() if options.local else start_session())
     if options.command != "query":
         warehouse = Warehouse(Folder(spark, options.warehouse), Period[options.period.upper()])
         options.job(Market(spark, options.inputs), warehouse, options)
@@ -144,9 +155,12 @@ def _model_rules(options: Namespace) -> tuple[IcRule, SignalRule]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="factorloom", description="Multi-factor fund research on Spark.")
+    parser.add_argument("--local", action="store_true", help="run on this machine instead of a cluster")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for job in JOBS:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__
+        )
         command.set_defaults(job=job)
         _add_job_options(command)
 

@@ -22,7 +22,7 @@ def parse_plain_date(value: str) -> str:
 def parse_trade_date(value: str) -> str:
     """The date written as ``yyyyMMdd``, ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``; otherwise NULL.
 
-    Each row is judged alone. Dates, whole-second timestamps and integers are read as their text.
+    Each row is checked alone. Dates, whole-second timestamps and integers are read as their text.
     """
     return _parse(f"string({value})", f"{_ISO}( {_TIME})?")
 

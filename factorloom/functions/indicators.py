@@ -54,12 +54,14 @@ def forward_return(bars: int = 1) -> str:
 
 def moving_average(bars: int, value: str = "close") -> str:
     """The mean over the last bars; NULL unless all of them have a value."""
-    return _over_full_window("avg", value, bars)
+    return f"({value} + ({' + '.join(_offsets(value, bars))}) / {bars})"
 
 
 def rolling_volatility(returns: str, bars: int = 21) -> str:
     """The sample standard deviation of the last returns, not annualised; NULL unless all exist."""
-    return _over_full_window("stddev_samp", returns, bars)
+    offsets = _offsets(returns, bars)
+    squares = " + ".join(f"pow({offset}, 2)" for offset in offsets)
+    return f"sqrt(try_divide({squares} - pow({' + '.join(offsets)}, 2) / {bars}, {bars - 1}))"
 
 
 def ma_deviation(average: str) -> str:
@@ -72,6 +74,10 @@ def volatility_ratio() -> str:
     return "try_divide(pct_chg, try_divide(high - low, pre_close))"
 
 
-def _over_full_window(function: str, value: str, bars: int) -> str:
-    window = series(f"ROWS {bars - 1} PRECEDING")
-    return f"IF(count({value}) {window} = {bars}, {function}({value}) {window}, NULL)"
+def _offsets(value: str, bars: int) -> list[str]:
+    """The last values, each measured from the current one.
+
+    That keeps the sums small, and exactly zero on a flat series. Lags also cost about half of what
+    Spark spends on aggregating a sliding frame anew for every row.
+    """
+    return ["0D", *(f"({earlier(value, back)} - {value})" for back in range(1, bars))]

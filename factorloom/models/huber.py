@@ -7,6 +7,7 @@ from factorloom.functions.sql import aggregate, derive, double, project
 from factorloom.functions.statistics import MAD_TO_SD
 from factorloom.operators.calendar import join_daily
 from factorloom.operators.cross_section import measure_dates
+from factorloom.operators.groups import Groups
 from factorloom.operators.panel import drop_missing
 from factorloom.sources.scratch import materialize, pin
 
@@ -22,14 +23,7 @@ def huber_center(scores: DataFrame, limit: float = 1.345) -> DataFrame:
     reach the root in a few passes. All dates advance together, each inside a shrinking bracket.
     """
     rows = materialize(project(drop_missing(scores, ["etf_score"]), "trade_date", "etf_score"))
-    dates = measure_dates(rows)
-    scales = dates.summarize(
-        dates.with_quantiles(rows, "etf_score", _median=0.5),
-        "abs(etf_score - _median)",
-        {"_mad": 0.5},
-        n_scores="count(*)",
-        median_score="max(_median)",
-    )
+    scales = measure_dates(rows).apply(rows, _median_and_mad)
     reach = f"{double(limit * MAD_TO_SD)} * _mad"
     state = derive(
         scales,
@@ -47,6 +41,16 @@ def huber_center(scores: DataFrame, limit: float = 1.345) -> DataFrame:
     raise ArithmeticError("the Huber centre did not converge")
 
 
+def _median_and_mad(rows: DataFrame, dates: Groups) -> DataFrame:
+    return dates.summarize(
+        dates.with_quantiles(rows, "etf_score", _median=0.5),
+        "abs(etf_score - _median)",
+        {"_mad": 0.5},
+        n_scores="count(*)",
+        median_score="max(_median)",
+    )
+
+
 def _newton_step(rows: DataFrame, state: DataFrame, limit: str) -> DataFrame:
     moving = join_daily(rows, state.where("moving"), "inner")
     sums = aggregate(
@@ -69,4 +73,6 @@ def _newton_step(rows: DataFrame, state: DataFrame, limit: str) -> DataFrame:
             " OR newton > low AND newton < high THEN newton ELSE (low + high) / 2 END"
         ),
     )
-    return project(stepped, *_RESULT[:-1], "low", "high", center="target", moving=f"abs(target - center) > {near}")
+    return project(
+        stepped, *_RESULT[:-1], "low", "high", center="target", moving=f"abs(target - center) > {near}"
+    )

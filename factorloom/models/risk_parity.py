@@ -1,6 +1,7 @@
 """Sizing each date's picks so that every fund adds the same share of portfolio risk."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.sql import derive, project
 from factorloom.kernels.risk_parity import weigh_date
@@ -18,12 +19,13 @@ def risk_parity_weights(
 
     Risk is the covariance of the last daily changes, with missing ones as 0 and covariances
     between funds reduced by ``shrinkage``. Funds whose changes are constant get no weight.
-    ``bars`` may hold copies. A date is solved in one task, and has under ``2 * n * window`` rows.
+    ``bars`` may hold copies. A date has fewer than ``2 * n`` picks, so all picks are broadcast and
+    each date is solved in one task.
     """
     calendar = Calendar.of(bars)
     picks = calendar.number(project(leaders(scores, "etf_score", n), *KEYS))
     picks = materialize(picks.where(f"day_no >= {window - 1}"))
-    picked_bars = project(bars, *KEYS, "pct_chg").join(picks, "ts_code", "left_semi")
+    picked_bars = project(bars, *KEYS, "pct_chg").join(F.broadcast(picks), "ts_code", "left_semi")
     changes = calendar.number(drop_missing(picked_bars)).drop("trade_date").distinct()
     wanted = derive(derive(picks, age=f"explode(sequence(0, {window - 1}))"), day_no="day_no - age")
     return (

@@ -42,13 +42,15 @@ def cluster_styles(styles: DataFrame, k: int = 4, starts: int = 5) -> DataFrame:
 
     points = styles.withColumn("features", array_to_vector(F.array(*map(F.expr, scaling.features()))))
     total_variance = n_varying * (styles.count() - 1)
-    fits = []
+    fits = {}
     for seed in range(starts):
         model = KMeans(k=k, seed=seed, maxIter=200, predictionCol="cluster_no").fit(points)
-        fits.append((model.summary.trainingCost, model))
-        if fits[-1][0] <= (1 - _GOOD_FIT) * total_variance and len(model.clusterCenters()) == k:
+        n_empty = k - sum(size > 0 for size in model.summary.clusterSizes)
+        unexplained = model.summary.trainingCost / total_variance
+        fits[n_empty, unexplained] = model
+        if not n_empty and unexplained <= 1 - _GOOD_FIT:
             break
-    return min(fits, key=lambda fit: fit[0])[1].transform(points).drop("features")
+    return fits[min(fits)].transform(points).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

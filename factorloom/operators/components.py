@@ -24,8 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
+    """The sort makes a retried task emit the same edges as its first attempt."""
     kernel = partial(contract_edges, max_nodes=task_rows(edges.sparkSession))
-    return materialize(edges.distinct().mapInArrow(kernel, "node string, parent string").distinct())
+    in_order = edges.distinct().sortWithinPartitions("parent", "node")
+    return materialize(in_order.mapInArrow(kernel, "node string, parent string").distinct())
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from factorloom.functions.statistics import pearson, varies
 from factorloom.operators.components import connected_components
 from factorloom.operators.cross_section import peer_zscore, score_rank
 from factorloom.operators.factors import factor_table
-from factorloom.operators.groups import measure_groups
+from factorloom.operators.groups import Groups, measure_groups
 from factorloom.operators.joins import join_hot
 from factorloom.operators.panel import drop_missing, union_batches, universe
 from factorloom.operators.scoring import score_factors
@@ -123,22 +123,20 @@ def constituent_momentum_ranks(stock_bars: DataFrame, bars: int = 21) -> DataFra
     """Each stock's momentum, with its z-score and scaled rank among its fund's stocks that day."""
     name = f"momentum_{bars}d"
     momentum = project(stock_bars, *KEYS, "etf_code", **{name: indicators.momentum(bars)})
-    peers = measure_groups(drop_missing(stock_bars, ["etf_code"]), FUND_DAY)
-    scored = peer_zscore(peers.reusable(drop_missing(momentum)), name, peers)
-    return score_rank(scored, name, peers, "momentum_rank")
+
+    def compare(rows: DataFrame, peers: Groups) -> DataFrame:
+        return score_rank(peer_zscore(rows, name, peers), name, peers, "momentum_rank")
+
+    return _fund_days(stock_bars).apply(drop_missing(momentum), compare)
 
 
 def bottom_up_fund_scores(stock_bars: DataFrame, rule: IcRule = IcRule()) -> DataFrame:
     """Score every stock as if it were a fund, and give each fund the mean and median of its stocks."""
     scores = score_factors(factor_table(stock_bars, keep=["etf_code"]), BAR_FACTORS, rule)
-    peers = measure_groups(drop_missing(stock_bars, ["etf_code"]), FUND_DAY)
-    return peers.summarize(
-        peers.reusable(drop_missing(project(scores, *FUND_DAY, "etf_score"), ["etf_code"])),
-        "etf_score",
-        {"median_score": 0.5},
-        n_stocks="count(*)",
-        n_scored="count(etf_score)",
-        mean_score="avg(etf_score)",
+    counts = {"n_stocks": "count(*)", "n_scored": "count(etf_score)", "mean_score": "avg(etf_score)"}
+    return _fund_days(stock_bars).apply(
+        drop_missing(project(scores, *FUND_DAY, "etf_score"), ["etf_code"]),
+        lambda rows, peers: peers.summarize(rows, "etf_score", {"median_score": 0.5}, **counts),
     )
 
 
@@ -196,12 +194,17 @@ def fund_overlap_groups(mapping: DataFrame) -> DataFrame:
 
     # Counting a stock at its smallest fund counts it once per group.
     mentions = union_batches(project(holdings, "etf_code"), project(anchors, "con_code", etf_code="anchor"))
-    funds = aggregate(mentions, ["etf_code"], _anchored="count(con_code)").join(components, "etf_code", "left")
-    funds = materialize(derive(funds, group_code="nvl(group_code, etf_code)"))
+    counted = aggregate(mentions, ["etf_code"], _anchored="count(con_code)")
+    grouped = counted.join(components, "etf_code", "left")
+    funds = materialize(derive(grouped, group_code="nvl(group_code, etf_code)"))
     sizes = aggregate(funds, ["group_code"], n_funds="count(*)", n_stocks="sum(_anchored)")
     return project(join_hot(funds, sizes, "group_code"), "etf_code", "group_code", "n_funds", "n_stocks")
 
 
+def _fund_days(stock_bars: DataFrame) -> Groups:
+    return measure_groups(drop_missing(stock_bars, ["etf_code"]), FUND_DAY)
+
+
 def _latest_per_fund(rows: DataFrame, date_name: str, value: str) -> DataFrame:
     latest = {date_name: "max(trade_date)", value: f"max_by({value}, trade_date)"}
     return aggregate(rows, ["etf_code"], **latest)

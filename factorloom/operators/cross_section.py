@@ -1,7 +1,7 @@
 """Comparing each instrument with its peers, normally all others on the same date.
 
 The operators that take ``groups`` measure the dates themselves if none are given. To chain several,
-measure once and pass in ``groups.reusable(rows)``.
+measure once and run the chain through ``groups.apply``.
 """
 
 from collections.abc import Sequence
@@ -116,8 +116,12 @@ def rank_bucket(
 
 def spearman(pairs: DataFrame, x: str, y: str, groups: Groups, min_pairs: int = 3) -> DataFrame:
     """Per group of rows that all have both values: ``n_pairs`` and their ``rank_corr``."""
-    ranked = average_rank(groups.reusable(pairs), x, "_x", groups=groups)
-    ranked = average_rank(groups.reusable(ranked), y, "_y", groups=groups)
+
+    def rank_both(rows: DataFrame, part: Groups) -> DataFrame:
+        by_x = average_rank(rows, x, "_x", groups=part)
+        return part.apply(by_x, lambda r, g: average_rank(r, y, "_y", groups=g))
+
+    ranked = groups.apply(pairs, rank_both)
     correlation = f"IF(count(*) >= {min_pairs}, {pearson('_x', '_y')}, NULL)"
     return aggregate(ranked, groups.by, n_pairs="count(*)", rank_corr=correlation)
 

@@ -33,7 +33,7 @@ def parse_bar_lines(lines: DataFrame, schema: Schema) -> DataFrame:
 
     no_key = " OR ".join(f"{name} IS NULL" for name in KEYS)
     unread = " OR ".join(f"{raw[name]} IS NOT NULL AND {quoted(name)} IS NULL" for name in schema)
-    judged = derive(
+    checked = derive(
         typed,
         status=(
             f"CASE WHEN nvl(size(_fields), 0) != {len(schema)} THEN 'bad_shape'"
@@ -41,7 +41,7 @@ def parse_bar_lines(lines: DataFrame, schema: Schema) -> DataFrame:
         ),
     )
     values = {name: f"IF(status = 'ok', {quoted(name)}, NULL)" for name in schema}
-    return project(judged, *lines.columns, "status", **values)
+    return project(checked, *lines.columns, "status", **values)
 
 
 def _present(field: str) -> str:

@@ -248,10 +248,10 @@ def qq_normal(steps: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
 
 def score_heatmap(rows: DataFrame, column: str = "etf_score") -> DataFrame:
     """The mean of each filled fund-by-date cell, with its positions on both sorted axes, from 0."""
-    valid = _valid(rows, column)
+    valid, value = _valid(rows, column), quoted(column)
     codes = materialize(project(valid, "ts_code").distinct())
     axis = project(measure_groups(codes).with_ranks(codes, "ts_code"), "ts_code", fund_pos="_below")
-    cells = aggregate(valid, KEYS, mean_value=f"avg({quoted(column)})")
+    cells = aggregate(valid, KEYS, mean_value=f"IF({varies(value)}, avg({value}), min({value}))")
     placed = Calendar.of(valid).number(cells.join(axis, "ts_code"))
     return project(placed, *KEYS, "fund_pos", date_pos="bigint(day_no)", mean_value="mean_value")
 

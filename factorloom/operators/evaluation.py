@@ -1,4 +1,4 @@
-"""Judging scores and factors: do they foretell returns, are they stable, do they repeat each other?
+"""Evaluating scores and factors: do they foretell returns, are they stable, do they repeat each other?
 
 ``scores`` and ``bars`` are clean panels, and ``dates`` are the measured cross-sections of the scores.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions import indicators
 from factorloom.functions.dates import month_label
-from factorloom.functions.sql import aggregate, derive, double, over, project, quoted, stack, text
+from factorloom.functions.sql import aggregate, derive, double, over, project, quoted, stack
 from factorloom.functions.statistics import pearson
 from factorloom.operators.backtest import compounded
 from factorloom.operators.calendar import Calendar
@@ -36,15 +36,15 @@ def rank_ic(scores: DataFrame, bars: DataFrame, horizons: Sequence[int], dates:
         ["horizon", "_return"],
         [(h, f"_return{h}") for h in horizons],
     )
-    groups = dates.refined("horizon", len(horizons))
+    groups = dates.refined("horizon")
     correlations = spearman(matched.where("_return IS NOT NULL"), "etf_score", "_return", groups)
     return correlations.withColumnsRenamed({"n_pairs": "n_funds", "rank_corr": "rank_ic"})
 
 
 def quintile_returns(scores: DataFrame, bars: DataFrame, dates: Groups) -> DataFrame:
     """The mean next-bar return of each date's five score groups, and its compounded value."""
-    scored = dates.reusable(drop_missing(scores, ["etf_score"]))
-    grouped = rank_bucket(scored, "etf_score", 5, "quintile", dates)
+    scored = drop_missing(scores, ["etf_score"])
+    grouped = dates.apply(scored, lambda rows, groups: rank_bucket(rows, "etf_score", 5, "quintile", groups))
     daily = aggregate(
         grouped.join(_next_returns(bars), list(KEYS)),
         ["trade_date", "quintile"],

@@ -1,13 +1,13 @@
 """Exact ranks, quantiles and aggregates within groups of any size.
 
 A window partitioned by date sends a whole cross-section to one task, and Spark's exact
-``percentile`` holds it in memory. That is the fastest plan while groups are small and impossible
-once they aren't. So ``measure_groups`` counts first and returns one of two implementations of the
-same interface, which give the same results.
+``percentile`` holds it in memory. That is the fastest plan for a small group and impossible for a
+large one. So ``measure_groups`` counts first. Groups that fit in a task stay whole, and oversized
+ones are sliced across the cluster, behind one interface and with the same results.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -20,14 +20,20 @@ from factorloom.sources.scratch import materialize
 ASCENDING_RANK = "((_below + _upto + 1) / 2)"
 DESCENDING_RANK = "(_n - (_below + _upto - 1) / 2)"
 
-# A group is kept whole while it has no more than this share of all rows, or is tiny anyway.
-_MAX_WHOLE_SHARE = 0.02
-_TINY_ROWS = 512
+# A group that would fit in a task is still oversized if it has this share of all rows, and this many.
+_HOT_SHARE = 0.1
+_MIN_HOT_ROWS = 10_000
 
-_WANTED_SLICES = 1_024
-_MAX_SLICES = 32_768
+_MIN_SLICE_ROWS = 1_000
+_WANTED_SLICES = 512
+_MAX_SLICES = 131_072
 _SAMPLES_PER_SLICE = 16
 
+_IN_ORDER = "_value NULLS LAST"
+_WITH_TIES = "RANGE UNBOUNDED PRECEDING"
+
+Steps = Callable[[DataFrame, "Groups"], DataFrame]
+
 
 def measure_groups(rows: DataFrame, by: Sequence[str] = ()) -> "Groups":
     """Count the groups of ``rows`` and choose how to process them.
@@ -35,34 +41,37 @@ def measure_groups(rows: DataFrame, by: Sequence[str] = ()) -> "Groups":
     The result also serves any frame whose groups are no larger, so measure the cheapest
     superset: the stored table rather than something derived from it.
     """
-    sizes = aggregate(rows, by, size="count(*)")
-    n_groups, total, largest = sizes.selectExpr("count(*)", "sum(size)", "max(size)").first()
-    total, largest = total or 0, largest or 0
-    per_task = task_rows(rows.sparkSession)
-    if by and largest <= min(per_task, max(_TINY_ROWS, total * _MAX_WHOLE_SHARE)):
-        return WholeGroups(tuple(by), n_groups)
-    slice_rows = min(per_task, max(_TINY_ROWS, total // _WANTED_SLICES))
-    return SlicedGroups(tuple(by), n_groups, max(slice_rows, total // _MAX_SLICES))
+    by, sizes = tuple(by), aggregate(rows, by, _size="count(*)")
+    total, smallest, largest = sizes.selectExpr("sum(_size)", "min(_size)", "max(_size)").fillna(0).first()
+    per_task = max(task_rows(rows.sparkSession), total // _MAX_SLICES)
+    slice_rows = min(per_task, max(_MIN_SLICE_ROWS, total // _WANTED_SLICES))
+    whole_rows = min(per_task, max(_MIN_HOT_ROWS, int(total * _HOT_SHARE)))
+    if not by or smallest > whole_rows:
+        return SlicedGroups(by, slice_rows)
+    if largest <= whole_rows:
+        return WholeGroups(by)
+    # Each of these has more than a _MAX_SLICES-th of all rows, which bounds their number.
+    oversized = project(sizes.where(f"_size > {whole_rows}"), *by, _oversized="true")
+    return MixedGroups(by, slice_rows, GroupFigures(oversized, by, bounded=True))
 
 
 @dataclass(frozen=True)
 class Groups(ABC):
-    """Operations within the groups ``by``. A ``value`` is a SQL expression; its NULLs are ignored."""
+    """Operations within the groups ``by``. A ``value`` is a SQL expression; its NULLs are ignored.
 
-    by: tuple[str, ...]
-    n_groups: int
+    The operations may read their rows several times. Run them through ``apply`` unless the rows
+    are a stored table.
+    """
 
-    def refined(self, column: str, n_values: int) -> "Groups":
-        """The groups after each row has been stacked under ``n_values`` values of ``column``."""
-        return replace(self, by=(*self.by, column), n_groups=self.n_groups * n_values)
+    by: tuple[str, ...]
 
-    def figures(self, per_group: DataFrame) -> GroupFigures:
-        """Compute a table with one row per group, ready to be attached to rows."""
-        return GroupFigures(per_group, self.by, self.n_groups <= task_rows(per_group.sparkSession))
+    def refined(self, column: str) -> "Groups":
+        """The groups after each row has been stacked under a few values of ``column``."""
+        return replace(self, by=(*self.by, column))
 
     @abstractmethod
-    def reusable(self, rows: DataFrame) -> DataFrame:
-        """Prepare derived rows for the other methods, which may read them several times."""
+    def apply(self, rows: DataFrame, steps: Steps) -> DataFrame:
+        """Run ``steps(rows, groups)``, which treat each group alone, computing ``rows`` only once."""
 
     @abstractmethod
     def with_aggregates(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
@@ -76,68 +85,50 @@ class Groups(ABC):
     def with_ranks(self, rows: DataFrame, value: str) -> DataFrame:
         """Add how many of the group's ``_n`` values lie ``_below`` the row's, and ``_upto`` it."""
 
+    @abstractmethod
     def summarize(
         self, rows: DataFrame, value: str, quantiles: Mapping[str, float], /, **aggregates: str
     ) -> DataFrame:
         """One row per group, with the given aggregates and then the quantiles of ``value``."""
-        places = {}
-        results = {}
-        for index, (name, p) in enumerate(quantiles.items()):
-            low, high, place = f"_low{index}", f"_high{index}", f"({double(p)} * (_n - 1))"
-            places |= {low: f"floor({place})", high: f"ceil({place})"}
-            between = f"({places[high]} - {place}) * {low} + ({place} - {places[low]}) * {high}"
-            results[name] = f"IF({low} = {high}, {low}, {between})"
-        found = self._values_at(derive(rows, _value=value), places, aggregates)
-        return project(found, *self.by, *aggregates, **results)
-
-    @abstractmethod
-    def _values_at(
-        self, rows: DataFrame, places: Mapping[str, str], aggregates: Mapping[str, str]
-    ) -> DataFrame:
-        """Per group: ``_n``, the aggregates, and the ``_value`` at each place in sorted order."""
-
-    @staticmethod
-    def _pick(places: Mapping[str, str]) -> dict[str, str]:
-        """Aggregates over rows whose value fills the places ``_first`` to ``_last``."""
-        picks = {
-            name: f"max(IF({place} BETWEEN _first AND _last, _value, NULL))"
-            for name, place in places.items()
-        }
-        return {"_n": "max(_n)", **picks}
 
 
 @dataclass(frozen=True)
 class WholeGroups(Groups):
     """Every group fits in a task, so any number of operations share one shuffle."""
 
-    def reusable(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def apply(self, rows, steps):
+        return steps(rows, self)
 
-    def with_aggregates(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
+    def with_aggregates(self, rows, /, **aggregates):
         return derive(rows, **{name: f"{call} {over(self.by)}" for name, call in aggregates.items()})
 
-    def with_quantiles(self, rows: DataFrame, value: str, /, **quantiles: float) -> DataFrame:
+    def with_quantiles(self, rows, value, /, **quantiles):
         wanted = ", ".join(map(double, quantiles.values()))
         found = self.with_aggregates(rows, _found=f"percentile({value}, array({wanted}))")
-        unpacked = {name: f"_found[{index}]" for index, name in enumerate(quantiles)}
-        return derive(found, **unpacked).drop("_found")
-
-    def with_ranks(self, rows: DataFrame, value: str) -> DataFrame:
-        ranks = {
-            name: f"IF(_value IS NULL, NULL, {rank})" for name, rank in _window_ranks(self.by).items()
-        }
-        return project(derive(rows, _value=value), *rows.columns, **ranks)
+        return project(found, *rows.columns, **{name: f"_found[{i}]" for i, name in enumerate(quantiles)})
+
+    def with_ranks(self, rows, value):
+        return _with_rank_columns(
+            derive(rows, _value=value),
+            rows.columns,
+            _below=f"rank() {over(self.by, _IN_ORDER)} - 1L",
+            _upto=f"count(_value) {over(self.by, _IN_ORDER, _WITH_TIES)}",
+            _n=f"count(_value) {over(self.by, _IN_ORDER, ALL_ROWS)}",
+        )
 
-    def _values_at(
-        self, rows: DataFrame, places: Mapping[str, str], aggregates: Mapping[str, str]
-    ) -> DataFrame:
-        placed = derive(rows, _first=_window_place(self.by), _n=_window_ranks(self.by)["_n"])
-        return aggregate(derive(placed, _last="_first"), self.by, **aggregates, **self._pick(places))
+    def summarize(self, rows, value, quantiles, /, **aggregates):
+        placed = derive(
+            derive(rows, _value=value),
+            _offset=f"row_number() {over(self.by, _IN_ORDER)} - 1L",
+            _size="1L",
+            _n=f"count(_value) {over(self.by, _IN_ORDER, ALL_ROWS)}",
+        )
+        return aggregate(placed, self.by, **aggregates, **_quantile_aggregates(quantiles))
 
 
 @dataclass(frozen=True)
 class SlicedGroups(Groups):
-    """Large groups are cut by value into slices of about ``slice_rows`` rows, one task's work each.
+    """A bounded number of large groups, each cut by value into slices of about ``slice_rows`` rows.
 
     A rank is the rank within the slice plus the sizes of the slices before it. The cut points
     come from a sample, which affects only the balance of the tasks and never a result. Rows equal
@@ -148,100 +139,123 @@ class SlicedGroups(Groups):
 
     slice_rows: int
 
-    def reusable(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows)
+    def apply(self, rows, steps):
+        return steps(materialize(rows), self)
 
-    def with_aggregates(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
-        return self.figures(aggregate(rows, self.by, **aggregates)).attach(rows)
+    def with_aggregates(self, rows, /, **aggregates):
+        return GroupFigures(aggregate(rows, self.by, **aggregates), self.by, bounded=True).attach(rows)
 
-    def with_quantiles(self, rows: DataFrame, value: str, /, **quantiles: float) -> DataFrame:
-        return self.figures(self.summarize(rows, value, quantiles)).attach(rows)
+    def with_quantiles(self, rows, value, /, **quantiles):
+        return GroupFigures(self.summarize(rows, value, quantiles), self.by, bounded=True).attach(rows)
 
-    def with_ranks(self, rows: DataFrame, value: str) -> DataFrame:
+    def with_ranks(self, rows, value):
         sliced = self._sliced(derive(rows, _value=value))
         salt = f"IF(_value IS NULL OR _tied, pmod({row_hash(rows)}, {_MAX_SLICES}), 0)"
-        located = derive(self._slices(sliced).attach(sliced), _salt=salt)
-        local = _window_ranks([*self.by, "_slice", "_salt"])
-        ranks = {
-            "_below": f"nvl(_offset, 0) + IF(_tied, 0, {local['_below']})",
-            "_upto": f"nvl(_offset, 0) + IF(_tied, _size, {local['_upto']})",
-            "_n": f"nvl(_n, {local['_n']})",
-        }
-        masked = {name: f"IF(_value IS NULL, NULL, {rank})" for name, rank in ranks.items()}
-        return project(located, *rows.columns, **masked)
-
-    def _values_at(
-        self, rows: DataFrame, places: Mapping[str, str], aggregates: Mapping[str, str]
-    ) -> DataFrame:
-        sliced = self._sliced(project(rows, *self.by, "_value").where("_value IS NOT NULL"))
-        slices = self._slices(sliced, places.values())
-        in_slice = [*self.by, "_slice"]
-        searched = project(
-            slices.attach(sliced).where("nvl(_searched, true)"),
-            *self.by,
-            "_value",
-            _n=f"nvl(_n, {_window_ranks(in_slice)['_n']})",
-            _first=f"nvl(_offset, 0) + {_window_place(in_slice)}",
+        task = [*self.by, "_slice", "_salt"]
+        return _with_rank_columns(
+            derive(self._slices(sliced).attach(sliced), _salt=salt),
+            rows.columns,
+            _below=f"_offset + IF(_tied, 0, rank() {over(task, _IN_ORDER)} - 1)",
+            _upto=f"_offset + IF(_tied, _size, count(*) {over(task, _IN_ORDER, _WITH_TIES)})",
+            _n="_n",
         )
-        tied = project(
-            slices.rows.where("_tied"),
-            *self.by,
-            "_n",
-            _value="_lowest",
-            _first="_offset",
-            _last="_offset + _size - 1",
+
+    def summarize(self, rows, value, quantiles, /, **aggregates):
+        sliced = self._sliced(project(rows, *self.by, _value=value))
+        slices = self._slices(sliced, quantiles.values())
+        searched = derive(
+            slices.attach(sliced).where("nvl(_searched, false)"),
+            _offset=f"_offset + row_number() {over([*self.by, '_slice'], _IN_ORDER)} - 1",
+            _size="1L",
         )
-        placed = derive(searched, _last="_first").unionByName(tied)
-        found = aggregate(placed, self.by, **self._pick(places))
+        # The other slices stand as one row each, which is their true value if they are a tie.
+        others = derive(slices.rows.where("NOT _searched"), _value="_lowest")
+        placed = searched.unionByName(others)
+        found = aggregate(placed, self.by, **_quantile_aggregates(quantiles))
         if not aggregates:
             return found
-        halves = found.unionByName(aggregate(rows, self.by, **aggregates), allowMissingColumns=True)
-        return aggregate(halves, self.by, **{n: f"max({n})" for n in ("_n", *places, *aggregates)})
+        return GroupFigures(found, self.by, bounded=True).attach(aggregate(rows, self.by, **aggregates))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: even between two cut points, odd on one, NULL for no value."""
+        """Add ``_slice``: even between two cut points, odd on one, and -1 for no value."""
         step = min(_SAMPLES_PER_SLICE, self.slice_rows)
         sample = project(rows, *self.by, "_value").sample(step / self.slice_rows, seed=0)
         every_step = f"filter(sort_array(collect_list(_value)), (v, i) -> (i + 1) % {step} = 0)"
         points = aggregate(sample, self.by, _cuts=f"array_distinct({every_step})")
-        cuts = GroupFigures(points.where("size(_cuts) > 0"), self.by, bounded=True)
-        longest = max((row[0] for row in cuts.rows.selectExpr("size(_cuts)").collect()), default=0)
+        cuts = GroupFigures(points, self.by, bounded=True)
 
-        # A binary search, one projection per step, counts the cut points below the value.
+        # A binary search counts the cut points below the value. One projection per step keeps it in
+        # generated code, which a higher-order function would not.
+        longest = max((row[0] for row in cuts.rows.selectExpr("size(_cuts)").collect()), default=0)
         search = derive(cuts.attach(rows), _passed="0")
         for stride in reversed([2**bit for bit in range(longest.bit_length())]):
             beyond = f"get(_cuts, _passed + {stride - 1}) < _value"
             search = derive(search, _passed=f"_passed + IF({beyond}, {stride}, 0)")
-        return project(
-            search,
-            *rows.columns,
-            _is_cut_up="_cuts IS NOT NULL",
-            _slice="IF(_value IS NULL, NULL, 2 * _passed + IF(get(_cuts, _passed) = _value, 1, 0))",
-        )
+        number = "2 * _passed + IF(get(_cuts, _passed) = _value, 1, 0)"
+        return project(search, *rows.columns, _slice=f"IF(_value IS NULL, -1, {number})")
 
-    def _slices(self, sliced: DataFrame, places: Iterable[str] = ()) -> GroupFigures:
-        """The ``_offset`` and ``_size`` of each slice of the groups that are cut up."""
+    def _slices(self, sliced: DataFrame, probabilities: Iterable[float] = ()) -> GroupFigures:
+        """The ``_offset`` and ``_size`` of each slice, and whether a quantile must be looked for in it."""
         key = [*self.by, "_slice"]
-        sizes = aggregate(sliced.where("_is_cut_up"), key, _size="count(_value)", _lowest="min(_value)")
         slices = derive(
-            sizes,
+            aggregate(sliced, key, _size="count(_value)", _lowest="min(_value)"),
             _offset=f"sum(_size) {over(self.by, '_slice', SO_FAR)} - _size",
             _n=f"sum(_size) {over(self.by, '_slice', ALL_ROWS)}",
             _tied="_slice % 2 = 1",
         )
-        holds = " OR ".join(f"{place} - _offset BETWEEN 0 AND _size - 1" for place in places)
-        flagged = derive(slices, _searched=f"NOT _tied AND ({holds or 'false'})")
-        return GroupFigures(flagged, key, bounded=True)
+        wanted = " OR ".join(test for p in probabilities for test in _holds_neighbours(p)) or "false"
+        return GroupFigures(derive(slices, _searched=f"NOT _tied AND ({wanted})"), key, bounded=True)
+
+
+@dataclass(frozen=True)
+class MixedGroups(Groups):
+    """The ``oversized`` groups are sliced and the others stay whole."""
+
+    slice_rows: int
+    oversized: GroupFigures
+
+    def apply(self, rows, steps):
+        return self._each_part(materialize(self._flagged(rows), partition_by=["_oversized"]), steps)
+
+    def with_aggregates(self, rows, /, **aggregates):
+        return self._each_part(self._flagged(rows), lambda r, g: g.with_aggregates(r, **aggregates))
+
+    def with_quantiles(self, rows, value, /, **quantiles):
+        return self._each_part(self._flagged(rows), lambda r, g: g.with_quantiles(r, value, **quantiles))
+
+    def with_ranks(self, rows, value):
+        return self._each_part(self._flagged(rows), lambda r, g: g.with_ranks(r, value))
+
+    def summarize(self, rows, value, quantiles, /, **aggregates):
+        return self._each_part(
+            self._flagged(rows), lambda r, g: g.summarize(r, value, quantiles, **aggregates)
+        )
+
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        return derive(self.oversized.attach(rows), _oversized="_oversized IS NOT NULL")
+
+    def _each_part(self, flagged: DataFrame, steps: Steps) -> DataFrame:
+        whole = steps(flagged.where("NOT _oversized").drop("_oversized"), WholeGroups(self.by))
+        sliced = steps(flagged.where("_oversized").drop("_oversized"), SlicedGroups(self.by, self.slice_rows))
+        return whole.unionByName(sliced)
+
+
+def _with_rank_columns(valued: DataFrame, keep: Sequence[str], **ranks: str) -> DataFrame:
+    return project(valued, *keep, **{name: f"IF(_value IS NULL, NULL, {sql})" for name, sql in ranks.items()})
 
 
-def _window_place(by: Sequence[str]) -> str:
-    return f"(row_number() {over(by, '_value NULLS LAST')} - 1L)"
+def _holds_neighbours(p: float) -> list[str]:
+    """Whether the ``_size`` places from ``_offset`` on hold the value just below a quantile, and above."""
+    places = [f"{side}({double(p)} * (_n - 1))" for side in ("floor", "ceil")]
+    return [f"({place} >= _offset AND {place} < _offset + _size)" for place in places]
 
 
-def _window_ranks(by: Sequence[str]) -> dict[str, str]:
-    order = "_value NULLS LAST"
-    return {
-        "_below": f"(rank() {over(by, order)} - 1L)",
-        "_upto": f"count(_value) {over(by, order, 'RANGE UNBOUNDED PRECEDING')}",
-        "_n": f"count(_value) {over(by, order, ALL_ROWS)}",
-    }
+def _quantile_aggregates(quantiles: Mapping[str, float]) -> dict[str, str]:
+    """Aggregates over placed values, which interpolate exactly as Spark's ``percentile`` does."""
+    aggregates = {}
+    for name, p in quantiles.items():
+        low, high = (f"max(IF({holds}, _value, NULL))" for holds in _holds_neighbours(p))
+        place = f"{double(p)} * (max(_n) - 1)"
+        between = f"(ceil({place}) - {place}) * {low} + ({place} - floor({place})) * {high}"
+        aggregates[name] = f"IF({low} = {high}, {low}, {between})"
+    return aggregates

@@ -66,8 +66,12 @@ class GroupFigures:
             only_row = self.rows.selectExpr("struct(*)").scalar()
             return rows.withColumn("_figures", only_row).selectExpr("* EXCEPT (_figures)", "_figures.*")
 
-        group = f"struct({', '.join(map(quoted, self.by))})"
-        keyed, figures = derive(rows, _group=group), derive(self.rows, _group=group).drop(*self.by)
         if self._small:
-            return keyed.join(F.broadcast(figures), "_group", "left").drop("_group")
-        return join_hot(keyed, figures, "_group", "left").drop("_group")
+            keys = {name: f"_key{index}" for index, name in enumerate(self.by)}
+            same = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in keys.items())
+            figures = F.broadcast(self.rows.withColumnsRenamed(keys))
+            return rows.join(figures, F.expr(same), "left").drop(*keys.values())
+
+        group = f"struct({', '.join(map(quoted, self.by))})"
+        figures = derive(self.rows, _group=group).drop(*self.by)
+        return join_hot(derive(rows, _group=group), figures, "_group", "left").drop("_group")

@@ -6,7 +6,14 @@
 from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import derive, double, project
-from factorloom.operators import cross_section
+from factorloom.operators.cross_section import (
+    average_rank,
+    blank_incomplete,
+    measure_dates,
+    robust_z,
+    score_rank,
+    winsorize,
+)
 from factorloom.operators.groups import Groups
 from factorloom.settings import SignalRule
 from factorloom.sources.schemas import KEYS, SIGNALS
@@ -29,12 +36,14 @@ def robust_scores(
     One missing score blanks ``robust_z`` for its whole date. In a large universe some fund is
     always warming up, so ``robust_z_skip`` passes over missing scores instead.
     """
-    dates = dates or cross_section.measure_dates(scores)
-    rows = dates.reusable(project(scores, *KEYS, "etf_score"))
-    rows = cross_section.winsorize(rows, "etf_score", rule.lower_quantile, rule.upper_quantile, dates)
-    rows = cross_section.robust_z(rows, "clipped", "skip", dates, "robust_z_skip")
-    rows = cross_section.blank_incomplete(rows, "robust_z_skip", dates, "robust_z")
-    return cross_section.score_rank(rows, "clipped", dates).drop("clipped")
+
+    def steps(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = winsorize(rows, "etf_score", rule.lower_quantile, rule.upper_quantile, groups)
+        rows = robust_z(rows, "clipped", "skip", groups, "robust_z_skip")
+        rows = blank_incomplete(rows, "robust_z_skip", groups, "robust_z")
+        return score_rank(rows, "clipped", groups).drop("clipped")
+
+    return (dates or measure_dates(scores)).apply(project(scores, *KEYS, "etf_score"), steps)
 
 
 def signal_table(
@@ -67,13 +76,14 @@ def top_selection(
     scores: DataFrame, n: int = 10, rule: SignalRule = SignalRule(), dates: Groups | None = None
 ) -> DataFrame:
     """Every row's place by raw and by clipped score, and whether each is among the best ``n``."""
-    dates = dates or cross_section.measure_dates(scores)
-    rows = dates.reusable(scores)
-    rows = cross_section.winsorize(rows, "etf_score", rule.lower_quantile, rule.upper_quantile, dates)
-    rows = cross_section.average_rank(rows, "etf_score", "score_place", True, dates)
-    rows = cross_section.average_rank(dates.reusable(rows), "clipped", "rank_place", True, dates)
+
+    def steps(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = winsorize(rows, "etf_score", rule.lower_quantile, rule.upper_quantile, groups)
+        rows = average_rank(rows, "etf_score", "score_place", descending=True, groups=groups)
+        return groups.apply(rows, lambda r, g: average_rank(r, "clipped", "rank_place", True, g))
+
     return project(
-        rows,
+        (dates or measure_dates(scores)).apply(scores, steps),
         *KEYS,
         "score_place",
         "rank_place",

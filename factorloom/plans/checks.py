@@ -31,12 +31,12 @@ def set_aside(typed: DataFrame, raw: DataFrame, warehouse: Warehouse, name: str)
 
 
 def check_stock_feed(feed: DataFrame, mapping: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the usable landed bars, quarantine the others unchanged, and return all verdicts."""
-    judged = materialize(validate_stock_feed(feed, mapping))
-    typed = with_finite_numbers(derive(judged, trade_date="bar_date"))
+    """Store the usable landed bars, quarantine the others unchanged, and return every status."""
+    checked = materialize(validate_stock_feed(feed, mapping))
+    typed = with_finite_numbers(derive(checked, trade_date="bar_date"))
     columns = [*feed.columns, "status"]
-    set_aside(project(typed, *columns), project(judged, *columns), warehouse, "stock_feed")
-    return judged
+    set_aside(project(typed, *columns), project(checked, *columns), warehouse, "stock_feed")
+    return checked
 
 
 def find_self_mapped(tables: Mapping[str, DataFrame]) -> DataFrame:

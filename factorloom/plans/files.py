@@ -74,11 +74,11 @@ def export_close_matrix(fund_bars: DataFrame, target: Folder) -> DataFrame:
 
 
 def import_index_csv(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the good lines of dropped index files, quarantine the others, and return all verdicts.
+    """Store the good lines of dropped index files, quarantine the others, and return every status.
 
     ``lines`` comes from ``sources.text_lines``: a folder of files, or a table of their contents.
     """
-    judged = materialize(derive(parse_bar_lines(lines, INDEX_BARS), line="IF(status = 'ok', NULL, line)"))
-    rejected = project(judged, "file_id", "file_name", "line_no", "status", "line")
-    set_aside(project(judged, "status", *INDEX_BARS), rejected, warehouse, "index_csv")
-    return judged
+    checked = materialize(derive(parse_bar_lines(lines, INDEX_BARS), line="IF(status = 'ok', NULL, line)"))
+    rejected = project(checked, "file_id", "file_name", "line_no", "status", "line")
+    set_aside(project(checked, "status", *INDEX_BARS), rejected, warehouse, "index_csv")
+    return checked

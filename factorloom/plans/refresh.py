@@ -99,7 +99,8 @@ def refresh_scores(
 
         dates = pin(aggregate(revised, ["trade_date"], restandardised="max(trade_date >= since)"))
         scores = score_table(rows_on_dates(factors, dates), rows_on_dates(warehouse.ics, dates))
-        flagged = join_daily(scores, dates).join(project(revised, *KEYS, reweighted="true"), list(KEYS), "left")
+        reweighted = project(revised, *KEYS, reweighted="true")
+        flagged = join_daily(scores, dates).join(reweighted, list(KEYS), "left")
         warehouse.scores.upsert(materialize(flagged.where("restandardised OR reweighted")))
 
         warehouse.signals.finish_rewrites()

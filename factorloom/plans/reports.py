@@ -22,6 +22,7 @@ from factorloom.sources.scratch import materialize, scratch_scope
 PICK_RULES = ("score_rank", "etf_score")
 
 _SCORE = "etf_score"
+_CURVE = ("trade_date", "held", "bought", "bar_return", "account_value", "cum_return", "drawdown")
 
 
 def backtest_report(
@@ -44,8 +45,7 @@ def backtest_report(
         [(text(name), f"by_{name}") for name in PICK_RULES],
     )
     account = ["ts_code", "pick_rule"]
-    columns = [*account, "trade_date", "held", "bought", "bar_return", "account_value", "cum_return", "drawdown"]
-    curves = publish(project(backtest.trade_accounts(grids, rule, account), *columns), target)
+    curves = publish(project(backtest.trade_accounts(grids, rule, account), *account, *_CURVE), target)
     accounts = backtest.account_performance(curves, rule.periods_per_year, account)
     summary = backtest.performance_summary(accounts, ["pick_rule"])
     return with_all_cases(summary, zip(PICK_RULES), {"pick_rule": "string"}, ["n_funds", "n_buys"])

@@ -9,6 +9,7 @@ from factorloom.operators.panel import drop_missing, union_batches
 from factorloom.plans import checks
 from factorloom.queries.inputs import Inputs
 from factorloom.queries.loading import unified_feed_bars
+from factorloom.sources.parquet import read_table
 from factorloom.sources.schemas import BAR_NUMBERS, KEYS
 
 
@@ -16,14 +17,15 @@ def stock_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed stock bar can be used, and if not, why."""
     inputs = Inputs(spark, data_dir)
     feed, mapping = inputs.read("stock_feed"), inputs.read("stock_fund_map")
-    judged = checks.check_stock_feed(feed, mapping, inputs.new_warehouse())
-    return judged.selectExpr("seq_id", "ts_code", "bar_date AS trade_date", "status", "n_missing")
+    checked = checks.check_stock_feed(feed, mapping, inputs.new_warehouse())
+    return checked.selectExpr("seq_id", "ts_code", "bar_date AS trade_date", "status", "n_missing")
 
 
 def self_mapped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock bars and factor rows in which an instrument is recorded as its own fund."""
     inputs = Inputs(spark, data_dir)
-    return checks.find_self_mapped({name: inputs.read(name) for name in ("stock_bars", "custom_factors")})
+    tables = {name: read_table(inputs.location(name)) for name in ("stock_bars", "custom_factors")}
+    return checks.find_self_mapped(tables)
 
 
 def fund_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

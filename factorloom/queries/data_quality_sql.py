@@ -60,7 +60,8 @@ GROUP BY ts_code, next_date"""
 
 FUND_PRICE_BREAKS = f"""
 WITH bars AS ({FUND_PANEL}), dates AS (SELECT DISTINCT trade_date AS trading_day FROM bars), steps AS (
-    SELECT ts_code, trade_date, lag(trade_date) OVER w AS prev_date, lag(close) OVER w AS prev_close, pre_close
+    SELECT ts_code, trade_date, lag(trade_date) OVER w AS prev_date,
+           lag(close) OVER w AS prev_close, pre_close
     FROM bars WINDOW w AS (PARTITION BY ts_code ORDER BY trade_date)
 )
 SELECT *, pre_close / prev_close AS break_ratio,

@@ -44,7 +44,8 @@ FROM grid LEFT JOIN bars USING (ts_code, trade_date) GROUP BY ts_code"""
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _NUMBERS = ", ".join(
-    f"IF(status = 'ok', try_cast(f[{i}] AS DOUBLE), NULL) AS {name}" for i, name in enumerate(INDEX_NUMBERS, 4)
+    f"IF(status = 'ok', try_cast(f[{i}] AS DOUBLE), NULL) AS {name}"
+    for i, name in enumerate(INDEX_NUMBERS, 4)
 )
 
 INDEX_CSV_IMPORT = rf"""
@@ -55,7 +56,7 @@ WITH lines AS (
     SELECT *, [nullif(nullif(IF(x LIKE '"%', replace(x[2:-2], '""', '"'), x), ''), 'nan')
                FOR x IN regexp_extract_all(line || ',', '{_FIELD},', 1)] AS f
     FROM lines WHERE line_no > 1 AND line <> ''
-), judged AS (
+), checked AS (
     SELECT *, {written_date("f[2]", "%Y%m%d", "%Y-%m-%d")} AS bar_date,
         CASE WHEN NOT regexp_full_match(line, '{_FIELD}(,{_FIELD}){{14}}') THEN 'bad_shape'
              WHEN f[1] IS NULL OR bar_date IS NULL THEN 'bad_key'
@@ -67,7 +68,7 @@ WITH lines AS (
 )
 SELECT file_id, line_no, status, IF(status = 'ok', f[1], NULL) AS ts_code,
        IF(status = 'ok', bar_date, NULL) AS trade_date, IF(status = 'ok', f[3], NULL) AS name, {_NUMBERS}
-FROM judged"""
+FROM checked"""
 
 DATABASE_TABLE_SYNC = f"""
 SELECT table_name, ts_code, count(*) AS n_rows, min(trade_date) AS first_date, max(trade_date) AS latest_date

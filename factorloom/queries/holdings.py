@@ -51,7 +51,9 @@ def bottom_up_fund_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return constituents.bottom_up_fund_scores(Inputs(spark, data_dir).typed("stock_bars"))
 
 
-def industry_score_board(spark: SparkSession, data_dir: str, board_date: dt.date = PREVIOUS_LOAD) -> DataFrame:
+def industry_score_board(
+    spark: SparkSession, data_dir: str, board_date: dt.date = PREVIOUS_LOAD
+) -> DataFrame:
     """The listed industries with their funds' latest score and loss ratio, ranked by score."""
     names = ("industries", "industry_funds", "outside_scores", "stock_bars")
     return constituents.industry_score_board(*map(Inputs(spark, data_dir).read, names), board_date)

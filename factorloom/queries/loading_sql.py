@@ -14,28 +14,28 @@ from factorloom.queries.inputs_sql import (
 )
 from factorloom.sources.schemas import BAR_NUMBERS
 
-_LISTED_INDEX = f"ts_code IN (SELECT industry_code FROM ({LISTED_INDUSTRIES}))"
-_LISTED_FUND = f"ts_code IN ({LISTED_FUNDS})"
+IS_LISTED_INDEX = f"ts_code IN (SELECT industry_code FROM ({LISTED_INDUSTRIES}))"
+IS_LISTED_FUND = f"ts_code IN ({LISTED_FUNDS})"
 _THREE_YEARS = "trade_date BETWEEN DATE '2022-06-27' AND DATE '2025-06-27'"
 _STOCK_MARKS = "SELECT ts_code, max(trade_date) AS latest_date FROM stock_bars GROUP BY ts_code"
 
-INDEX_BARS_FULL_LOAD = first_deliveries(INDEX_FEED, f"{_LISTED_INDEX} AND {_THREE_YEARS}")
+INDEX_BARS_FULL_LOAD = first_deliveries(INDEX_FEED, f"{IS_LISTED_INDEX} AND {_THREE_YEARS}")
 
-FUND_BARS_FULL_LOAD = first_deliveries(FUND_FEED, f"{_LISTED_FUND} AND {_THREE_YEARS}")
+FUND_BARS_FULL_LOAD = first_deliveries(FUND_FEED, f"{IS_LISTED_FUND} AND {_THREE_YEARS}")
 
 INDEX_BARS_UPDATE = f"""
 WITH first_night AS (
     SELECT * FROM ({first_deliveries(INDEX_FEED, f"{LANDED_AT} < TIMESTAMP '2025-06-19'")})
-    WHERE {_LISTED_INDEX} AND trade_date BETWEEN DATE '2022-06-18' AND DATE '2025-06-18'
+    WHERE {IS_LISTED_INDEX} AND trade_date BETWEEN DATE '2022-06-18' AND DATE '2025-06-18'
 )
 SELECT * FROM first_night
 UNION ALL
 SELECT * FROM ({first_deliveries(INDEX_FEED, f"{LANDED_AT} < TIMESTAMP '2025-06-28'")})
-WHERE {_LISTED_INDEX} AND trade_date <= DATE '2025-06-27'
+WHERE {IS_LISTED_INDEX} AND trade_date <= DATE '2025-06-27'
   AND trade_date >= (SELECT coalesce(max(trade_date) + 1, DATE '2022-06-27') FROM first_night)"""
 
 FUND_BARS_UPDATE = f"""
-SELECT * FROM ({first_deliveries(FUND_FEED, _LISTED_FUND)})
+SELECT * FROM ({first_deliveries(FUND_FEED, IS_LISTED_FUND)})
 WHERE trade_date <= DATE '2025-06-27'
   AND trade_date >= (SELECT coalesce(max(trade_date) + 1, DATE '2022-06-27') FROM ({FUND_PANEL}))"""
 

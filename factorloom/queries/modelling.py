@@ -35,14 +35,20 @@ def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.walk_forward_scores(inputs.factors(), inputs.new_warehouse().model("walk_forward"))
 
 
-def direction_classifier(spark: SparkSession, data_dir: str, split_date: dt.date = HOLD_OUT_FROM) -> DataFrame:
+def direction_classifier(
+    spark: SparkSession, data_dir: str, split_date: dt.date = HOLD_OUT_FROM
+) -> DataFrame:
     """The probability of a rise for the held-out rows of the user's factor table."""
     inputs = Inputs(spark, data_dir)
     target = inputs.new_warehouse().model("direction")
-    return project(training.train_direction(inputs.panel("custom_factors"), split_date, target), *KEYS, "p_up")
+    return project(
+        training.train_direction(inputs.panel("custom_factors"), split_date, target), *KEYS, "p_up"
+    )
 
 
-def nonlinear_return_model(spark: SparkSession, data_dir: str, split_date: dt.date = HOLD_OUT_FROM) -> DataFrame:
+def nonlinear_return_model(
+    spark: SparkSession, data_dir: str, split_date: dt.date = HOLD_OUT_FROM
+) -> DataFrame:
     """Predicted returns for the held-out rows of the user's factor table, with factor interactions."""
     inputs = Inputs(spark, data_dir)
     target = inputs.new_warehouse().model("interactions")

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.functions.dates import month_label
 from factorloom.functions.sql import derive, double, project, quoted, stack, text
 from factorloom.models.huber import huber_center
 from factorloom.operators import distribution
@@ -56,8 +57,12 @@ def score_normality_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the scores, overall and per month."""
-    scores = distribution.with_periods(_stored_scores(spark, data_dir))
-    boxes = distribution.box_summary(scores, _SCORE, distribution.iqr_fences(scores, _SCORE, ["period"]))
+    scores = derive(_stored_scores(spark, data_dir), period=month_label("trade_date"))
+    overall, monthly = (
+        distribution.box_summary(scores, _SCORE, distribution.iqr_fences(scores, _SCORE, by))
+        for by in ([], ["period"])
+    )
+    boxes = derive(overall.where("n_valid > 0"), period="'all'").unionByName(monthly)
     figures = ("n_valid", "lower_whisker", "q1", "median", "q3", "upper_whisker", "n_below", "n_above")
     return project(boxes, "period", *figures).withColumnsRenamed(_SCORE_NAMES)
 
@@ -91,7 +96,8 @@ def score_qq_normal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of the fund-by-date heat map."""
-    return distribution.score_heatmap(Inputs(spark, data_dir).typed("outside_scores")).withColumnsRenamed(_SCORE_NAMES)
+    scores = Inputs(spark, data_dir).typed("outside_scores")
+    return distribution.score_heatmap(scores).withColumnsRenamed(_SCORE_NAMES)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +113,7 @@ def huber_score_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of each factor, to judge which ones are usable."""
+    """The distribution of each factor, to show which ones are usable."""
     factors = materialize(Inputs(spark, data_dir).factors())
     names, counts = factor_names(factors), ["n_valid", "n_missing"]
     values = stack(factors, [], ["factor", "value"], [(text(name), quoted(name)) for name in names])

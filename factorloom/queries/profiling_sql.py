@@ -40,7 +40,8 @@ def normality_of(scores: str, by: str) -> str:
                     CASE WHEN count(*) >= 8 AND min(d) < max(d) THEN CAST(count(*) AS DOUBLE) END AS n,
                     avg(d ^ 3) / avg(d ^ 2) ^ 1.5 AS g1, avg(d ^ 4) / avg(d ^ 2) ^ 2 AS b2
                 FROM (
-                    SELECT {by} AS key, etf_score - avg(etf_score) OVER (PARTITION BY {by}) AS d FROM ({scores})
+                    SELECT {by} AS key, etf_score - avg(etf_score) OVER (PARTITION BY {by}) AS d
+                    FROM ({scores})
                 ) GROUP BY key
             )
         )
@@ -64,7 +65,8 @@ SCORE_BOX_SUMMARY = f"""
 SELECT period, count(*) AS n_scores, min(etf_score) FILTER (etf_score >= lower_fence) AS lower_whisker,
        max(p25) AS q1, max(p50) AS median_score, max(p75) AS q3,
        max(etf_score) FILTER (etf_score <= upper_fence) AS upper_whisker,
-       count(*) FILTER (etf_score < lower_fence) AS n_below, count(*) FILTER (etf_score > upper_fence) AS n_above
+       count(*) FILTER (etf_score < lower_fence) AS n_below,
+       count(*) FILTER (etf_score > upper_fence) AS n_above
 FROM ({_FENCED_SCORES}) GROUP BY period"""
 
 SCORE_DISTRIBUTION_REPORT = f"""

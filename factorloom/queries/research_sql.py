@@ -71,13 +71,17 @@ LOOKAHEAD_BIAS_REPORT = " UNION ALL ".join(
     SELECT {lag} AS ic_lag, strftime(trade_date, '%Y-%m') AS period, count(*) AS n_scored,
            avg(next_return) AS mean_return, count(*) FILTER (place <= 10) AS n_picks,
            avg(next_return) FILTER (place <= 10) AS mean_pick_return
-    FROM (SELECT *, {average_rank("etf_score", direction="DESC")} AS place FROM ({scores_of(FACTOR_TABLE, lag)}))
+    FROM (
+        SELECT *, {average_rank("etf_score", direction="DESC")} AS place
+        FROM ({scores_of(FACTOR_TABLE, lag)})
+    )
     WHERE etf_score IS NOT NULL AND next_return IS NOT NULL GROUP BY period"""
     for lag in (0, 1)
 )
 
 MODEL_BACKTEST = " UNION ALL ".join(
-    f"SELECT {lag} AS ic_lag, * FROM ({summary_of(top_picks(scores_of(FACTOR_TABLE, lag)))})" for lag in (0, 1)
+    f"SELECT {lag} AS ic_lag, * FROM ({summary_of(top_picks(scores_of(FACTOR_TABLE, lag)))})"
+    for lag in (0, 1)
 )
 
 IC_WINDOW_SWEEP = " UNION ALL ".join(

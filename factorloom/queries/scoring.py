@@ -82,7 +82,9 @@ def nightly_score_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = A
     """The whole score table after the night's fund bars were merged into it; ``is_new`` marks them."""
     inputs = Inputs(spark, data_dir)
     warehouse, bars = inputs.new_warehouse(), inputs.read("fund_bars")
-    side_by_side(spark, lambda: warehouse.fund_bars.replace(bars), lambda: _build_up_to_scores(warehouse, bars))
+    side_by_side(
+        spark, lambda: warehouse.fund_bars.replace(bars), lambda: _build_up_to_scores(warehouse, bars)
+    )
     load = refresh.nightly_fund_run(warehouse, inputs.read("fund_feed"), inputs.read("industry_funds"), as_of)
     added = project(typed_panel(load.rows), *KEYS, is_new="true")
     return warehouse.scores.read().join(added, list(KEYS), "left").fillna(False, ["is_new"])

@@ -11,6 +11,15 @@ from factorloom.sources.schemas import BAR_FACTORS, KEYS
 from factorloom.streaming import bars, monitors, signals
 
 
+def stream_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index bar table as the stream fills it, late bars included."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    feed, industries = inputs.stream("index_feed"), inputs.read("industries")
+    bars.stream_index_load(feed, industries, warehouse).awaitTermination()
+    return warehouse.index_bars.read()
+
+
 def stream_stock_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that the stock stream adds to the stored ones, late bars included."""
     inputs = Inputs(spark, data_dir)
@@ -34,7 +43,9 @@ def stream_fund_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor rows that arriving fund bars have added (``is_new``) or revised."""
     inputs = Inputs(spark, data_dir)
     warehouse, history = inputs.new_warehouse(), inputs.read("fund_bars")
-    side_by_side(spark, lambda: warehouse.fund_bars.replace(history), lambda: build_factors(warehouse, history))
+    side_by_side(
+        spark, lambda: warehouse.fund_bars.replace(history), lambda: build_factors(warehouse, history)
+    )
     bars.stream_fund_factors(inputs.stream("fund_feed"), warehouse).awaitTermination()
 
     added = project(typed_panel(warehouse.fund_bars.loaded_rows()), *KEYS, is_new="true")

@@ -8,10 +8,12 @@ from factorloom.queries.inputs_sql import (
     STOCK_FEED,
     first_deliveries,
 )
-from factorloom.queries.loading_sql import MAPPED_STOCK_BARS, UNSTORED_STOCK_BARS
+from factorloom.queries.loading_sql import IS_LISTED_INDEX, MAPPED_STOCK_BARS, UNSTORED_STOCK_BARS
 from factorloom.queries.scoring_sql import factors_of, loss_ratios_of
 from factorloom.queries.trading_sql import SIGNAL_TABLE
 
+STREAM_INDEX_LOAD = first_deliveries(INDEX_FEED, IS_LISTED_INDEX)
+
 STREAM_STOCK_LOAD = UNSTORED_STOCK_BARS
 
 STREAM_LOSS_RATIO = loss_ratios_of(MAPPED_STOCK_BARS)

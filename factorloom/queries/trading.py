@@ -32,8 +32,8 @@ def signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that clipping changes before they are ranked, with the value that they get."""
     inputs = Inputs(spark, data_dir)
-    dates = inputs.score_dates()
-    return winsorize(dates.reusable(inputs.scores()), "etf_score", groups=dates).where("clipped != etf_score")
+    clipped = inputs.score_dates().apply(inputs.scores(), lambda r, g: winsorize(r, "etf_score", groups=g))
+    return clipped.where("clipped != etf_score")
 
 
 def long_short_signals(spark: SparkSession, data_dir: str) -> DataFrame:

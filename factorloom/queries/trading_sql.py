@@ -12,7 +12,10 @@ def clipped(scores: str) -> str:
     return f"""
     SELECT ts_code, trade_date, etf_score,
            CASE WHEN etf_score < q[1] THEN q[1] WHEN etf_score > q[2] THEN q[2] ELSE etf_score END AS c
-    FROM (SELECT *, quantile_cont(etf_score, [0.01, 0.99]) OVER (PARTITION BY trade_date) AS q FROM ({scores}))"""
+    FROM (
+        SELECT *, quantile_cont(etf_score, [0.01, 0.99]) OVER (PARTITION BY trade_date) AS q
+        FROM ({scores})
+    )"""
 
 
 def signals_of(scores: str) -> str:
@@ -32,7 +35,8 @@ def signals_of(scores: str) -> str:
 
 def top_picks(scores: str, by: str = "etf_score", n: int = 10) -> str:
     """Every scored row, ``picked`` if it is among its date's best."""
-    return f"SELECT ts_code, trade_date, {average_rank(by, direction='DESC')} <= {n} AS picked FROM ({scores})"
+    place = average_rank(by, direction="DESC")
+    return f"SELECT ts_code, trade_date, {place} <= {n} AS picked FROM ({scores})"
 
 
 def curves_of(picks: str, fee: float = 0.0001) -> str:
@@ -40,7 +44,8 @@ def curves_of(picks: str, fee: float = 0.0001) -> str:
     return f"""
     WITH prices AS ({FUND_PANEL}), picks AS ({picks}), grid AS (
         SELECT ts_code, unnest((
-            SELECT list(trade_date) FROM (SELECT trade_date FROM prices INTERSECT SELECT trade_date FROM picks)
+            SELECT list(trade_date)
+            FROM (SELECT trade_date FROM prices INTERSECT SELECT trade_date FROM picks)
         )) AS trade_date
         FROM (SELECT ts_code FROM prices INTERSECT SELECT ts_code FROM picks)
     ), cells AS (

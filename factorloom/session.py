@@ -1,19 +1,38 @@
-"""A Spark session with the settings that the library is developed with. Any other session works too."""
+"""Spark sessions with the settings that suit the library. Any other classic session works too."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Windows cost much time per byte, so even a small shuffle is worth spreading over idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One factor plan generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("factorloom").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on the cluster that ``spark-submit`` names."""
+    builder = SparkSession.builder.appName("factorloom")
+    return builder.config(map={**_EVERYWHERE, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get or create a session that runs on this machine alone."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+    return start_session({**local, **(settings or {})})

@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the shared folder and read them back, which cuts their lineage.
 
     Parquet rather than ``checkpoint()``, so that later passes read only the columns they need and
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder.remove_at_exit()
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
-    write_append(rows, folder)
+    write_append(rows, folder, partition_by)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -4,12 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.operators.ingest import dedup_bars, mapped_stock_bars, readable_bars
+from factorloom.operators.panel import universe
 from factorloom.plans.loads import insert_new
 from factorloom.plans.refresh import refresh_factors, refresh_loss_ratios
 from factorloom.sources.warehouse import Warehouse
 from factorloom.streaming.runner import start_stream
 
 
+def stream_index_load(
+    feed: DataFrame, industries: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Store each bar of a listed industry once, also the late ones that the nightly load skips."""
+    codes = universe(industries, "ts_code")
+
+    def store(batch: DataFrame) -> None:
+        bars = dedup_bars(readable_bars(batch))
+        insert_new(warehouse.index_bars, bars.join(codes, "ts_code", "left_semi"))
+
+    return start_stream(feed, warehouse.progress("index_load"), store, every)
+
+
 def stream_stock_load(
     feed: DataFrame, mapping: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

@@ -1,7 +1,7 @@
 import pytest
 
 from factorloom.operators.joins import TASK_ROWS_SETTING
-from factorloom.session import start_session
+from factorloom.session import local_session
 from factorloom.sources.folders import Folder
 from factorloom.sources.market import Market
 from factorloom.sources.warehouse import Warehouse
@@ -11,7 +11,7 @@ from tests.support import settings, write_inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = local_session(memory="4g")
     session.sparkContext.setLogLevel("OFF")
     return session
 

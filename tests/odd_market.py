@@ -111,9 +111,13 @@ def _own_factors(rng: random.Random) -> list[tuple]:
 
 def _lists(rng: random.Random, stock_fund: dict[str, str]) -> dict[str, list]:
     names = [None, ' 甲,"乙" ', "nan", "", "丙" * 5_000]
-    industries = [*zip(INDICES[:5], names, strict=True), (INDICES[0], "second name"), ("nan", "x"), (None, "y")]
+    industries = [
+        *zip(INDICES[:5], names, strict=True), (INDICES[0], "second name"), ("nan", "x"), (None, "y")
+    ]
     links = [*zip(INDICES, FUNDS, strict=False), (INDICES[0], FUNDS[7]), (INDICES[1], "nan"), ("", FUNDS[8])]
-    holdings = [(STOCKS[4], "nan"), *stock_fund.items(), (STOCKS[1], FUNDS[3]), (None, FUNDS[9]), ("Z", FUNDS[9])]
+    holdings = [
+        (STOCKS[4], "nan"), *stock_fund.items(), (STOCKS[1], FUNDS[3]), (None, FUNDS[9]), ("Z", FUNDS[9])
+    ]
     members = [
         (
             n,

@@ -43,7 +43,9 @@ def test_a_date_without_a_usable_price_changes_nothing(spark):
 
 
 def test_the_grid_has_all_common_codes_on_all_common_dates(spark):
-    prices = frame(spark, PRICES, [("A", day(1), 1.0), ("A", day(1), 1.0), ("B", day(0), 2.0), ("C", day(2), 3.0)])
+    prices = frame(
+        spark, PRICES, [("A", day(1), 1.0), ("A", day(1), 1.0), ("B", day(0), 2.0), ("C", day(2), 3.0)]
+    )
     picks = frame(spark, PICKS, [("A", day(2), True), ("B", day(3), True), ("D", day(1), True)])
     assert rows_of(align_panels(prices, picks).drop("day_no")) == [
         ("A", day(1), 1.0, False),
@@ -64,7 +66,12 @@ def cells():
     """Fund 0 is never picked, and fund 5 always."""
     rng = random.Random(11)
     return [
-        (f"F{fund}", day(n), rng.choice([None, *(rng.uniform(8, 12) for _ in range(5))]), rng.random() < fund / 5)
+        (
+            f"F{fund}",
+            day(n),
+            rng.choice([None, *(rng.uniform(8, 12) for _ in range(5))]),
+            rng.random() < fund / 5,
+        )
         for fund in range(6)
         for n in range(30)
     ]

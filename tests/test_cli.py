@@ -22,7 +22,9 @@ def test_a_warehouse_from_its_first_import_to_its_reports(spark, market, warehou
             main([command, market.path, warehouse.root.path, "--as-of", "2025-06-27"], spark)
 
     run("import-bars", "build", "nightly", "repair", "export", "backtest", "profile")
-    assert_same_table(warehouse.scores.read(), run_sql(market.path, NIGHTLY_SCORE_REFRESH).drop_columns("is_new"))
+    assert_same_table(
+        warehouse.scores.read(), run_sql(market.path, NIGHTLY_SCORE_REFRESH).drop_columns("is_new")
+    )
     shown = capsys.readouterr().out
     assert "sharpe_ratio" in shown and "outlier_share" in shown
 

@@ -77,7 +77,9 @@ def test_qq_query_equals_sorting(spark, market, either_way):
     positions[-1] = 0.5 ** (1 / len(scores))
     positions[0] = 1 - positions[-1]
     quantiles = np.array([NormalDist().inv_cdf(p) for p in positions])
-    expected = np.column_stack([places, scores, quantiles, np.polyval(np.polyfit(quantiles, scores, 1), quantiles)])
+    expected = np.column_stack(
+        [places, scores, quantiles, np.polyval(np.polyfit(quantiles, scores, 1), quantiles)]
+    )
     np.testing.assert_allclose(rows_of(profiling.score_qq_normal(spark, market.path)), expected, atol=1e-10)
 
 

@@ -20,7 +20,8 @@ def assert_rank_within(values, estimate: float, p: float, error: float) -> None:
 
 
 def test_score_quantiles(spark, inputs):
-    scores = run_sql(inputs, f"SELECT *, strftime(trade_date, '%Y-%m') AS month FROM ({FINITE_SCORES})").to_pandas()
+    with_months = f"SELECT *, strftime(trade_date, '%Y-%m') AS month FROM ({FINITE_SCORES})"
+    scores = run_sql(inputs, with_months).to_pandas()
     periods = {"all": scores.etf_score, **dict(iter(scores.groupby("month").etf_score))}
     found = profiling.approx_score_quantiles(spark, inputs).collect()
     assert len({(row.period, row.pct) for row in found}) == len(found) == 9 * len(periods)

@@ -48,7 +48,9 @@ def test_bars_without_the_needed_columns_are_refused(market, warehouse):
 
 
 def test_new_factor_columns_are_picked_up_and_useless_ones_reported(spark, market, warehouse):
-    factors = derive(factor_table(clean_panel(market.read("fund_bars"))), own="bias_10d", empty="double(NULL)")
+    factors = derive(
+        factor_table(clean_panel(market.read("fund_bars"))), own="bias_10d", empty="double(NULL)"
+    )
     warehouse.factors.with_schema(dict(factors.dtypes)).replace(factors)
     factor_model.build_ics(warehouse)
     counts = dict(warehouse.ics.read().groupBy("factor").count().collect())

@@ -18,7 +18,8 @@ def bars_of(spark, **series):
 
 def test_warm_up_lengths_and_values(spark):
     closes = [100.0 + n for n in range(22)]
-    rows = factor_table(bars_of(spark, close=closes, vol=[10 * c for c in closes])).orderBy("trade_date").collect()
+    bars = bars_of(spark, close=closes, vol=[10 * close for close in closes])
+    rows = factor_table(bars).orderBy("trade_date").collect()
     expected = {
         "prev_return": (2, 0.00833333),
         "deviation_5d": (5, 0.01680672),
@@ -34,7 +35,9 @@ def test_warm_up_lengths_and_values(spark):
 
 
 def test_volatility_ratio_is_null_for_any_zero_divisor(spark):
-    bars = bars_of(spark, pct_chg=[2.0] * 3, high=[103.0] * 3, low=[99.0, 103.0, 99.0], pre_close=[100.0, 100.0, 0.0])
+    bars = bars_of(
+        spark, pct_chg=[2.0] * 3, high=[103.0] * 3, low=[99.0, 103.0, 99.0], pre_close=[100.0, 100.0, 0.0]
+    )
     assert column(factor_table(bars), "volatility_ratio") == [50, None, None]
 
 

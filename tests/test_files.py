@@ -62,6 +62,7 @@ def test_a_sorted_export_is_in_order_across_its_files(market, folder):
 
 def test_each_line_gets_the_first_status_that_applies(spark):
     # Damaged lines, made up for the test.
+    no_numbers = ("--", " 1", "1d", "0x1p3", "NaN", "1e999")
     lines = {
         'A,20240101," a,""b"" ",-1.5e3': ("ok", ' a,"b" ', -1500),
         '"A",2024-01-01,"nan",""': ("ok", None, None),
@@ -76,11 +77,11 @@ def test_each_line_gets_the_first_status_that_applies(spark):
         "nan,20240101,n,--": ("bad_key", None, None),
         "A,20240230,n,1": ("bad_key", None, None),
         "A,2024-01-01 00:00:00,n,1": ("bad_key", None, None),
-        **{f"A,20240101,n,{x}": ("bad_number", None, None) for x in ("--", " 1", "1d", "0x1p3", "NaN", "1e999")},
+        **{f"A,20240101,n,{x}": ("bad_number", None, None) for x in no_numbers},
     }
     numbered = frame(spark, {"line_no": "bigint", "line": "string"}, enumerate(["header", "", *lines], start=1))
-    judged = parse_bar_lines(numbered, {**PANEL, "name": "string", "close": "double"})
-    assert [row[1:] for row in rows_of(judged, "line_no", "status", "name", "close")] == list(lines.values())
+    checked = parse_bar_lines(numbered, {**PANEL, "name": "string", "close": "double"})
+    assert [row[1:] for row in rows_of(checked, "line_no", "status", "name", "close")] == list(lines.values())
 
 
 def test_importing_a_folder_numbers_lines_across_blocks(spark, folder, tmp_path, warehouse):
@@ -90,8 +91,8 @@ def test_importing_a_folder_numbers_lines_across_blocks(spark, folder, tmp_path,
     (tmp_path / "drops/a.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "drops/b.csv").write_bytes("\n".join([*lines[:3], "junk", ""]).encode())
     with settings(spark, SMALL_BLOCKS):
-        judged = files.import_index_csv(lines_of_folder(folder / "drops"), warehouse)
-    assert judged.where("ts_code = 'I' || line_no").count() == 99
+        checked = files.import_index_csv(lines_of_folder(folder / "drops"), warehouse)
+    assert checked.where("ts_code = 'I' || line_no").count() == 99
     accepted = read_table(warehouse.accepted("index_csv"))
     assert (accepted.count(), dict(accepted.dtypes)) == (99, INDEX_BARS)
     assert rows_of(read_table(warehouse.quarantine("index_csv")).drop("file_id")) == [

@@ -72,7 +72,9 @@ def test_placeholders_are_no_codes(spark):
 
 def test_literals_survive_sql(spark):
     name = "it's a `name` \\ 名"
-    row = spark.range(1).selectExpr(f"{text(name)} AS {quoted(name)}", double(0.1 + 0.2), day(JULY_24)).first()
+    row = spark.range(1).selectExpr(
+        f"{text(name)} AS {quoted(name)}", double(0.1 + 0.2), day(JULY_24)
+    ).first()
     assert row[name] == name
     assert row[1:] == (0.1 + 0.2, JULY_24)
 
@@ -80,4 +82,6 @@ def test_literals_survive_sql(spark):
 def test_normal_quantile_in_the_centre_and_both_tails(spark):
     probabilities = [1e-300, 1e-12, 1e-6, 0.01, 0.074, 0.076, 0.5, 0.7, 0.93, 1 - 1e-13]
     expected = [NormalDist().inv_cdf(p) for p in probabilities]
-    assert evaluate(spark, normal_quantile("x"), "double", probabilities) == pytest.approx(expected, rel=1e-14)
+    assert evaluate(spark, normal_quantile("x"), "double", probabilities) == pytest.approx(
+        expected, rel=1e-14
+    )

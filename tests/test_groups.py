@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from factorloom.functions.sql import aggregate, derive
-from factorloom.operators.groups import SlicedGroups, WholeGroups, measure_groups
+from factorloom.operators.groups import MixedGroups, SlicedGroups, WholeGroups, measure_groups
 from factorloom.operators.joins import TASK_ROWS_SETTING, GroupFigures, join_hot
 from tests.support import assert_same_table, frame, rows_of, settings
 
@@ -31,23 +31,32 @@ def peers(records, groups, g):
     return np.array([x for _, other, x in records if x is not None and (other == g or not groups.by)])
 
 
-GROUPS = [WholeGroups(("g",), 6), SlicedGroups(("g",), 6, 20), SlicedGroups((), 1, 3)]
+@pytest.fixture(
+    params=[WholeGroups(("g",)), SlicedGroups(("g",), 20), SlicedGroups((), 3), "mixed"], ids=repr
+)
+def groups(request, spark, records):
+    if request.param != "mixed":
+        return request.param
+    with settings(spark, {TASK_ROWS_SETTING: 55}):
+        return measure_groups(frame(spark, SCHEMA, records), ["g"])
 
 
-@pytest.mark.parametrize("groups", GROUPS, ids=repr)
 def test_ranks_equal_counting(spark, records, groups):
     expected = []
     for n, g, x in records:
         values = peers(records, groups, g)
-        expected.append((n, None, None, None) if x is None else (n, sum(values < x), sum(values <= x), len(values)))
-    assert rows_of(groups.with_ranks(frame(spark, SCHEMA, records), "x"), "id", "_below", "_upto", "_n") == expected
+        expected.append(
+            (n, None, None, None) if x is None else (n, sum(values < x), sum(values <= x), len(values))
+        )
+    assert rows_of(
+        groups.with_ranks(frame(spark, SCHEMA, records), "x"), "id", "_below", "_upto", "_n"
+    ) == expected
 
 
-@pytest.mark.parametrize("groups", GROUPS, ids=repr)
 def test_quantiles_equal_numpy(spark, records, groups):
     rows = frame(spark, SCHEMA, records)
     summary = groups.summarize(rows, "x", QUANTILES, n="count(x)").collect()
-    assert len(summary) == groups.n_groups
+    assert len(summary) == (6 if groups.by else 1)
     attached = groups.with_aggregates(groups.with_quantiles(rows, "x", **QUANTILES), n="count(x)").collect()
     assert len(attached) == len(records)
     for row in [*summary, *attached[::40]]:
@@ -60,14 +69,16 @@ def test_quantiles_equal_numpy(spark, records, groups):
 def test_groups_are_sliced_only_when_one_is_oversized(spark):
     even = derive(spark.range(30_000), g="id % 100")
     assert isinstance(measure_groups(even, ["g"]), WholeGroups)
-    assert isinstance(measure_groups(derive(even, g="IF(id % 3 = 0, 0, g)"), ["g"]), SlicedGroups)
+    assert isinstance(measure_groups(derive(even, g="IF(id % 3 = 0, 0, g)"), ["g"]), MixedGroups)
     assert isinstance(measure_groups(even), SlicedGroups)
     with settings(spark, {TASK_ROWS_SETTING: 200}):
-        assert isinstance(measure_groups(even, ["g"]), SlicedGroups)
+        assert isinstance(measure_groups(even, ["g"]), MixedGroups)
 
 
 def largest_task_share(rows, needed: str) -> float:
-    tasks = aggregate(derive(rows, task="spark_partition_id()"), ["task"], n="count(*)", used=f"max({needed})")
+    tasks = aggregate(
+        derive(rows, task="spark_partition_id()"), ["task"], n="count(*)", used=f"max({needed})"
+    )
     sizes = [row.n for row in tasks.collect()]
     return max(sizes) / sum(sizes)
 

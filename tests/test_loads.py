@@ -26,7 +26,9 @@ def codes(spark):
 
 @pytest.fixture
 def funds(spark, warehouse):
-    warehouse.fund_bars.replace(frame(spark, FUND_BARS, [("A", "20250618"), ("B", "20250610"), ("B", "99999999")]))
+    warehouse.fund_bars.replace(
+        frame(spark, FUND_BARS, [("A", "20250618"), ("B", "20250610"), ("B", "99999999")])
+    )
     return warehouse.fund_bars
 
 
@@ -71,7 +73,11 @@ def test_pending_ranges(spark, codes):
 
 @pytest.mark.parametrize(
     "job",
-    [lambda *inputs: loads.update_stock_bars(*inputs, AS_OF), loads.backfill_stock_bars, loads.merge_stock_corrections],
+    [
+        lambda *inputs: loads.update_stock_bars(*inputs, AS_OF),
+        loads.backfill_stock_bars,
+        loads.merge_stock_corrections,
+    ],
     ids=["update", "backfill", "corrections"],
 )
 def test_stock_jobs_store_what_they_report_and_a_rerun_changes_nothing(market, warehouse, job):

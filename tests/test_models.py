@@ -17,7 +17,16 @@ from factorloom.queries.scoring_sql import CUSTOM_PANEL, FACTOR_TABLE
 from factorloom.queries.trading_sql import TOP10_SELECTION
 from factorloom.sources.parquet import read_table
 from factorloom.sources.schemas import BAR_FACTORS, KEYS, PANEL, SCORES, doubles
-from tests.support import CUSTOM_FACTORS, OWN_FACTORS, assert_same_table, data_dir, day, frame, rows_of, run_sql
+from tests.support import (
+    CUSTOM_FACTORS,
+    OWN_FACTORS,
+    assert_same_table,
+    data_dir,
+    day,
+    frame,
+    rows_of,
+    run_sql,
+)
 
 
 def table_of(folder: str, sql: str) -> pd.DataFrame:
@@ -65,12 +74,16 @@ def test_walk_forward_uses_only_labels_known_before_the_month(spark, market, exa
         predictions = with_intercept(rows[list(BAR_FACTORS)]) @ weights
         if n_train >= 100:
             predicted = zip(rows.ts_code, rows.trade_date, predictions, strict=True)
-            expected += [(code, date, n_train, pytest.approx(value, abs=1e-10)) for code, date, value in predicted]
+            expected += [
+                (code, date, n_train, pytest.approx(value, abs=1e-10)) for code, date, value in predicted
+            ]
     assert rows_of(modelling.walk_forward_scores(spark, market.path)) == sorted(expected)
 
 
 def test_saved_ridge_weights_score_new_rows(spark):
-    factors = frame(spark, {**PANEL, "prev_return": "double"}, [(c, day(0), float(n)) for n, c in enumerate("ABC")])
+    factors = frame(
+        spark, {**PANEL, "prev_return": "double"}, [(c, day(0), float(n)) for n, c in enumerate("ABC")]
+    )
     weights = frame(spark, ridge.WEIGHTS, [("intercept", 1.0, 5), ("prev_return", 0.5, 5)])
     assert last_column(ridge.predict_returns(ridge.ridge_examples(factors), weights)) == [0.5, 1, 1.5]
 
@@ -108,10 +121,14 @@ def test_huber_center(spark, market, either_way):
 
 
 def test_huber_center_of_awkward_dates(spark):
-    dates = [[5.0], [1.0, 2.0], [0.0, 0.0, 0.1, 1e9, 1e9], [1e12 + n**3 for n in range(7)], [1e-200, 3e-200, 1.0]]
+    dates = [
+        [5.0], [1.0, 2.0], [0.0, 0.0, 0.1, 1e9, 1e9], [1e12 + n**3 for n in range(7)], [1e-200, 3e-200, 1.0]
+    ]
     records = [(str(n), day(d), score) for d, scores in enumerate(dates) for n, score in enumerate(scores)]
     found = rows_of(huber_center(frame(spark, SCORES, records)))
-    np.testing.assert_allclose([row[1:] for row in found], [huber_by_bisection(np.array(s)) for s in dates], 1e-10)
+    np.testing.assert_allclose(
+        [row[1:] for row in found], [huber_by_bisection(np.array(s)) for s in dates], 1e-10
+    )
 
 
 def test_risk_parity_equalises_risk(spark, market):
@@ -141,7 +158,9 @@ def test_direction_classifier_equals_gradient_descent(spark, market):
     design = with_intercept(((table[names] - train[names].mean()) / spread).fillna(0))
     weights, x, up = np.zeros(6), design[train.index], train.next_return.to_numpy() > 0
     for _ in range(500):
-        weights -= 2 * (x.T @ (1 / (1 + np.exp(-x @ weights)) - up) / len(x) + 0.002 * np.append(0, weights[1:]))
+        weights -= 2 * (
+            x.T @ (1 / (1 + np.exp(-x @ weights)) - up) / len(x) + 0.002 * np.append(0, weights[1:])
+        )
     found = last_column(modelling.direction_classifier(spark, market.path))
     np.testing.assert_allclose(found, 1 / (1 + np.exp(-design[later] @ weights)), atol=1e-10)
 
@@ -192,7 +211,9 @@ def test_return_model_finds_a_planted_interaction_and_no_other(spark, folder, st
 
 
 def test_style_clusters_are_a_k_means_solution(spark, market):
-    bars = table_of(market.path, FUND_PANEL).dropna(subset=["pct_chg", "high", "low"]).query("pre_close > 0 <= vol")
+    bars = table_of(market.path, FUND_PANEL).dropna(subset=["pct_chg", "high", "low"]).query(
+        "pre_close > 0 <= vol"
+    )
     styles = bars.assign(width=(bars.high - bars.low) / bars.pre_close, log_vol=np.log1p(bars.vol))
     styles = styles.groupby("ts_code").agg({"pct_chg": "std", "width": "mean", "log_vol": "mean"})
     found = np.array([row[1:] for row in rows_of(modelling.fund_style_clusters(spark, market.path))])

@@ -57,7 +57,9 @@ def test_top_picks_and_first_deliveries_are_reduced_before_the_shuffle(market, p
 def test_the_backtest_grid_and_all_its_windows_share_one_shuffle_by_fund(market, plan):
     picks = market.read("outside_scores").selectExpr("ts_code", "trade_date", "etf_score > 0 AS picked")
     curves = backtest.trade_accounts(backtest.align_panels(typed_panel(market.read("fund_bars")), picks))
-    assert shuffle_keys(plan(backtest.account_performance(curves))) == [["ts_code"], ["ts_code", "trade_date"]]
+    assert shuffle_keys(plan(backtest.account_performance(curves))) == [
+        ["ts_code"], ["ts_code", "trade_date"]
+    ]
 
 
 def test_a_text_date_is_parsed_once_however_often_it_is_filtered(market, plan):

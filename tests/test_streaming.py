@@ -57,6 +57,12 @@ def run_with_replay(spark, market, warehouse, tmp_path):
     return run
 
 
+def test_index_load(market, warehouse, run_with_replay):
+    industries = market.read("industries")
+    run_with_replay("index_feed", lambda feed: bars.stream_index_load(feed, industries, warehouse))
+    assert_same_table(warehouse.index_bars.read(), run_sql(market.path, streams_sql.STREAM_INDEX_LOAD))
+
+
 def test_stock_load(market, warehouse, run_with_replay):
     stored, mapping = market.read("stock_bars"), market.read("stock_fund_map")
     warehouse.stock_bars.replace(stored)
