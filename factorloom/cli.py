@@ -26,8 +26,8 @@ from factorloom.streaming import bars, monitors, signals
 
 def import_bars(market: Market, warehouse: Warehouse, options: Namespace) -> None:
     """Start the warehouse from the stored fund and stock bars in the input folder."""
-    warehouse.fund_bars.replace(market.read("fund_bars"))
-    warehouse.stock_bars.replace(market.read("stock_bars"))
+    warehouse.fund_bars.replace(market.read("fund_bars"), rebalance=True)
+    warehouse.stock_bars.replace(market.read("stock_bars"), rebalance=True)
 
 
 def import_csv(market: Market, warehouse: Warehouse, options: Namespace) -> None:

@@ -1,10 +1,10 @@
 """Next-bar returns as a linear model plus lookup grids for the factor pairs that interact.
 
 This follows Lou et al. (2013), "Accurate intelligible models with pairwise interactions". Each
-factor is cut into quantile bins. One pass sums the residuals in the cells of every pair's grid,
-and the pair that explains most is added, with its cell means shrunk towards zero. Fitting stops
-when no pair stands out from noise, so on scarce data the model stays linear. It has no random
-element, and its grids show which factors interact and how.
+factor is cut into quantile bins, and one pass sums the linear model's residuals per combination of
+bins. From those sums, the pair whose grid explains most is added, with its cell means shrunk
+towards zero, until no pair stands out from noise. So on scarce data the model stays linear. It has
+no random element, and its grids show which factors interact and how.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from factorloom.functions.sql import aggregate, derive, double, project, quoted,
 from factorloom.models.linear import Scaling, product_sums, ridge_solution, symmetric, weighted_sum
 from factorloom.operators.factors import LABEL
 from factorloom.operators.groups import measure_groups
-from factorloom.sources.scratch import small_frame
+from factorloom.sources.scratch import materialize, scratch_scope, small_frame
 
 # A pair is added only if its chi-squared statistic lies this many deviations above chance.
 _MIN_EVIDENCE = 4.0
@@ -45,8 +45,35 @@ class InteractionModel:
     cells: Sequence[Sequence[float]] = ()
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_return``, and ``linear_return`` for the least-squares part alone."""
-        return project(self._binned_predictions(rows), *rows.columns, "linear_return", "predicted_return")
+        """Add ``linear_return``, from the least-squares part alone, and ``predicted_return``."""
+        prediction = f"linear_return + {self.grid_effects()}"
+        return project(self.binned(rows), *rows.columns, "linear_return", predicted_return=prediction)
+
+    def binned(self, rows: DataFrame) -> DataFrame:
+        """Add ``linear_return`` and the ``bin_columns``. Bin 0 holds a factor's missing values."""
+        bins = {}
+        for column, name, edges in zip(self.bin_columns, self.scaling.names, self.edges, strict=True):
+            passed = " + ".join(f"int({quoted(name)} > {double(edge)})" for edge in (-np.inf, *edges))
+            bins[column] = f"nvl({passed}, 0)"
+        return derive(rows, linear_return=weighted_sum(self.weights, self.scaling.features()), **bins)
+
+    def cell(self, pair: Sequence[int]) -> str:
+        """SQL for a binned row's cell in the grid of two factors."""
+        return f"{self.bin_columns[pair[0]]} * {self.n_bins} + {self.bin_columns[pair[1]]}"
+
+    def grid_effects(self) -> str:
+        """SQL for what all grids add to a binned row."""
+        grids = zip(self.pairs, self.cells, strict=True)
+        lookups = (f"array({', '.join(map(double, cells))})[{self.cell(pair)}]" for pair, cells in grids)
+        return f"({' + '.join(['0D', *lookups])})"
+
+    @property
+    def bin_columns(self) -> list[str]:
+        return [f"_bin{index}" for index in range(len(self.edges))]
+
+    @property
+    def n_bins(self) -> int:
+        return max(map(len, self.edges)) + 2
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         scaling = self.scaling
@@ -59,63 +86,27 @@ class InteractionModel:
         scaling = Scaling(tuple(row.names), tuple(row.means), tuple(row.deviations))
         return cls(scaling, row.weights, row.edges, row.pairs, row.cells)
 
-    def with_best_pair(self, training: DataFrame) -> "InteractionModel | None":
-        """The model with one more grid; None if no pair explains more of the residuals than chance."""
-        pairs = list(combinations(range(len(self.edges)), 2))
-        if not pairs:
-            return None
-        residuals = derive(self._binned_predictions(training), r=f"{LABEL} - predicted_return")
-        placed = stack(residuals, ["r"], ["pair", "cell"], enumerate(map(self._cell, pairs)))
-        sums = aggregate(placed, ["pair", "cell"], n="count(*)", total="sum(r)", squares="sum(r * r)")
-        width = max(map(len, self.edges)) + 2
-        n, total, squares = np.zeros((3, len(pairs), width**2))
-        for row in sums.collect():
-            at = row.pair, row.cell
-            n[at], total[at], squares[at] = row.n, row.total, row.squares
-        if not squares.any():
-            return None
-
-        n_rows, n_cells = n[0].sum(), np.count_nonzero(n, axis=1)
-        excess = (total**2 / np.maximum(n, 1)).sum(axis=1) * n_rows / squares[0].sum() - n_cells
-        best = int(excess.argmax())
-        if excess[best] < _MIN_EVIDENCE * np.sqrt(2 * n_cells[best]):
-            return None
-        # Noise variance over signal variance is the number of rows that a prior of zero is worth.
-        shrunk = total[best] / (n[best] + n_rows / excess[best])
-        return replace(self, pairs=[*self.pairs, pairs[best]], cells=[*self.cells, shrunk.tolist()])
-
-    def _binned_predictions(self, rows: DataFrame) -> DataFrame:
-        """Bin 0 holds a factor's missing values."""
-        bins = {
-            f"_bin{index}": f"nvl({' + '.join(_steps(name, edges))}, 0)"
-            for index, (name, edges) in enumerate(zip(self.scaling.names, self.edges, strict=True))
-        }
-        binned = derive(rows, linear_return=weighted_sum(self.weights, self.scaling.features()), **bins)
-        lookups = [
-            f"array({', '.join(map(double, cells))})[{self._cell(pair)}]"
-            for pair, cells in zip(self.pairs, self.cells, strict=True)
-        ]
-        return derive(binned, predicted_return=" + ".join(["linear_return", *lookups]))
-
-    def _cell(self, pair: Sequence[int]) -> str:
-        return f"_bin{pair[0]} * {max(map(len, self.edges)) + 2} + _bin{pair[1]}"
-
 
 def fit_interactions(
-    training: DataFrame, names: Sequence[str], bins: int = 8, max_grids: int = 6
+    training: DataFrame, names: Sequence[str], bins: int = 8, max_grids: int = 4
 ) -> InteractionModel:
     """Fit the model on a stored table of labelled rows. Without any rows it predicts zero."""
     scaling = Scaling.of(training, names)
     features = {f"x{index}": sql for index, sql in enumerate(scaling.features())}
-    sums = product_sums(["1D", *features, LABEL])
-    found = aggregate(project(training, LABEL, **features), [], sums=sums).first().sums
-    if not found[0]:
+    examples = project(training, LABEL, **features)
+    sums = aggregate(examples, [], sums=product_sums(["1D", *features, LABEL])).first().sums
+    if not sums[0]:
         return InteractionModel(scaling, [0.0] * (len(names) + 1), [[] for _ in names])
 
-    weights = ridge_solution(symmetric(found), penalty=0).tolist()
+    weights = ridge_solution(symmetric(sums), penalty=0).tolist()
     model = InteractionModel(scaling, weights, _bin_edges(training, names, bins))
-    while len(model.pairs) < max_grids and (larger := model.with_best_pair(training)):
-        model = larger
+    residuals = derive(model.binned(training), r=f"{LABEL} - linear_return")
+    with scratch_scope():
+        binned = materialize(
+            aggregate(residuals, model.bin_columns, n="count(*)", mean="avg(r)", variance="var_pop(r)")
+        )
+        while len(model.pairs) < max_grids and (larger := _with_best_pair(model, binned)):
+            model = larger
     return model
 
 
@@ -135,8 +126,38 @@ def _bin_edges(training: DataFrame, names: Sequence[str], bins: int) -> list[lis
     quantiles = {f"edge{k}": k / bins for k in range(1, bins)}
     found = measure_groups(values, ["factor"]).summarize(values, "value", quantiles).collect()
     edges = {factor: sorted(set(points) - {None}) for factor, *points in found}
-    return [edges.get(index, []) for index in range(len(names))]
-
-
-def _steps(name: str, edges: Sequence[float]) -> list[str]:
-    return [f"int({quoted(name)} > {double(edge)})" for edge in (-np.inf, *edges)]
+    return [edges[index] for index in range(len(names))]
+
+
+def _with_best_pair(model: InteractionModel, binned: DataFrame) -> InteractionModel | None:
+    """The model with one more grid; None if no pair explains more of the residuals than chance."""
+    pairs = list(combinations(range(len(model.edges)), 2))
+    if not pairs:
+        return None
+    n, total, squares = _cell_sums(model, binned, pairs)
+    if not squares.any():
+        return None
+
+    n_rows, n_cells = n[0].sum(), np.count_nonzero(n, axis=1)
+    chi_squared = (total**2 / np.maximum(n, 1)).sum(axis=1) * n_rows / squares[0].sum()
+    excess = chi_squared - n_cells
+    best = int(excess.argmax())
+    if excess[best] < _MIN_EVIDENCE * np.sqrt(2 * n_cells[best]):
+        return None
+    # Noise variance over signal variance is the number of rows that a prior of zero is worth.
+    shrunk = total[best] / (n[best] + n_rows / excess[best])
+    return replace(model, pairs=[*model.pairs, pairs[best]], cells=[*model.cells, shrunk.tolist()])
+
+
+def _cell_sums(model: InteractionModel, binned: DataFrame, pairs: Sequence[Sequence[int]]) -> np.ndarray:
+    """The count, sum and sum of squares of the model's residuals, each by pair and cell."""
+    unexplained = derive(binned, mean=f"mean - {model.grid_effects()}")
+    cells = aggregate(
+        stack(unexplained, ["n", "mean", "variance"], ["pair", "cell"], enumerate(map(model.cell, pairs))),
+        ["pair", "cell"],
+        sums="array(sum(n), sum(n * mean), sum(n * (variance + mean * mean)))",
+    )
+    sums = np.zeros((3, len(pairs), model.n_bins**2))
+    for row in cells.collect():
+        sums[:, row.pair, row.cell] = row.sums
+    return sums

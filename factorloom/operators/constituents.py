@@ -73,7 +73,7 @@ def member_fund_map(members: DataFrame, industries: DataFrame, industry_funds: D
     listed = universe(industries, "ts_code").withColumnRenamed("ts_code", "sw")
     links = code_pairs(industry_funds, "sw", "etf_code").join(listed, "sw", "left_semi")
     pair = ["con_code", "etf_code"]
-    linked = join_hot(current.withColumnRenamed("index_code", "sw"), links, "sw")
+    linked = join_hot(current.withColumnRenamed("index_code", "sw"), links, "sw", fan_out=None)
     pairs = aggregate(linked, pair, industry_code="min(sw)")
     firsts = derive(aggregate(pairs, ["con_code"], etf_code="min(etf_code)"), is_first="true")
     return pairs.join(firsts, pair, "left").fillna(False, ["is_first"])

@@ -130,7 +130,8 @@ def leaders(rows: DataFrame, by: str, n: int = 10) -> DataFrame:
     """The rows whose descending average rank on their date, added as ``place``, is at most ``n``.
 
     A tie that reaches position ``2n`` has an average rank above ``n`` however far it goes on. So
-    each task passes on only its best ``2n`` rows per date, and the result is still exact.
+    each task passes on only its best ``2n`` rows per date, and the result is still exact. Spark
+    does that for ``2n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
     """
     order = f"{quoted(by)} DESC"
     best_first = over(["trade_date"], order)

@@ -7,14 +7,14 @@ ones are sliced across the cluster, behind one interface and with the same resul
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import ALL_ROWS, SO_FAR, aggregate, derive, double, over, project
 from factorloom.operators.joins import GroupFigures, row_hash, task_rows
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import materialize, pin
 
 # The average ranks, from 1, that follow from the columns that ``Groups.with_ranks`` adds.
 ASCENDING_RANK = "((_below + _upto + 1) / 2)"
@@ -150,10 +150,11 @@ class SlicedGroups(Groups):
 
     def with_ranks(self, rows, value):
         sliced = self._sliced(derive(rows, _value=value))
-        salt = f"IF(_value IS NULL OR _tied, pmod({row_hash(rows)}, {_MAX_SLICES}), 0)"
+        slices = GroupFigures(self._slices(sliced), [*self.by, "_slice"], bounded=True)
+        salt = f"IF(_tied, pmod({row_hash(rows)}, {_MAX_SLICES}), 0)"
         task = [*self.by, "_slice", "_salt"]
         return _with_rank_columns(
-            derive(self._slices(sliced).attach(sliced), _salt=salt),
+            derive(slices.attach(sliced), _salt=salt),
             rows.columns,
             _below=f"_offset + IF(_tied, 0, rank() {over(task, _IN_ORDER)} - 1)",
             _upto=f"_offset + IF(_tied, _size, count(*) {over(task, _IN_ORDER, _WITH_TIES)})",
@@ -161,16 +162,22 @@ class SlicedGroups(Groups):
         )
 
     def summarize(self, rows, value, quantiles, /, **aggregates):
-        sliced = self._sliced(project(rows, *self.by, _value=value))
-        slices = self._slices(sliced, quantiles.values())
+        values = project(rows, *self.by, _value=value)
+        holds_any = " OR ".join(test for p in quantiles.values() for test in _holds_neighbours(p))
+        wanted = pin(self._slices(self._sliced(values)).where(f"{holds_any} OR _n = 0"))
+
+        # A tie needs no look at its rows. The other wanted slices are fetched by their value ranges.
+        bounds = "collect_list(struct(_lowest, _highest, _offset, _n))"
+        ranges = GroupFigures(aggregate(wanted.where("NOT _tied"), self.by, _ranges=bounds), self.by, True)
+        in_range = ranges.attach(values).selectExpr("*", "inline(_ranges)")
         searched = derive(
-            slices.attach(sliced).where("nvl(_searched, false)"),
-            _offset=f"_offset + row_number() {over([*self.by, '_slice'], _IN_ORDER)} - 1",
+            in_range.where("_value >= _lowest AND _value <= _highest"),
+            _offset=f"_offset + row_number() {over([*self.by, '_offset'], _IN_ORDER)} - 1",
             _size="1L",
         )
-        # The other slices stand as one row each, which is their true value if they are a tie.
-        others = derive(slices.rows.where("NOT _searched"), _value="_lowest")
-        placed = searched.unionByName(others)
+        ties = derive(wanted.where("_tied"), _value="_lowest")
+        placed = searched.unionByName(ties, allowMissingColumns=True)
+
         found = aggregate(placed, self.by, **_quantile_aggregates(quantiles))
         if not aggregates:
             return found
@@ -194,17 +201,17 @@ class SlicedGroups(Groups):
         number = "2 * _passed + IF(get(_cuts, _passed) = _value, 1, 0)"
         return project(search, *rows.columns, _slice=f"IF(_value IS NULL, -1, {number})")
 
-    def _slices(self, sliced: DataFrame, probabilities: Iterable[float] = ()) -> GroupFigures:
-        """The ``_offset`` and ``_size`` of each slice, and whether a quantile must be looked for in it."""
-        key = [*self.by, "_slice"]
-        slices = derive(
-            aggregate(sliced, key, _size="count(_value)", _lowest="min(_value)"),
+    def _slices(self, sliced: DataFrame) -> DataFrame:
+        """One row per slice: its range of values, its ``_size`` and its ``_offset`` in the group."""
+        sizes = aggregate(
+            sliced, [*self.by, "_slice"], _size="count(_value)", _lowest="min(_value)", _highest="max(_value)"
+        )
+        return derive(
+            sizes,
             _offset=f"sum(_size) {over(self.by, '_slice', SO_FAR)} - _size",
             _n=f"sum(_size) {over(self.by, '_slice', ALL_ROWS)}",
-            _tied="_slice % 2 = 1",
+            _tied="_lowest <=> _highest",
         )
-        wanted = " OR ".join(test for p in probabilities for test in _holds_neighbours(p)) or "false"
-        return GroupFigures(derive(slices, _searched=f"NOT _tied AND ({wanted})"), key, bounded=True)
 
 
 @dataclass(frozen=True)
@@ -215,7 +222,11 @@ class MixedGroups(Groups):
     oversized: GroupFigures
 
     def apply(self, rows, steps):
-        return self._each_part(materialize(self._flagged(rows), partition_by=["_oversized"]), steps)
+        stored = materialize(self._flagged(rows), partition_by=["_oversized"])
+        # What was measured may have owed its size to copies, or to rows that are now filtered out.
+        if stored.where("_oversized").count() <= min(_MIN_HOT_ROWS, task_rows(rows.sparkSession)):
+            return steps(stored.drop("_oversized"), WholeGroups(self.by))
+        return self._each_part(stored, steps)
 
     def with_aggregates(self, rows, /, **aggregates):
         return self._each_part(self._flagged(rows), lambda r, g: g.with_aggregates(r, **aggregates))

@@ -26,14 +26,17 @@ def row_hash(rows: DataFrame) -> str:
 
 
 def join_hot(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", fan_out: int = 1
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", fan_out: int | None = 1
 ) -> DataFrame:
     """An inner or left join in which ``rows`` may be skewed and ``other`` may be of any size.
 
-    ``other`` has at most ``fan_out`` rows per key. The keys of ``rows`` are counted first. Those
-    too heavy for one task are salted, and only their partners in ``other`` are replicated. Spark
+    The keys of ``rows`` are counted first. Those that would give one task too many results are
+    salted, and only their partners in ``other`` are replicated. ``fan_out`` is about how many rows
+    ``other`` has per key, or None to count that too. No row is dropped, whatever it is. Spark
     remains free to broadcast a side that it finds small.
     """
+    if fan_out is None:
+        fan_out = aggregate(other, [key], n="count(*)").selectExpr("nvl(max(n), 1)").first()[0]
     per_task = max(1, task_rows(rows.sparkSession) // fan_out)
     salts = aggregate(rows, [key], _salts=f"least(ceil(count(*) / {per_task}), {_MAX_SALTS})")
     hot = pin(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from factorloom.functions import indicators
-from factorloom.functions.sql import aggregate, derive, project
+from factorloom.functions.sql import aggregate, day, derive, project
 from factorloom.operators.calendar import join_daily
 from factorloom.operators.constituents import FUND_DAY, loss_ratio
 from factorloom.operators.factors import LOOKBACK_BARS, add_factors, factor_names, factor_table
@@ -120,13 +120,15 @@ def rows_on_dates(table: Table, dates: DataFrame) -> DataFrame:
 def _with_history(table: Table, loaded: DataFrame, n_rows: int, counted: str = "true") -> DataFrame:
     """Each loaded fund's stored rows from its earliest loaded date, ``since``, and ``n_rows`` before.
 
-    Most funds find those in the recent partitions. Older rows are shuffled only for the funds that
-    don't, such as new or long suspended ones.
+    Most funds find those within a few weeks, in the recent partitions. Older rows are shuffled
+    only for the funds that don't, such as long suspended ones.
     """
-    starts = aggregate(typed_panel(loaded), ["ts_code"], since="min(trade_date)")
-    earliest = starts.selectExpr("min(since)").first()[0]
-    horizon = dt.date.fromordinal(max(1, earliest.toordinal() - 2 * n_rows - 14))
-    recent = clean_panel(table.read(since=horizon)).join(starts, "ts_code")
-    found = aggregate(recent, ["ts_code", "since"], n=f"count_if(trade_date < since AND {counted})")
-    lacking = materialize(found.where(f"n < {n_rows}").drop("n"))
-    return recent.unionByName(clean_panel(table.read(before=horizon).join(lacking, "ts_code")))
+    reach = f"greatest(min(trade_date) - {2 * n_rows + 14}, {day(dt.date.min)})"
+    funds = materialize(aggregate(typed_panel(loaded), ["ts_code"], since="min(trade_date)", horizon=reach))
+    earliest, latest = funds.selectExpr("min(horizon)", "max(horizon)").first()
+    recent = typed_panel(table.read(since=earliest)).join(funds, "ts_code").where("trade_date >= horizon")
+
+    n_before = f"count(DISTINCT IF(trade_date < since AND {counted}, trade_date, NULL))"
+    lacking = materialize(aggregate(recent, funds.columns, n=n_before).where(f"n < {n_rows}").drop("n"))
+    older = typed_panel(table.read(before=latest)).join(lacking, "ts_code").where("trade_date < horizon")
+    return clean_panel(recent.unionByName(older).drop("horizon"))

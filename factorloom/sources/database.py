@@ -1,10 +1,10 @@
 """Panels in a relational database, read and written over parallel JDBC connections."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from factorloom.sources.schemas import Schema, ddl
 
@@ -23,14 +23,10 @@ class Database:
 
     def table_names(self) -> list[str]:
         """The user tables of the connected database, in lower case."""
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        properties.putAll(dict(self.options))
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            found = connection.getMetaData().getTables(
-                connection.getCatalog(), connection.getSchema(), "%", None
-            )
-            names = []
+        names = []
+        with self._connect() as connection:
+            where = connection.getCatalog(), connection.getSchema()
+            found = connection.getMetaData().getTables(*where, "%", None)
             while found.next():
                 if found.getString("TABLE_TYPE") == "TABLE":
                     names.append(found.getString("TABLE_NAME").lower())
@@ -38,8 +34,7 @@ class Database:
 
     def read(self, table: str, split_on: str = "trade_date") -> DataFrame:
         """Scan a table in ranges of a date or number column. Filters and projections are pushed down."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(split_on)
+        column = self._quoted(split_on)
         bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
         low, high = self._reader().load(query=bounds).first()
         if low is None:
@@ -52,23 +47,34 @@ class Database:
             numPartitions=self.connections,
         )
 
-    def replace(self, rows: DataFrame, table: str, types: Schema) -> None:
-        """Create a table anew. ``types`` declares column types in Spark SQL terms."""
-        self._write(rows, table, types, "overwrite")
+    def replace(self, rows: DataFrame, table: str, types: Schema, key: Sequence[str]) -> None:
+        """Create a table anew, with column ``types`` in Spark SQL terms and a unique index on ``key``.
+
+        Each task inserts in one transaction. One that is lost just after its commit would insert
+        twice when retried; the index turns that into an error, here and in later appends.
+        """
+        self._writer(rows, table).option("createTableColumnTypes", ddl(types)).save(mode="overwrite")
+        columns = ", ".join(map(self._quoted, key))
+        with self._connect() as connection:
+            connection.createStatement().execute(f"CREATE UNIQUE INDEX {table}_key ON {table} ({columns})")
 
-    def append(self, rows: DataFrame, table: str, types: Schema) -> None:
-        """Insert rows, creating the table with the declared types if it doesn't exist."""
-        self._write(rows, table, types, "append")
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert rows into an existing table."""
+        self._writer(rows, table).save(mode="append")
 
     def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc")
-        return reader.options(**self.options, url=self.url, fetchsize=self.batch_rows)
+        reader = self.spark.read.format("jdbc").options(**self.options)
+        return reader.options(url=self.url, fetchsize=self.batch_rows)
 
-    def _write(self, rows: DataFrame, table: str, types: Schema, mode: str) -> None:
-        rows.write.format("jdbc").mode(mode).options(**self.options).save(
-            url=self.url,
-            dbtable=table,
-            createTableColumnTypes=ddl(types),
-            numPartitions=self.connections,
-            batchsize=self.batch_rows,
-        )
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        writer = rows.write.format("jdbc").options(**self.options, url=self.url, dbtable=table)
+        return writer.options(numPartitions=self.connections, batchsize=self.batch_rows)
+
+    def _connect(self) -> closing:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)

@@ -89,10 +89,15 @@ class Table:
             return self
         return self.with_schema(dict(read_table(self.folder).drop(self.period.value).dtypes))
 
-    def replace(self, rows: DataFrame) -> None:
-        write_replace(self._placed(rows), self.folder, partition_by=[self.period.value])
+    def replace(self, rows: DataFrame, rebalance: bool = False) -> None:
+        """Replace all rows. To ``rebalance`` costs a shuffle, and avoids a file per task and period."""
+        placed = self._placed(rows)
+        if rebalance:
+            placed = placed.hint("rebalance", self.period.value)
+        write_replace(placed, self.folder, partition_by=[self.period.value])
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at their keys."""
         write_append(self._placed(rows), self.folder, [self.period.value])
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:

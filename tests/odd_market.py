@@ -137,7 +137,7 @@ def _lists(rng: random.Random, stock_fund: dict[str, str]) -> dict[str, list]:
     }
 
 
-_CSV_HEADER = "﻿" + ",".join(INDEX_BARS)
+_CSV_HEADER = "\ufeff" + ",".join(INDEX_BARS)
 _NUMBERS = ",1.5" * 11
 _CSV_FILE = "\r\n".join(
     [

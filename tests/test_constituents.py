@@ -24,7 +24,9 @@ def test_a_stock_in_several_funds(spark):
     bars = frame(spark, PANEL, [("S", day(0)), ("unmapped", day(0))])
 
     def funds(*arguments):
-        return [fund for _, fund in rows_of(constituents.attach_fund(bars, *arguments), "ts_code", "etf_code")]
+        return [
+            fund for _, fund in rows_of(constituents.attach_fund(bars, *arguments), "ts_code", "etf_code")
+        ]
 
     assert funds(mapping) == ["Z", None]
     assert funds(mapping.drop("line_no")) == ["A", None]

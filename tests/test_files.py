@@ -21,15 +21,16 @@ SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openC
 
 
 def test_hand_made_csv_with_a_byte_order_mark_crlf_and_nan(folder, tmp_path):
-    (tmp_path / "list.csv").write_bytes("﻿code,day,close\r\n甲,20240101,1.5\r\nnan,20240102,nan".encode())
+    (tmp_path / "list.csv").write_bytes("\ufeffcode,day,close\r\n甲,20240101,1.5\r\nnan,20240102,nan".encode())
     expected = [(None, day(1), None), ("甲", day(0), 1.5)]
     for schema in (None, {"code": "string", "day": "string", "close": "double"}):
-        assert rows_of(read_csv(folder / "list.csv", schema, dates=["day"]), "code", "day", "close") == expected
+        rows = read_csv(folder / "list.csv", schema, dates=["day"])
+        assert rows_of(rows, "code", "day", "close") == expected
 
 
 def test_a_hand_kept_list_may_be_csv_and_keeps_its_line_order(spark, tmp_path):
     lines = "".join(f"F,ignored,{n:06d}\r\n" for n in range(300))
-    (tmp_path / "stock_fund_map.csv").write_bytes(f"﻿etf_code,note,con_code\r\n{lines}".encode())
+    (tmp_path / "stock_fund_map.csv").write_bytes(f"\ufeffetf_code,note,con_code\r\n{lines}".encode())
     with settings(spark, SMALL_BLOCKS):
         mapping = Market(spark, str(tmp_path)).read("stock_fund_map")
         assert column(mapping, "con_code", order="line_no") == [f"{n:06d}" for n in range(300)]
@@ -38,9 +39,11 @@ def test_a_hand_kept_list_may_be_csv_and_keeps_its_line_order(spark, tmp_path):
 def test_text_and_numbers_survive_an_export_exactly(spark, folder):
     # Awkward text, made up for the test.
     rng = random.Random(9)
-    pieces = ["nan", "NaN", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\r", "#", "'", "名", "　", "😀"]
+    pieces = ["nan", "NaN", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\r", "#", "'", "名", "\u3000", "😀"]
     texts = [*pieces, None, "长" * 20_000, *("".join(rng.choices(pieces, k=3)) for _ in range(500))]
-    records = [(text, n, rng.gauss(0, 1) * 10 ** rng.randrange(-300, 300), text) for n, text in enumerate(texts)]
+    records = [
+        (text, n, rng.gauss(0, 1) * 10 ** rng.randrange(-300, 300), text) for n, text in enumerate(texts)
+    ]
     schema = {"first": "string", "n": "int", "x": "double", "last": "string"}
     for rows in (records[:3], records):
         write_csv(frame(spark, schema, rows), folder / "export")
@@ -79,13 +82,15 @@ def test_each_line_gets_the_first_status_that_applies(spark):
         "A,2024-01-01 00:00:00,n,1": ("bad_key", None, None),
         **{f"A,20240101,n,{x}": ("bad_number", None, None) for x in no_numbers},
     }
-    numbered = frame(spark, {"line_no": "bigint", "line": "string"}, enumerate(["header", "", *lines], start=1))
+    numbered = frame(
+        spark, {"line_no": "bigint", "line": "string"}, enumerate(["header", "", *lines], start=1)
+    )
     checked = parse_bar_lines(numbered, {**PANEL, "name": "string", "close": "double"})
     assert [row[1:] for row in rows_of(checked, "line_no", "status", "name", "close")] == list(lines.values())
 
 
 def test_importing_a_folder_numbers_lines_across_blocks(spark, folder, tmp_path, warehouse):
-    lines = ["﻿" + ",".join(INDEX_BARS), *(f"I{n},20240101,名{',1' * 12}" for n in range(2, 101))]
+    lines = ["\ufeff" + ",".join(INDEX_BARS), *(f"I{n},20240101,名{',1' * 12}" for n in range(2, 101))]
     lines[39], lines[76] = "", "cut,off"
     (tmp_path / "drops").mkdir()
     (tmp_path / "drops/a.csv").write_bytes("\r\n".join(lines).encode())
@@ -105,7 +110,8 @@ def test_feed_rows_are_either_accepted_or_quarantined_unchanged(market, warehous
     feed = market.read("stock_feed")
     with caplog.at_level("INFO", "factorloom"):
         checks.check_stock_feed(feed, market.read("stock_fund_map"), warehouse)
-    accepted, rejected = read_table(warehouse.accepted("stock_feed")), read_table(warehouse.quarantine("stock_feed"))
+    accepted = read_table(warehouse.accepted("stock_feed"))
+    rejected = read_table(warehouse.quarantine("stock_feed"))
     assert accepted.count() + rejected.count() == feed.distinct().count()
     assert rejected.drop("status").exceptAll(feed).isEmpty()
     assert accepted.where("isnan(close) OR trade_date IS NULL").isEmpty()
@@ -113,7 +119,8 @@ def test_feed_rows_are_either_accepted_or_quarantined_unchanged(market, warehous
 
 
 def test_the_close_matrix_comes_with_its_date_axis(spark, folder):
-    bars = [{"ts_code": code, "trade_date": date, "close": 1.0} for code, date in (("A", "20240102"), ("B", "20240101"))]
+    keys = [("A", "20240102"), ("B", "20240101")]
+    bars = [{"ts_code": code, "trade_date": date, "close": 1.0} for code, date in keys]
     matrix = files.export_close_matrix(frame(spark, FUND_BARS, bars), folder)
     assert rows_of(matrix) == [("A", [None, 1], 1), ("B", [1, None], 1)]
     assert rows_of(read_table(folder / "dates")) == [(0, day(0)), (1, day(1))]
@@ -138,7 +145,9 @@ def test_backtest_report_takes_its_rule_and_refuses_conflicting_scores(spark, fo
 
 
 def test_distribution_report_is_written_with_its_chart_data(spark, folder):
-    write_csv(frame(spark, SCORES, [("A", day(n), float(n * n) if n else None) for n in range(10)]), folder / "csv")
+    write_csv(
+        frame(spark, SCORES, [("A", day(n), float(n * n) if n else None) for n in range(10)]), folder / "csv"
+    )
     report = reports.score_distribution_report(folder / "csv", folder / "report", dt.date(2025, 1, 2))
     assert rows_of(report, "n_total", "n_missing", "p50") == [(10, 1, 25)]
     written = folder / "report" / "2025-01-02"

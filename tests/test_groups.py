@@ -72,7 +72,14 @@ def test_groups_are_sliced_only_when_one_is_oversized(spark):
     assert isinstance(measure_groups(derive(even, g="IF(id % 3 = 0, 0, g)"), ["g"]), MixedGroups)
     assert isinstance(measure_groups(even), SlicedGroups)
     with settings(spark, {TASK_ROWS_SETTING: 200}):
-        assert isinstance(measure_groups(even, ["g"]), MixedGroups)
+        assert isinstance(measure_groups(even, ["g"]), SlicedGroups)
+
+
+def test_a_group_that_was_large_only_through_copies_stays_whole(spark):
+    stored = spark.range(30_000).selectExpr("IF(id % 2 = 0, 0, id) AS id").selectExpr("id", "id % 100 AS g")
+    parts = []
+    measure_groups(stored, ["g"]).apply(stored.distinct(), lambda rows, part: parts.append(part) or rows)
+    assert parts == [WholeGroups(("g",))]
 
 
 def largest_task_share(rows, needed: str) -> float:

@@ -69,7 +69,9 @@ def test_twenty_pairs_are_needed_and_a_constant_factor_has_no_ic(spark):
 
 
 def test_repeated_ic_rows_are_averaged(spark):
-    long = frame(spark, ICS, [("A", day(0), "f", 0.25), ("A", day(0), "f", 0.75), ("A", day(0), "other", 1.0)])
+    long = frame(
+        spark, ICS, [("A", day(0), "f", 0.25), ("A", day(0), "f", 0.75), ("A", day(0), "other", 1.0)]
+    )
     assert rows_of(ic_to_wide(long, ["f", "g"]), "f_ic", "g_ic") == [(0.5, None)]
 
 

@@ -16,7 +16,9 @@ def scores(spark):
 
 
 def test_clean_panel_parses_dates_and_drops_copies(spark):
-    records = [("A", "20240101", math.inf), ("A", "20240101", math.inf), ("A", "240101", 1.0), (None, "20240101")]
+    records = [
+        ("A", "20240101", math.inf), ("A", "20240101", math.inf), ("A", "240101", 1.0), (None, "20240101")
+    ]
     stored = frame(spark, {**SCORES, "trade_date": "string"}, records)
     assert rows_of(panel.clean_panel(stored)) == [("A", day(0), None)]
 
@@ -36,7 +38,9 @@ def test_self_mapped_rows_tolerate_a_missing_column(spark, scores):
 
 
 def test_set_operations(spark, scores):
-    other = frame(spark, {"trade_date": "date", "ts_code": "string"}, [(day(2), "B"), (day(0), "B"), (day(9), "C")])
+    other = frame(
+        spark, {"trade_date": "date", "ts_code": "string"}, [(day(2), "B"), (day(0), "B"), (day(9), "C")]
+    )
     assert rows_of(panel.common_keys(scores, other, "trade_date")) == [(day(0),), (day(2),)]
     assert rows_of(panel.new_rows(other, scores), "ts_code", "trade_date") == [("B", day(0)), ("C", day(9))]
     stacked = rows_of(panel.union_batches(scores, other).where("ts_code IN ('A.X', 'C')"))

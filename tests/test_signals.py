@@ -19,7 +19,9 @@ def by_code(rows, *names):
 
 
 def test_worked_example(spark, either_way):
-    z, rank, signal = by_code(signal_table(one_date(spark, 1, 2, 3, 4, 100)), "robust_z", "score_rank", "signal")
+    z, rank, signal = by_code(
+        signal_table(one_date(spark, 1, 2, 3, 4, 100)), "robust_z", "score_rank", "signal"
+    )
     assert z == pytest.approx([-1.322002, -0.674491, 0, 0.674491, 62.835559], abs=1e-6)
     assert rank == pytest.approx([-0.6, -0.2, 0.2, 0.6, 1])
     assert signal == [0, 0, 0, 0, 1]
@@ -53,7 +55,9 @@ def test_z_score_needs_two_different_values(spark):
 
 def test_limits_are_inclusive_and_adjustable(spark):
     scores = one_date(spark, *range(10), None)
-    assert rows_of(long_short_signals(scores), "ts_code", "signal") == [("F0000", -1), ("F0008", 1), ("F0009", 1)]
+    assert rows_of(long_short_signals(scores), "ts_code", "signal") == [
+        ("F0000", -1), ("F0008", 1), ("F0009", 1)
+    ]
     assert rows_of(long_short_signals(scores, SignalRule(min_rank=0.9)), "ts_code") == [("F0009",)]
 
 

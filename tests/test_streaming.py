@@ -107,5 +107,9 @@ def test_load_marks(market, warehouse, run_with_replay):
 
 
 def test_arrival_monitor(market, warehouse, run_with_replay):
-    run_with_replay("index_feed", lambda feed: monitors.stream_arrival_monitor(feed, warehouse), shuffled=True)
-    assert_same_table(warehouse.hourly_arrivals.read(), run_sql(market.path, streams_sql.STREAM_ARRIVAL_MONITOR))
+    run_with_replay(
+        "index_feed", lambda feed: monitors.stream_arrival_monitor(feed, warehouse), shuffled=True
+    )
+    assert_same_table(
+        warehouse.hourly_arrivals.read(), run_sql(market.path, streams_sql.STREAM_ARRIVAL_MONITOR)
+    )
