@@ -27,7 +27,7 @@ from factorloom.sources.schemas import KEYS
 from factorloom.sources.scratch import materialize
 
 
-def rank_ic(scores: DataFrame, bars: DataFrame, horizons: Sequence[int], dates: Groups) -> DataFrame:
+def rank_ic(scores: DataFrame, dates: Groups, bars: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Per date and ``horizon`` in bars, the Spearman correlation of score and forward return."""
     returns = project(bars, *KEYS, **{f"_return{h}": indicators.forward_return(h) for h in horizons})
     matched = stack(
@@ -41,7 +41,7 @@ def rank_ic(scores: DataFrame, bars: DataFrame, horizons: Sequence[int], dates:
     return correlations.withColumnsRenamed({"n_pairs": "n_funds", "rank_corr": "rank_ic"})
 
 
-def quintile_returns(scores: DataFrame, bars: DataFrame, dates: Groups) -> DataFrame:
+def quintile_returns(scores: DataFrame, dates: Groups, bars: DataFrame) -> DataFrame:
     """The mean next-bar return of each date's five score groups, and its compounded value."""
     scored = drop_missing(scores, ["etf_score"])
     grouped = dates.apply(scored, lambda rows, groups: rank_bucket(rows, "etf_score", 5, "quintile", groups))
@@ -56,10 +56,10 @@ def quintile_returns(scores: DataFrame, bars: DataFrame, dates: Groups) -> DataF
 
 def threshold_sweep(
     scores: DataFrame,
+    dates: Groups,
     bars: DataFrame,
     z_tenths: Sequence[int],
     rank_tenths: Sequence[int],
-    dates: Groups,
     rule: SignalRule = SignalRule(),
 ) -> DataFrame:
     """How often each pair of signal limits fires, and what the next bar then returns."""
@@ -68,7 +68,7 @@ def threshold_sweep(
         return f"robust_z_skip >= {double(z / 10)} AND score_rank >= {double(rank / 10)}"
 
     case, limits = {"z_tenths": "int", "rank_tenths": "int"}, list(product(z_tenths, rank_tenths))
-    candidates = robust_scores(scores, rule, dates).where(fires(min(z_tenths), min(rank_tenths)))
+    candidates = robust_scores(scores, dates, rule).where(fires(min(z_tenths), min(rank_tenths)))
     outcomes = stack(
         candidates.join(_next_returns(bars), list(KEYS), "left"),
         ["_return"],

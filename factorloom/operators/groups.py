@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from factorloom.functions.sql import ALL_ROWS, SO_FAR, aggregate, derive, double, over, project
+from factorloom.functions.sql import ALL_ROWS, SO_FAR, aggregate, derive, double, over, project, quoted
 from factorloom.operators.joins import GroupFigures, row_hash, task_rows
 from factorloom.sources.scratch import materialize, pin
 
@@ -69,6 +69,10 @@ class Groups(ABC):
         """The groups after each row has been stacked under a few values of ``column``."""
         return replace(self, by=(*self.by, column))
 
+    def unique(self, rows: DataFrame, key: str) -> DataFrame:
+        """One row per group and ``key``, for rows that were measured with their copies."""
+        return rows.dropDuplicates([*self.by, key])
+
     @abstractmethod
     def apply(self, rows: DataFrame, steps: Steps) -> DataFrame:
         """Run ``steps(rows, groups)``, which treat each group alone, computing ``rows`` only once."""
@@ -96,6 +100,10 @@ class Groups(ABC):
 class WholeGroups(Groups):
     """Every group fits in a task, so any number of operations share one shuffle."""
 
+    def unique(self, rows, key):
+        by_key = over(self.by, quoted(key))
+        return derive(rows, _first=f"row_number() {by_key} = rank() {by_key}").where("_first").drop("_first")
+
     def apply(self, rows, steps):
         return steps(rows, self)
 

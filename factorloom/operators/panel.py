@@ -11,6 +11,7 @@ from factorloom.functions.dates import parse_compact_date
 from factorloom.functions.numbers import finite_or_null
 from factorloom.functions.sql import aggregate, derive, derive_once, project, quoted, text
 from factorloom.operators.calendar import Calendar
+from factorloom.operators.groups import Groups, measure_groups
 from factorloom.sources.schemas import KEYS, Schema
 from factorloom.sources.scratch import small_frame
 
@@ -62,6 +63,22 @@ def clean_panel(stored: DataFrame) -> DataFrame:
     return typed_panel(stored).dropDuplicates(list(KEYS))
 
 
+def clean_series(stored: DataFrame) -> DataFrame:
+    """``clean_panel`` for work by instrument, which saves a shuffle unless some code is hot.
+
+    The codes are counted first. If all fit in a task, copies are dropped within the shuffle and
+    the sort that series windows need anyway.
+    """
+    return measure_groups(stored, ["ts_code"]).unique(typed_panel(stored), "trade_date")
+
+
+def clean_cross_sections(stored: DataFrame) -> tuple[DataFrame, Groups]:
+    """The same for work by date: the clean panel, and its measured dates."""
+    rows = typed_panel(stored)
+    dates = measure_groups(rows, ["trade_date"])
+    return dates.unique(rows, "ts_code"), dates
+
+
 def only_value(column: str) -> str:
     """Aggregate over one code and date: their one value. Two different values are an error."""
     value = quoted(column)

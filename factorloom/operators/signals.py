@@ -29,7 +29,7 @@ def threshold_signal(min_z: float, min_rank: float, short_value: int = 0, z: str
 
 
 def robust_scores(
-    scores: DataFrame, rule: SignalRule = SignalRule(), dates: Groups | None = None
+    scores: DataFrame, dates: Groups | None = None, rule: SignalRule = SignalRule()
 ) -> DataFrame:
     """Add the robust z-score and the rank of each clipped score; ``etf_score`` stays unclipped.
 
@@ -47,11 +47,11 @@ def robust_scores(
 
 
 def signal_table(
-    scores: DataFrame, rule: SignalRule = SignalRule(), dates: Groups | None = None
+    scores: DataFrame, dates: Groups | None = None, rule: SignalRule = SignalRule()
 ) -> DataFrame:
     """Every score with its long signal under both ways of treating missing scores."""
     signals = derive(
-        robust_scores(scores, rule, dates),
+        robust_scores(scores, dates, rule),
         signal=threshold_signal(rule.min_z, rule.min_rank),
         signal_skip=threshold_signal(rule.min_z, rule.min_rank, z="robust_z_skip"),
     )
@@ -59,11 +59,11 @@ def signal_table(
 
 
 def long_short_signals(
-    scores: DataFrame, rule: SignalRule = SignalRule(), dates: Groups | None = None
+    scores: DataFrame, dates: Groups | None = None, rule: SignalRule = SignalRule()
 ) -> DataFrame:
     """The rows with a long (1) or short (-1) signal. Missing scores are passed over."""
     signals = project(
-        robust_scores(scores, rule, dates),
+        robust_scores(scores, dates, rule),
         *KEYS,
         robust_z="robust_z_skip",
         score_rank="score_rank",
@@ -73,7 +73,7 @@ def long_short_signals(
 
 
 def top_selection(
-    scores: DataFrame, n: int = 10, rule: SignalRule = SignalRule(), dates: Groups | None = None
+    scores: DataFrame, dates: Groups | None = None, rule: SignalRule = SignalRule(), n: int = 10
 ) -> DataFrame:
     """Every row's place by raw and by clipped score, and whether each is among the best ``n``."""
 

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import aggregate, quoted
 from factorloom.operators.constituents import loss_ratio
-from factorloom.operators.cross_section import measure_dates
 from factorloom.operators.factors import BAR_COLUMNS, factor_names, factor_table, factors_with_loss
 from factorloom.operators.ic import ic_table
-from factorloom.operators.panel import clean_panel, require_columns, sort_panel, typed_panel
+from factorloom.operators.panel import (
+    clean_cross_sections,
+    clean_series,
+    require_columns,
+    sort_panel,
+    typed_panel,
+)
 from factorloom.operators.scoring import score_table
 from factorloom.operators.signals import signal_table
 from factorloom.plans.parallel import side_by_side
@@ -30,7 +35,7 @@ PREVIEW_ROWS = 200
 
 def build_factors(warehouse: Warehouse, fund_bars: DataFrame) -> None:
     """Replace the factor table."""
-    warehouse.factors.replace(factor_table(clean_panel(fund_bars)))
+    warehouse.factors.replace(factor_table(clean_series(fund_bars)))
 
 
 def build_loss_ratios(warehouse: Warehouse, stock_bars: DataFrame) -> None:
@@ -41,7 +46,7 @@ def build_loss_ratios(warehouse: Warehouse, stock_bars: DataFrame) -> None:
 def build_factors_with_loss(warehouse: Warehouse, fund_bars: DataFrame, stock_bars: DataFrame) -> DataFrame:
     """Replace the nine-factor table, and store and return a preview of its first rows."""
     table = warehouse.factors_with_loss
-    table.replace(factors_with_loss(factor_table(clean_panel(fund_bars)), loss_ratio(stock_bars)))
+    table.replace(factors_with_loss(factor_table(clean_series(fund_bars)), loss_ratio(stock_bars)))
     return publish(sort_panel(table.read(), PREVIEW_ROWS), warehouse.report("factors_with_loss_preview"))
 
 
@@ -70,8 +75,9 @@ def build_scores(warehouse: Warehouse) -> list[str]:
 
 def build_signals(warehouse: Warehouse, scores: DataFrame, rule: SignalRule = SignalRule()) -> None:
     """Replace the signal table, from the stored scores or those of an outside model."""
+    scores, dates = clean_cross_sections(scores)
     with scratch_scope():
-        warehouse.signals.replace(signal_table(clean_panel(scores), rule, measure_dates(scores)))
+        warehouse.signals.replace(signal_table(scores, dates, rule))
 
 
 def export_table(warehouse: Warehouse, table: Table) -> int:

@@ -105,7 +105,7 @@ def refresh_scores(
 
         warehouse.signals.finish_rewrites()
         if warehouse.signals.exists():
-            signals = signal_table(rows_on_dates(warehouse.scores, dates), signal_rule)
+            signals = signal_table(rows_on_dates(warehouse.scores, dates), rule=signal_rule)
             warehouse.signals.upsert(materialize(signals))
 
     with scratch_scope():

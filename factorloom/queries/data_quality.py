@@ -54,7 +54,7 @@ def stock_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_price_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits, payouts and lost bars that distort the close-to-close factors."""
     inputs = Inputs(spark, data_dir)
-    return quality.price_breaks(inputs.panel("fund_bars"), Calendar.of(inputs.typed("fund_bars")))
+    return quality.price_breaks(inputs.series("fund_bars"), Calendar.of(inputs.typed("fund_bars")))
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from factorloom.operators.cross_section import measure_dates
 from factorloom.operators.factors import factor_table
 from factorloom.operators.groups import Groups
-from factorloom.operators.panel import clean_panel, typed_panel
+from factorloom.operators.panel import clean_cross_sections, clean_panel, clean_series, typed_panel
 from factorloom.sources.market import Market
 from factorloom.sources.scratch import shared_folder
 from factorloom.sources.tables import Period
@@ -28,21 +27,31 @@ class Inputs(Market):
     """An input folder, with the panels that most queries start from."""
 
     def typed(self, name: str) -> DataFrame:
+        """A stored panel with its copies, for work that they don't affect."""
         return typed_panel(self.read(name))
 
     def panel(self, name: str) -> DataFrame:
+        """A clean panel, for aggregates and for joins on code and date."""
         return clean_panel(self.read(name))
 
+    def series(self, name: str) -> DataFrame:
+        """A clean panel, for windows by instrument."""
+        return clean_series(self.read(name))
+
+    def cross_sections(self, name: str) -> tuple[DataFrame, Groups]:
+        """A clean panel with its measured dates, for ranks and quantiles by date."""
+        return clean_cross_sections(self.read(name))
+
     def factors(self) -> DataFrame:
-        return factor_table(self.panel("fund_bars"))
+        """The factor table of the fund bars."""
+        return factor_table(self.series("fund_bars"))
 
     def scores(self) -> DataFrame:
+        """The clean panel of the outside model's scores."""
         return self.panel("outside_scores")
 
-    def score_dates(self) -> Groups:
-        return measure_dates(self.read("outside_scores"))
-
     def new_warehouse(self) -> Warehouse:
+        """An empty warehouse in the shared folder, partitioned to suit the size of the inputs."""
         root = shared_folder(self.spark).create_own("warehouse")
         log.info("writing to %s", root.path)
         return Warehouse(root, Period.MONTH if self.size() >= _MONTHLY_FROM_BYTES else Period.YEAR)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import backtest, evaluation, ic
-from factorloom.operators.cross_section import leaders
+from factorloom.operators.cross_section import leaders, measure_dates
 from factorloom.operators.panel import union_batches
 from factorloom.queries.inputs import Inputs
 
@@ -16,27 +16,28 @@ RANK_TENTHS = (5, 6, 8)
 def score_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each date's scores rank the funds' returns over the next 1, 7 and 21 bars."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.rank_ic(inputs.scores(), inputs.panel("fund_bars"), HORIZONS, inputs.score_dates())
+    dates = measure_dates(inputs.read("outside_scores"))
+    return evaluation.rank_ic(inputs.scores(), dates, inputs.series("fund_bars"), HORIZONS)
 
 
 def score_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-bar returns of each date's five score groups."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.quintile_returns(inputs.scores(), inputs.panel("fund_bars"), inputs.score_dates())
+    scores, dates = inputs.cross_sections("outside_scores")
+    return evaluation.quintile_returns(scores, dates, inputs.series("fund_bars"))
 
 
 def signal_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of signal limits fires, and what the next bar then returns."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.threshold_sweep(
-        inputs.scores(), inputs.panel("fund_bars"), Z_TENTHS, RANK_TENTHS, inputs.score_dates()
-    )
+    scores, dates = inputs.cross_sections("outside_scores")
+    return evaluation.threshold_sweep(scores, dates, inputs.series("fund_bars"), Z_TENTHS, RANK_TENTHS)
 
 
 def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the order of the scores, and the ten best, change from one date to the next."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.score_stability(inputs.scores(), inputs.score_dates())
+    return evaluation.score_stability(inputs.scores(), measure_dates(inputs.read("outside_scores")))
 
 
 def lookahead_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind the factors and their label, to trace a surprising value back to its bars."""
     return project(
-        Inputs(spark, data_dir).panel("fund_bars"),
+        Inputs(spark, data_dir).series("fund_bars"),
         *KEYS,
         "close",
         daily_return=indicators.daily_return(),
@@ -92,7 +92,7 @@ def nightly_score_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = A
 
 def custom_factor_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling ICs of a user's own factors against the label that their table brings along."""
-    return ic.ic_table_with_pairs(Inputs(spark, data_dir).panel("custom_factors"))
+    return ic.ic_table_with_pairs(Inputs(spark, data_dir).series("custom_factors"))
 
 
 def extended_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,21 +31,21 @@ def signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that clipping changes before they are ranked, with the value that they get."""
-    inputs = Inputs(spark, data_dir)
-    clipped = inputs.score_dates().apply(inputs.scores(), lambda r, g: winsorize(r, "etf_score", groups=g))
+    scores, dates = Inputs(spark, data_dir).cross_sections("outside_scores")
+    clipped = dates.apply(scores, lambda rows, groups: winsorize(rows, "etf_score", groups=groups))
     return clipped.where("clipped != etf_score")
 
 
 def long_short_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hedged long and short signals, on which a missing score has no effect."""
     inputs = Inputs(spark, data_dir)
-    return signals.long_short_signals(inputs.scores(), dates=inputs.score_dates())
+    return signals.long_short_signals(*inputs.cross_sections("outside_scores"))
 
 
 def top10_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's daily place, and whether it is among the ten best by raw and by clipped score."""
     inputs = Inputs(spark, data_dir)
-    return signals.top_selection(inputs.scores(), dates=inputs.score_dates())
+    return signals.top_selection(*inputs.cross_sections("outside_scores"))
 
 
 def backtest_report(spark: SparkSession, data_dir: str, rule: TradingRule = TradingRule()) -> DataFrame:
@@ -56,7 +56,7 @@ def backtest_report(spark: SparkSession, data_dir: str, rule: TradingRule = Trad
     side_by_side(
         spark,
         lambda: write_csv(inputs.read("fund_bars"), prices),
-        lambda: write_csv(signals.signal_table(inputs.scores(), dates=inputs.score_dates()), ranked),
+        lambda: write_csv(signals.signal_table(*inputs.cross_sections("outside_scores")), ranked),
     )
     return reports.backtest_report(prices, ranked, warehouse.report("backtest_curves"), rule)
 
@@ -94,7 +94,7 @@ def backtest_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each fund's account when it is held on its long signal."""
     inputs = Inputs(spark, data_dir)
-    picks = signals.signal_table(inputs.scores(), dates=inputs.score_dates()).where("signal = 1")
+    picks = signals.signal_table(*inputs.cross_sections("outside_scores")).where("signal = 1")
     accounts = backtest.Backtest(inputs.typed("fund_bars"), inputs.typed("outside_scores"), picks)
     return project(accounts.performance(), "ts_code", "n_dates_held", *_MEASURES)
 

@@ -3,11 +3,11 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from factorloom.functions.sql import project
 from factorloom.sources.folders import Folder
-from factorloom.sources.schemas import BAR_NUMBERS, INDEX_NUMBERS, Schema, cast_to, ddl
+from factorloom.sources.schemas import BAR_NUMBERS, INDEX_NUMBERS, Schema, cast_to, ddl, no_rows
 
 
 def read_table(
@@ -19,6 +19,13 @@ def read_table(
     return project(rows, *columns) if columns else rows
 
 
+def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: Schema) -> DataFrame:
+    """Scan any number of Parquet folders as one table."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(ddl(schema)).parquet(*(folder.path for folder in folders))
+
+
 def write_replace(
     rows: DataFrame, target: Folder, types: Schema | None = None, partition_by: Sequence[str] = ()
 ) -> None:

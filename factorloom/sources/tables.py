@@ -3,6 +3,7 @@
 import dataclasses
 import datetime as dt
 import logging
+import math
 from collections.abc import Callable, Iterable, Sequence
 from enum import Enum
 from typing import NamedTuple, TypeVar
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 from factorloom.functions.sql import day, derive, project
 from factorloom.sources.folders import Folder
 from factorloom.sources.journal import Journal
-from factorloom.sources.parquet import read_table, write_append, write_partitions, write_replace
-from factorloom.sources.schemas import KEYS, Schema, cast_to, ddl, no_rows
+from factorloom.sources.parquet import read_folders, read_table, write_append, write_partitions, write_replace
+from factorloom.sources.schemas import KEYS, Schema, cast_to, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,10 @@ class Period(Enum):
         number = f"year({date})" if self is Period.YEAR else f"year({date}) * 100 + month({date})"
         return f"coalesce({number}, 0)"
 
+    def holding(self, date: dt.date) -> int:
+        """The partition of a known date."""
+        return {Period.ALL: 0, Period.YEAR: date.year, Period.MONTH: date.year * 100 + date.month}[self]
+
 
 class Load(NamedTuple):
     """The rows that a load stored, with their ``action``, and how many they are."""
@@ -64,12 +69,12 @@ class Table:
 
     def read(self, since: dt.date | None = None, before: dt.date | None = None) -> DataFrame:
         """The stored rows, optionally within a date range; none if the table doesn't exist yet."""
-        partition, conditions = self.period.value, []
+        first = self.period.holding(since) if since else -math.inf
+        last = self.period.holding(before) if before else math.inf
+        rows = self._read_partitions({p for p in self._partitions_in(self.folder) if first <= p <= last})
         if since:
-            conditions += [f"{partition} >= {self.period.of(day(since))}", f"{self.date} >= {day(since)}"]
-        if before:
-            conditions += [f"{partition} <= {self.period.of(day(before))}", f"{self.date} < {day(before)}"]
-        return self._scan(" AND ".join(conditions) or "true")
+            rows = rows.where(f"{self.date} >= {day(since)}")
+        return rows.where(f"{self.date} < {day(before)}") if before else rows
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those partitions that ``rows`` fall into."""
@@ -120,7 +125,7 @@ class Table:
         self._rewrites.record(staged)
         self.finish_rewrites()
         for emptied in touched - self._partitions_in(staged):
-            write_replace(self._no_rows(), self.folder / f"{self.period.value}={emptied}")
+            write_replace(no_rows(self.folder.spark, self.schema), self._partition_folder(emptied))
         staged.remove()
 
     def load(self, plan: Callable[[], DataFrame]) -> Load:
@@ -173,19 +178,15 @@ class Table:
         self._changes.mark([batch], _APPLIED)
 
     def _batch_rows(self, batches: Sequence[Folder]) -> DataFrame:
-        spark = self.folder.spark
-        if not batches:
-            return no_rows(spark, self._change_schema)
-        return spark.read.schema(ddl(self._change_schema)).parquet(*(b.path for b in batches))
-
-    def _scan(self, condition: str) -> DataFrame:
-        if not self.exists():
-            return self._no_rows()
-        return read_table(self.folder, self._file_schema).where(condition).drop(self.period.value)
+        return read_folders(self.folder.spark, batches, self._change_schema)
 
     def _read_partitions(self, partitions: Iterable[int]) -> DataFrame:
-        listed = ", ".join(map(str, sorted(partitions)))
-        return self._scan(f"{self.period.value} IN ({listed})") if listed else self._no_rows()
+        """Naming their folders spares Spark from listing the files of the whole table."""
+        found = sorted(self._partitions_in(self.folder).intersection(partitions))
+        return read_folders(self.folder.spark, [self._partition_folder(p) for p in found], self.schema)
+
+    def _partition_folder(self, partition: int) -> Folder:
+        return self.folder / f"{self.period.value}={partition}"
 
     def _partitions_of(self, rows: DataFrame) -> set[int]:
         if self.period is Period.ALL:
@@ -201,9 +202,6 @@ class Table:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return derive(cast_to(rows, self.schema), **{self.period.value: self.period.of(self.date)})
 
-    def _no_rows(self) -> DataFrame:
-        return no_rows(self.folder.spark, self.schema)
-
     @property
     def _file_schema(self) -> Schema:
         return {**self.schema, self.period.value: "int"}

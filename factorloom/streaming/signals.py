@@ -25,7 +25,7 @@ def stream_signals(
         touched = pin(project(loaded, "trade_date").distinct())
         known = rows_on_dates(arrived, touched)
         sizes = aggregate(known, ["trade_date"], n_funds="count(*)")
-        signals = signal_table(known, rule).where("signal = 1")
+        signals = signal_table(known, rule=rule).where("signal = 1")
         warehouse.long_signals.upsert(materialize(join_daily(signals, sizes)), scope=touched)
 
     def store_and_replace(batch: DataFrame) -> None:

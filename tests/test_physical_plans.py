@@ -1,5 +1,6 @@
 """The properties of the physical plans that the design relies on at scale."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -10,9 +11,9 @@ from factorloom.operators.cross_section import leaders, zscore
 from factorloom.operators.factors import factor_table
 from factorloom.operators.ic import rolling_ic
 from factorloom.operators.ingest import dedup_bars, readable_bars
-from factorloom.operators.panel import typed_panel
+from factorloom.operators.panel import clean_cross_sections, clean_series, typed_panel
 from factorloom.operators.signals import signal_table
-from tests.support import day, settings
+from tests.support import settings
 
 
 @pytest.fixture
@@ -31,14 +32,21 @@ def shuffle_keys(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
 
 
-def test_factors_label_and_ics_share_one_shuffle_and_one_sort(market, plan):
-    text = plan(rolling_ic(factor_table(typed_panel(market.read("stock_bars")))))
+def test_dropping_copies_factors_label_and_ics_share_one_shuffle_and_one_sort(market, plan):
+    text = plan(rolling_ic(factor_table(clean_series(market.read("fund_bars")))))
     assert shuffle_keys(text) == [["ts_code"]]
     assert text.count("Sort [") == 1
 
 
 def test_small_cross_sections_need_one_shuffle_for_all_signal_steps(market, plan):
-    assert shuffle_keys(plan(signal_table(market.read("outside_scores")))) == [["trade_date"]]
+    signals = signal_table(*clean_cross_sections(market.read("outside_scores")))
+    assert shuffle_keys(plan(signals)) == [["trade_date"]]
+
+
+def test_the_copies_of_a_hot_code_collapse_before_the_shuffle(market, plan, tiny_tasks):
+    text = plan(clean_series(market.read("fund_bars")))
+    assert shuffle_keys(text) == [["ts_code", "trade_date"]]
+    assert re.search(r"Exchange hash.*\n.*partial_first", text)
 
 
 def test_z_scores_shuffle_only_partial_aggregates(market, plan):
@@ -69,7 +77,8 @@ def test_a_text_date_is_parsed_once_however_often_it_is_filtered(market, plan):
 
 def test_scans_prune_columns_rows_and_partitions(market, warehouse, plan):
     warehouse.stock_bars.replace(market.read("stock_bars"))
-    text = plan(loss_ratio(warehouse.stock_bars.read(since=day(520))))
+    recent = warehouse.stock_bars.read(since=dt.date(2025, 6, 4))
+    text = plan(loss_ratio(recent))
     assert "ReadSchema: struct<trade_date:date,pct_chg:double,etf_code:string>" in text
     assert re.search(r"PushedFilters: \[.*IsNotNull\(etf_code\)", text)
-    assert re.search(r"PartitionFilters: \[.*trade_month#\d+ >= 202506", text)
+    assert {path.split("/")[-2] for path in recent.inputFiles()} == {"trade_month=202506"}

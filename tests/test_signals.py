@@ -58,7 +58,7 @@ def test_limits_are_inclusive_and_adjustable(spark):
     assert rows_of(long_short_signals(scores), "ts_code", "signal") == [
         ("F0000", -1), ("F0008", 1), ("F0009", 1)
     ]
-    assert rows_of(long_short_signals(scores, SignalRule(min_rank=0.9)), "ts_code") == [("F0009",)]
+    assert rows_of(long_short_signals(scores, rule=SignalRule(min_rank=0.9)), "ts_code") == [("F0009",)]
 
 
 @pytest.mark.parametrize(
