@@ -252,7 +252,7 @@ def score_heatmap(rows: DataFrame, column: str = "etf_score") -> DataFrame:
     codes = materialize(project(valid, "ts_code").distinct())
     axis = project(measure_groups(codes).with_ranks(codes, "ts_code"), "ts_code", fund_pos="_below")
     cells = aggregate(valid, KEYS, mean_value=f"IF({varies(value)}, avg({value}), min({value}))")
-    placed = Calendar.of(valid).number(cells.join(axis, "ts_code"))
+    placed = Calendar.of(valid).number(cells.join(axis, "ts_code", "left"))
     return project(placed, *KEYS, "fund_pos", date_pos="bigint(day_no)", mean_value="mean_value")
 
 

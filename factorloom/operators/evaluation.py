@@ -19,7 +19,7 @@ from factorloom.operators.cross_section import leaders, rank_bucket, spearman, t
 from factorloom.operators.factors import LABEL, factor_names
 from factorloom.operators.groups import Groups
 from factorloom.operators.ic import rolling_ic_variants
-from factorloom.operators.panel import drop_missing, union_batches, with_all_cases
+from factorloom.operators.panel import drop_missing, join_panels, union_batches, with_all_cases
 from factorloom.operators.scoring import composite_score
 from factorloom.operators.signals import robust_scores
 from factorloom.settings import IcRule, SignalRule
@@ -31,7 +31,7 @@ def rank_ic(scores: DataFrame, dates: Groups, bars: DataFrame, horizons: Sequenc
     """Per date and ``horizon`` in bars, the Spearman correlation of score and forward return."""
     returns = project(bars, *KEYS, **{f"_return{h}": indicators.forward_return(h) for h in horizons})
     matched = stack(
-        drop_missing(scores, ["etf_score"]).join(returns, list(KEYS)),
+        join_panels(drop_missing(scores, ["etf_score"]), returns),
         [*KEYS, "etf_score"],
         ["horizon", "_return"],
         [(h, f"_return{h}") for h in horizons],
@@ -46,7 +46,7 @@ def quintile_returns(scores: DataFrame, dates: Groups, bars: DataFrame) -> DataF
     scored = drop_missing(scores, ["etf_score"])
     grouped = dates.apply(scored, lambda rows, groups: rank_bucket(rows, "etf_score", 5, "quintile", groups))
     daily = aggregate(
-        grouped.join(_next_returns(bars), list(KEYS)),
+        join_panels(grouped, _next_returns(bars)),
         ["trade_date", "quintile"],
         n_funds="count(*)",
         mean_return="avg(_return)",
@@ -70,7 +70,7 @@ def threshold_sweep(
     case, limits = {"z_tenths": "int", "rank_tenths": "int"}, list(product(z_tenths, rank_tenths))
     candidates = robust_scores(scores, dates, rule).where(fires(min(z_tenths), min(rank_tenths)))
     outcomes = stack(
-        candidates.join(_next_returns(bars), list(KEYS), "left"),
+        join_panels(candidates, _next_returns(bars), "left"),
         ["_return"],
         [*case, "_fires"],
         [(z, rank, fires(z, rank)) for z, rank in limits],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions import indicators
 from factorloom.functions.numbers import finite_or_null
 from factorloom.functions.sql import derive, project
-from factorloom.operators.panel import require_columns
+from factorloom.operators.panel import join_panels, require_columns
 from factorloom.sources.schemas import BAR_FACTORS, KEYS
 
 LABEL = "next_return"
@@ -57,7 +57,7 @@ def with_next_return(factors: DataFrame) -> DataFrame:
 
 def add_factors(factors: DataFrame, more: DataFrame) -> DataFrame:
     """Add the factors of another panel. Its label, and its rows without a partner, are dropped."""
-    return factors.join(more.drop(LABEL), list(KEYS), "left")
+    return join_panels(factors, more.drop(LABEL), "left")
 
 
 def factors_with_loss(factors: DataFrame, loss_ratios: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 from factorloom.functions.sql import aggregate, quoted, stack, text
 from factorloom.kernels.rolling_correlation import Request, append_correlations
 from factorloom.operators.factors import factor_names, with_next_return
-from factorloom.operators.panel import with_all_cases
+from factorloom.operators.panel import join_panels, with_all_cases
 from factorloom.settings import IcRule
 from factorloom.sources.schemas import KEYS
 
@@ -68,7 +68,7 @@ def ic_to_wide(long: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def attach_ic(factors: DataFrame, wide: DataFrame) -> DataFrame:
     """Put stored ICs beside their factors; rows without any IC stay."""
-    return factors.join(wide, list(KEYS), "left")
+    return join_panels(factors, wide, "left")
 
 
 def ic_table(factors: DataFrame, rule: IcRule = IcRule()) -> DataFrame:

@@ -107,6 +107,11 @@ def common_keys(a: DataFrame, b: DataFrame, column: str) -> DataFrame:
     return aggregate(sides, [column], _both="min(_side) < max(_side)").where("_both").drop("_both")
 
 
+def join_panels(rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on code and date. Both sides grow alike, so neither is broadcast, however well it compresses."""
+    return rows.join(other.hint("merge"), list(KEYS), how)
+
+
 def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The rows of a batch whose key isn't stored yet."""
     return batch.join(project(stored, *keys), list(keys), "left_anti")

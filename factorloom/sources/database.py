@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from factorloom.sources.schemas import Schema, ddl
+from factorloom.sources.scratch import runs_locally, shared_folder
 
 JDBC_URL_SETTING = "spark.factorloom.jdbc.url"
 
@@ -34,9 +36,9 @@ class Database:
 
     def read(self, table: str, split_on: str = "trade_date") -> DataFrame:
         """Scan a table in ranges of a date or number column. Filters and projections are pushed down."""
-        column = self._quoted(split_on)
-        bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-        low, high = self._reader().load(query=bounds).first()
+        # Asked for one at a time, each bound is a single lookup in an index.
+        bounds = (f"SELECT {end}({self._quoted(split_on)}) AS bound FROM {table}" for end in ("MIN", "MAX"))
+        low, high = (self._reader().load(query=query).first()[0] for query in bounds)
         if low is None:
             return self._reader().load(dbtable=table)
         return self._reader().load(
@@ -67,8 +69,8 @@ class Database:
         return reader.options(url=self.url, fetchsize=self.batch_rows)
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        writer = rows.write.format("jdbc").options(**self.options, url=self.url, dbtable=table)
-        return writer.options(numPartitions=self.connections, batchsize=self.batch_rows)
+        writer = rows.coalesce(self.connections).write.format("jdbc").options(**self.options)
+        return writer.options(url=self.url, dbtable=table, batchsize=self.batch_rows)
 
     def _connect(self) -> closing:
         java = self.spark._jvm.java
@@ -78,3 +80,20 @@ class Database:
 
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
+
+def session_database(spark: SparkSession) -> Database:
+    """The database in ``spark.factorloom.jdbc.url``.
+
+    A local session without that setting gets a new embedded Derby database instead. That runs
+    inside the session's JVM, so no other process can see it, and it loads a table fastest over a
+    single connection.
+    """
+    if url := spark.conf.get(JDBC_URL_SETTING, None):
+        return Database(spark, url)
+    shared = shared_folder(spark)
+    if not runs_locally(spark) or urlparse(shared.path).scheme not in ("", "file"):
+        raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
+    home = urlparse(shared.create_own("database").path).path
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
+    return Database(spark, f"jdbc:derby:{home}/tables;create=true", connections=1)
