@@ -45,6 +45,8 @@ def full_load(market: Market, warehouse: Warehouse, options: Namespace) -> None:
 
 def build(market: Market, warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the loss ratios, factors, ICs, scores and signals from the warehouse's bars."""
+    warehouse.fund_bars.recover()
+    warehouse.stock_bars.recover()
     stock_bars = warehouse.stock_bars.read()
     factor_model.bars_to_signals(warehouse.fund_bars.folder, warehouse, *_model_rules(options))
     factor_model.build_loss_ratios(warehouse, stock_bars)

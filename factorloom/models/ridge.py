@@ -1,5 +1,6 @@
 """One joint set of factor weights for the next return, as an alternative to weighting by IC."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,6 @@ def _labelled_sums(examples: DataFrame, by: list[str]) -> DataFrame:
     return aggregate(examples.where(f"{LABEL} IS NOT NULL"), by, sums=product_sums(["1D", *features, LABEL]))
 
 
-def _weight_records(names: list[str], sums, penalty: float) -> list[tuple[str, float, int]]:
+def _weight_records(names: list[str], sums: np.ndarray, penalty: float) -> list[tuple[str, float, int]]:
     weights = ridge_solution(sums, penalty).tolist()
     return [(term, w, int(sums[0, 0])) for term, w in zip([INTERCEPT, *names], weights, strict=True)]

@@ -41,14 +41,7 @@ def align_panels(prices: DataFrame, picks: DataFrame, calendar: Calendar | None
         close=only_value("close"),
         **{name: f"max({name})" for name in ("_priced", "_rated", *marks)},
     )
-    in_order, whole_fund = over(FUND, "day_no"), over(FUND, "day_no", ALL_ROWS)
-    spans = derive(
-        derive(calendar.number(cells), day_no="nvl(day_no, -1)"),
-        _in_both=f"max(_priced) {whole_fund} AND max(_rated) {whole_fund}",
-        _from=f"IF(row_number() {in_order} = 1, 0, greatest(day_no, 0))",
-        _to=f"lead(day_no, 1, {len(calendar)}) {in_order} - 1",
-    )
-    grid = derive(spans.where("_in_both AND _from <= _to"), _day="explode(sequence(_from, _to))")
+    grid = _stretched(calendar.number(cells), len(calendar))
     absent = {name: "false" if kind == "boolean" else "NULL" for name, kind in marks.items()}
     return project(
         grid,
@@ -229,6 +222,22 @@ class Backtest:
         return equity_curve(returns, self.rule.cash, account=()).drop("growth", "cum_return")
 
     def _measure(self, held: DataFrame, fee: float | str, account: Sequence[str]) -> DataFrame:
+        """Days in cash change nothing, so only the first is kept, as the first peak."""
         returns = strategy_returns(held.where("held OR sold OR day_no = 0"), fee)
         curves = equity_curve(returns, self.rule.cash, account)
         return account_performance(curves, self.rule.periods_per_year, account, len(self.calendar))
+
+
+def _stretched(cells: DataFrame, n_dates: int) -> DataFrame:
+    """Repeat each row, as ``_day``, up to the day before its fund's next one.
+
+    Rows outside the calendar sort first, and only serve to show that a fund is in both panels.
+    """
+    in_order, whole_fund = over(FUND, "day_no"), over(FUND, "day_no", ALL_ROWS)
+    spans = derive(
+        derive(cells, day_no="nvl(day_no, -1)"),
+        _in_both=f"max(_priced) {whole_fund} AND max(_rated) {whole_fund}",
+        _from=f"IF(row_number() {in_order} = 1, 0, greatest(day_no, 0))",
+        _to=f"lead(day_no, 1, {n_dates}) {in_order} - 1",
+    )
+    return derive(spans.where("_in_both AND _from <= _to"), _day="explode(sequence(_from, _to))")

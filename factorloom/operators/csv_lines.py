@@ -19,13 +19,7 @@ def parse_bar_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     quoting), 'bad_key' (no code or no real date) and 'bad_number'. Empty fields and ``nan`` are
     NULL, and nothing is trimmed.
     """
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    fields = (
-        """CASE WHEN NOT contains(line, '"') THEN split(line, ',')"""
-        rf" WHEN line || ',' RLIKE r'^(?:{_FIELD},)++\z'"
-        f" THEN transform(regexp_extract_all(line || ',', '{_FIELD},'), f -> {unquoted}) END"
-    )
-    split = derive(lines.where("line_no > 1 AND line != ''"), _fields=fields)
+    split = derive(lines.where("line_no > 1 AND line != ''"), _fields=_fields_of("line"))
 
     raw = {name: f"_text{index}" for index, name in enumerate(schema)}
     texts = derive(split, **{raw[name]: _present(f"get(_fields, {i})") for i, name in enumerate(schema)})
@@ -44,6 +38,16 @@ def parse_bar_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     return project(checked, *lines.columns, "status", **values)
 
 
+def _fields_of(line: str) -> str:
+    """SQL for a line's fields without their quotes; NULL if its quoting is broken."""
+    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    return (
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')"""
+        rf" WHEN {line} || ',' RLIKE r'^(?:{_FIELD},)++\z'"
+        f" THEN transform(regexp_extract_all({line} || ',', '{_FIELD},'), f -> {unquoted}) END"
+    )
+
+
 def _present(field: str) -> str:
     return f"IF({field} IN ('', 'nan'), NULL, {field})"
 

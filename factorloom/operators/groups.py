@@ -24,6 +24,8 @@ DESCENDING_RANK = "(_n - (_below + _upto - 1) / 2)"
 _HOT_SHARE = 0.1
 _MIN_HOT_ROWS = 10_000
 
+# Many small slices balance the tasks and narrow the search for a quantile. Their number is capped so
+# that cut points and slice sizes can always be broadcast; beyond the cap, slices grow instead.
 _MIN_SLICE_ROWS = 1_000
 _WANTED_SLICES = 512
 _MAX_SLICES = 131_072
@@ -41,7 +43,8 @@ def measure_groups(rows: DataFrame, by: Sequence[str] = ()) -> "Groups":
     The result also serves any frame whose groups are no larger, so measure the cheapest
     superset: the stored table rather than something derived from it.
     """
-    by, sizes = tuple(by), aggregate(rows, by, _size="count(*)")
+    by = tuple(by)
+    sizes = aggregate(rows, by, _size="count(*)")
     total, smallest, largest = sizes.selectExpr("sum(_size)", "min(_size)", "max(_size)").fillna(0).first()
     per_task = max(task_rows(rows.sparkSession), total // _MAX_SLICES)
     slice_rows = min(per_task, max(_MIN_SLICE_ROWS, total // _WANTED_SLICES))
@@ -151,10 +154,10 @@ class SlicedGroups(Groups):
         return steps(materialize(rows), self)
 
     def with_aggregates(self, rows, /, **aggregates):
-        return GroupFigures(aggregate(rows, self.by, **aggregates), self.by, bounded=True).attach(rows)
+        return self._figures(aggregate(rows, self.by, **aggregates)).attach(rows)
 
     def with_quantiles(self, rows, value, /, **quantiles):
-        return GroupFigures(self.summarize(rows, value, quantiles), self.by, bounded=True).attach(rows)
+        return self._figures(self.summarize(rows, value, quantiles)).attach(rows)
 
     def with_ranks(self, rows, value):
         sliced = self._sliced(derive(rows, _value=value))
@@ -176,8 +179,8 @@ class SlicedGroups(Groups):
 
         # A tie needs no look at its rows. The other wanted slices are fetched by their value ranges.
         bounds = "collect_list(struct(_lowest, _highest, _offset, _n))"
-        ranges = GroupFigures(aggregate(wanted.where("NOT _tied"), self.by, _ranges=bounds), self.by, True)
-        in_range = ranges.attach(values).selectExpr("*", "inline(_ranges)")
+        ranges = aggregate(wanted.where("NOT _tied"), self.by, _ranges=bounds)
+        in_range = self._figures(ranges).attach(values).selectExpr("*", "inline(_ranges)")
         searched = derive(
             in_range.where("_value >= _lowest AND _value <= _highest"),
             _offset=f"_offset + row_number() {over([*self.by, '_offset'], _IN_ORDER)} - 1",
@@ -189,7 +192,10 @@ class SlicedGroups(Groups):
         found = aggregate(placed, self.by, **_quantile_aggregates(quantiles))
         if not aggregates:
             return found
-        return GroupFigures(found, self.by, bounded=True).attach(aggregate(rows, self.by, **aggregates))
+        return self._figures(found).attach(aggregate(rows, self.by, **aggregates))
+
+    def _figures(self, per_group: DataFrame) -> GroupFigures:
+        return GroupFigures(per_group, self.by, bounded=True)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: even between two cut points, odd on one, and -1 for no value."""
@@ -197,7 +203,7 @@ class SlicedGroups(Groups):
         sample = project(rows, *self.by, "_value").sample(step / self.slice_rows, seed=0)
         every_step = f"filter(sort_array(collect_list(_value)), (v, i) -> (i + 1) % {step} = 0)"
         points = aggregate(sample, self.by, _cuts=f"array_distinct({every_step})")
-        cuts = GroupFigures(points, self.by, bounded=True)
+        cuts = self._figures(points)
 
         # A binary search counts the cut points below the value. One projection per step keeps it in
         # generated code, which a higher-order function would not.

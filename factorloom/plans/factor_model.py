@@ -53,6 +53,7 @@ def build_factors_with_loss(warehouse: Warehouse, fund_bars: DataFrame, stock_ba
 def build_ics(warehouse: Warehouse, rule: IcRule = IcRule()) -> None:
     """Replace the IC table, for whichever factor columns the stored factor table has."""
     warehouse.ics.replace(ic_table(warehouse.factors.as_stored().read(), rule))
+    warehouse.ics.note_rule(rule)
 
 
 def build_scores(warehouse: Warehouse) -> list[str]:
@@ -78,6 +79,7 @@ def build_signals(warehouse: Warehouse, scores: DataFrame, rule: SignalRule = Si
     scores, dates = clean_cross_sections(scores)
     with scratch_scope():
         warehouse.signals.replace(signal_table(scores, dates, rule))
+    warehouse.signals.note_rule(rule)
 
 
 def export_table(warehouse: Warehouse, table: Table) -> int:

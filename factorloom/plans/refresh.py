@@ -53,7 +53,7 @@ def refresh_loss_ratios(warehouse: Warehouse) -> DataFrame:
     bars, ratios, group = warehouse.stock_bars, warehouse.loss_ratios, list(FUND_DAY)
 
     def merge(loaded: DataFrame) -> DataFrame:
-        ratios.finish_rewrites()
+        ratios.recover()
         touched = aggregate(loaded, group, n_added="count_if(action = 'insert')")
         before = project(ratios.read_beside(loaded), *group, old_loss_ratio="loss_ratio")
         after = loss_ratio(bars.read_beside(loaded)).join(touched, group)
@@ -68,7 +68,7 @@ def refresh_factors(warehouse: Warehouse) -> None:
     """Upsert each fund's factors from its earliest new bar on. A user's own columns are kept."""
 
     def merge(loaded: DataFrame) -> None:
-        warehouse.factors.finish_rewrites()
+        warehouse.factors.recover()
         table = warehouse.factors.as_stored()
         bars = _with_history(warehouse.fund_bars, loaded, LOOKBACK_BARS, counted="close IS NOT NULL")
         rows = factor_table(bars, keep=["since"]).where("trade_date >= since")
@@ -83,27 +83,14 @@ def refresh_factors(warehouse: Warehouse) -> None:
 def refresh_scores(
     warehouse: Warehouse, ic_rule: IcRule = IcRule(), signal_rule: SignalRule = SignalRule()
 ) -> None:
-    """Upsert ICs and scores, and signals if they are stored, once the factors are up to date.
-
-    ICs change from the row before a fund's earliest new bar, which now has a next return. Scores
-    change on those rows, and for all funds on the dates where any factor value has changed.
-    """
+    """Upsert ICs and scores, and signals if they are stored, once the factors are up to date."""
+    warehouse.ics.check_rule(ic_rule)
+    warehouse.signals.check_rule(signal_rule)
 
     def merge(loaded: DataFrame) -> None:
-        factors = warehouse.factors.as_stored()
-        names = factor_names(factors.read())
-        history = _with_history(factors, loaded, ic_rule.window + ic_rule.lag)
-        with_ics = rolling_ic(derive(history, next_date=indicators.later("trade_date")), names, ic_rule)
-        revised = materialize(with_ics.where("nvl(next_date, trade_date) >= since"))
-        warehouse.ics.upsert(ic_to_long(revised, names), scope=project(revised, *KEYS))
-
-        dates = pin(aggregate(revised, ["trade_date"], restandardised="max(trade_date >= since)"))
-        scores = score_table(rows_on_dates(factors, dates), rows_on_dates(warehouse.ics, dates))
-        reweighted = project(revised, *KEYS, reweighted="true")
-        flagged = join_daily(scores, dates).join(reweighted, list(KEYS), "left")
-        warehouse.scores.upsert(materialize(flagged.where("restandardised OR reweighted")))
-
-        warehouse.signals.finish_rewrites()
+        reweighted = _merge_ics(warehouse, loaded, ic_rule)
+        dates = _merge_scores(warehouse, reweighted)
+        warehouse.signals.recover()
         if warehouse.signals.exists():
             signals = signal_table(rows_on_dates(warehouse.scores, dates), rule=signal_rule)
             warehouse.signals.upsert(materialize(signals))
@@ -117,6 +104,32 @@ def rows_on_dates(table: Table, dates: DataFrame) -> DataFrame:
     return join_daily(table.read_beside(dates), dates, "left_semi")
 
 
+def _merge_ics(warehouse: Warehouse, loaded: DataFrame, rule: IcRule) -> DataFrame:
+    """Replace each fund's ICs from the row before its earliest new bar, which now has a next return.
+
+    Returns the keys of those rows, and whether they also have ``new_factors``.
+    """
+    factors = warehouse.factors.as_stored()
+    names = factor_names(factors.read())
+    history = _with_history(factors, loaded, rule.window + rule.lag)
+    with_ics = rolling_ic(derive(history, next_date=indicators.later("trade_date")), names, rule)
+    revised = materialize(with_ics.where("nvl(next_date, trade_date) >= since"))
+    warehouse.ics.upsert(ic_to_long(revised, names), scope=project(revised, *KEYS))
+    return project(revised, *KEYS, new_factors="trade_date >= since")
+
+
+def _merge_scores(warehouse: Warehouse, reweighted: DataFrame) -> DataFrame:
+    """Upsert the scores of the reweighted rows, and return their dates.
+
+    One new factor value shifts all z-scores of its date, so on such dates every fund is rescored.
+    """
+    dates = pin(aggregate(reweighted, ["trade_date"], whole_date="max(new_factors)"))
+    factors, ics = rows_on_dates(warehouse.factors.as_stored(), dates), rows_on_dates(warehouse.ics, dates)
+    scores = join_daily(score_table(factors, ics), dates).join(reweighted, list(KEYS), "left")
+    warehouse.scores.upsert(materialize(scores.where("whole_date OR new_factors IS NOT NULL")))
+    return dates
+
+
 def _with_history(table: Table, loaded: DataFrame, n_rows: int, counted: str = "true") -> DataFrame:
     """Each loaded fund's stored rows from its earliest loaded date, ``since``, and ``n_rows`` before.
 

@@ -19,6 +19,7 @@ from factorloom.sources.schemas import KEYS, Schema, cast_to, no_rows
 log = logging.getLogger(__name__)
 
 _APPLIED = "applied"
+_RULE_PREFIX = "_rule_"
 
 Result = TypeVar("Result")
 
@@ -112,7 +113,7 @@ class Table:
         keys; a wider scope also deletes. Only the partitions that it touches are rewritten. Both
         frames are read more than once, so they should be stored or small.
         """
-        self.finish_rewrites()
+        self._finish_rewrites()
         scope = project(rows, *self.keys) if scope is None else scope
         stored = self._partitions_in(self.folder)
         touched = stored and stored & self._partitions_of(scope)
@@ -123,7 +124,7 @@ class Table:
         merged = self._placed(kept.unionByName(cast_to(rows, self.schema)))
         staged = self._rewrites.stage(merged, [self.period.value])
         self._rewrites.record(staged)
-        self.finish_rewrites()
+        self._finish_rewrites()
         for emptied in touched - self._partitions_in(staged):
             write_replace(no_rows(self.folder.spark, self.schema), self._partition_folder(emptied))
         staged.remove()
@@ -132,14 +133,11 @@ class Table:
         """Store a batch exactly once, and keep it for the jobs that ``follow`` this table.
 
         ``plan`` is called when the table is complete, and returns the rows to append. If they
-        have an ``action`` column they may also correct stored rows, and are upserted.
+        have an ``action`` column they may also correct stored rows, and are upserted. The result
+        includes the batch of a stopped load that this one has completed.
         """
-        self.finish_rewrites()
-        batches = self._changes.batches(lacking=_APPLIED)
-        n_rows = 0
-        for stopped in batches:
-            n_rows += self._batch_rows([stopped]).count()
-            self._apply(stopped, self.upsert)
+        batches = self.recover()
+        n_rows = self._batch_rows(batches).count() if batches else 0
 
         rows, write = plan(), self.upsert
         if "action" not in rows.columns:
@@ -156,6 +154,7 @@ class Table:
 
     def follow(self, step: str, update: Callable[[DataFrame], Result]) -> Result | None:
         """Hand ``update`` the loaded rows that it hasn't finished with, if there are any."""
+        self.recover()
         batches = self._changes.batches(lacking=step)
         if not batches:
             return None
@@ -167,8 +166,25 @@ class Table:
         """Everything that ``load`` has stored since the table was last replaced."""
         return self._batch_rows(self._changes.batches())
 
-    def finish_rewrites(self) -> None:
-        """Move staged partitions into the table, also those of an upsert that was stopped."""
+    def recover(self) -> list[Folder]:
+        """Complete whatever upsert or load was stopped, and return the batches that this applied."""
+        self._finish_rewrites()
+        stopped = self._changes.batches(lacking=_APPLIED)
+        for batch in stopped:
+            self._apply(batch, self.upsert)
+        return stopped
+
+    def note_rule(self, rule: object) -> None:
+        """Remember the settings, a dataclass, that the table was just built with."""
+        self.folder.touch(_rule_marker(rule))
+
+    def check_rule(self, rule: object) -> None:
+        """Refuse to mix rows of other settings into the table."""
+        noted = [name for name in self.folder.names() if name.startswith(_RULE_PREFIX)]
+        if noted and _rule_marker(rule) not in noted:
+            raise ValueError(f"{self.folder.path} was built with other settings than {rule}: {noted[0]}")
+
+    def _finish_rewrites(self) -> None:
         for staged in self._rewrites.batches(lacking=_APPLIED):
             write_partitions(read_table(staged, self._file_schema), self.folder, [self.period.value])
             self._rewrites.mark([staged], _APPLIED)
@@ -217,3 +233,7 @@ class Table:
     @property
     def _rewrites(self) -> Journal:
         return Journal(self.folder / "_rewrites")
+
+
+def _rule_marker(rule: object) -> str:
+    return _RULE_PREFIX + "_".join(f"{value:.15g}" for value in dataclasses.astuple(rule))

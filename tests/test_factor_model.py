@@ -12,6 +12,7 @@ from factorloom.operators.signals import signal_table
 from factorloom.plans import factor_model, loads, refresh
 from factorloom.queries.inputs import AS_OF
 from factorloom.queries.scoring_sql import BARS_TO_SIGNALS
+from factorloom.settings import IcRule
 from factorloom.sources.schemas import FUND_BARS, ICS
 from tests.support import assert_same_table, data_files, day, frame, run_sql, stopped
 
@@ -40,6 +41,8 @@ def test_a_stopped_build_resumes_and_a_stopped_refresh_ends_like_a_rebuild(marke
     files = data_files(warehouse.scores)
     assert refresh.nightly_fund_run(*night).n_rows == 0
     assert data_files(warehouse.scores) == files > january
+    with pytest.raises(ValueError, match="built with other settings"):
+        refresh.refresh_scores(warehouse, IcRule(lag=1))
 
 
 def test_bars_without_the_needed_columns_are_refused(market, warehouse):

@@ -91,6 +91,12 @@ def test_a_follower_sees_each_load_until_it_has_finished_with_it(spark, table):
     assert table.follow("report", stop) is None
 
 
+def test_a_follower_completes_a_stopped_load_before_it_reads(spark, table):
+    with stopped(tables.Table, "append"):
+        insert_new(table, frame(spark, SCORES, [("C", day(1), 5.0)]))
+    assert table.follow("report", lambda _: table.read().count()) == len(STORED) + 1
+
+
 def test_steps_resume_only_an_unfinished_run_with_the_same_inputs(folder):
     ran = []
     steps = {name: lambda name=name: ran.append(name) for name in "abc"}
