@@ -2,36 +2,40 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
-def contract_edges(batches: Iterable[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
+def smallest_reachable(n_nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``0 .. n_nodes - 1``, the smallest node that the edges lead to."""
+    parent = np.arange(n_nodes)
+    while (apart := parent[one_end] != parent[other_end]).any():
+        roots = parent[one_end[apart]], parent[other_end[apart]]
+        one_end, other_end = np.minimum(*roots), np.maximum(*roots)
+        np.minimum.at(parent, other_end, one_end)
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+    return parent
+
+
+def contract_edges(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
     """Replace ``(node, parent)`` edges by edges to the smallest node that they are known to reach.
 
-    Connectivity is unchanged. Memory is bounded by starting afresh after ``max_nodes`` nodes.
+    Connectivity is unchanged. Memory is bounded by starting afresh beyond ``max_edges`` edges.
     """
-    parents: dict[str, str] = {}
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist(), strict=True):
-            low, high = sorted(_root(parents, end) for end in ends)
-            if low != high:
-                parents[high] = low
-            if len(parents) >= max_nodes:
-                yield _stars(parents)
-                parents = {}
-    if parents:
-        yield _stars(parents)
-
-
-def _root(parents: dict[str, str], node: str) -> str:
-    path = []
-    while node in parents:
-        path.append(node)
-        node = parents[node]
-    parents.update(dict.fromkeys(path, node))
-    return node
-
-
-def _stars(parents: dict[str, str]) -> pa.RecordBatch:
-    nodes = list(parents)
-    return pa.record_batch({"node": nodes, "parent": [_root(parents, node) for node in nodes]})
+        held.append(batch)
+        if sum(map(len, held)) > max_edges:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes = pa.concat_arrays(edges.columns).unique().sort()
+    parent = smallest_reachable(len(nodes), *(pc.index_in(ends, nodes).to_numpy() for ends in edges.columns))
+    leaves = np.flatnonzero(parent != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(leaves), "parent": nodes.take(parent[leaves])})

@@ -7,27 +7,28 @@ from pyspark.sql import DataFrame
 from factorloom.functions.sql import aggregate, project
 from factorloom.kernels.union_find import contract_edges
 from factorloom.operators.joins import join_hot, task_rows
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import Passes, materialize, scratch_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Map each ``node`` to the smallest code of its component, its ``parent``.
+    """Map each ``node`` to the smallest node of its component, its ``parent``.
 
-    ``links`` has two columns of codes. The smallest code of a component gets no row. The number
-    of passes grows with the logarithm of the longest chain, and no pass adds edges.
+    ``links`` has two columns of codes or of numbers. The smallest node of a component gets no row.
+    The number of passes grows with the logarithm of the longest chain, and no pass adds edges.
+    Before each pass, every task contracts the edges that it holds, about ``task_rows`` of them.
     """
+    per_task = task_rows(links.sparkSession)
+    contract = partial(contract_edges, max_edges=per_task)
+    passes = Passes()
     pairs = links.toDF("a", "b").where("a != b")
-    edges = _contracted(project(pairs, node="greatest(a, b)", parent="least(a, b)"))
-    while not _only_stars(edges):
-        edges = _contracted(_small_star(materialize(_large_star(edges))))
-    return edges
-
-
-def _contracted(edges: DataFrame) -> DataFrame:
-    """The sort makes a retried task emit the same edges as its first attempt."""
-    kernel = partial(contract_edges, max_nodes=task_rows(edges.sparkSession))
-    in_order = edges.distinct().sortWithinPartitions("parent", "node")
-    return materialize(in_order.mapInArrow(kernel, "node string, parent string").distinct())
+    edges = passes.store(project(pairs, node="greatest(a, b)", parent="least(a, b)"))
+    while edges.count() > per_task:
+        edges = passes.store(edges.mapInArrow(contract, edges.schema).distinct())
+        if _only_stars(edges):
+            return edges
+        with scratch_scope():
+            edges = passes.store(_small_star(materialize(_large_star(edges))))
+    return passes.store(edges.coalesce(1).mapInArrow(contract, edges.schema))
 
 
 def _only_stars(edges: DataFrame) -> bool:

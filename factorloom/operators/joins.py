@@ -1,18 +1,17 @@
 """Joins that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.sql import aggregate, derive, quoted
+from factorloom.functions.sql import aggregate, derive, project, quoted
 from factorloom.sources.scratch import materialize, pin
 
 TASK_ROWS_SETTING = "spark.factorloom.taskRows"
 
 _DEFAULT_TASK_ROWS = 250_000
-_MAX_HOT_KEYS = 10_000
-_MAX_SALTS = 8_192
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -26,26 +25,35 @@ def row_hash(rows: DataFrame) -> str:
 
 
 def join_hot(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", fan_out: int | None = 1
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    fan_out: int | None = 1,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which ``rows`` may be skewed and ``other`` may be of any size.
 
-    The keys of ``rows`` are counted first. Those that would give one task too many results are
-    salted, and only their partners in ``other`` are replicated. ``fan_out`` is about how many rows
-    ``other`` has per key, or None to count that too. No row is dropped, whatever it is. Spark
-    remains free to broadcast a side that it finds small.
+    The keys of ``rows`` are counted first, unless ``sizes`` already gives each key's ``_size``.
+    Every key that would give one task too many results is salted, and only its partners in
+    ``other`` are replicated. ``fan_out`` is about how many rows ``other`` has per key, or None to
+    count that too. No row is dropped, whatever it is.
     """
+    limit = task_rows(rows.sparkSession)
     if fan_out is None:
         fan_out = aggregate(other, [key], n="count(*)").selectExpr("nvl(max(n), 1)").first()[0]
-    per_task = max(1, task_rows(rows.sparkSession) // fan_out)
-    salts = aggregate(rows, [key], _salts=f"least(ceil(count(*) / {per_task}), {_MAX_SALTS})")
-    hot = pin(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
-    if hot.isEmpty():
+    if sizes is None:
+        sizes = aggregate(rows, [key], _size="count(*)")
+    salts = project(sizes, key, _salts=f"ceil(_size / {max(1, limit // fan_out)})")
+    hot = materialize(salts.where("_salts > 1"))
+    n_hot = hot.count()
+    if not n_hot:
         return rows.join(other, key, how)
 
-    hot = F.broadcast(hot)
-    n_salts = f"coalesce(_salts, IF({quoted(key)} IS NULL, {_MAX_SALTS}, 1))"
-    salted = derive(rows.join(hot, key, "left"), _salt=f"pmod({row_hash(rows)}, {n_salts})")
+    # Too many hot keys to broadcast are looked up by a join of a stored table, which Spark can split.
+    hot = F.broadcast(hot) if n_hot <= limit else hot
+    salt = f"IF({quoted(key)} IS NULL, {row_hash(rows)}, pmod({row_hash(rows)}, nvl(_salts, 1)))"
+    salted = derive(rows.join(hot, key, "left"), _salt=salt)
     copies = derive(other.join(hot, key, "left"), _salt="explode(sequence(0L, nvl(_salts, 1) - 1))")
     return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
@@ -61,7 +69,11 @@ class GroupFigures:
         self.by = tuple(by)
         bounded = bounded or not by
         self.rows = pin(figures) if bounded else materialize(figures)
-        self._small = bounded or self.rows.count() <= task_rows(figures.sparkSession)
+        self._small = bounded or self.n_groups <= task_rows(figures.sparkSession)
+
+    @cached_property
+    def n_groups(self) -> int:
+        return self.rows.count()
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the figures of each row's group; NULL if it has none. NULL keys form a group too."""

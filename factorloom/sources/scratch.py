@@ -1,9 +1,8 @@
 """Intermediate results that are computed once and survive the loss of any executor."""
 
-import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,31 +22,49 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not runs_locally(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="factorloom-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    """The folder named in ``spark.checkpoint.dir``, or else one in Spark's own warehouse."""
+    if path := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return Folder(spark, path)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Folder(spark, warehouse) / "factorloom-scratch"
+
+
+def scratch_folder(spark: SparkSession, prefix: str = "scratch") -> OwnFolder:
+    """A new shared folder that goes at the end of the enclosing ``scratch_scope``, or else at exit."""
+    folder = shared_folder(spark).create_own(prefix)
+    folder.remove_at_exit()
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows to the shared folder and read them back, which cuts their lineage.
+    """Write rows to a ``scratch_folder`` and read them back, which cuts their lineage.
 
     Parquet rather than ``checkpoint()``, so that later passes read only the columns they need and
-    Spark knows the true size when it plans a join. The files are removed at the end of the
-    enclosing ``scratch_scope``, or else when the application exits.
+    Spark knows the true size when it plans a join.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark).create_own("scratch")
-    folder.remove_at_exit()
-    if (scoped := _scoped_folders.get()) is not None:
-        scoped.append(folder)
-    write_append(rows, folder, partition_by)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stored(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+class Passes:
+    """The result of an iteration's latest pass. Storing the next one frees the one before it.
+
+    The results belong to the scope in which the iteration began, so each pass may have its own.
+    """
+
+    def __init__(self) -> None:
+        self._scope = copy_context()
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, self._scope.run(scratch_folder, rows.sparkSession)
+        stored = _stored(rows, self._latest)
+        if previous:
+            previous.remove()
+        return stored
 
 
 @contextmanager
@@ -73,3 +90,8 @@ def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: Schema
     struct = StructType.fromDDL(ddl(schema))
     named = [dict(zip(schema, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def _stored(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    write_append(rows, folder, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
