@@ -18,7 +18,7 @@ ALPHABET = "".join(_CLASSES)
 _N_SYMBOLS = len(ALPHABET) + 1
 _CLASS_OF = ["?", *(members for members in _CLASSES for _ in members)]
 # This share of every prediction looks only at classes, so that no unseen pair of letters seems random.
-_CLASS_WEIGHT = 0.1
+_CLASS_WEIGHT = 0.25
 
 # Words that source code and paths are often made of.
 COMMON_WORDS = """
@@ -43,7 +43,8 @@ class CharacterModels:
 
     def log_likelihood_ratio(self, token: str) -> str:
         """SQL for the evidence that a token is random: positive if so, and negative if it is ordinary."""
-        return f"aggregate({_steps(token)}, 0D, (ratio, step) -> ratio + {numbers(self.log_ratios)}[step])"
+        total = f"aggregate({_steps(token)}, 0D, (total, step) -> total + ratios[step])"
+        return let("ratios", numbers(self.log_ratios), total)
 
 
 def fit_character_models(samples: DataFrame) -> CharacterModels:
@@ -85,8 +86,10 @@ def bootstrap_samples(docs: DataFrame, max_docs: int = 2_000, max_words: int = 2
         f"concat({capitalised}, pmod(seed, 100))",
         "array_join(parts, '_')",
         "upper(array_join(parts, '_'))",
+        "concat('__', parts[0], word, '__')",
+        "concat('--', array_join(parts, '-'))",
         "concat_ws('-', parts, string(date_from_unix_date(int(pmod(seed, 20000)))))",
-        "concat_ws('/', parts, string(pmod(seed, 1000000)))",
+        "concat_ws('/', '', parts, string(pmod(seed, 1000000)))",
         "concat(word, parts[0])",
         "initcap(word)",
         "upper(word)",

@@ -22,12 +22,13 @@ _ASSIGN = text(r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?
 _ACCESS = text("AKIA[A-Z0-9]{16,}")
 _HEX = text("[0-9a-f]{24,}")
 _MIN_ASSIGNED = 6
+_MIN_DIFFERENT = 6
 
 
 @dataclass(frozen=True)
 class RandomTokens:
-    """A token of ``min_length`` key characters, with a letter, is a secret if the natural log of its
-    likelihood ratio under the ``models`` exceeds ``min_evidence``."""
+    """A token of ``min_length`` key characters is a secret if the natural log of its likelihood ratio
+    under the ``models`` exceeds ``min_evidence``. Plain numbers and fillers like ``xxxx`` never are."""
 
     models: CharacterModels
     min_length: int = 16
@@ -65,7 +66,8 @@ def redact_secrets(
 def _secrets(random: RandomTokens) -> str:
     assigned = let("value", f"length(regexp_extract(hit, {_ASSIGN}, 2))", f"IF(value >= {_MIN_ASSIGNED}, value, 0)")
     evidence = random.models.log_likelihood_ratio("replace(hit, '=')")
-    is_random = f"hit RLIKE '[A-Za-z]' AND {evidence} > {double(random.min_evidence)}"
+    varied = f"hit RLIKE '[A-Za-z]' AND size(array_distinct(split(hit, ''))) >= {_MIN_DIFFERENT}"
+    is_random = f"{varied} AND {evidence} > {double(random.min_evidence)}"
     spans = [
         _spans("assign", _ASSIGN, assigned),
         _spans("access", _ACCESS, "length(hit)"),
