@@ -1,7 +1,7 @@
 """Running an array routine over one column, slice by slice, without a shuffle."""
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark import Broadcast, cloudpickle
@@ -15,6 +15,8 @@ from factorloom.sources.schemas import Schema, ddl
 ID_ONLY = ("doc_id",)
 TEXT = "string(text)"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def carried(keep: Sequence[str], results: Sequence[str]) -> list[str]:
     """The columns of ``keep`` that no result replaces."""
@@ -30,7 +32,18 @@ def map_column(
     sent = rows.selectExpr(*map(quoted, keep), column).toDF(*by_position, "_input")
     schema = StructType([*sent.schema.fields[:-1], *StructType.fromDDL(ddl(results)).fields])
     mapper = partial(add_columns, kernel=kernel, carried=by_position, added=list(results))
-    return sent.mapInArrow(mapper, schema).toDF(*keep, *results)
+    return map_batches(sent, mapper, schema).toDF(*keep, *results)
+
+
+def map_batches(rows: DataFrame, mapper: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for long rows. It lowers the session's limit on a batch's bytes, unless one is set.
+
+    A batch is held several times over between the JVM and Python, all of it outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "8m")
+    return rows.mapInArrow(mapper, schema)
 
 
 def broadcast(spark: SparkSession, model: object) -> Broadcast:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import aggregate, derive, project
-from factorloom.llm.batches import ID_ONLY, TEXT, map_column
+from factorloom.llm.batches import ID_ONLY, TEXT, map_batches, map_column
 from factorloom.llm.draws import uniform
 from factorloom.llm.kernels.hashed_ngrams import bucket_counts, weight_sums
 from factorloom.llm.labels import quality_labels
@@ -81,7 +81,7 @@ def resample_like_good(
 
 def _count_buckets(docs: DataFrame, order: int, n_buckets: int) -> np.ndarray:
     kernel = partial(bucket_counts, order=order, n_buckets=n_buckets)
-    per_task = project(docs, text=TEXT).mapInArrow(kernel, "bucket bigint, n bigint")
+    per_task = map_batches(project(docs, text=TEXT), kernel, "bucket bigint, n bigint")
     totals = aggregate(per_task, ["bucket"], n="sum(n)").toArrow()
     counts = np.zeros(n_buckets)
     counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()

@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import aggregate, derive, over, project
-from factorloom.llm.batches import TEXT, map_column
+from factorloom.llm.batches import TEXT, map_batches, map_column
 from factorloom.llm.kernels import parity
 from factorloom.llm.tiles import TILE, into_tiles
 from factorloom.operators.components import connected_components
@@ -128,7 +128,7 @@ def _members(summaries: DataFrame) -> DataFrame:
 
 def _block_keys(owned: DataFrame, similarity: Similarity) -> DataFrame:
     kernel = partial(parity.block_keys, width=similarity.width, threshold=similarity.fraction)
-    keyed = owned.mapInArrow(kernel, "owner bigint, spare bigint, keys array<bigint>")
+    keyed = map_batches(owned, kernel, "owner bigint, spare bigint, keys array<bigint>")
     return derive(project(keyed, "owner", "spare", key="explode(keys)"), band=f"key & {parity.BAND_MASK}")
 
 

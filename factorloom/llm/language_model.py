@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import derive, project, quoted
-from factorloom.llm.batches import ID_ONLY, TEXT, broadcast, carried, map_column
+from factorloom.llm.batches import ID_ONLY, TEXT, broadcast, carried, map_batches, map_column
 from factorloom.llm.kernels import ngram_scores
 from factorloom.llm.kernels.log_bloom import Codebook
 from factorloom.llm.kernels.ragged import SLICE_LENGTH
@@ -73,7 +73,7 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
     def build(shard: tuple[pa.Scalar], counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield make(shard[0].as_py(), counts)
 
-    counted = texts.mapInArrow(count, "shard bigint, single boolean, keys binary, counts binary")
+    counted = map_batches(texts, count, "shard bigint, single boolean, keys binary, counts binary")
     return LanguageModel(materialize(counted.groupBy("shard").applyInArrow(build, _SHARD)), n_shards, settings)
 
 
