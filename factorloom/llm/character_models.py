@@ -53,7 +53,8 @@ def fit_character_models(samples: DataFrame) -> CharacterModels:
     Spark counts the steps, and at most two counts per pair of symbols are collected. A class without
     samples predicts every kind of character alike.
     """
-    steps = project(samples.where("is_random IS NOT NULL AND token != ''"), "is_random", step=f"explode({_steps('token')})")
+    labelled = samples.where("is_random IS NOT NULL AND token != ''")
+    steps = project(labelled, "is_random", step=f"explode({_steps('token')})")
     counts = aggregate(steps, ["is_random", "step"], n="count(*)").collect()
     random, ordinary = (
         _probabilities({row.step: row.n for row in counts if row.is_random == kind}) for kind in (True, False)
@@ -103,7 +104,8 @@ def bootstrap_samples(docs: DataFrame, max_docs: int = 2_000, max_words: int = 2
 
 def _steps(token: str) -> str:
     symbols = f"transform(split({token}, ''), letter -> instr({text(ALPHABET)}, letter))"
-    return let("symbols", symbols, f"transform(symbols, (own, at) -> {_N_SYMBOLS} * nvl(get(symbols, at - 1), 0) + own)")
+    step = f"{_N_SYMBOLS} * nvl(get(symbols, at - 1), 0) + own"
+    return let("symbols", symbols, f"transform(symbols, (own, at) -> {step})")
 
 
 def _probabilities(counts: Mapping[int, int]) -> list[float]:

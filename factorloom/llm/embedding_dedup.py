@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.sql import aggregate, derive, project
 from factorloom.llm.batches import map_column
 from factorloom.llm.kernels.binary_codes import MIN_CODE_BITS, BinaryCoder
-from factorloom.llm.tiles import TILE, into_tiles
+from factorloom.llm.tiles import into_tiles, per_tile
 from factorloom.operators.components import connected_components
 from factorloom.operators.joins import GroupFigures
 from factorloom.sources.scratch import materialize
@@ -27,6 +27,7 @@ from factorloom.sources.scratch import materialize
 _CODE = {"signs": "binary", "factor": "float", "levels": "binary", "lowest": "float", "step": "float"}
 _IN_TILE = "bucket bigint, table int, tile_row bigint, tile_column bigint, slice bigint, node bigint"
 _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+_FINGERPRINT = "IF(vector IS NULL, NULL, struct(xxhash64(vector), xxhash64(size(vector), vector)))"
 _MIN_BUCKET_BITS = 4
 
 
@@ -58,17 +59,19 @@ def embedding_near_duplicates(embeddings: DataFrame, rule: CosineRule = CosineRu
     without an id are left out, and of those that share one the greatest usable vector counts. Other
     columns are ignored.
     """
-    usable = project(embeddings.where("vec_id IS NOT NULL"), vec_id="bigint(vec_id)", vector=f"IF({_USABLE}, embedding, NULL)")
-    fingerprint = "IF(vector IS NULL, NULL, struct(xxhash64(vector), xxhash64(size(vector), vector)))"
-    vectors = materialize(derive(aggregate(usable, ["vec_id"], vector="max(vector)"), fingerprint=fingerprint))
-    distinct = aggregate(
-        vectors.where("vector IS NOT NULL"), ["fingerprint"], node="min(vec_id)", copies="count(*)", vector="first(vector)"
-    )
-    coder = BinaryCoder(bucket_tables(vectors.count(), rule), rule.threshold, rule.deviations, rule.seed)
-    coded = materialize(map_column(distinct, coder.encode, {**_CODE, "buckets": "array<bigint>"}, distinct.columns, "vector"))
+    identified = derive(embeddings.select("vec_id", "embedding").dropna(subset="vec_id"), vec_id="bigint(vec_id)")
+    vectors = aggregate(identified, ["vec_id"], vector=f"max(IF({_USABLE}, embedding, NULL))")
+    vectors = materialize(derive(vectors, fingerprint=_FINGERPRINT))
+    usable = vectors.where("vector IS NOT NULL")
+    distinct = aggregate(usable, ["fingerprint"], node="min(vec_id)", copies="count(*)", vector="first(vector)")
 
+    coder = BinaryCoder(bucket_tables(vectors.count(), rule), rule.threshold, rule.deviations, rule.seed)
+    results = {**_CODE, "buckets": "array<bigint>"}
+    coded = materialize(map_column(distinct, coder.encode, results, distinct.columns, "vector"))
     found = materialize(_link(coded, coder, 2 * rule.bucket_rows))
-    linked = aggregate(found, ["node"], n_links="sum(n_links)").join(connected_components(found.select("node", "root")), "node", "left")
+
+    components = connected_components(found.select("node", "root"))
+    linked = aggregate(found, ["node"], n_links="sum(n_links)").join(components, "node", "left")
     copied = GroupFigures(coded.where("copies > 1").select("fingerprint", "node", "copies"), ["fingerprint"])
     members = derive(copied.attach(vectors.drop("vector")), node="nvl(node, vec_id)")
     labelled = project(
@@ -100,8 +103,6 @@ def _link(coded: DataFrame, coder: BinaryCoder, slice_rows: int) -> DataFrame:
     sizes = aggregate(placed, ["bucket"], n_slices=f"ceil(count(*) / {slice_rows})")
     sized = GroupFigures(sizes.where("n_slices > 1"), ["bucket"]).attach(placed)
     tiles = into_tiles(sized, "pmod(xxhash64(node), nvl(n_slices, 1))", "nvl(n_slices, 1)").drop("n_slices")
-    undecided = tiles.groupBy("bucket", *TILE).applyInArrow(lambda tile: coder.screen_tile(tile), _IN_TILE)
+    undecided = per_tile(tiles, "bucket", coder.screen_tile, _IN_TILE)
     fetched = undecided.join(coded.select("node", "copies", "vector", *_CODE), "node")
-    return fetched.groupBy("bucket", *TILE).applyInArrow(
-        lambda tile: coder.link_tile(tile), "node bigint, n_links bigint, root bigint"
-    )
+    return per_tile(fetched, "bucket", coder.link_tile, "node bigint, n_links bigint, root bigint")

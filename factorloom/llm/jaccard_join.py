@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.sql import aggregate, derive, over, project
 from factorloom.llm.batches import TEXT, map_batches, map_column
 from factorloom.llm.kernels import parity
-from factorloom.llm.tiles import TILE, into_tiles
+from factorloom.llm.tiles import TILE, into_tiles, per_tile
 from factorloom.operators.components import connected_components
 from factorloom.operators.joins import GroupFigures, join_hot, task_rows
 from factorloom.sources.scratch import materialize
@@ -70,9 +70,12 @@ class JoinResult:
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JoinResult:
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> JoinResult:
     """Group documents into the components of their links. ``docs`` is read three times.
 
+    With ``count_links``, each also gets ``n_links``, the number of other documents that it links with.
+    That verifies every pair of a group of distinct near copies, which is quadratic work, spread over tiles.
+
     A NULL text or one without words has an empty set and links with nothing. Long texts are compared
     whole, and a similarity equal to the threshold links. Rows without an id are left out. Rows that
     share an id are one document, of ``n_rows`` rows: it links through any of its texts, and has the
@@ -86,12 +89,13 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
     shingled = map_column(suspects.distinct(), describe, {"n_shingles": "bigint", "shingles": "array<bigint>"})
     sets = materialize(derive(shingled, node="monotonically_increasing_id()"))
     aliases = members.where("size(copy_ids) > 1").selectExpr("doc_id", "explode(copy_ids) AS other_id")
-    links, components = _link(sets, _stars(sets, similarity), aliases, similarity)
+    stars = _stars(sets, similarity)
+    links, components = _link(sets, stars, aliases, similarity)
 
     copies = derive(members, copy_id="nvl(array_min(copy_ids), doc_id)")
     labelled = _with_label(copies, components, "copy_id")
     documents = project(labelled, "doc_id", "n_shingles", component_id="label", copy_id="copy_id", n_rows="n_rows")
-    return JoinResult(documents, links)
+    return JoinResult(_with_link_counts(documents, sets, stars, similarity) if count_links else documents, links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -145,63 +149,74 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
 def _stars(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``star`` and ``node``, such that any two similar sets are together in some star.
 
+    Each has the set's ``doc_id`` and ``weight``, and the ``n_slices`` that the star's weight calls for.
     All sets order their blocks alike, by rarity, so similar ones share one of those that they keep.
     """
     postings = _block_keys(sets.select("node", "shingles"), similarity)
     shared = materialize(aggregate(postings, ["key"], _size="count(*)", star="min(owner)").where("_size > 1"))
     commonest_first = over(["owner", "band"], "_size DESC, key DESC")
     ranked = derive(join_hot(postings, shared, "key", sizes=shared), place=f"row_number() {commonest_first}")
-    return materialize(project(ranked.where("place > spare"), "star", node="owner").distinct())
+    held = project(ranked.where("place > spare"), "star", node="owner").distinct()
+
+    per_slice = task_rows(sets.sparkSession)
+    weights = project(sets, "node", "doc_id", weight=f"least(n_shingles + {_SET_OVERHEAD}, {per_slice})")
+    weighed = materialize(held.join(weights, "node"))
+    sizes = aggregate(weighed, ["star"], n_sets="count(*)", n_slices=f"ceil(sum(weight) / {per_slice})")
+    return GroupFigures(sizes.where("n_sets > 1"), ["star"]).attach(weighed).where("n_sets > 1")
 
 
 def _link(
     sets: DataFrame, stars: DataFrame, known: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
     """The verified links within all stars, and the components that they form with the ``known`` ones."""
-    per_slice = task_rows(sets.sparkSession)
-    weights = project(sets, "node", "doc_id", weight=f"least(n_shingles + {_SET_OVERHEAD}, {per_slice})")
-    weighed = stars.join(weights, "node")
-    sizes = aggregate(weighed, ["star"], n_sets="count(*)", n_slices=f"ceil(sum(weight) / {per_slice})")
-    sizes = GroupFigures(sizes.where("n_sets > 1"), ["star"])
-    sized = sizes.attach(weighed).where("n_sets > 1")
-
     # A star's own set goes to each of its slices, so that what they find connects.
     slices = "IF(node = star, sequence(0L, n_slices - 1), array(pmod(xxhash64(star, node), n_slices)))"
-    sliced = derive(derive(sized, slice=f"explode({slices})"), tile_row="slice", tile_column="slice", label="doc_id")
+    sliced = derive(derive(stars, slice=f"explode({slices})"), tile_row="slice", tile_column="slice", label="doc_id")
     links = _link_tiles(sliced, sets, similarity)
     components = connected_components(links.select("doc_id", "other_id").union(known))
-    if sizes.rows.where("n_slices > 1").isEmpty():
+    if (large := stars.where("n_slices > 1")).isEmpty():
         return links, components
+    if (tiles := _across_slices(materialize(_with_label(large, components, "doc_id")))).isEmpty():
+        return links, components
+    further = _link_tiles(tiles, sets, similarity)
+    return links.union(further), connected_components(components.union(further.select("doc_id", "other_id")))
+
 
-    # The sets of a star's largest component need only meet the outsiders, who take the first slices.
-    large = materialize(_with_label(sized.where("n_slices > 1"), components, "doc_id"))
-    parts = aggregate(large, ["star", "label"], weight="sum(weight)")
-    plan = aggregate(
-        parts,
+def _across_slices(stars: DataFrame) -> DataFrame:
+    """Tiles in which a star's outsiders meet each other and the sets of its largest component."""
+    per_slice = task_rows(stars.sparkSession)
+    plans = aggregate(
+        aggregate(stars, ["star", "label"], weight="sum(weight)"),
         ["star"],
         main="max_by(label, struct(weight, label))",
         n_inner=f"ceil(max(weight) / {per_slice})",
         n_outer=f"ceil((sum(weight) - max(weight)) / {per_slice})",
     )
-    plan = GroupFigures(plan.where("n_outer > 0"), ["star"])
-    if not plan.n_groups:
-        return links, components
-    tiles = into_tiles(
-        plan.attach(large).where("n_outer > 0"),
+    return into_tiles(
+        GroupFigures(plans.where("n_outer > 0"), ["star"]).attach(stars).where("n_outer > 0"),
         "IF(label = main, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))",
         "IF(label = main, n_outer, n_outer + n_inner)",
     )
-    further = _link_tiles(tiles, sets, similarity)
-    return links.union(further), connected_components(components.union(further.select("doc_id", "other_id")))
 
 
 def _link_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    filled = tiles.select("star", *TILE, "slice", "label", "node").join(sets.drop("n_shingles"), "node")
-    link, threshold = parity.link_tile, similarity.fraction
-    found = filled.groupBy("star", *TILE).applyInArrow(
-        lambda tile: link(tile, threshold), "doc_id bigint, other_id bigint, jaccard double"
-    )
-    return materialize(found)
+    filled = tiles.select("star", *TILE, "slice", "label", "node").join(sets, "node")
+    link = partial(parity.link_tile, threshold=similarity.fraction)
+    return materialize(per_tile(filled, "star", link, "doc_id bigint, other_id bigint, jaccard double"))
+
+
+def _with_link_counts(documents: DataFrame, sets: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """A pair counts in the first star that holds it. A set is in no more stars than it has blocks."""
+    copies = materialize(aggregate(documents, ["copy_id"], copies="count(*)"))
+    described = sets.join(aggregate(stars, ["node"], stars="sort_array(collect_list(star))"), "node")
+    described = described.join(copies.withColumnRenamed("copy_id", "doc_id"), "doc_id")
+    tiles = into_tiles(stars.drop("doc_id"), "pmod(xxhash64(node), n_slices)", "n_slices").join(described, "node")
+    tiles = derive(tiles, earlier_stars="filter(stars, other -> other < star)")
+    count = partial(parity.count_tile, threshold=similarity.fraction)
+    parts = per_tile(tiles, "star", count, "copy_id bigint, n_links bigint")
+    parts = parts.union(project(copies.where("copies > 1"), "copy_id", n_links="copies - 1"))
+    totals = GroupFigures(aggregate(parts, ["copy_id"], n_links="sum(n_links)"), ["copy_id"])
+    return totals.attach(documents).fillna(0, ["n_links"])
 
 
 def _with_label(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:

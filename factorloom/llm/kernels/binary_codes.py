@@ -77,8 +77,8 @@ class BinaryCoder:
     def _undecided_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs that may reach the threshold and that share no bucket of an earlier table."""
         nodes, sides = tile["node"].to_numpy(), tile["slice"].to_numpy()
-        earlier = _bucket_numbers(np.unpackbits(_matrix(tile["signs"]), axis=1), self.tables[: tile["table"][0].as_py()])
-        row, column = tile["tile_row"][0].as_py(), tile["tile_column"][0].as_py()
+        table, row, column = (tile[name][0].as_py() for name in ("table", "tile_row", "tile_column"))
+        earlier = _bucket_numbers(np.unpackbits(_matrix(tile["signs"]), axis=1), self.tables[:table])
         for first, second in sorted({(row, column), (column, row)}):
             one, other = np.flatnonzero(sides == first), np.flatnonzero(sides == second)
             if not len(one) or not len(other):

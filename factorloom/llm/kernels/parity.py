@@ -8,7 +8,6 @@ compares a digest of each; the filter before verification compares folded sketch
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -105,33 +104,72 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     Sets with the same ``label`` are known to be connected already, and aren't compared.
     """
-    shingles, offsets = from_lists(tile["shingles"])
-    sets = [shingles[start:end].view(np.uint64) for start, end in pairwise(offsets)]
-    sizes, sketches = np.diff(offsets), _folded(shingles, offsets)
-    labels, sides = tile["label"].to_numpy().copy(), tile["slice"].to_numpy()
-    one_slice = tile["tile_row"][0] == tile["tile_column"][0]
-    alike, whole = threshold.as_integer_ratio()
-
+    sets, labels = _Tile(tile, threshold), tile["label"].to_numpy().copy()
     ends, other_ends, similarities = [], [], []
-    for row in range(1, len(sets)):
-        others = np.flatnonzero((labels[:row] != labels[row]) & (one_slice | (sides[:row] != sides[row])))
-        hamming = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-        at_least = np.maximum(hamming, np.abs(sizes[others] - sizes[row]))
-        close = at_least * (whole + alike) <= (sizes[others] + sizes[row]) * (whole - alike)
-        for other in others[close][np.argsort(at_least[close], kind="stable")].tolist():
-            if labels[other] == labels[row]:
-                continue
-            common = np.count_nonzero(sets[row].take(sets[row].searchsorted(sets[other]), mode="clip") == sets[other])
-            union = sizes[row] + sizes[other] - common
-            if whole * common >= alike * union:
+    for row in range(1, len(tile)):
+        for other in sets.candidates(row, labels[:row] != labels[row])[:, None]:
+            if labels[other] != labels[row] and (similarity := sets.verify(row, other)[0]):
                 labels[labels == labels[row]] = labels[other]
                 ends.append(row)
-                other_ends.append(other)
-                similarities.append(common / union)
+                other_ends.append(other[0])
+                similarities.append(similarity)
     ids = tile["doc_id"].to_numpy()
     return pa.table({"doc_id": ids[ends], "other_id": ids[other_ends], "jaccard": np.array(similarities, float)})
 
 
+def count_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each set, the ``copies`` of all that it links with here and has met in no ``earlier_stars``."""
+    sets, stars = _Tile(tile, threshold), _Sets(*from_lists(tile["earlier_stars"]))
+    copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    for row in range(1, len(tile)):
+        others = sets.candidates(row, stars.overlaps(row, np.arange(row)) == 0)
+        linked = others[sets.verify(row, others) > 0]
+        n_links[row] += copies[linked].sum()
+        n_links[linked] += copies[row]
+    return pa.table({"copy_id": tile["doc_id"], "n_links": n_links}).filter(n_links > 0)
+
+
+class _Sets:
+    """Rows of sorted, distinct numbers."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._values, self._offsets, self.sizes = values, offsets, np.diff(offsets)
+
+    def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
+        own = self._values[self._offsets[row] : self._offsets[row + 1]]
+        if not len(own):
+            return np.zeros(len(others), np.int64)
+        offsets = offsets_of(self.sizes[others])
+        theirs = self._values[np.repeat(self._offsets[others], self.sizes[others]) + places(offsets)]
+        return row_counts(own.take(own.searchsorted(theirs), mode="clip") == theirs, offsets)
+
+
+class _Tile:
+    """The shingle sets of one slice, which meet each other, or of two, which meet across."""
+
+    def __init__(self, tile: pa.Table, threshold: Fraction) -> None:
+        shingles, offsets = from_lists(tile["shingles"])
+        self._sets, self._sketches = _Sets(shingles.view(np.uint64), offsets), _folded(shingles, offsets)
+        one_slice = tile["tile_row"][0] == tile["tile_column"][0]
+        self._sides = np.arange(len(tile)) if one_slice else tile["slice"].to_numpy()
+        self._alike, self._whole = threshold.as_integer_ratio()
+
+    def candidates(self, row: int, wanted: np.ndarray) -> np.ndarray:
+        """The ``wanted`` earlier rows that neither sketch nor size rules out, the likeliest first."""
+        others = np.flatnonzero(wanted & (self._sides[:row] != self._sides[row]))
+        size, sizes = self._sets.sizes[row], self._sets.sizes[others]
+        hamming = np.bitwise_count(self._sketches[others] ^ self._sketches[row]).sum(axis=1, dtype=np.int64)
+        at_least = np.maximum(hamming, np.abs(sizes - size))
+        close = at_least * (self._whole + self._alike) <= (sizes + size) * (self._whole - self._alike)
+        return others[close][at_least[close].argsort(kind="stable")]
+
+    def verify(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The exact similarity with each of the others if it reaches the threshold, and else 0."""
+        common = self._sets.overlaps(row, others)
+        union = self._sets.sizes[row] + self._sets.sizes[others] - common
+        return np.where(self._whole * common >= self._alike * union, common / union, 0)
+
+
 def _place(sizes: np.ndarray, threshold: Fraction) -> _Placements:
     alike, whole = threshold.as_integer_ratio()
     largest_partner = sizes * whole // alike

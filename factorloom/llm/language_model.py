@@ -29,6 +29,8 @@ SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "sc
 
 _SHARD = """shard bigint, n_tokens bigint, n_types bigint, quantised_tokens double, n_words bigint,
             bits binary, tokens binary, counts binary"""
+_QUESTION = "shard bigint, group bigint, keys binary"
+_ANSWER = "shard bigint, group bigint, levels binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,8 @@ def score_texts(
     """
     sums = (f"nvl(sum({name}), 0)" for name in ("n_tokens", "n_types", "quantised_tokens", "n_words"))
     n_tokens, n_types, quantised_tokens, n_words = model.shards.selectExpr(*sums).first()
-    settings = model.settings
-    scorer = ngram_scores.Scorer(settings.order, settings.weight, Codebook(settings.base), n_tokens, n_types, quantised_tokens)
+    order, weight, codebook = model.settings.order, model.settings.weight, Codebook(model.settings.base)
+    scorer = ngram_scores.Scorer(order, weight, codebook, n_tokens, n_types, quantised_tokens)
     score = _score_by_broadcast if 8 * n_words + 16 * n_types <= broadcast_bytes else _score_at_shards
     return derive(score(docs, model, scorer, carried(keep, SCORES)), train_tokens=f"{n_tokens}L")
 
@@ -106,21 +108,27 @@ def _score_by_broadcast(
 def _score_at_shards(
     docs: DataFrame, model: LanguageModel, scorer: ngram_scores.Scorer, keep: Sequence[str]
 ) -> DataFrame:
-    """Groups of documents send their distinct keys to the shards, and are scored with the answers."""
-    group = f"pmod(xxhash64(monotonically_increasing_id()), {_n_parts(docs, SLICE_LENGTH)})"
+    """Groups of documents send their distinct keys to the shards, and are scored with the answers.
+
+    If there is more text than the model was trained on, copies of each shard share the questions.
+    """
+    n_groups = _n_parts(docs, SLICE_LENGTH)
     row = f"struct({', '.join([*map(quoted, keep), 'true AS _present'])})"
+    group = f"pmod(xxhash64(monotonically_increasing_id()), {n_groups})"
     grouped = materialize(project(docs, group=group, carried=row, text=TEXT))
 
     ask = partial(ngram_scores.ask_shards, order=scorer.order, n_shards=model.n_shards)
+    questions = grouped.drop("carried").groupBy("group").applyInArrow(lambda texts: ask(texts), _QUESTION)
+
+    n_copies = math.ceil(n_groups * SLICE_LENGTH * scorer.order / (model.n_shards * model.settings.shard_bytes))
+    by_copy = derive(questions, copy=f"group % {n_copies}").groupBy("shard", "copy")
+    copies = derive(model.shards, copy=f"explode(sequence(0L, {min(n_copies, n_groups) - 1}))").groupBy("shard", "copy")
     answer = partial(ngram_scores.answer_groups, n_shards=model.n_shards, top_level=scorer.codebook.top_level)
-    questions = grouped.drop("carried").groupBy("group").applyInArrow(lambda texts: ask(texts), "shard bigint, group bigint, keys binary")
-    answers = questions.groupBy("shard").cogroup(model.shards.groupBy("shard")).applyInArrow(
-        lambda asked, shard: answer(asked, shard), "shard bigint, group bigint, levels binary, counts binary"
-    )
+    answers = by_copy.cogroup(copies).applyInArrow(lambda asked, shard: answer(asked, shard), _ANSWER)
+
     schema = project(grouped, "carried", **{name: f"{kind}(NULL)" for name, kind in SCORES.items()}).schema
-    scored = grouped.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
-        lambda texts, answered: scorer.score_with_answers(texts, answered), schema
-    )
+    answered = grouped.groupBy("group").cogroup(answers.groupBy("group"))
+    scored = answered.applyInArrow(lambda texts, levels: scorer.score_with_answers(texts, levels), schema)
     return scored.select("carried.*", *SCORES).drop("_present")
 
 

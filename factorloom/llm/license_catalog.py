@@ -104,17 +104,17 @@ SENTENCES = {
     "PublicDomain": r"(?<!\bnot )\b(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "above copyright notice and this permission notice (?:.{0,40} )?shall be included",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain the (?:above )?copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
-    "BsdEndorsement": "to endorse or promote products derived from this software without specific prior written permission",
+    "BsdEndorsement": "endorse or promote products derived from this software without .{0,30}permission",
     "ApacheCopy": "you may obtain a copy of the license at",
     "ApacheSee": "see the license for the specific language governing permissions",
     "GnuNoWarranty": "distributed in the hope that it will be useful but without any warranty",
     "GnuSee": r"see the gnu (?:\w+ )?general public license for more details",
     "GnuCopy": r"you should have received a copy of the gnu (?:\w+ )?general public license",
-    "AsIs": r"\bas is (?:basis )?(?:without warrant|and any express(?:ed)? or implied warrant|and the authors? disclaims? all warrant)",
+    "AsIs": r"\bas is (?:basis )?(?:without|and any express(?:ed)? or implied|and the authors? disclaims? all) warrant",
     "NoLiability": "in no event shall .{0,120}be liable",
 }
 

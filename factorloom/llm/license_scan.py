@@ -57,7 +57,8 @@ def _identifiers(lowered: str, sentences: Mapping[str, str]) -> str:
         f"named_struct('at', regexp_instr(plain, {text(pattern)}), 'name', {text(name)})"
         for name, pattern in sentences.items()
     )
-    known = let("known", f"sort_array(filter(array({places}), place -> place.at > 0)).name", f"IF(size(known) > 0, known, {strings([UNKNOWN])})")
+    in_order = f"sort_array(filter(array({places}), place -> place.at > 0)).name"
+    known = let("known", in_order, f"IF(size(known) > 0, known, {strings([UNKNOWN])})")
     plain = "trim(regexp_replace(replace(sentence, 'licenc', 'licens'), '[^a-z0-9]+', ' '))"
     legal = f"filter(split({lowered}, {_SENTENCE_END}), sentence -> {_has_cue('sentence')})"
     return f"IF({_has_cue(lowered)}, flatten(transform({legal}, sentence -> {let('plain', plain, known)})), array())"

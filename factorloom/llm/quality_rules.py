@@ -138,7 +138,8 @@ def calibrate(
     bound = F.udf(lambda rejected, held_out: upper_bound(rejected, held_out, miss), "double")
     bounded = materialize(counted).withColumn("risk_bound", bound("n_rejected", "n_held_out"))
     certified = bounded.where(f"risk_bound <= {double(limit.false_rejection)}")
-    strictest = aggregate(certified, ["stratum"], best="max_by(struct(cutoffs, n_held_out, n_rejected, risk_bound), rung)")
+    evidence = "struct(cutoffs, n_held_out, n_rejected, risk_bound)"
+    strictest = aggregate(certified, ["stratum"], best=f"max_by({evidence}, rung)")
     by_rule = f"map_from_arrays({strings(rule.name for rule in rules)}, cutoffs)"
     return derive(strictest.select("stratum", "best.*"), cutoffs=by_rule)
 

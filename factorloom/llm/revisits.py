@@ -11,6 +11,7 @@ from factorloom.functions.sql import BEFORE, aggregate, derive, derive_once, ove
 from factorloom.llm.http_headers import merged, validators_match
 from factorloom.llm.urls import with_canonical_url
 from factorloom.operators.joins import join_hot
+from factorloom.sources.schemas import cast_to
 from factorloom.sources.scratch import materialize
 
 # WARC-Record-ID, -Type, -Target-URI, -Date, -Profile and -Truncated, and the HTTP message.
@@ -44,7 +45,7 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
     empty one. Other columns are ignored. An address's history is searched in slices of ``slice_seconds``,
     so that no task sees all captures of a busy address, and payloads are shuffled once, at the end.
     """
-    captures = with_canonical_url(project(records, **{n: f"CAST({n} AS {kind})" for n, kind in RECORDS.items()}), "target_uri")
+    captures = with_canonical_url(cast_to(records, RECORDS), "target_uri")
     index = materialize(
         project(
             captures.where(f"({_IS_FULL} AND {_PLACED}) OR ({_IS_REVISIT})"),
@@ -92,7 +93,8 @@ def _latest_earlier(index: DataFrame, slice_seconds: int) -> DataFrame:
     slices = aggregate(instants, place, full_at="max(full_at)")
     earlier = project(slices, *place, carried_at=f"max(full_at) {over(['canonical_url'], 'slice', BEFORE)}")
     within = derive(instants, within_at=f"max(full_at) {over(place, 'captured_at', BEFORE)}").where("revisited")
-    return project(within.join(earlier, place), capture=_capture("captured_at"), original_at="nvl(within_at, carried_at)")
+    searched = within.join(earlier, place)
+    return project(searched, capture=_capture("captured_at"), original_at="nvl(within_at, carried_at)")
 
 
 def _capture(time: str) -> str:

@@ -86,9 +86,10 @@ def _spans(kind: str, pattern: str, secret_length: str) -> str:
 
     Spark gives no positions for matches, so these are added up from the hits and the gaps between them.
     """
-    strides = f"zip_with(slice(split(content, {pattern}), 1, size(hits)), hits, (gap, hit) -> length(gap) + length(hit))"
+    gaps = f"slice(split(content, {pattern}), 1, size(hits))"
+    stops = running(f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))", "{} + {}")
     span = f"named_struct('start', stop - n, 'rank', {KINDS.index(kind)}, 'end', stop)"
-    placed = f"filter(zip_with({running(strides, '{} + {}')}, lengths, (stop, n) -> {span}), span -> span.start < span.end)"
+    placed = f"filter(zip_with({stops}, lengths, (stop, n) -> {span}), span -> span.start < span.end)"
     found = let("lengths", f"transform(hits, hit -> {secret_length})", f"IF(array_max(lengths) > 0, {placed}, array())")
     return let("hits", f"regexp_extract_all(content, {pattern}, 0)", found)
 

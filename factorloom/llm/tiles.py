@@ -1,5 +1,8 @@
 """Comparing the rows of a group of any size in tasks of bounded size."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import derive
@@ -15,3 +18,8 @@ def into_tiles(rows: DataFrame, own_slice: str, n_partners: str) -> DataFrame:
     sliced = derive(rows.where(f"{n_partners} > 0"), slice=f"bigint({own_slice})")
     met = derive(sliced, _partner=f"explode(sequence(0L, bigint({n_partners}) - 1))")
     return derive(met, tile_row="least(slice, _partner)", tile_column="greatest(slice, _partner)").drop("_partner")
+
+
+def per_tile(tiles: DataFrame, group: str, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What a kernel makes of each tile of each group."""
+    return tiles.groupBy(group, *TILE).applyInArrow(lambda tile: kernel(tile), schema)

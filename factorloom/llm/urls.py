@@ -6,7 +6,11 @@ from factorloom.functions.sql import derive, derive_once, text
 from factorloom.llm.arrays import let
 
 # Scheme, user, host, port, path and query. Early WARC writers put the address in angle brackets.
-_URL = text(r"(?s)^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*@)?(\[[^\]]*\]|[^/?#:>\s]+)(?::0*([0-9]*))?([^?#>\s]*)(?:\?([^#>\s]*))?")
+_URL = text(
+    r"^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://"
+    r"([^/?#]*@)?(\[[^\]]*\]|[^/?#:>\s]+)(?::0*([0-9]*))?"
+    r"([^?#>\s]*)(?:\?([^#>\s]*))?"
+)
 _PARTS = {"_scheme": 1, "_host": 3, "_port": 4, "_path": 5, "_query": 6}
 
 # Query parameters that only say how a visitor came to the page.
@@ -23,12 +27,13 @@ def with_canonical_url(rows: DataFrame, column: str, name: str = "canonical_url"
     address = f"replace(trim(string({column})), ' ', '%20')"
     parts = derive(rows, **{part: f"regexp_extract({address}, {_URL}, {group})" for part, group in _PARTS.items()})
     is_default = "_port = '' OR concat(lower(_scheme), _port) IN ('http80', 'https443')"
+    resolved = f"CASE WHEN path = '' THEN '/' WHEN contains(path, '/.') THEN {_without_dots('path')} ELSE path END"
     pieces = [
         "lower(_scheme)",
         "'://'",
         "nullif(trim(TRAILING '.' FROM lower(_host)), '')",
         f"IF({is_default}, '', concat(':', _port))",
-        let("path", _plain_escapes("_path"), f"IF(contains(path, '/.'), {_without_dots('path')}, IF(path = '', '/', path))"),
+        let("path", _plain_escapes("_path"), resolved),
         f"nvl(concat('?', nullif({_sorted_query(_plain_escapes('_query'))}, '')), '')",
     ]
     return derive_once(parts, name, f"concat({', '.join(pieces)})").drop(*_PARTS)
@@ -37,7 +42,8 @@ def with_canonical_url(rows: DataFrame, column: str, name: str = "canonical_url"
 def _plain_escapes(part: str) -> str:
     """Escapes in upper case, and none for the characters that need none."""
     plain = f"IF(escape RLIKE {_UNRESERVED_ESCAPE}, string(unhex(substr(escape, 2))), escape)"
-    fixed = let("escape", "upper(left(piece, 3))", f"IF(escape RLIKE '^%[0-9A-F]{{2}}', concat({plain}, substr(piece, 4)), piece)")
+    rewritten = f"IF(escape RLIKE '^%[0-9A-F]{{2}}', concat({plain}, substr(piece, 4)), piece)"
+    fixed = let("escape", "upper(left(piece, 3))", rewritten)
     return f"IF(contains({part}, '%'), array_join(transform(split({part}, '(?=%)'), piece -> {fixed}), ''), {part})"
 
 
@@ -45,11 +51,12 @@ def _without_dots(path: str) -> str:
     step = """CASE segment WHEN '.' THEN kept WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 0))
               ELSE array_append(kept, segment) END"""
     segments = f"split(substr(regexp_replace({path}, '/([.][.]?)$', '/$1/'), 2), '/')"
-    return f"concat('/', array_join(aggregate({segments}, CAST(array() AS array<string>), (kept, segment) -> {step}), '/'))"
+    remaining = f"aggregate({segments}, CAST(array() AS array<string>), (kept, segment) -> {step})"
+    return f"concat('/', array_join({remaining}, '/'))"
 
 
 def _sorted_query(query: str) -> str:
     """The values of one name keep their order, which may matter."""
     wanted = f"filter(split({query}, '&'), pair -> pair != '' AND pair NOT RLIKE {_TRACKING})"
-    named = f"transform({wanted}, (pair, place) -> named_struct('name', substring_index(pair, '=', 1), 'place', place, 'pair', pair))"
-    return f"array_join(sort_array({named}).pair, '&')"
+    named = "named_struct('name', substring_index(pair, '=', 1), 'place', place, 'pair', pair)"
+    return f"array_join(sort_array(transform({wanted}, (pair, place) -> {named})).pair, '&')"

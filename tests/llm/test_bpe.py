@@ -15,7 +15,8 @@ from factorloom.llm.queries import token_digests
 from tests.llm.support import ODD_TEXTS, by_id, odd_documents, physical_plan, shared_rows
 from tests.support import data_dir, rows_of
 
-PIECES = [*"ast'!-=1 \n\t\r\x00\x1c\x85\xa0é中😀٣", "re", "ll", "the", "ing", "  ", "<|endoftext|>", "<|end", "oftext|>"]
+PIECES = [*"ast'!-=1 \n\t\r\x00\x1c\x85\xa0é中😀٣", "re", "ll", "the", "ing", "  "]
+PIECES += ["<|endoftext|>", "<|end", "oftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,7 @@ def test_odd_rows(spark, automaton, library):
 
 def test_broken_characters_and_unknown_ids(spark, automaton, library):
     half = library.encode("a😀").ids[:-1]
-    rows = spark.sql(f"VALUES (0, array{tuple(half)}), (1, array(64, NULL, -1, 999999)), (2, NULL) AS t(doc_id, token_ids)")
+    rows = spark.createDataFrame(pa.table({"doc_id": [0, 1, 2], "token_ids": [half, [64, None, -1, 999_999], None]}))
     assert rows_of(bpe.decode(rows, automaton)) == [(0, library.decode(half)), (1, "a"), (2, "")]
     # Bytes that aren't UTF-8, made up for the test.
     damaged = spark.sql("SELECT 0 AS doc_id, CAST(X'61FF62' AS string) AS text")

@@ -45,7 +45,8 @@ def test_copies_chains_and_an_oversized_group_as_by_brute_force(spark):
     start, towards = (side[0] for side in pairs_at(0, 1))
     chain = [math.cos(angle) * start + math.sin(angle) * towards for angle in np.arange(12) / 5]
     group = rng.standard_normal(48) + 0.12 * rng.standard_normal((90, 48))
-    table = table_of(rng.permutation(np.vstack([chain, group, group[:9], 3 * group[:2], rng.standard_normal((150, 48))])))
+    vectors = np.vstack([chain, group, group[:9], 3 * group[:2], rng.standard_normal((150, 48))])
+    table = table_of(rng.permutation(vectors))
     found = embedding_near_duplicates(spark.createDataFrame(table), CosineRule(bucket_rows=15))
     assert_same_table(found, run_on(SIMILAR_EMBEDDINGS, embeddings=table))
 

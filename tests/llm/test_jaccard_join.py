@@ -13,10 +13,15 @@ from factorloom.llm.queries import near_duplicate_groups
 from factorloom.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from factorloom.operators.joins import TASK_ROWS_SETTING
 from tests import support
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, odd_documents, prose, run_on, shared_rows
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, odd_documents, prose, run_on, shared_rows, words
 from tests.support import assert_same_table, data_dir, frame, rows_of
 
 
+def shingles(text: str | None) -> set[tuple]:
+    found = words(text, lower=True)
+    return {tuple(found[start : start + 5]) for start in range(max(len(found) - 4, bool(found)))}
+
+
 def edited(text: str, rng: random.Random, n_edits: int) -> str:
     found = text.split()
     for _ in range(n_edits):
@@ -43,8 +48,8 @@ def test_the_shared_documents_group_as_by_brute_force(spark):
     assert_same_table(near_duplicate_groups(spark, data_dir("sf0.01")), expected)
 
 
-@pytest.mark.parametrize("task_rows", [250_000, 700])
-def test_borderline_pairs_chains_and_large_groups_as_by_brute_force(spark, task_rows):
+def hard_texts() -> list[str | None]:
+    """Pairs on either side of the threshold, a chain, a large group of near copies and a shared passage."""
     rng, chain, passage = random.Random(7), prose("chain", 400).split(), prose("passage", 70)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a b", "A\tB", "a b c", "É", "é"]
     for size in (4, 8, 32, 52, 64, 104):
@@ -55,14 +60,26 @@ def test_borderline_pairs_chains_and_large_groups_as_by_brute_force(spark, task_
     texts += [edited(prose("group", 110), rng, rng.randint(1, 3)) for _ in range(120)]
     texts += [f"{passage} {prose(n, rng.randint(6, 16))}" for n in range(60)]
     rng.shuffle(texts)
+    return texts
+
 
-    docs = documents(spark, texts)
+@pytest.mark.parametrize("task_rows", [250_000, 700])
+def test_hard_cases_group_as_by_brute_force(spark, task_rows):
+    docs = documents(spark, hard_texts())
     with support.settings(spark, {TASK_ROWS_SETTING: task_rows}):
         result = jaccard_join(docs)
         assert_same_table(result.documents.drop("n_rows"), run_on(NEAR_DUPLICATE_GROUPS, documents=docs.toArrow()))
     assert result.links.selectExpr("min(jaccard)").first()[0] == 0.8
 
 
+def test_every_link_is_counted_once_across_stars_and_tiles(spark):
+    with support.settings(spark, {TASK_ROWS_SETTING: 12_000}):
+        found = rows_of(jaccard_join(documents(spark, hard_texts()), count_links=True).documents, "doc_id", "n_links")
+    sets = list(map(shingles, hard_texts()))
+    n_alike = [sum(bool(own) and 5 * len(own & other) >= 4 * len(own | other) for other in sets) for own in sets]
+    assert found == [(number, max(n - 1, 0)) for number, n in enumerate(n_alike)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = odd_documents(spark, ["row", "stays", "component_id", "suspect", "node"])
     records = [(200, prose("x")), (201, prose("x")), (201, prose("y")), (202, prose("y") + " more")]

@@ -19,7 +19,8 @@ def probabilities(rows, mixture) -> dict[tuple, float]:
 
 def test_raking_meets_both_marginals_and_keeps_the_odds_ratio(spark):
     tokens = {("web", "en"): 600, ("web", "de"): 100, (None, "en"): 150, (None, "de"): 150}
-    rows = frame(spark, CELLS, [*((*cell, n) for cell, n in tokens.items()), ("spam", "en", 1_000), ("web", "en", None)])
+    records = [(*cell, n) for cell, n in tokens.items()]
+    rows = frame(spark, CELLS, [*records, ("spam", "en", 1_000), ("web", "en", None)])
     found = probabilities(rows, Mixture(TARGETS, budget=0.1, tolerance=1e-12))
     kept = {cell: n * found[cell] for cell, n in tokens.items()}
     assert found["spam", "en"] == 0
@@ -43,9 +44,8 @@ def test_many_cells_are_raked_by_jobs_with_the_same_result(spark):
 
 
 def test_the_drawn_tokens_follow_the_targets_whatever_the_partitioning(spark):
-    rows = spark.range(100_000).selectExpr(
-        "id AS doc_id", "IF(id % 5 = 0, NULL, 'web') AS source", "IF(id % 3 = 0, 'de', 'en') AS lang", "id % 7 AS n_tokens"
-    )
+    cell = "IF(id % 5 = 0, NULL, 'web') AS source", "IF(id % 3 = 0, 'de', 'en') AS lang"
+    rows = spark.range(100_000).selectExpr("id AS doc_id", *cell, "id % 7 AS n_tokens")
     mixed = mix_to_targets(rows, Mixture(TARGETS, budget=0.2))
     for row in mixture_report(mixed, "source").collect():
         assert row.expected_tokens == pytest.approx(30_000, rel=1e-3)
