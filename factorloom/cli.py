@@ -17,7 +17,6 @@ from factorloom.sources.database import JDBC_URL_SETTING, Database
 from factorloom.sources.folders import Folder
 from factorloom.sources.market import Market
 from factorloom.sources.parquet import write_replace
-from factorloom.sources.schemas import SIGNALS
 from factorloom.sources.tables import Period
 from factorloom.sources.text_lines import lines_of_folder
 from factorloom.sources.warehouse import Warehouse
@@ -26,8 +25,8 @@ from factorloom.streaming import bars, monitors, signals
 
 def import_bars(market: Market, warehouse: Warehouse, options: Namespace) -> None:
     """Start the warehouse from the stored fund and stock bars in the input folder."""
-    warehouse.fund_bars.replace(market.read("fund_bars"), rebalance=True)
-    warehouse.stock_bars.replace(market.read("stock_bars"), rebalance=True)
+    warehouse.fund_bars.replace(market.read("fund_bars"))
+    warehouse.stock_bars.replace(market.read("stock_bars"))
 
 
 def import_csv(market: Market, warehouse: Warehouse, options: Namespace) -> None:
@@ -53,6 +52,12 @@ def build(market: Market, warehouse: Warehouse, options: Namespace) -> None:
     factor_model.build_factors_with_loss(warehouse, warehouse.fund_bars.read(), stock_bars)
 
 
+def adjust(market: Market, warehouse: Warehouse, options: Namespace) -> None:
+    """Store the warehouse's fund bars adjusted for splits and payouts."""
+    warehouse.fund_bars.recover()
+    factor_model.build_adjusted_bars(warehouse, warehouse.fund_bars.read())
+
+
 def nightly(market: Market, warehouse: Warehouse, options: Namespace) -> None:
     """Append the new index, fund and stock bars, and merge their effects into the derived tables."""
     as_of, indices = options.as_of, universe(market.read("industries"), "ts_code")
@@ -61,6 +66,8 @@ def nightly(market: Market, warehouse: Warehouse, options: Namespace) -> None:
     refresh.nightly_fund_run(
         warehouse, market.read("fund_feed"), market.read("industry_funds"), as_of, *_model_rules(options)
     )
+    for table in (warehouse.index_bars, warehouse.stock_bars, warehouse.fund_bars):
+        table.expire()
 
 
 def repair(market: Market, warehouse: Warehouse, options: Namespace) -> None:
@@ -69,6 +76,7 @@ def repair(market: Market, warehouse: Warehouse, options: Namespace) -> None:
     checks.check_stock_feed(feed, mapping, warehouse)
     loads.merge_stock_corrections(warehouse.stock_bars, feed, mapping)
     refresh.refresh_loss_ratios(warehouse)
+    warehouse.stock_bars.expire()
 
 
 def export(market: Market, warehouse: Warehouse, options: Namespace) -> None:
@@ -81,16 +89,15 @@ def export(market: Market, warehouse: Warehouse, options: Namespace) -> None:
 
 
 def backtest(market: Market, warehouse: Warehouse, options: Namespace) -> None:
-    """Backtest the exported signals on the exported fund bars."""
+    """Backtest CSV files of prices and scores: the warehouse's exports, or any others."""
     rule = TradingRule(options.picks, options.cash, options.fee)
-    exports = warehouse.export("fund_bars"), warehouse.export("signals")
-    reports.backtest_report(*exports, warehouse.report("backtest_curves"), rule).show()
+    reports.backtest_report(*_csv_inputs(warehouse, options), warehouse.report("backtest_curves"), rule).show()
 
 
 def profile(market: Market, warehouse: Warehouse, options: Namespace) -> None:
-    """Write the distribution report of the scores in the exported signals."""
-    source, target = warehouse.export("signals"), warehouse.report("score_distribution")
-    reports.score_distribution_report(source, target, options.as_of, SIGNALS).show(vertical=True)
+    """Write the distribution report of a CSV file of scores: the exported signals, or any other."""
+    (_, scores), target = _csv_inputs(warehouse, options), warehouse.report("score_distribution")
+    reports.score_distribution_report(scores, target, options.as_of).show(vertical=True)
 
 
 def sync_database(market: Market, warehouse: Warehouse, options: Namespace) -> None:
@@ -120,6 +127,7 @@ JOBS = (
     import_csv,
     full_load,
     build,
+    adjust,
     nightly,
     repair,
     export,
@@ -150,6 +158,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         QUERIES[options.name](spark, options.inputs).show()
 
 
+def _csv_inputs(warehouse: Warehouse, options: Namespace) -> list[Folder]:
+    given = {"fund_bars": options.prices, "signals": options.scores}
+    return [Folder(warehouse.root.spark, path) if path else warehouse.export(name) for name, path in given.items()]
+
+
 def _model_rules(options: Namespace) -> tuple[IcRule, SignalRule]:
     signal_rule = SignalRule(*options.clip, options.min_z, options.min_rank)
     return IcRule(window=options.ic_window, lag=options.ic_lag), signal_rule
@@ -180,7 +193,9 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     add("inputs", help="the input folder")
     add("warehouse", help="the folder of the stored tables")
     add("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="the run date")
-    add("--period", choices=("month", "year"), default="month", help="the span of a table partition")
+    add("--period", choices=("day", "month"), default="day", help="the span of a table partition")
+    add("--prices", help="a CSV file or folder of closes to backtest instead of the export")
+    add("--scores", help="a CSV file or folder of scores to backtest or profile instead of the export")
     add("--every", help="keep streams running at this interval, such as '5 minutes'")
     add("--ic-window", type=int, default=IcRule.window, help="the rows that an IC looks back")
     add("--ic-lag", type=int, default=IcRule.lag, help="1 removes the look-ahead from the scores")

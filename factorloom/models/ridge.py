@@ -11,7 +11,7 @@ from factorloom.operators.cross_section import z_column, zscore
 from factorloom.operators.factors import LABEL, factor_names, with_next_return
 from factorloom.operators.joins import GroupFigures
 from factorloom.sources.schemas import KEYS
-from factorloom.sources.scratch import small_frame
+from factorloom.sources.scratch import materialize, small_frame
 
 WEIGHTS = {"term": "string", "weight": "double", "n_train": "bigint"}
 
@@ -23,7 +23,7 @@ def ridge_examples(factors: DataFrame) -> DataFrame:
     names = factor_names(factors)
     labelled = derive(with_next_return(factors), **{_LABEL_DATE: indicators.later("trade_date")})
     features = {name: f"nvl({quoted(z_column(name))}, 0D)" for name in names}
-    return project(zscore(labelled, names, factors), *KEYS, LABEL, _LABEL_DATE, **features)
+    return project(zscore(materialize(labelled), names), *KEYS, LABEL, _LABEL_DATE, **features)
 
 
 def fit_ridge(examples: DataFrame, penalty: float = 0.01) -> DataFrame:

@@ -131,11 +131,16 @@ def leaders(rows: DataFrame, by: str, n: int = 10) -> DataFrame:
 
     A tie that reaches position ``2n`` has an average rank above ``n`` however far it goes on. So
     each task passes on only its best ``2n`` rows per date, and the result is still exact. Spark
-    does that for ``2n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
+    does that for ``2n`` up to a threshold, 1,000 by default. For more, all rows are ranked, and an
+    oversized date in slices.
     """
+    scored = rows.where(f"{quoted(by)} IS NOT NULL")
+    if 2 * n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = measure_dates(scored).apply(scored, lambda r, g: average_rank(r, by, "place", True, g))
+        return ranked.where(f"place <= {n}")
+
     order = f"{quoted(by)} DESC"
     best_first = over(["trade_date"], order)
-    scored = rows.where(f"{quoted(by)} IS NOT NULL")
     contenders = derive(scored, _row=f"row_number() {best_first}").where(f"_row <= {2 * n}")
     last_tied = f"count(*) {over(['trade_date'], order, 'RANGE UNBOUNDED PRECEDING')}"
     placed = derive(contenders, place=f"(rank() {best_first} + {last_tied}) / 2")

@@ -16,11 +16,10 @@ from factorloom.functions.statistics import (
     omnibus_k2,
     sample_kurtosis,
     sample_skewness,
-    spread,
     varies,
 )
 from factorloom.operators.calendar import Calendar
-from factorloom.operators.groups import measure_groups
+from factorloom.operators.groups import measure_groups, one_group, quantile_aggregates
 from factorloom.operators.joins import GroupFigures, task_rows
 from factorloom.operators.panel import union_batches
 from factorloom.sources.schemas import KEYS
@@ -68,15 +67,22 @@ def describe_scores(
         value,
         {f"p{percent:02d}": percent / 100 for percent in percents},
         n_total="count(*)",
-        mean_value=f"avg({value})",
-        sd_value=f"stddev_samp({value})",
-        min_value=f"min({value})",
-        max_value=f"max({value})",
-        **_moments(column),
+        **_extent(column) | _moments(column),
     )
     return _with_shape(derive(summary, **_MISSING))
 
 
+def describe_steps(steps: DataFrame, column: str, n_total: int, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """``describe_scores`` and the line of ``qq_normal``, in one pass over a stored ungrouped ``ecdf``.
+
+    The charts take the result as their ``figures``, which saves each of them a pass.
+    """
+    placed = derive(_normal_points(steps), _value=quoted(column), _offset="place - 1", _size="1L", _n="n_valid")
+    quantiles = quantile_aggregates({f"p{percent:02d}": percent / 100 for percent in percents})
+    summary = aggregate(placed, [], **_extent(column) | _moments(column) | _line(column) | quantiles)
+    return _with_shape(derive(derive(summary, n_total=f"{n_total}L"), **_MISSING))
+
+
 def approx_quantiles(
     rows: DataFrame,
     column: str,
@@ -145,11 +151,14 @@ def iqr_outliers(rows: DataFrame, column: str, fences: GroupFigures) -> DataFram
     )
 
 
-def histogram(rows: DataFrame, column: str, by: Sequence[str] = (), bins: int | None = None) -> DataFrame:
+def histogram(
+    rows: DataFrame, column: str, by: Sequence[str] = (), bins: int | None = None, figures: DataFrame | None = None
+) -> DataFrame:
     """Counts in equal-width bins, by default ``floor(sqrt(n))`` of them. Empty bins are included."""
     valid, value = _valid(rows, column), quoted(column)
-    n_bins = f"IF({varies(value)}, {bins or 'int(floor(sqrt(count(*))))'}, 1)"
-    ranges = GroupFigures(aggregate(valid, by, _lo=f"min({value})", _hi=f"max({value})", _bins=n_bins), by)
+    figures = figures or aggregate(valid, by, **_extent(column))
+    n_bins = f"IF(min_value < max_value, {bins or 'int(floor(sqrt(n_valid)))'}, 1)"
+    ranges = GroupFigures(project(figures, *by, _lo="min_value", _hi="max_value", _bins=n_bins), by)
     position = f"nvl(floor(try_divide(_bins * ({value} - _lo), _hi - _lo)), 0)"
     filled = project(ranges.attach(valid), *by, bin_no=f"int(least({position}, _bins - 1))", _hit="true")
     edges = project(
@@ -168,21 +177,23 @@ def histogram(rows: DataFrame, column: str, by: Sequence[str] = (), bins: int |
     )
 
 
-def kde(rows: DataFrame, column: str, by: Sequence[str] = (), points: int = 200) -> DataFrame:
+def kde(
+    rows: DataFrame, column: str, by: Sequence[str] = (), points: int = 200, figures: DataFrame | None = None
+) -> DataFrame:
     """The Gaussian kernel density on an even grid over the range, with Scott's bandwidth.
 
     Each value adds only to the grid points within its reach. A constant group has no rows.
     """
     valid, value = _valid(rows, column), quoted(column)
-    scales = aggregate(
-        valid,
-        by,
-        _n="count(*)",
-        _lo=f"min({value})",
-        _step=f"(max({value}) - min({value})) / {points - 1}",
-        _h=f"{spread(value)} * pow(count(*), -0.2D)",
+    scales = project(
+        figures or aggregate(valid, by, **_extent(column)),
+        *by,
+        _n="n_valid",
+        _lo="min_value",
+        _step=f"(max_value - min_value) / {points - 1}",
+        _h="sd_value * pow(n_valid, -0.2D)",
     )
-    grids = GroupFigures(scales.where("_h > 0"), by)
+    grids = GroupFigures(scales.where("_step > 0 AND _h > 0"), by)
     first = f"greatest(floor(({value} - _lo - {_KERNEL_REACH} * _h) / _step), 0)"
     last = f"least(ceil(({value} - _lo + {_KERNEL_REACH} * _h) / _step), {points - 1})"
     near = derive(
@@ -202,9 +213,13 @@ def kde(rows: DataFrame, column: str, by: Sequence[str] = (), points: int = 200)
     )
 
 
-def ecdf(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct value, with the number and the ``share`` of values at or below it."""
-    ranked = measure_groups(rows, by).with_ranks(_valid(rows, column), quoted(column))
+def ecdf(rows: DataFrame, column: str, by: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
+    """One row per distinct value, with the number and the ``share`` of values at or below it.
+
+    Without groups, a known ``n_rows`` saves counting them.
+    """
+    groups = measure_groups(rows, by) if by or n_rows is None else one_group(rows.sparkSession, n_rows)
+    ranked = groups.with_ranks(_valid(rows, column), quoted(column))
     steps = project(ranked, *by, column, "_below", "_upto", "_n").distinct()
     return project(
         steps, *by, column, n_equal="_upto - _below", n_at_or_below="_upto", share="_upto / _n", n_valid="_n"
@@ -223,19 +238,12 @@ def sorted_places(steps: DataFrame) -> DataFrame:
     return derive(pieces, place=places).drop("_start", "n_equal", "n_at_or_below", "share")
 
 
-def qq_normal(steps: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """From a stored ``ecdf``: each sorted value, its normal quantile and the least-squares line.
-
-    The plotting positions are the order statistic medians of Filliben (1975).
-    """
-    top = "pow(0.5D, 1 / n_valid)"
-    position = (
-        f"CASE place WHEN n_valid THEN {top} WHEN 1 THEN 1 - {top}"
-        " ELSE (place - 0.3175D) / (n_valid + 0.365D) END"
-    )
-    points = derive(derive(sorted_places(steps), _p=position), normal_quantile=normal_quantile("_p"))
-    pair = f"{quoted(column)}, normal_quantile"
-    lines = aggregate(points, by, _slope=f"regr_slope({pair})", _intercept=f"regr_intercept({pair})")
+def qq_normal(
+    steps: DataFrame, column: str, by: Sequence[str] = (), figures: DataFrame | None = None
+) -> DataFrame:
+    """From a stored ``ecdf``: each sorted value, its normal quantile and the least-squares line."""
+    points = _normal_points(steps)
+    lines = project(figures or aggregate(points, by, **_line(column)), *by, "_slope", "_intercept")
     return project(
         GroupFigures(lines, by).attach(points),
         *by,
@@ -249,10 +257,11 @@ def qq_normal(steps: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
 def score_heatmap(rows: DataFrame, column: str = "etf_score") -> DataFrame:
     """The mean of each filled fund-by-date cell, with its positions on both sorted axes, from 0."""
     valid, value = _valid(rows, column), quoted(column)
-    codes = materialize(project(valid, "ts_code").distinct())
+    labels = materialize(stack(valid, [], KEYS, [("ts_code", "NULL"), ("NULL", "trade_date")]).distinct())
+    codes = project(labels, "ts_code").dropna()
     axis = project(measure_groups(codes).with_ranks(codes, "ts_code"), "ts_code", fund_pos="_below")
     cells = aggregate(valid, KEYS, mean_value=f"IF({varies(value)}, avg({value}), min({value}))")
-    placed = Calendar.of(valid).number(cells.join(axis, "ts_code", "left"))
+    placed = Calendar.of(labels).number(cells.join(axis, "ts_code", "left"))
     return project(placed, *KEYS, "fund_pos", date_pos="bigint(day_no)", mean_value="mean_value")
 
 
@@ -260,6 +269,26 @@ def _valid(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(f"{quoted(column)} IS NOT NULL")
 
 
+def _normal_points(steps: DataFrame) -> DataFrame:
+    """The plotting positions are the order statistic medians of Filliben (1975)."""
+    top = "pow(0.5D, 1 / n_valid)"
+    position = (
+        f"CASE place WHEN n_valid THEN {top} WHEN 1 THEN 1 - {top}"
+        " ELSE (place - 0.3175D) / (n_valid + 0.365D) END"
+    )
+    return derive(derive(sorted_places(steps), _p=position), normal_quantile=normal_quantile("_p"))
+
+
+def _line(column: str) -> dict[str, str]:
+    pair = f"{quoted(column)}, normal_quantile"
+    return {"_slope": f"regr_slope({pair})", "_intercept": f"regr_intercept({pair})"}
+
+
+def _extent(column: str) -> dict[str, str]:
+    calls = {"n_valid": "count", "mean_value": "avg", "sd_value": "stddev_samp", "min_value": "min", "max_value": "max"}
+    return {name: f"{call}({quoted(column)})" for name, call in calls.items()}
+
+
 def _moments(column: str) -> dict[str, str]:
     value = quoted(column)
     return {

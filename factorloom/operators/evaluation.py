@@ -114,7 +114,7 @@ def score_stability(scores: DataFrame, dates: Groups, n: int = 10) -> DataFrame:
 def scores_by_lag(factors: DataFrame, rule: IcRule = IcRule()) -> dict[int, DataFrame]:
     """The scores and labels with look-ahead (lag 0) and without (lag 1), computed in one pass."""
     names, rules = factor_names(factors), {lag: replace(rule, lag=lag) for lag in (0, 1)}
-    scores = zscore(rolling_ic_variants(factors, names, rules), names, factors)
+    scores = zscore(materialize(rolling_ic_variants(factors, names, rules)), names)
     for lag in rules:
         scores = composite_score(scores, names, lag).withColumnRenamed("etf_score", f"score{lag}")
     stored = materialize(project(scores, *KEYS, LABEL, *(f"score{lag}" for lag in rules)))
@@ -140,8 +140,8 @@ def lookahead_bias(factors: DataFrame, n: int = 10, rule: IcRule = IcRule()) ->
 def factor_correlations(factors: DataFrame) -> DataFrame:
     """The correlation of the per-date z-scores of each two factors, over the rows that have both."""
     names = sorted(factor_names(factors))
-    standardised = project(zscore(factors, names), **{name: quoted(z_column(name)) for name in names})
-    return column_correlations(standardised)
+    standardised = zscore(materialize(factors.drop("ts_code")), names)
+    return column_correlations(project(standardised, **{name: quoted(z_column(name)) for name in names}))
 
 
 def column_correlations(rows: DataFrame) -> DataFrame:

@@ -6,16 +6,19 @@ large one. So ``measure_groups`` counts first. Groups that fit in a task stay wh
 ones are sliced across the cluster, behind one interface and with the same results.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.sql import ALL_ROWS, SO_FAR, aggregate, derive, double, over, project, quoted
-from factorloom.operators.joins import GroupFigures, row_hash, task_rows
+from factorloom.operators.joins import TASK_ROWS_SETTING, GroupFigures, row_hash, task_rows
 from factorloom.sources.scratch import materialize, pin
 
+log = logging.getLogger(__name__)
+
 # The average ranks, from 1, that follow from the columns that ``Groups.with_ranks`` adds.
 ASCENDING_RANK = "((_below + _upto + 1) / 2)"
 DESCENDING_RANK = "(_n - (_below + _upto - 1) / 2)"
@@ -46,8 +49,7 @@ def measure_groups(rows: DataFrame, by: Sequence[str] = ()) -> "Groups":
     by = tuple(by)
     sizes = aggregate(rows, by, _size="count(*)")
     total, smallest, largest = sizes.selectExpr("sum(_size)", "min(_size)", "max(_size)").fillna(0).first()
-    per_task = max(task_rows(rows.sparkSession), total // _MAX_SLICES)
-    slice_rows = min(per_task, max(_MIN_SLICE_ROWS, total // _WANTED_SLICES))
+    per_task, slice_rows = _task_and_slice_rows(rows.sparkSession, total)
     whole_rows = min(per_task, max(_MIN_HOT_ROWS, int(total * _HOT_SHARE)))
     if not by or smallest > whole_rows:
         return SlicedGroups(by, slice_rows)
@@ -58,6 +60,18 @@ def measure_groups(rows: DataFrame, by: Sequence[str] = ()) -> "Groups":
     return MixedGroups(by, slice_rows, GroupFigures(oversized, by, bounded=True))
 
 
+def one_group(spark: SparkSession, n_rows: int) -> "Groups":
+    """``measure_groups`` for a whole table whose size is known."""
+    return SlicedGroups((), _task_and_slice_rows(spark, n_rows)[1])
+
+
+def _task_and_slice_rows(spark: SparkSession, total: int) -> tuple[int, int]:
+    per_task = max(task_rows(spark), total // _MAX_SLICES)
+    if per_task > task_rows(spark):
+        log.warning("ranking %d rows takes slices of up to %d rows, more than %s", total, per_task, TASK_ROWS_SETTING)
+    return per_task, min(per_task, max(_MIN_SLICE_ROWS, total // _WANTED_SLICES))
+
+
 @dataclass(frozen=True)
 class Groups(ABC):
     """Operations within the groups ``by``. A ``value`` is a SQL expression; its NULLs are ignored.
@@ -134,7 +148,7 @@ class WholeGroups(Groups):
             _size="1L",
             _n=f"count(_value) {over(self.by, _IN_ORDER, ALL_ROWS)}",
         )
-        return aggregate(placed, self.by, **aggregates, **_quantile_aggregates(quantiles))
+        return aggregate(placed, self.by, **aggregates, **quantile_aggregates(quantiles))
 
 
 @dataclass(frozen=True)
@@ -189,7 +203,7 @@ class SlicedGroups(Groups):
         ties = derive(wanted.where("_tied"), _value="_lowest")
         placed = searched.unionByName(ties, allowMissingColumns=True)
 
-        found = aggregate(placed, self.by, **_quantile_aggregates(quantiles))
+        found = aggregate(placed, self.by, **quantile_aggregates(quantiles))
         if not aggregates:
             return found
         return self._figures(found).attach(aggregate(rows, self.by, **aggregates))
@@ -275,8 +289,11 @@ def _holds_neighbours(p: float) -> list[str]:
     return [f"({place} >= _offset AND {place} < _offset + _size)" for place in places]
 
 
-def _quantile_aggregates(quantiles: Mapping[str, float]) -> dict[str, str]:
-    """Aggregates over placed values, which interpolate exactly as Spark's ``percentile`` does."""
+def quantile_aggregates(quantiles: Mapping[str, float]) -> dict[str, str]:
+    """Aggregates that interpolate exactly as Spark's ``percentile`` does.
+
+    They need each ``_value`` with the ``_size`` places that it takes from ``_offset`` on, among ``_n``.
+    """
     aggregates = {}
     for name, p in quantiles.items():
         low, high = (f"max(IF({holds}, _value, NULL))" for holds in _holds_neighbours(p))

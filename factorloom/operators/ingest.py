@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from factorloom.functions.dates import parse_trade_date, shift_date, utc_date
+from factorloom.functions.dates import parse_trade_date, shift_date
 from factorloom.functions.sql import aggregate, day, derive, derive_once, project, quoted, text
 from factorloom.operators.constituents import attach_fund
 from factorloom.operators.panel import (
@@ -41,7 +41,7 @@ def readable_bars(feed: DataFrame) -> DataFrame:
 
 def landed_by(feed: DataFrame, as_of: dt.date) -> DataFrame:
     """The feed as it stood at the end of a UTC date, for running a past night again."""
-    return feed.where(f"{utc_date('fetched_at')} <= {day(as_of)}")
+    return feed.where(f"fetched_at < TIMESTAMP '{as_of + dt.timedelta(days=1)} 00:00:00Z'")
 
 
 def dedup_bars(bars: DataFrame, order_by: str = "seq_id", keep_last: bool = False) -> DataFrame:
@@ -97,6 +97,19 @@ def bars_in_ranges(feed: DataFrame, ranges: DataFrame) -> DataFrame:
     return bars.where("trade_date BETWEEN start_date AND end_date")
 
 
+def receipts(codes: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Add to each code how many bars a load has given it, their date range and the latest one's close."""
+    received = aggregate(
+        typed_panel(loaded),
+        ["ts_code"],
+        n_added="count(*)",
+        first_date="min(trade_date)",
+        last_date="max(trade_date)",
+        last_close="max_by(close, trade_date)",
+    )
+    return codes.join(received, "ts_code", "left").fillna(0, ["n_added"])
+
+
 def mapped_stock_bars(feed: DataFrame, mapping: DataFrame) -> DataFrame:
     """The first delivery of each bar of a stock that has a fund, tagged with the fund."""
     return attach_fund(dedup_bars(readable_bars(feed)), mapping, how="inner")

@@ -157,6 +157,12 @@ def seeded_sample(rows: DataFrame, n: int = 5_000, seed: int = 42) -> DataFrame:
         band *= 4
 
 
+def disjoint_samples(rows: DataFrame, size: int = 5_000, seed: int = 42) -> DataFrame:
+    """Deal all rows of a stored panel at random into samples of about ``size``, as ``sample_no`` from 0."""
+    n_samples = max(1, round(rows.count() / size))
+    return derive(rows, sample_no=f"pmod(xxhash64({seed}L, ts_code, trade_date), {n_samples})")
+
+
 def panel_matrix(rows: DataFrame, value: str, codes: Sequence[str]) -> DataFrame:
     """One row per date and one column per given code. Two values for a cell are an error."""
     cells = checked_panel(rows.where(F.col("ts_code").isin(list(codes))), [value])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions import indicators
 from factorloom.functions.dates import month_label, parse_compact_date, parse_trade_date
 from factorloom.functions.numbers import finite_or_null
-from factorloom.functions.sql import aggregate, derive, project
+from factorloom.functions.sql import ALL_ROWS, SO_FAR, aggregate, derive, over, project
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.constituents import stock_funds
 from factorloom.operators.joins import join_hot
@@ -15,6 +15,8 @@ from factorloom.sources.schemas import BAR_NUMBERS, KEYS
 # Sketches of 2^15 buckets estimate a distinct count with a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+_PRICES = ("open", "high", "low", "close", "pre_close", "change")
+
 
 def validate_stock_feed(feed: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each distinct landed row, unchanged, with its ``bar_date``, ``status`` and ``n_missing``.
@@ -57,21 +59,20 @@ def price_breaks(bars: DataFrame, calendar: Calendar) -> DataFrame:
     ``n_skipped`` counts the trading dates in between: none points to a split or payout, and
     more to lost bars.
     """
-    steps = derive(
-        calendar.number(project(bars, *KEYS, "close", "pre_close")),
-        prev_date=indicators.earlier("trade_date"),
-        prev_close=indicators.earlier("close"),
-        _previous=indicators.earlier("day_no"),
-    )
-    return project(
-        steps.where("pre_close > 0 AND prev_close > 0 AND pre_close != prev_close"),
-        *KEYS,
-        "prev_date",
-        "prev_close",
-        "pre_close",
-        break_ratio="pre_close / prev_close",
-        n_skipped="day_no - _previous - 1L",
-    )
+    steps = _with_breaks(project(bars, *KEYS, "close", "pre_close"), calendar).where("break_ratio IS NOT NULL")
+    return project(steps, *KEYS, "prev_date", "prev_close", "pre_close", "break_ratio", "n_skipped")
+
+
+def adjusted_bars(bars: DataFrame, calendar: Calendar) -> DataFrame:
+    """Scale prices by ``adj_factor``, the product of the later splits and payouts among ``price_breaks``.
+
+    An instrument's latest bar keeps its prices. A break across skipped dates adjusts nothing.
+    """
+    # The sum of logarithms runs in the order of the other windows; a product over later rows is quadratic.
+    step = "IF(n_skipped = 0, nvl(ln(break_ratio), 0), 0)"
+    so_far, overall = (f"sum({step}) {over(['ts_code'], 'trade_date', frame)}" for frame in (SO_FAR, ALL_ROWS))
+    factors = project(_with_breaks(bars, calendar), *bars.columns, adj_factor=f"exp({overall} - {so_far})")
+    return derive(factors, **{name: f"{name} * adj_factor" for name in _PRICES})
 
 
 def fund_code_coverage(industry_funds: DataFrame, fund_bars: DataFrame, scores: DataFrame) -> DataFrame:
@@ -113,3 +114,14 @@ def approx_feed_coverage(unified: DataFrame) -> DataFrame:
         approx_codes="hll_sketch_estimate(hll_union_agg(_codes))",
         approx_bars="hll_sketch_estimate(hll_union_agg(_bars))",
     )
+
+
+def _with_breaks(bars: DataFrame, calendar: Calendar) -> DataFrame:
+    steps = derive(
+        calendar.number(bars),
+        prev_date=indicators.earlier("trade_date"),
+        prev_close=indicators.earlier("close"),
+        n_skipped=f"day_no - {indicators.earlier('day_no')} - 1L",
+    )
+    is_break = "pre_close > 0 AND prev_close > 0 AND pre_close != prev_close"
+    return derive(steps, break_ratio=f"IF({is_break}, pre_close / prev_close, NULL)")

@@ -10,6 +10,7 @@ from factorloom.operators.factors import factor_names
 from factorloom.operators.ic import attach_ic, ic_column, ic_to_wide, rolling_ic
 from factorloom.settings import IcRule
 from factorloom.sources.schemas import KEYS
+from factorloom.sources.scratch import materialize
 
 
 def composite_score(rows: DataFrame, names: Sequence[str], ic_variant: object = "") -> DataFrame:
@@ -28,9 +29,12 @@ def composite_score(rows: DataFrame, names: Sequence[str], ic_variant: object =
 def score_factors(
     factors: DataFrame, names: Sequence[str] | None = None, rule: IcRule = IcRule()
 ) -> DataFrame:
-    """Add ICs, z-scores and the composite score to a factor table, with one shuffle by fund."""
+    """Add ICs, z-scores and the composite score to a factor table, with one shuffle by fund.
+
+    Factors and ICs are computed once and stored. Each date's moments are then taken from the store.
+    """
     names = factor_names(factors) if names is None else names
-    return composite_score(zscore(rolling_ic(factors, names, rule), names, factors), names)
+    return composite_score(zscore(materialize(rolling_ic(factors, names, rule)), names), names)
 
 
 def score_table(factors: DataFrame, ics: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

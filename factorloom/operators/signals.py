@@ -46,6 +46,16 @@ def robust_scores(
     return (dates or measure_dates(scores)).apply(project(scores, *KEYS, "etf_score"), steps)
 
 
+def ranked_scores(scores: DataFrame, dates: Groups | None = None, rule: SignalRule = SignalRule()) -> DataFrame:
+    """Add only the rank of each clipped score, which is all that a backtest of the best funds needs."""
+
+    def steps(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = winsorize(rows, "etf_score", rule.lower_quantile, rule.upper_quantile, groups)
+        return score_rank(rows, "clipped", groups).drop("clipped")
+
+    return (dates or measure_dates(scores)).apply(project(scores, *KEYS, "etf_score"), steps)
+
+
 def signal_table(
     scores: DataFrame, dates: Groups | None = None, rule: SignalRule = SignalRule()
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import aggregate, quoted
+from factorloom.operators.calendar import Calendar
 from factorloom.operators.constituents import loss_ratio
 from factorloom.operators.factors import BAR_COLUMNS, factor_names, factor_table, factors_with_loss
 from factorloom.operators.ic import ic_table
@@ -16,6 +17,7 @@ from factorloom.operators.panel import (
     sort_panel,
     typed_panel,
 )
+from factorloom.operators.quality import adjusted_bars
 from factorloom.operators.scoring import score_table
 from factorloom.operators.signals import signal_table
 from factorloom.plans.parallel import side_by_side
@@ -33,6 +35,12 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 200
 
 
+def build_adjusted_bars(warehouse: Warehouse, fund_bars: DataFrame) -> None:
+    """Replace the table of bars adjusted for splits and payouts, which every later stage can read."""
+    calendar = Calendar.of(typed_panel(fund_bars))
+    warehouse.adjusted_fund_bars.replace(adjusted_bars(clean_series(fund_bars), calendar))
+
+
 def build_factors(warehouse: Warehouse, fund_bars: DataFrame) -> None:
     """Replace the factor table."""
     warehouse.factors.replace(factor_table(clean_series(fund_bars)))

@@ -10,7 +10,7 @@ from factorloom.operators.csv_lines import parse_bar_lines
 from factorloom.operators.panel import checked_panel, clean_panel, panel_arrays, typed_panel
 from factorloom.plans.checks import set_aside
 from factorloom.plans.parallel import side_by_side
-from factorloom.sources.csv import read_export, read_sorted_export, write_csv, write_sorted_csv
+from factorloom.sources.csv import read_export, read_numbered_export, write_csv, write_sorted_csv
 from factorloom.sources.folders import Folder
 from factorloom.sources.parquet import publish, write_replace
 from factorloom.sources.schemas import FUND_BARS, INDEX_BARS, KEYS, cast_to
@@ -58,7 +58,7 @@ def export_fund_bars(fund_bars: DataFrame, target: Folder) -> None:
 
 def read_fund_bar_export(source: Folder) -> DataFrame:
     """The exported fund bars, with real dates and their ``row_no`` in the export."""
-    return derive(read_sorted_export(source, FUND_BARS, KEYS), trade_date=parse_compact_date("trade_date"))
+    return derive(read_numbered_export(source, FUND_BARS, KEYS), trade_date=parse_compact_date("trade_date"))
 
 
 def export_close_matrix(fund_bars: DataFrame, target: Folder) -> DataFrame:

@@ -6,16 +6,23 @@ can be stopped and run again without losing or doubling a bar.
 
 import datetime as dt
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from factorloom.functions.dates import format_trade_date
-from factorloom.functions.sql import derive, project
+from factorloom.functions.sql import derive, project, text
 from factorloom.operators import ingest
 from factorloom.operators.constituents import stock_funds
 from factorloom.operators.panel import new_rows, union_batches, universe
+from factorloom.plans.parallel import side_by_side
+from factorloom.sources.csv import read_list
+from factorloom.sources.folders import Folder
+from factorloom.sources.market import Market
+from factorloom.sources.schemas import STOCK_FUND_MAP
 from factorloom.sources.scratch import materialize, scratch_scope
 from factorloom.sources.tables import Load, Table
+from factorloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +34,7 @@ def full_load(
 
     The table is touched only once the new bars are known to be readable and not empty.
     """
-    with scratch_scope():
-        bars = materialize(_in_layout(ingest.load_bars(feed, codes, as_of, years), table))
-        if n_rows := bars.count():
-            table.replace(bars)
+    n_rows = table.replace_unless_empty(_in_layout(ingest.load_bars(feed, codes, as_of, years), table))
     log.info("%s: %s", table.folder.name, f"replaced by {n_rows} rows" if n_rows else "nothing landed")
     return n_rows
 
@@ -53,10 +57,39 @@ def update_stock_bars(table: Table, feed: DataFrame, mapping: DataFrame, as_of:
     return update_bars(table, feed, stock_funds(mapping), as_of, per_code=True)
 
 
+def load_from_lists(
+    warehouse: Warehouse,
+    feeds: Market,
+    industry_list: Folder,
+    fund_list: Folder,
+    stock_list: Folder,
+    as_of: dt.date,
+) -> DataFrame:
+    """Run the night's index, fund and stock loads for the codes in three hand-kept CSV lists.
+
+    The result says what each listed code of each ``kind`` has received, if anything.
+    """
+    listed = {
+        "index": universe(read_list(industry_list, {"ts_code": "string"}), "ts_code"),
+        "fund": universe(read_list(fund_list, {"etf_code": "string"}), "etf_code"),
+        "stock": stock_funds(read_list(stock_list, STOCK_FUND_MAP)),
+    }
+    tables = {"index": warehouse.index_bars, "fund": warehouse.fund_bars, "stock": warehouse.stock_bars}
+
+    def load(kind: str) -> DataFrame:
+        codes = materialize(listed[kind])
+        added = update_bars(tables[kind], feeds.read(f"{kind}_feed"), codes, as_of, per_code=kind == "stock")
+        return derive(ingest.receipts(codes, added.rows), kind=text(kind))
+
+    receipts = union_batches(*side_by_side(feeds.spark, *(partial(load, kind) for kind in listed)))
+    return project(receipts, "kind", "ts_code", "etf_code", "n_added", "first_date", "last_date", "last_close")
+
+
 def insert_new(table: Table, rows: DataFrame) -> Load:
     """Append the rows whose key isn't stored, whatever their date. ``rows`` has unique keys."""
-    rows = _in_layout(rows, table)
-    return table.load(lambda: new_rows(rows, table.read_beside(rows), table.keys))
+    with scratch_scope():
+        batch = materialize(_in_layout(rows, table))
+        return table.load(lambda: new_rows(batch, table.read_beside(batch), table.keys))
 
 
 def backfill_stock_bars(table: Table, feed: DataFrame, mapping: DataFrame) -> Load:

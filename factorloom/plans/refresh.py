@@ -17,6 +17,7 @@ from factorloom.operators.ic import ic_to_long, rolling_ic
 from factorloom.operators.panel import clean_panel, typed_panel, universe
 from factorloom.operators.scoring import score_table
 from factorloom.operators.signals import signal_table
+from factorloom.plans.factor_model import export_table
 from factorloom.plans.loads import update_bars, update_stock_bars
 from factorloom.settings import IcRule, SignalRule
 from factorloom.sources.schemas import FACTORS, KEYS, LOSS_RATIOS, no_rows
@@ -48,6 +49,20 @@ def nightly_fund_run(
     return load
 
 
+def nightly_signal_run(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    industry_funds: DataFrame,
+    as_of: dt.date,
+    ic_rule: IcRule = IcRule(),
+    signal_rule: SignalRule = SignalRule(),
+) -> Load:
+    """``nightly_fund_run``, and then a new CSV export of the stored signals."""
+    load = nightly_fund_run(warehouse, feed, industry_funds, as_of, ic_rule, signal_rule)
+    export_table(warehouse, warehouse.signals)
+    return load
+
+
 def refresh_loss_ratios(warehouse: Warehouse) -> DataFrame:
     """Upsert the funds and dates that have received stock bars, and return them with their old ratio."""
     bars, ratios, group = warehouse.stock_bars, warehouse.loss_ratios, list(FUND_DAY)
@@ -91,7 +106,7 @@ def refresh_scores(
         reweighted = _merge_ics(warehouse, loaded, ic_rule)
         dates = _merge_scores(warehouse, reweighted)
         warehouse.signals.recover()
-        if warehouse.signals.exists():
+        if warehouse.signals.folder.exists():
             signals = signal_table(rows_on_dates(warehouse.scores, dates), rule=signal_rule)
             warehouse.signals.upsert(materialize(signals))
 
@@ -143,5 +158,7 @@ def _with_history(table: Table, loaded: DataFrame, n_rows: int, counted: str = "
 
     n_before = f"count(DISTINCT IF(trade_date < since AND {counted}, trade_date, NULL))"
     lacking = materialize(aggregate(recent, funds.columns, n=n_before).where(f"n < {n_rows}").drop("n"))
-    older = typed_panel(table.read(before=latest)).join(lacking, "ts_code").where("trade_date < horizon")
-    return clean_panel(recent.unionByName(older).drop("horizon"))
+    if not lacking.isEmpty():
+        older = typed_panel(table.read(before=latest)).join(lacking, "ts_code").where("trade_date < horizon")
+        recent = recent.unionByName(older)
+    return clean_panel(recent.drop("horizon"))

@@ -1,10 +1,10 @@
-"""The two reports that are made from CSV exports: the backtest and the score distribution."""
+"""The reports that are made from CSV files, whichever tool wrote them: backtest and score distribution."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from factorloom.functions.sql import derive, project, stack, text
+from factorloom.functions.sql import aggregate, derive, project, stack, text
 from factorloom.operators import backtest, distribution
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.cross_section import top_n
@@ -12,75 +12,97 @@ from factorloom.operators.joins import GroupFigures
 from factorloom.operators.panel import checked_panel, common_keys, typed_panel, with_all_cases
 from factorloom.plans.parallel import side_by_side
 from factorloom.settings import TradingRule
-from factorloom.sources.csv import read_export
+from factorloom.sources.csv import read_panel
 from factorloom.sources.folders import Folder
-from factorloom.sources.parquet import publish, write_replace
-from factorloom.sources.schemas import FUND_BARS, KEYS, SCORES, SIGNALS, Schema
+from factorloom.sources.parquet import publish, read_table, write_replace
+from factorloom.sources.schemas import KEYS
 from factorloom.sources.scratch import materialize, scratch_scope
 
 # The raw score is needed as a second rule because the clipped rank picks nothing in a large universe.
 PICK_RULES = ("score_rank", "etf_score")
 
 _SCORE = "etf_score"
-_CURVE = ("trade_date", "held", "bought", "bar_return", "account_value", "cum_return", "drawdown")
+_CURVE = ("trade_date", "held", "bought", "sold", "bar_return", "account_value", "cum_return", "drawdown")
 
 
 def backtest_report(
-    price_export: Folder, signal_export: Folder, target: Folder, rule: TradingRule = TradingRule()
+    price_file: Folder, score_file: Folder, target: Folder, rule: TradingRule = TradingRule()
 ) -> DataFrame:
     """Trade each pick rule, write every account's daily curve, and return a summary per rule.
 
-    It fails if the exports give two different prices or scores for one fund and date.
+    Besides code and date, the prices need ``close`` and the scores the columns ``PICK_RULES``. It fails
+    if the files give two different prices or scores for one fund and date.
     """
-    prices = typed_panel(read_export(price_export, FUND_BARS, ["ts_code"]))
-    signals = materialize(checked_panel(read_export(signal_export, SIGNALS, ["ts_code"]), PICK_RULES))
-    picks = signals
-    for name in PICK_RULES:
-        picks = top_n(picks, name, rule.picks, f"by_{name}")
-    calendar = Calendar.of(common_keys(prices, signals, "trade_date"))
-    grids = stack(
-        backtest.align_panels(prices, picks.drop(*PICK_RULES), calendar),
-        [*KEYS, "close"],
-        ["pick_rule", "picked"],
-        [(text(name), f"by_{name}") for name in PICK_RULES],
-    )
     account = ["ts_code", "pick_rule"]
-    curves = publish(project(backtest.trade_accounts(grids, rule, account), *account, *_CURVE), target)
+    with scratch_scope():
+        prices, scores = side_by_side(
+            target.spark,
+            lambda: materialize(typed_panel(read_panel(price_file, ["close"]))),
+            lambda: materialize(checked_panel(read_panel(score_file, PICK_RULES), PICK_RULES)),
+        )
+        picks = scores
+        for name in PICK_RULES:
+            picks = top_n(picks, name, rule.picks, f"by_{name}")
+        calendar = Calendar.of(common_keys(prices, scores, "trade_date"))
+        grids = stack(
+            backtest.align_panels(prices, picks.drop(*PICK_RULES), calendar),
+            [*KEYS, "close"],
+            ["pick_rule", "picked"],
+            [(text(name), f"by_{name}") for name in PICK_RULES],
+        )
+        curves = publish(project(backtest.trade_accounts(grids, rule, account), *account, *_CURVE), target)
     accounts = backtest.account_performance(curves, rule.periods_per_year, account)
     summary = backtest.performance_summary(accounts, ["pick_rule"])
     return with_all_cases(summary, zip(PICK_RULES), {"pick_rule": "string"}, ["n_funds", "n_buys"])
 
 
-def score_distribution_report(
-    score_export: Folder, target: Folder, run_date: dt.date, schema: Schema = SCORES
-) -> DataFrame:
-    """Profile all exported scores in one row, and write it with its chart data under the run date.
+def score_distribution_report(score_file: Folder, target: Folder, run_date: dt.date) -> DataFrame:
+    """Profile all scores in a file in one row, and write it with its chart data under the run date.
 
-    ``schema`` is the layout of the export: that of the score table or of the signal table.
+    The scores are ranked once. One pass over that order gives all figures, which the charts share.
     """
     folder = target / run_date.isoformat()
     with scratch_scope():
-        scores = materialize(checked_panel(read_export(score_export, schema, ["ts_code"]), [_SCORE]))
-        report, *_ = side_by_side(
+        scores = materialize(checked_panel(read_panel(score_file, [_SCORE]), [_SCORE]))
+        report, _ = side_by_side(
             target.spark,
             lambda: _write_profile(scores, folder),
-            lambda: _write_order_charts(scores, folder),
-            lambda: write_replace(distribution.histogram(scores, _SCORE), folder / "histogram"),
-            lambda: write_replace(distribution.kde(scores, _SCORE), folder / "density"),
             lambda: write_replace(distribution.score_heatmap(scores), folder / "heatmap"),
         )
     return report
 
 
-def _write_order_charts(scores: DataFrame, folder: Folder) -> None:
-    steps = publish(distribution.ecdf(scores, _SCORE), folder / "ecdf")
-    write_replace(distribution.qq_normal(steps, _SCORE), folder / "qq")
+def review_strategy(
+    price_file: Folder, score_file: Folder, target: Folder, run_date: dt.date, rule: TradingRule = TradingRule()
+) -> DataFrame:
+    """Write both reports for a pair of files, and return the course of each pick rule date by date."""
+    side_by_side(
+        target.spark,
+        lambda: write_replace(backtest_report(price_file, score_file, target / "curves", rule), target / "backtest"),
+        lambda: score_distribution_report(score_file, target / "score_distribution", run_date),
+    )
+    return aggregate(
+        read_table(target / "curves"),
+        ["pick_rule", "trade_date"],
+        n_held="count_if(held)",
+        n_buys="count_if(bought)",
+        n_sells="count_if(sold)",
+        mean_cum_return="avg(cum_return)",
+    )
 
 
 def _write_profile(scores: DataFrame, folder: Folder) -> DataFrame:
-    profile = GroupFigures(distribution.describe_scores(scores, _SCORE), by=())
+    n_total = scores.count()
+    steps = publish(distribution.ecdf(scores, _SCORE, n_rows=n_total), folder / "ecdf")
+    profile = GroupFigures(distribution.describe_steps(steps, _SCORE, n_total), by=())
     fences = distribution.fences_around(project(profile.rows, q1="p25", median="p50", q3="p75"))
-    box = publish(distribution.box_summary(scores, _SCORE, fences), folder / "box")
+    box, *_ = side_by_side(
+        folder.spark,
+        lambda: publish(distribution.box_summary(scores, _SCORE, fences), folder / "box"),
+        lambda: write_replace(distribution.qq_normal(steps, _SCORE, figures=profile.rows), folder / "qq"),
+        lambda: write_replace(distribution.histogram(scores, _SCORE, figures=profile.rows), folder / "histogram"),
+        lambda: write_replace(distribution.kde(scores, _SCORE, figures=profile.rows), folder / "density"),
+    )
     named = {f"{figure}_score": f"{figure}_value" for figure in ("mean", "sd", "min", "max")}
     report = project(
         derive(profile.attach(box.drop("n_valid")), **named),

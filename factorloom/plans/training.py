@@ -22,7 +22,7 @@ def train_ridge(factors: DataFrame, target: Folder, penalty: float = 0.01) -> Da
 
 def walk_forward_scores(factors: DataFrame, target: Folder, penalty: float = 0.01) -> DataFrame:
     """Fit and save weights for each month from earlier data only, and predict each month with its own."""
-    examples = materialize(ridge.ridge_examples(factors))
+    examples = ridge.ridge_examples(factors)
     weights = ridge.fit_walk_forward(examples, penalty)
     write_replace(weights.coalesce(1), target)
     return ridge.predict_returns(examples, weights)
@@ -37,7 +37,7 @@ def train_direction(factors: DataFrame, split_date: dt.date, target: Folder) ->
         return derive(later.limit(0), p_up="double(NULL)")
     write_replace(model.to_table(target.spark).coalesce(1), target)
     predictions = model.predict(later)
-    log.info("direction model on later rows: %s", direction.direction_quality(predictions).first().asDict())
+    _report(direction.direction_quality(predictions), target)
     return predictions
 
 
@@ -47,7 +47,7 @@ def train_return_model(factors: DataFrame, split_date: dt.date, target: Folder)
     model = interactions.fit_interactions(training, factor_names(factors))
     write_replace(model.to_table(target.spark), target)
     predictions = model.predict(later)
-    log.info("return model on later rows: %s", interactions.prediction_errors(predictions).first().asDict())
+    _report(interactions.prediction_errors(predictions), target)
     return predictions
 
 
@@ -58,6 +58,15 @@ def cluster_fund_styles(bars: DataFrame, target: Folder, k: int = 4) -> DataFram
     return clustered
 
 
+def quality_report(model: Folder) -> Folder:
+    """Where the figures of a saved model on its held-out rows are stored."""
+    return model.parent / f"{model.name}_quality"
+
+
+def _report(figures: DataFrame, model: Folder) -> None:
+    log.info("%s on later rows: %s", model.name, publish(figures, quality_report(model)).first().asDict())
+
+
 def _split(factors: DataFrame, split_date: dt.date) -> tuple[DataFrame, DataFrame]:
     rows = materialize(factors)
     earlier = f"trade_date < {day(split_date)}"

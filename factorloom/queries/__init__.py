@@ -2,5 +2,7 @@
 
 ``data_dir`` is an input folder as described by ``sources.market``; it is never written to. A query
 that stores tables does so in a new warehouse under ``spark.checkpoint.dir``, on working copies of
-the stored bars. Beside each module, ``<module>_sql`` states the same results in DuckDB SQL.
+the stored bars. Its tables have daily partitions, except that a query which only replaces or appends
+asks for months. No layout depends on the size of the data. Beside each module,
+``<module>_sql`` states the same results in DuckDB SQL.
 """

@@ -6,11 +6,12 @@ from factorloom.functions.sql import project, text
 from factorloom.operators import distribution, quality
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.panel import drop_missing, union_batches
-from factorloom.plans import checks
+from factorloom.plans import checks, factor_model
 from factorloom.queries.inputs import Inputs
 from factorloom.queries.loading import unified_feed_bars
 from factorloom.sources.parquet import read_table
 from factorloom.sources.schemas import BAR_NUMBERS, KEYS
+from factorloom.sources.tables import Period
 
 
 def stock_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,14 @@ def fund_price_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_breaks(inputs.series("fund_bars"), Calendar.of(inputs.typed("fund_bars")))
 
 
+def adjusted_fund_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fund bars adjusted for splits and payouts, which factors would otherwise read as losses."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse(Period.MONTH)
+    factor_model.build_adjusted_bars(warehouse, inputs.read("fund_bars"))
+    return warehouse.adjusted_fund_bars.read()
+
+
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct instruments and bars have landed, per feed and month."""
     return quality.approx_feed_coverage(unified_feed_bars(spark, data_dir))

@@ -67,3 +67,14 @@ WITH bars AS ({FUND_PANEL}), dates AS (SELECT DISTINCT trade_date AS trading_day
 SELECT *, pre_close / prev_close AS break_ratio,
        (SELECT count(*) FROM dates WHERE trading_day > prev_date AND trading_day < trade_date) AS n_skipped
 FROM steps WHERE pre_close > 0 AND prev_close > 0 AND pre_close <> prev_close"""
+
+ADJUSTED_FUND_BARS = f"""
+WITH events AS (FROM ({FUND_PRICE_BREAKS}) WHERE n_skipped = 0)
+SELECT ts_code, trade_date, COLUMNS('^(open|high|low|close|pre_close|change)$') * adj_factor,
+       pct_chg, vol, amount, adj_factor
+FROM (
+    SELECT *, coalesce((
+        SELECT product(break_ratio) FROM events WHERE ts_code = bars.ts_code AND trade_date > bars.trade_date
+    ), 1) AS adj_factor
+    FROM ({FUND_PANEL}) bars
+)"""

@@ -5,9 +5,10 @@ from factorloom.queries.inputs_sql import (
     INDUSTRY_LINKS,
     LISTED_INDUSTRIES,
     SCORE_PANEL,
+    STOCK_PANEL,
     written_date,
 )
-from factorloom.sources.schemas import INDEX_NUMBERS
+from factorloom.sources.schemas import BAR_NUMBERS, INDEX_NUMBERS
 
 INDUSTRY_MEMBERS_EXPORT = f"""
 SELECT DISTINCT seq_id, nullif(con_code, '') AS con_code, nullif(con_name, '') AS con_name,
@@ -71,9 +72,11 @@ SELECT file_id, line_no, status, IF(status = 'ok', f[1], NULL) AS ts_code,
 FROM checked"""
 
 DATABASE_TABLE_SYNC = f"""
-SELECT table_name, ts_code, count(*) AS n_rows, min(trade_date) AS first_date, max(trade_date) AS latest_date
+SELECT table_name, ts_code, count(*) AS n_rows, min(trade_date) AS first_date, max(trade_date) AS latest_date,
+       CAST(sum(list_count(numbers)) AS BIGINT) AS n_numbers,
+       coalesce(sum(list_sum([sign(x) * ln(1 + abs(x)) FOR x IN numbers])), 0) AS checksum
 FROM (
-    SELECT 'fund_bars' AS table_name, ts_code, trade_date FROM ({FUND_PANEL})
-    UNION ALL SELECT 'fund_scores', ts_code, trade_date FROM ({SCORE_PANEL})
-    UNION ALL SELECT 'stock_bars', ts_code, trade_date FROM stock_bars
+    SELECT 'fund_bars' AS table_name, ts_code, trade_date, [{", ".join(BAR_NUMBERS)}] AS numbers FROM ({FUND_PANEL})
+    UNION ALL SELECT 'fund_scores', ts_code, trade_date, [etf_score] FROM ({SCORE_PANEL})
+    UNION ALL SELECT 'stock_bars', ts_code, trade_date, [{", ".join(BAR_NUMBERS)}] FROM ({STOCK_PANEL})
 ) GROUP BY table_name, ts_code"""

@@ -11,12 +11,13 @@ from factorloom.plans import factor_model, refresh
 from factorloom.plans.parallel import side_by_side
 from factorloom.queries.inputs import AS_OF, PREVIOUS_LOAD, Inputs
 from factorloom.sources.schemas import KEYS
+from factorloom.sources.tables import Period
 
 
 def loss_ratio_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored share of each fund's constituents that fell on each date."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse()
+    warehouse = inputs.new_warehouse(Period.MONTH)
     factor_model.build_loss_ratios(warehouse, inputs.read("stock_bars"))
     return project(warehouse.loss_ratios.read(), *constituents.FUND_DAY, "loss_ratio")
 

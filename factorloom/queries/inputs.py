@@ -9,7 +9,7 @@ from factorloom.operators.factors import factor_table
 from factorloom.operators.groups import Groups
 from factorloom.operators.panel import clean_cross_sections, clean_panel, clean_series, typed_panel
 from factorloom.sources.market import Market
-from factorloom.sources.scratch import shared_folder
+from factorloom.sources.scratch import scratch_folder
 from factorloom.sources.tables import Period
 from factorloom.sources.warehouse import Warehouse
 
@@ -19,9 +19,6 @@ AS_OF = dt.date(2025, 6, 27)
 PREVIOUS_LOAD = dt.date(2025, 6, 18)
 HOLD_OUT_FROM = dt.date(2025, 4, 1)
 
-# With less input than this, monthly partitions would only make many tiny files.
-_MONTHLY_FROM_BYTES = 16 * 2**30
-
 
 class Inputs(Market):
     """An input folder, with the panels that most queries start from."""
@@ -50,8 +47,8 @@ class Inputs(Market):
         """The clean panel of the outside model's scores."""
         return self.panel("outside_scores")
 
-    def new_warehouse(self) -> Warehouse:
-        """An empty warehouse in the shared folder, partitioned to suit the size of the inputs."""
-        root = shared_folder(self.spark).create_own("warehouse")
+    def new_warehouse(self, period: Period = Period.DAY) -> Warehouse:
+        """An empty warehouse in the shared folder, which is removed when the application exits."""
+        root = scratch_folder(self.spark, "warehouse")
         log.info("writing to %s", root.path)
-        return Warehouse(root, Period.MONTH if self.size() >= _MONTHLY_FROM_BYTES else Period.YEAR)
+        return Warehouse(root, period)

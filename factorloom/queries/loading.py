@@ -10,13 +10,13 @@ from factorloom.operators.panel import typed_panel, universe
 from factorloom.plans import loads
 from factorloom.queries.inputs import AS_OF, PREVIOUS_LOAD, Inputs
 from factorloom.sources.schemas import BAR_NUMBERS, KEYS
-from factorloom.sources.tables import Table
+from factorloom.sources.tables import Period, Table
 
 
 def index_bars_full_load(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The index bar table after it was replaced with three years of bars of the listed industries."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.new_warehouse().index_bars
+    table = inputs.new_warehouse(Period.MONTH).index_bars
     loads.full_load(table, inputs.read("index_feed"), _listed_indices(inputs), as_of)
     return table.read()
 
@@ -24,7 +24,7 @@ def index_bars_full_load(spark: SparkSession, data_dir: str, as_of: dt.date = AS
 def fund_bars_full_load(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The fund bar table after it was replaced with three years of bars of the listed funds."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.new_warehouse().fund_bars
+    table = inputs.new_warehouse(Period.MONTH).fund_bars
     loads.full_load(table, inputs.read("fund_feed"), _listed_funds(inputs), as_of)
     return typed_panel(table.read())
 
@@ -32,7 +32,7 @@ def fund_bars_full_load(spark: SparkSession, data_dir: str, as_of: dt.date = AS_
 def index_bars_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index bar table after two nights: one that fills it and one that resumes."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.new_warehouse().index_bars
+    table = inputs.new_warehouse(Period.MONTH).index_bars
     for night in (PREVIOUS_LOAD, AS_OF):
         feed = ingest.landed_by(inputs.read("index_feed"), night)
         loads.update_bars(table, feed, _listed_indices(inputs), night)
@@ -42,7 +42,7 @@ def index_bars_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_bars_update(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The fund bars that are appended after the stored table's latest date."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.new_warehouse().fund_bars
+    table = inputs.new_warehouse(Period.MONTH).fund_bars
     table.replace(inputs.read("fund_bars"))
     load = loads.update_bars(table, inputs.read("fund_feed"), _listed_funds(inputs), as_of)
     return typed_panel(load.rows.drop("action"))
@@ -50,17 +50,17 @@ def fund_bars_update(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def stock_bars_update(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The stock bars that are appended after each stock's own latest date."""
-    return loads.update_stock_bars(*_stock_load_inputs(spark, data_dir), as_of).rows.drop("action")
+    return loads.update_stock_bars(*_stock_load_inputs(spark, data_dir, Period.MONTH), as_of).rows.drop("action")
 
 
 def stock_bars_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late stock bars that fill holes behind each stock's latest date."""
-    return loads.backfill_stock_bars(*_stock_load_inputs(spark, data_dir)).rows.drop("action")
+    return loads.backfill_stock_bars(*_stock_load_inputs(spark, data_dir, Period.MONTH)).rows.drop("action")
 
 
 def stock_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock bars that the source's latest versions update or insert."""
-    load = loads.merge_stock_corrections(*_stock_load_inputs(spark, data_dir))
+    load = loads.merge_stock_corrections(*_stock_load_inputs(spark, data_dir, Period.DAY))
     return project(load.rows, *KEYS, "action", *BAR_NUMBERS, "etf_code")
 
 
@@ -86,9 +86,9 @@ def _listed_funds(inputs: Inputs) -> DataFrame:
     return universe(inputs.read("industry_funds"), "etf_code")
 
 
-def _stock_load_inputs(spark: SparkSession, data_dir: str) -> tuple[Table, DataFrame, DataFrame]:
+def _stock_load_inputs(spark: SparkSession, data_dir: str, period: Period) -> tuple[Table, DataFrame, DataFrame]:
     """A working copy of the stored stock bars, the feed and the stock-to-fund map."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.new_warehouse().stock_bars
+    table = inputs.new_warehouse(period).stock_bars
     table.replace(inputs.read("stock_bars"))
     return table, inputs.read("stock_feed"), inputs.read("stock_fund_map")

@@ -5,12 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.dates import month_label
-from factorloom.functions.sql import derive, double, project, quoted, stack, text
+from factorloom.functions.sql import derive, project, quoted, stack, text
 from factorloom.models.huber import huber_center
 from factorloom.operators import distribution
 from factorloom.operators.factors import factor_names
-from factorloom.operators.panel import drop_missing, seeded_sample, with_all_cases
-from factorloom.operators.shapiro_wilk import shapiro_wilk
+from factorloom.operators.panel import disjoint_samples, drop_missing, seeded_sample, with_all_cases
 from factorloom.plans import reports
 from factorloom.queries.inputs import AS_OF, Inputs
 from factorloom.sources.csv import write_csv
@@ -42,11 +41,12 @@ def score_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_sample_normality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Shapiro-Wilk and K² tests on ``score_sample``; on all scores they would reject any flaw."""
-    sample = materialize(score_sample(spark, data_dir))
-    test = shapiro_wilk(materialize(distribution.ecdf(sample, _SCORE)), _SCORE)
-    moments = distribution.normality_k2(sample, _SCORE).withColumnsRenamed(_SCORE_NAMES)
-    return derive(moments, shapiro_w=double(test.w), shapiro_p=double(test.p))
+    """The K² test on each of the samples of about 5,000 that all scores are dealt into.
+
+    A single test on all scores would reject any flaw, however small.
+    """
+    samples = disjoint_samples(_stored_scores(spark, data_dir))
+    return distribution.normality_k2(samples, _SCORE, ["sample_no"]).withColumnsRenamed(_SCORE_NAMES)
 
 
 def score_normality_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,14 @@ from factorloom.plans.parallel import side_by_side
 from factorloom.queries.inputs import AS_OF, Inputs
 from factorloom.settings import IcRule
 from factorloom.sources.schemas import BAR_FACTORS, KEYS
+from factorloom.sources.tables import Load, Period
 from factorloom.sources.warehouse import Warehouse
 
 
 def factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of eight momentum, deviation and volatility factors."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse()
+    warehouse = inputs.new_warehouse(Period.MONTH)
     factor_model.build_factors(warehouse, inputs.read("fund_bars"))
     return warehouse.factors.read()
 
@@ -42,7 +43,7 @@ def fund_trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def factors_with_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored factor table with the constituents' loss ratio as a ninth factor."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse()
+    warehouse = inputs.new_warehouse(Period.MONTH)
     factor_model.build_factors_with_loss(warehouse, inputs.read("fund_bars"), inputs.read("stock_bars"))
     return warehouse.factors_with_loss.read()
 
@@ -50,7 +51,7 @@ def factors_with_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def ic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and exported table of each factor's rolling correlation with the next return."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse()
+    warehouse = inputs.new_warehouse(Period.MONTH)
     factor_model.build_factors(warehouse, inputs.read("fund_bars"))
     factor_model.build_ics(warehouse)
     factor_model.export_table(warehouse, warehouse.ics)
@@ -66,7 +67,7 @@ def ic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and exported daily scores, built from the stored factors and ICs."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse()
+    warehouse = inputs.new_warehouse(Period.MONTH)
     _build_up_to_scores(warehouse, inputs.read("fund_bars"))
     factor_model.export_table(warehouse, warehouse.scores)
     return warehouse.scores.read()
@@ -75,7 +76,7 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily signals from the stored fund bars, through every stage of the factor model."""
     inputs = Inputs(spark, data_dir)
-    return factor_model.bars_to_signals(inputs.location("fund_bars"), inputs.new_warehouse())
+    return factor_model.bars_to_signals(inputs.location("fund_bars"), inputs.new_warehouse(Period.MONTH))
 
 
 def nightly_score_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -86,8 +87,19 @@ def nightly_score_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = A
         spark, lambda: warehouse.fund_bars.replace(bars), lambda: _build_up_to_scores(warehouse, bars)
     )
     load = refresh.nightly_fund_run(warehouse, inputs.read("fund_feed"), inputs.read("industry_funds"), as_of)
-    added = project(typed_panel(load.rows), *KEYS, is_new="true")
-    return warehouse.scores.read().join(added, list(KEYS), "left").fillna(False, ["is_new"])
+    return _marking_new(warehouse.scores.read(), load)
+
+
+def nightly_signal_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The whole signal table after the night's fund bars were merged into it; ``is_new`` marks them."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, bars = inputs.new_warehouse(), inputs.read("fund_bars")
+    side_by_side(
+        spark, lambda: warehouse.fund_bars.replace(bars), lambda: _build_up_to_scores(warehouse, bars)
+    )
+    factor_model.build_signals(warehouse, warehouse.scores.read())
+    load = refresh.nightly_signal_run(warehouse, inputs.read("fund_feed"), inputs.read("industry_funds"), as_of)
+    return _marking_new(warehouse.signals.read(), load)
 
 
 def custom_factor_ic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +128,11 @@ def score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_attribution(Inputs(spark, data_dir).factors())
 
 
+def _marking_new(rows: DataFrame, load: Load) -> DataFrame:
+    added = project(typed_panel(load.rows), *KEYS, is_new="true")
+    return rows.join(added, list(KEYS), "left").fillna(False, ["is_new"])
+
+
 def _build_up_to_scores(warehouse: Warehouse, fund_bars: DataFrame) -> None:
     factor_model.build_factors(warehouse, fund_bars)
     factor_model.build_ics(warehouse)

@@ -107,6 +107,10 @@ WITH all_bars AS (
 SELECT ts_code, trade_date, etf_score, is_new
 FROM ({scores_of(factors_of("FROM all_bars"))}) JOIN all_bars USING (ts_code, trade_date)"""
 
+NIGHTLY_SIGNAL_REFRESH = f"""
+WITH refreshed AS MATERIALIZED ({NIGHTLY_SCORE_REFRESH})
+SELECT signals.*, is_new FROM ({signals_of("FROM refreshed")}) signals JOIN refreshed USING (ts_code, trade_date)"""
+
 CUSTOM_PANEL = f"""
 SELECT DISTINCT ts_code, trade_date, {finite([*_OWN_FACTORS, "next_return"])} FROM custom_factors"""
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.sql import aggregate, project
-from factorloom.operators.panel import typed_panel
+from factorloom.operators.panel import new_rows, typed_panel
 from factorloom.plans.factor_model import build_factors
 from factorloom.plans.parallel import side_by_side
 from factorloom.queries.inputs import Inputs
 from factorloom.sources.schemas import BAR_FACTORS, KEYS
+from factorloom.sources.scratch import materialize
 from factorloom.streaming import bars, monitors, signals
 
 
@@ -27,7 +28,7 @@ def stream_stock_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.stock_bars.replace(inputs.read("stock_bars"))
     feed, mapping = inputs.stream("stock_feed"), inputs.read("stock_fund_map")
     bars.stream_stock_load(feed, mapping, warehouse).awaitTermination()
-    return warehouse.stock_bars.loaded_rows().drop("action")
+    return new_rows(warehouse.stock_bars.read(), inputs.read("stock_bars"))
 
 
 def stream_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_fund_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     bars.stream_fund_factors(inputs.stream("fund_feed"), warehouse).awaitTermination()
 
-    added = project(typed_panel(warehouse.fund_bars.loaded_rows()), *KEYS, is_new="true")
+    added = materialize(project(typed_panel(new_rows(warehouse.fund_bars.read(), history)), *KEYS, is_new="true"))
     starts = aggregate(added, ["ts_code"], since="min(trade_date)")
     revised = warehouse.factors.read().join(starts, "ts_code").where("trade_date >= since")
     flagged = revised.join(added, list(KEYS), "left").fillna(False, ["is_new"])

@@ -13,6 +13,7 @@ from factorloom.queries.inputs import Inputs
 from factorloom.settings import TradingRule
 from factorloom.sources.csv import write_csv
 from factorloom.sources.schemas import KEYS
+from factorloom.sources.tables import Period
 
 PICK_COUNTS = (5, 10, 20, 50)
 FEES_BP = (0, 1, 10)
@@ -23,7 +24,7 @@ _MEASURES = ("n_buys", *backtest.RETURN_MEASURES, "sharpe_ratio")
 def signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and exported robust z-scores, ranks and long signals."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse()
+    warehouse = inputs.new_warehouse(Period.MONTH)
     factor_model.build_signals(warehouse, inputs.read("outside_scores"))
     factor_model.export_table(warehouse, warehouse.signals)
     return warehouse.signals.read().drop("robust_z_skip", "signal_skip")
@@ -55,8 +56,8 @@ def backtest_report(spark: SparkSession, data_dir: str, rule: TradingRule = Trad
     prices, ranked = warehouse.export("fund_bars"), warehouse.export("signals")
     side_by_side(
         spark,
-        lambda: write_csv(inputs.read("fund_bars"), prices),
-        lambda: write_csv(signals.signal_table(*inputs.cross_sections("outside_scores")), ranked),
+        lambda: write_csv(project(inputs.typed("fund_bars"), *KEYS, "close"), prices),
+        lambda: write_csv(signals.ranked_scores(*inputs.cross_sections("outside_scores")), ranked),
     )
     return reports.backtest_report(prices, ranked, warehouse.report("backtest_curves"), rule)
 

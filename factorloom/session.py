@@ -34,5 +34,7 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Listing a local folder is quicker than starting a task that lists it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     }
     return start_session({**local, **(settings or {})})

@@ -1,18 +1,18 @@
-"""UTF-8 CSV with a header: hand-made files in, folders of part files out."""
+"""UTF-8 CSV with a header: files from anywhere in, folders of part files out."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import parse_trade_date
-from factorloom.functions.sql import SO_FAR, aggregate, derive, over, project, quoted
+from factorloom.functions.sql import SO_FAR, aggregate, derive, derive_once, over, project, quoted, text
 from factorloom.sources.folders import Folder
 from factorloom.sources.parquet import check_replaceable
-from factorloom.sources.schemas import Schema, cast_to, ddl
+from factorloom.sources.schemas import Schema, ddl
 
 # RFC 4180 quoting, and white space kept as it is.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -20,33 +20,64 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Marks an export whose text holds line breaks. Only such files can't be split among tasks.
+_LINE_BREAKS = "_LINE_BREAKS"
+
 # Spark numbers part files with five digits; with more, name order is no longer row order.
 _MAX_SORTED_FILES = 100_000
 
+# The block of a file that a row comes from, and a number that rises by one from row to row within it.
+_POSITION = {
+    "_file": "_metadata.file_path",
+    "_block": "_metadata.file_block_start",
+    "_row": f"monotonically_increasing_id() % {2**33}",
+}
+
 
-def read_csv(source: Folder, schema: Schema | None = None, dates: Sequence[str] = ()) -> DataFrame:
-    """Read hand-made CSV, which may have a byte-order mark, CRLF line ends and ``nan`` for NULL.
+def read_csv(source: Folder, schema: Schema, line_breaks: bool | None = None) -> DataFrame:
+    """Read the columns of ``schema`` by their header names, from a CSV file or a folder of them.
 
-    Types are inferred unless a schema is given. The columns in ``dates`` are parsed row by row.
+    Column order, further columns, a byte-order mark and CRLF line ends don't matter. A column that is
+    absent, or a number that isn't one, is an error. An empty field is NULL, and so is a date that is
+    neither ``yyyyMMdd`` nor ISO. Large files are split among tasks, unless fields hold ``line_breaks``.
     """
-    reader = source.spark.read.options(**_DIALECT, nullValue="nan", enforceSchema=False)
-    rows = reader.csv(source.path, ddl(schema) if schema else None, inferSchema=not schema)
-    return derive(rows, **{name: parse_trade_date(quoted(name)) for name in dates})
+    return _typed(_fields(source, list(schema), line_breaks).drop(*_POSITION), schema)
+
+
+def read_panel(source: Folder, values: Sequence[str]) -> DataFrame:
+    """``read_csv`` for a code, a date and some numbers. Rows without a readable date are left out.
+
+    If there are rows and none has a readable date, the file is taken for a wrong one, and this fails.
+    """
+    rows = read_csv(source, {"ts_code": "string", "trade_date": "date", **dict.fromkeys(values, "double")})
+    dated = rows.where("trade_date IS NOT NULL")
+    if dated.isEmpty() and not rows.isEmpty():
+        raise ValueError(f"{source.path} has no readable trade_date")
+    return derive(dated, ts_code="nvl(ts_code, '')")
 
 
 def read_list(source: Folder, schema: Schema) -> DataFrame:
-    """Read the wanted columns of a hand-kept list in one CSV file. ``line_no`` rises down the file."""
-    rows = source.spark.read.options(**_DIALECT, nullValue="nan").csv(source.path)
-    # A block has fewer rows than bytes, and the low 33 bits of the id count the rows of a task.
-    position = f"_metadata.file_block_start + monotonically_increasing_id() % {2**33}"
-    return cast_to(derive(rows, line_no=position), schema)
+    """``read_csv`` for a hand-kept list, in which ``nan`` is NULL too and any field may span lines.
+
+    If ``schema`` has ``line_no``, that is the row's position in the files, taken in name order.
+    """
+    names = [name for name in schema if name != "line_no"]
+    fields = _fields(source, names, line_breaks=True)
+    if "line_no" in schema:
+        fields = _numbered(fields, "line_no")
+    missing = {name: f"nullif({quoted(name)}, 'nan')" for name in names}
+    return project(_typed(derive(fields, **missing), schema), *schema)
 
 
 def write_csv(rows: DataFrame, target: Folder) -> None:
     """Replace an export. Every part file has the header, and NULL is an empty field."""
     check_replaceable(target)
-    writer = rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=0)
-    writer.csv(target.path)
+    texts = ", ".join(["''", *(quoted(name) for name, kind in rows.dtypes if kind == "string")])
+    seen = Observation()
+    watched = rows.observe(seen, F.expr(rf"bool_or(concat_ws({texts}) RLIKE '[\r\n]') AS line_breaks"))
+    watched.write.mode("overwrite").options(**DIALECT, lineSep="\n", maxRecordsPerFile=0).csv(target.path)
+    if seen.get["line_breaks"]:
+        target.touch(_LINE_BREAKS)
 
 
 def write_sorted_csv(rows: DataFrame, target: Folder, order: Sequence[str]) -> None:
@@ -64,22 +95,42 @@ def read_export(source: Folder, schema: Schema, required: Sequence[str] = ()) ->
 
     CSV can't tell empty text from NULL. It reads as NULL, except in the ``required`` columns.
     """
-    reader = source.spark.read.options(
-        **_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
-    rows = reader.csv(source.path, ddl(schema))
+    reader = source.spark.read.options(**DIALECT, lineSep="\n", enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(source.path, ddl(schema), multiLine=(source / _LINE_BREAKS).exists())
     return derive(rows, **{name: f"coalesce({quoted(name)}, '')" for name in required})
 
 
-def read_sorted_export(source: Folder, schema: Schema, order: Sequence[str]) -> DataFrame:
-    """Read what ``write_sorted_csv`` wrote, with each row's place in the export as ``row_no``.
-
-    The ``order`` columns must be text that is never NULL. Rows are numbered file by file, and
-    shifted by the sizes of the files before.
-    """
-    rows = derive(read_export(source, schema, required=order), _file="_metadata.file_name")
-    sizes = aggregate(rows, ["_file"], _size="count(*)")
-    starts = project(sizes, "_file", _start=f"sum(_size) {over([], '_file', SO_FAR)} - _size")
-    place = f"row_number() {over(['_file'], ', '.join(map(quoted, order)))}"
-    # One row per file, so at most _MAX_SORTED_FILES.
-    return project(rows.join(F.broadcast(starts), "_file"), *schema, row_no=f"_start + {place}")
+def read_numbered_export(source: Folder, schema: Schema, required: Sequence[str] = ()) -> DataFrame:
+    """``read_export``, with each row's place in the files, taken in name order, as ``row_no``."""
+    return _numbered(derive(read_export(source, schema, required), **_POSITION), "row_no")
+
+
+def _fields(source: Folder, names: Sequence[str], line_breaks: bool | None) -> DataFrame:
+    """Some columns as text, with each row's ``_POSITION``."""
+    if line_breaks is None:
+        line_breaks = (source / _LINE_BREAKS).exists()
+    rows = source.spark.read.options(**DIALECT).csv(source.path, multiLine=line_breaks, enforceSchema=False)
+    found = {name.strip('\ufeff"'): name for name in rows.columns}
+    if missing := [name for name in names if name not in found]:
+        raise ValueError(f"{source.path} lacks the columns: {', '.join(missing)}")
+    return project(rows, **{name: quoted(found[name]) for name in names}, **_POSITION)
+
+
+def _typed(fields: DataFrame, schema: Schema) -> DataFrame:
+    for name, kind in schema.items():
+        field = quoted(name)
+        if kind == "date":
+            fields = derive_once(fields, name, parse_trade_date(field))
+        elif kind != "string":
+            refusal = f"raise_error(concat({text(f'{name} is not a number: ')}, {field}))"
+            fields = derive(fields, **{name: f"IF({field} IS NULL, NULL, nvl(try_cast({field} AS {kind}), {refusal}))"})
+    return fields
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 without shuffling them: a first pass counts the rows of each block."""
+    block = ["_file", "_block"]
+    sizes = aggregate(rows, block, _size="count(*)", _last="max(_row)")
+    shifts = project(sizes, *block, _shift=f"sum(_size) {over([], ', '.join(block), SO_FAR)} - _last")
+    # One row per block, which is no more than Spark itself holds in order to plan the scan.
+    return derive(rows.join(F.broadcast(shifts), block), **{name: "_row + _shift"}).drop(*_POSITION, "_shift")

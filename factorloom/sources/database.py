@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from factorloom.functions.sql import quoted
 from factorloom.sources.schemas import Schema, ddl
-from factorloom.sources.scratch import runs_locally, shared_folder
+from factorloom.sources.scratch import runs_locally, scratch_folder, shared_folder
 
 JDBC_URL_SETTING = "spark.factorloom.jdbc.url"
 
@@ -69,7 +70,8 @@ class Database:
         return reader.options(url=self.url, fetchsize=self.batch_rows)
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        writer = rows.coalesce(self.connections).write.format("jdbc").options(**self.options)
+        shares = rows.repartition(self.connections, *map(quoted, rows.columns))
+        writer = shares.write.format("jdbc").options(**self.options)
         return writer.options(url=self.url, dbtable=table, batchsize=self.batch_rows)
 
     def _connect(self) -> closing:
@@ -86,14 +88,13 @@ def session_database(spark: SparkSession) -> Database:
     """The database in ``spark.factorloom.jdbc.url``.
 
     A local session without that setting gets a new embedded Derby database instead. That runs
-    inside the session's JVM, so no other process can see it, and it loads a table fastest over a
-    single connection.
+    inside the session's JVM, so no other process can see it.
     """
     if url := spark.conf.get(JDBC_URL_SETTING, None):
         return Database(spark, url)
     shared = shared_folder(spark)
     if not runs_locally(spark) or urlparse(shared.path).scheme not in ("", "file"):
         raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
-    home = urlparse(shared.create_own("database").path).path
+    home = urlparse(scratch_folder(spark, "database").path).path
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
-    return Database(spark, f"jdbc:derby:{home}/tables;create=true", connections=1)
+    return Database(spark, f"jdbc:derby:{home}/tables;create=true", connections=4)

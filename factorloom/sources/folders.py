@@ -1,12 +1,15 @@
 """Folders on any file system that Spark can reach: HDFS, an object store or a local disk."""
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_own_folders: dict[str, "OwnFolder"] = {}
+
 
 class Signature(NamedTuple):
     """Enough about a file or folder to notice that it has changed."""
@@ -33,8 +36,10 @@ class Folder:
         """The names directly inside, sorted; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        listing = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in listing)
+        # Joined in the JVM, because fetching a listing entry by entry costs three calls for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def signature(self) -> Signature:
         content = self._file_system.getContentSummary(self._hadoop_path)
@@ -45,19 +50,42 @@ class Folder:
         """Create an empty marker file inside."""
         self._file_system.createNewFile((self / name)._hadoop_path)
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def move_entries(self, names: Iterable[str], target: "Folder") -> None:
+        """Move entries, one rename each, into a folder that has none of those names."""
+        target.create()
+        for name in names:
+            source, destination = self._hadoop_path.suffix(f"/{name}"), target._hadoop_path.suffix(f"/{name}")
+            if not self._file_system.rename(source, destination):
+                raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
     def create_own(self, prefix: str) -> "OwnFolder":
         """Create a subfolder under a name that nothing else uses."""
         created = OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
-        self._file_system.mkdirs(created._hadoop_path)
+        created.create()
+        _own_folders[created.path] = created
         return created
 
+    def as_own(self) -> "OwnFolder | None":
+        """This folder as one that may be removed, if this process has made it through ``create_own``."""
+        return _own_folders.get(self.path)
+
     @property
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -70,6 +98,7 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
         self._file_system.delete(self._hadoop_path, True)
+        _own_folders.pop(self.path, None)
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -1,7 +1,7 @@
 """Saved progress, so that a job that was stopped can be run again without loss or repetition.
 
-Progress is a set of empty marker files named ``<entry>.<step>``. A marker is created only after
-its step has succeeded. There must be one writer per folder at a time.
+Progress is a set of empty marker files. A marker is created only after its step has succeeded. There
+must be one writer per folder at a time.
 """
 
 import logging
@@ -20,13 +20,15 @@ _RECORDED = "recorded"
 
 @dataclass(frozen=True)
 class Journal:
-    """Numbered batches of rows, and for each batch the steps that have dealt with it."""
+    """Numbered batches of rows that are still needed, each with the steps that have dealt with it."""
 
     folder: Folder
+    retired: Folder
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
         """Write a batch. It doesn't count until it is recorded."""
-        batch = self.folder.create_own(f"{len(self.batches()):08d}")
+        latest = max((int(name.partition("-")[0]) for name in self.folder.names()), default=0)
+        batch = self.folder.create_own(f"{latest + 1:08d}")
         write_append(rows, batch, partition_by)
         return batch
 
@@ -35,14 +37,22 @@ class Journal:
 
     def batches(self, lacking: str | None = None) -> list[Folder]:
         """The recorded batches, oldest first; only those that still lack a step, if one is given."""
-        names = self.folder.names()
-        markers = set(names)
-        entries = (name.partition(".")[0] for name in names if name.endswith(f".{_RECORDED}"))
-        return [self.folder / entry for entry in entries if f"{entry}.{lacking}" not in markers]
+        staged = (self.folder / name for name in self.folder.names())
+        return [b for b in staged if self.has(b, _RECORDED) and not (lacking and self.has(b, lacking))]
+
+    def has(self, batch: Folder, step: str) -> bool:
+        return (batch / f"_{step}").exists()
 
     def mark(self, batches: Sequence[Folder], step: str) -> None:
         for batch in batches:
-            self.folder.touch(f"{batch.name}.{step}")
+            batch.touch(f"_{step}")
+
+    def close(self, batch: Folder) -> None:
+        """Take a batch out of the journal. One that an earlier run wrote is retired instead of removed."""
+        if own := batch.as_own():
+            own.remove()
+        else:
+            self.folder.move_entries([batch.name], self.retired)
 
 
 def run_steps(folder: Folder, fingerprint: str, steps: Mapping[str, Callable[[], object]]) -> None:

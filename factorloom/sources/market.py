@@ -40,10 +40,6 @@ class Market:
     def location(self, name: str) -> Folder:
         return Folder(self.spark, self.path) / f"{name}.parquet"
 
-    def size(self) -> int:
-        """The bytes in the folder."""
-        return Folder(self.spark, self.path).signature().n_bytes
-
     def read(self, name: str) -> DataFrame:
         if name in _HAND_KEPT and not self.location(name).exists():
             return read_list(Folder(self.spark, self.path) / f"{name}.csv", INPUT_SCHEMAS[name])

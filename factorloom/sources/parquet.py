@@ -44,12 +44,6 @@ def write_append(rows: DataFrame, target: Folder, partition_by: Sequence[str] =
     writer.parquet(target.path, "append", partitionBy=list(partition_by) or None)
 
 
-def write_partitions(rows: DataFrame, target: Folder, partition_by: Sequence[str]) -> None:
-    """Replace those partitions of a table that ``rows`` fall into."""
-    writer = _writer(rows).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target.path, "overwrite", partitionBy=list(partition_by))
-
-
 def publish(rows: DataFrame, target: Folder) -> DataFrame:
     """Replace an unpartitioned table and return it as stored."""
     write_replace(rows, target)

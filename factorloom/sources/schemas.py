@@ -67,6 +67,7 @@ INDEX_CSV_FILES = {"file_id": "bigint", "file_name": "string", "content": "strin
 
 INDEX_BARS = {**PANEL, "name": "string", **doubles(INDEX_NUMBERS)}
 FUND_BARS = {**_TEXT_KEYS, **doubles(BAR_NUMBERS)}
+ADJUSTED_BARS = {**PANEL, **doubles([*BAR_NUMBERS, "adj_factor"])}
 STOCK_BARS = {**PANEL, **doubles(BAR_NUMBERS), "etf_code": "string"}
 
 FACTORS = {**PANEL, **doubles(BAR_FACTORS)}

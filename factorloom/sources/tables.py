@@ -1,4 +1,4 @@
-"""Keyed Parquet tables, partitioned by calendar period, that can be replaced, appended and merged."""
+"""Keyed Parquet tables, partitioned by date, that can be replaced, appended and merged."""
 
 import dataclasses
 import datetime as dt
@@ -13,34 +13,37 @@ from pyspark.sql import DataFrame
 from factorloom.functions.sql import day, derive, project
 from factorloom.sources.folders import Folder
 from factorloom.sources.journal import Journal
-from factorloom.sources.parquet import read_folders, read_table, write_append, write_partitions, write_replace
-from factorloom.sources.schemas import KEYS, Schema, cast_to, no_rows
+from factorloom.sources.parquet import read_folders, read_table, write_append, write_replace
+from factorloom.sources.schemas import KEYS, Schema, cast_to
 
 log = logging.getLogger(__name__)
 
 _APPLIED = "applied"
+_EMPTIED = "_emptied"
 _RULE_PREFIX = "_rule_"
 
+# A partition is compacted once it has this many files more than its size calls for.
+_SPARE_FILES = 8
+_BYTES_PER_FILE = 4 * 2**20
+
 Result = TypeVar("Result")
 
 
 class Period(Enum):
     """The span of one partition; the value is the name of the partition column."""
 
+    DAY = "trade_day"
     MONTH = "trade_month"
-    YEAR = "trade_year"
-    ALL = "part"
 
     def of(self, date: str) -> str:
         """SQL for the partition of a date. Rows without a readable date go to partition 0."""
-        if self is Period.ALL:
-            return "0"
-        number = f"year({date})" if self is Period.YEAR else f"year({date}) * 100 + month({date})"
-        return f"coalesce({number}, 0)"
+        month = f"year({date}) * 100 + month({date})"
+        return f"coalesce({month if self is Period.MONTH else f'({month}) * 100 + day({date})'}, 0)"
 
     def holding(self, date: dt.date) -> int:
         """The partition of a known date."""
-        return {Period.ALL: 0, Period.YEAR: date.year, Period.MONTH: date.year * 100 + date.month}[self]
+        month = date.year * 100 + date.month
+        return month if self is Period.MONTH else month * 100 + date.day
 
 
 class Load(NamedTuple):
@@ -52,17 +55,22 @@ class Load(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A table with one writer at a time. ``date`` is the SQL for the date that places a row.
+    """A table with one writer at a time. ``date`` is the SQL for the date that places a row; a table
+    without dates has ``buckets`` of its keys instead. ``followers`` names the tables beside it that are
+    kept up to date from its loads.
 
-    Spark's file commit isn't atomic, so ``load`` and ``upsert`` first save what they are about to
-    write in a journal inside the table's folder. The next writer completes whatever was stopped.
+    Every write first gathers the rows of a partition, so the number of files follows the size of the
+    data and not the number of tasks. Spark's file commit isn't atomic, so ``load`` and ``upsert`` go
+    through a journal inside the table's folder, and the next writer completes whatever was stopped.
     """
 
     folder: Folder
     schema: Schema
     keys: Sequence[str] = KEYS
-    period: Period = Period.MONTH
+    period: Period = Period.DAY
     date: str = "trade_date"
+    buckets: int = 0
+    followers: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any row has been stored."""
@@ -79,7 +87,7 @@ class Table:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those partitions that ``rows`` fall into."""
-        return self._read_partitions(self._partitions_of(rows))
+        return self._read_partitions(self._stored_partitions_of(rows))
 
     def read_newest(self) -> DataFrame:
         """The stored rows of the newest partition, which holds the table's latest date."""
@@ -91,80 +99,89 @@ class Table:
 
     def as_stored(self) -> "Table":
         """The same table with the columns found in its files, which may be more than declared."""
-        if not self.exists():
+        if not (stored := self._partitions_in(self.folder)):
             return self
-        return self.with_schema(dict(read_table(self.folder).drop(self.period.value).dtypes))
+        return self.with_schema(dict(read_table(self.folder / self._name_of(max(stored))).dtypes))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all rows."""
+        write_replace(self._placed(rows), self.folder, partition_by=[self._partition_column])
 
-    def replace(self, rows: DataFrame, rebalance: bool = False) -> None:
-        """Replace all rows. To ``rebalance`` costs a shuffle, and avoids a file per task and period."""
-        placed = self._placed(rows)
-        if rebalance:
-            placed = placed.hint("rebalance", self.period.value)
-        write_replace(placed, self.folder, partition_by=[self.period.value])
+    def replace_unless_empty(self, rows: DataFrame) -> int:
+        """Replace all rows once the new ones are written and known to be some. Returns their number."""
+        self.recover()
+        staged = self._stage(rows)
+        if not self._partitions_in(staged):
+            self._rewrites.close(staged)
+            return 0
+        self._publish(staged, self._partitions_in(self.folder))
+        return self.read().count()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
-        write_append(self._placed(rows), self.folder, [self.period.value])
+        write_append(self._placed(rows), self.folder, [self._partition_column])
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of the stored rows that match a row of ``scope``.
 
         ``scope`` holds some of the key columns and must cover ``rows``. It defaults to their
-        keys; a wider scope also deletes. Only the partitions that it touches are rewritten. Both
-        frames are read more than once, so they should be stored or small.
+        keys; a wider scope also deletes. Only the partitions that it touches are written, once.
+        Both frames are read more than once, so they should be stored or small.
         """
         self._finish_rewrites()
         scope = project(rows, *self.keys) if scope is None else scope
-        stored = self._partitions_in(self.folder)
-        touched = stored and stored & self._partitions_of(scope)
-        if not touched:
+        if touched := self._stored_partitions_of(scope):
+            kept = self._read_partitions(touched).join(scope, scope.columns, "left_anti")
+            self._publish(self._stage(kept.unionByName(cast_to(rows, self.schema))), touched)
+        else:
             self.append(rows)
-            return
-        kept = self._read_partitions(touched).join(scope, scope.columns, "left_anti")
-        merged = self._placed(kept.unionByName(cast_to(rows, self.schema)))
-        staged = self._rewrites.stage(merged, [self.period.value])
-        self._rewrites.record(staged)
-        self._finish_rewrites()
-        for emptied in touched - self._partitions_in(staged):
-            write_replace(no_rows(self.folder.spark, self.schema), self._partition_folder(emptied))
-        staged.remove()
 
     def load(self, plan: Callable[[], DataFrame]) -> Load:
-        """Store a batch exactly once, and keep it for the jobs that ``follow`` this table.
+        """Store a batch exactly once, and keep it for the ``followers``.
 
         ``plan`` is called when the table is complete, and returns the rows to append. If they
         have an ``action`` column they may also correct stored rows, and are upserted. The result
-        includes the batch of a stopped load that this one has completed.
+        includes the batch of a stopped load that this one has completed, and can be read until
+        the next ``load`` or ``expire``.
         """
+        self.expire()
         batches = self.recover()
         n_rows = self._batch_rows(batches).count() if batches else 0
 
         rows, write = plan(), self.upsert
         if "action" not in rows.columns:
-            rows, write = derive(rows, action="'insert'"), self.append
+            rows, write = derive(rows, action="'insert'"), self._append_and_compact
         staged = self._changes.stage(cast_to(rows, self._change_schema))
         if n_new := self._batch_rows([staged]).count():
             self._changes.record(staged)
             self._apply(staged, write)
             batches.append(staged)
         else:
-            staged.remove()
+            self._changes.close(staged)
         log.info("%s: stored %d rows", self.folder.name, n_rows + n_new)
         return Load(self._batch_rows(batches), n_rows + n_new)
 
-    def follow(self, step: str, update: Callable[[DataFrame], Result]) -> Result | None:
-        """Hand ``update`` the loaded rows that it hasn't finished with, if there are any."""
+    def follow(self, follower: str, update: Callable[[DataFrame], Result]) -> Result | None:
+        """Hand ``update`` the loaded rows that a follower hasn't finished with, if there are any."""
+        if follower not in self.followers:
+            raise ValueError(f"{self.folder.name} keeps no loads for {follower}")
         self.recover()
-        batches = self._changes.batches(lacking=step)
+        batches = self._changes.batches(lacking=follower)
         if not batches:
             return None
         result = update(self._batch_rows(batches))
-        self._changes.mark(batches, step)
+        self._changes.mark(batches, follower)
         return result
 
-    def loaded_rows(self) -> DataFrame:
-        """Everything that ``load`` has stored since the table was last replaced."""
-        return self._batch_rows(self._changes.batches())
+    def expire(self) -> None:
+        """Clear the journal of the loads that every follower has finished with.
+
+        A follower whose folder doesn't exist needs none: it will start from the whole table.
+        """
+        steps = [_APPLIED, *(name for name in self.followers if (self.folder.parent / name).exists())]
+        for batch in self._changes.batches():
+            if all(self._changes.has(batch, step) for step in steps):
+                self._changes.close(batch)
 
     def recover(self) -> list[Folder]:
         """Complete whatever upsert or load was stopped, and return the batches that this applied."""
@@ -184,10 +201,32 @@ class Table:
         if noted and _rule_marker(rule) not in noted:
             raise ValueError(f"{self.folder.path} was built with other settings than {rule}: {noted[0]}")
 
+    def _append_and_compact(self, rows: DataFrame) -> None:
+        grown = self._stored_partitions_of(rows)
+        self.append(rows)
+        sizes = {partition: (self.folder / self._name_of(partition)).signature() for partition in grown}
+        if crowded := {p for p, size in sizes.items() if size.n_files > _SPARE_FILES + size.n_bytes // _BYTES_PER_FILE}:
+            self._publish(self._stage(self._read_partitions(crowded)), crowded)
+
+    def _stage(self, rows: DataFrame) -> Folder:
+        return self._rewrites.stage(self._placed(rows), [self._partition_column])
+
+    def _publish(self, staged: Folder, replaced: set[int]) -> None:
+        """Put staged partitions in the place of the ``replaced`` ones, some of which may have no successor."""
+        for emptied in replaced - self._partitions_in(staged):
+            (staged / _EMPTIED).touch(self._name_of(emptied))
+        self._rewrites.record(staged)
+        self._finish_rewrites()
+
     def _finish_rewrites(self) -> None:
-        for staged in self._rewrites.batches(lacking=_APPLIED):
-            write_partitions(read_table(staged, self._file_schema), self.folder, [self.period.value])
-            self._rewrites.mark([staged], _APPLIED)
+        """A partition that is still staged hasn't been published, so this can be resumed at any point."""
+        for staged in self._rewrites.batches():
+            waiting = self._partitions_in(staged)
+            outdated = (waiting | self._partitions_in(staged / _EMPTIED)) & self._partitions_in(self.folder)
+            if outdated:
+                self.folder.move_entries(map(self._name_of, outdated), self._retired / f"before-{staged.name}")
+            staged.move_entries(map(self._name_of, waiting), self.folder)
+            self._rewrites.close(staged)
 
     def _apply(self, batch: Folder, write: Callable[[DataFrame], None]) -> None:
         write(self._batch_rows([batch]))
@@ -196,31 +235,35 @@ class Table:
     def _batch_rows(self, batches: Sequence[Folder]) -> DataFrame:
         return read_folders(self.folder.spark, batches, self._change_schema)
 
-    def _read_partitions(self, partitions: Iterable[int]) -> DataFrame:
+    def _read_partitions(self, stored: Iterable[int]) -> DataFrame:
         """Naming their folders spares Spark from listing the files of the whole table."""
-        found = sorted(self._partitions_in(self.folder).intersection(partitions))
-        return read_folders(self.folder.spark, [self._partition_folder(p) for p in found], self.schema)
+        return read_folders(self.folder.spark, [self.folder / self._name_of(p) for p in sorted(stored)], self.schema)
 
-    def _partition_folder(self, partition: int) -> Folder:
-        return self.folder / f"{self.period.value}={partition}"
-
-    def _partitions_of(self, rows: DataFrame) -> set[int]:
-        if self.period is Period.ALL:
-            return {0}
-        return {row[0] for row in rows.selectExpr(self.period.of(self.date)).distinct().collect()}
+    def _stored_partitions_of(self, rows: DataFrame) -> set[int]:
+        stored = self._partitions_in(self.folder)
+        return stored and stored & {row[0] for row in rows.selectExpr(self._partition).distinct().collect()}
 
     def _partitions_in(self, folder: Folder) -> set[int]:
         found = [name.split("=") for name in folder.names() if "=" in name]
-        if other := {column for column, _ in found} - {self.period.value}:
-            raise ValueError(f"{folder.path} is partitioned by {other.pop()}, not {self.period.value}")
+        if other := {column for column, _ in found} - {self._partition_column}:
+            raise ValueError(f"{folder.path} is partitioned by {other.pop()}, not {self._partition_column}")
         return {int(number) for _, number in found}
 
+    def _name_of(self, partition: int) -> str:
+        return f"{self._partition_column}={partition}"
+
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return derive(cast_to(rows, self.schema), **{self.period.value: self.period.of(self.date)})
+        """Rebalancing sends a partition to one task, or to several if it is large."""
+        placed = derive(cast_to(rows, self.schema), **{self._partition_column: self._partition})
+        return placed.hint("rebalance", self._partition_column)
+
+    @property
+    def _partition(self) -> str:
+        return f"pmod(xxhash64({', '.join(self.keys)}), {self.buckets})" if self.buckets else self.period.of(self.date)
 
     @property
-    def _file_schema(self) -> Schema:
-        return {**self.schema, self.period.value: "int"}
+    def _partition_column(self) -> str:
+        return "bucket" if self.buckets else self.period.value
 
     @property
     def _change_schema(self) -> Schema:
@@ -228,11 +271,16 @@ class Table:
 
     @property
     def _changes(self) -> Journal:
-        return Journal(self.folder / "_changes")
+        return Journal(self.folder / "_changes", self._retired)
 
     @property
     def _rewrites(self) -> Journal:
-        return Journal(self.folder / "_rewrites")
+        return Journal(self.folder / "_rewrites", self._retired)
+
+    @property
+    def _retired(self) -> Folder:
+        """Where superseded data is set aside. Nothing reads it, and the library never removes it."""
+        return self.folder / "_retired"
 
 
 def _rule_marker(rule: object) -> str:

@@ -10,10 +10,14 @@ from factorloom.sources.tables import Period, Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """All stored tables under one root. A merge rewrites whole periods, so choose them by size."""
+    """All stored tables under one root.
+
+    A merge rewrites the partitions that it touches, so they are days. Months make fewer files, and
+    suit a warehouse whose tables are only ever replaced or appended to.
+    """
 
     root: Folder
-    period: Period = Period.MONTH
+    period: Period = Period.DAY
 
     @property
     def index_bars(self) -> Table:
@@ -22,11 +26,16 @@ class Warehouse:
     @property
     def fund_bars(self) -> Table:
         """Fund bars keep the data source's ``yyyyMMdd`` text as their date."""
-        return self._table("fund_bars", schemas.FUND_BARS, date=parse_compact_date("trade_date"))
+        date = parse_compact_date("trade_date")
+        return self._table("fund_bars", schemas.FUND_BARS, date=date, followers=("factors", "scores"))
+
+    @property
+    def adjusted_fund_bars(self) -> Table:
+        return self._table("adjusted_fund_bars", schemas.ADJUSTED_BARS)
 
     @property
     def stock_bars(self) -> Table:
-        return self._table("stock_bars", schemas.STOCK_BARS)
+        return self._table("stock_bars", schemas.STOCK_BARS, followers=("loss_ratios",))
 
     @property
     def loss_ratios(self) -> Table:
@@ -54,7 +63,7 @@ class Warehouse:
 
     @property
     def arrived_scores(self) -> Table:
-        return self._table("arrived_scores", schemas.SCORES)
+        return self._table("arrived_scores", schemas.SCORES, followers=("long_signals",))
 
     @property
     def long_signals(self) -> Table:
@@ -62,19 +71,17 @@ class Warehouse:
 
     @property
     def load_marks(self) -> Table:
-        return self._table("load_marks", schemas.LOAD_MARKS, keys=("ts_code",), period=Period.ALL)
+        return self._table("load_marks", schemas.LOAD_MARKS, keys=("ts_code",), buckets=64)
 
     @property
     def arrivals(self) -> Table:
-        return self._table(
-            "arrivals", schemas.ARRIVALS, keys=("seq_id", "fetched_at"), date=utc_date("fetched_at")
-        )
+        keys, date = ("seq_id", "fetched_at"), utc_date("fetched_at")
+        return self._table("arrivals", schemas.ARRIVALS, keys=keys, date=date, followers=("hourly_arrivals",))
 
     @property
     def hourly_arrivals(self) -> Table:
-        return self._table(
-            "hourly_arrivals", schemas.HOURLY_ARRIVALS, keys=("hour_start",), period=Period.ALL
-        )
+        keys, date = ("hour_start",), utc_date("hour_start")
+        return self._table("hourly_arrivals", schemas.HOURLY_ARRIVALS, keys=keys, date=date)
 
     def export(self, name: str) -> Folder:
         return self.root / "exports" / name

@@ -20,6 +20,7 @@ def stream_index_load(
     def store(batch: DataFrame) -> None:
         bars = dedup_bars(readable_bars(batch))
         insert_new(warehouse.index_bars, bars.join(codes, "ts_code", "left_semi"))
+        warehouse.index_bars.expire()
 
     return start_stream(feed, warehouse.progress("index_load"), store, every)
 
@@ -31,6 +32,7 @@ def stream_stock_load(
 
     def store(batch: DataFrame) -> None:
         insert_new(warehouse.stock_bars, mapped_stock_bars(batch, mapping))
+        warehouse.stock_bars.expire()
 
     return start_stream(feed, warehouse.progress("stock_load"), store, every)
 
@@ -43,7 +45,9 @@ def stream_loss_ratios(
     def store_and_merge(batch: DataFrame) -> None:
         insert_new(warehouse.stock_bars, mapped_stock_bars(batch, mapping))
         refresh_loss_ratios(warehouse)
+        warehouse.stock_bars.expire()
 
+    warehouse.loss_ratios.folder.create()
     return start_stream(feed, warehouse.progress("loss_ratios"), store_and_merge, every)
 
 
@@ -53,5 +57,7 @@ def stream_fund_factors(feed: DataFrame, warehouse: Warehouse, every: str | None
     def store_and_merge(batch: DataFrame) -> None:
         insert_new(warehouse.fund_bars, dedup_bars(readable_bars(batch)))
         refresh_factors(warehouse)
+        warehouse.fund_bars.expire()
 
+    warehouse.factors.folder.create()
     return start_stream(feed, warehouse.progress("fund_factors"), store_and_merge, every)

@@ -1,6 +1,7 @@
 """Streams that watch the feeds themselves. Rows may arrive in any order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.functions.dates import utc_date, utc_hour
@@ -47,10 +48,16 @@ def stream_arrival_monitor(feed: DataFrame, warehouse: Warehouse, every: str | N
     arrivals = warehouse.arrivals
 
     def recount(loaded: DataFrame) -> None:
-        warehouse.hourly_arrivals.upsert(pin(hourly_arrivals(arrivals.read_beside(loaded))).coalesce(1))
+        hour = utc_hour("fetched_at")
+        touched = project(loaded, hour_start=hour).distinct()
+        rows = derive(arrivals.read_beside(loaded), hour_start=hour)
+        # The calendar bounds the number of hours.
+        warehouse.hourly_arrivals.upsert(pin(hourly_arrivals(rows.join(F.broadcast(touched), "hour_start"))))
 
     def store_and_recount(batch: DataFrame) -> None:
         insert_new(arrivals, project(typed_feed(batch), *arrivals.schema).distinct())
-        arrivals.follow("hours", recount)
+        arrivals.follow("hourly_arrivals", recount)
+        arrivals.expire()
 
+    warehouse.hourly_arrivals.folder.create()
     return start_stream(feed, warehouse.progress("arrival_monitor"), store_and_recount, every)

@@ -30,6 +30,8 @@ def stream_signals(
 
     def store_and_replace(batch: DataFrame) -> None:
         insert_new(arrived, clean_panel(batch))
-        arrived.follow("signals", replace_dates)
+        arrived.follow("long_signals", replace_dates)
+        arrived.expire()
 
+    warehouse.long_signals.folder.create()
     return start_stream(scores, warehouse.progress("signals"), store_and_replace, every)

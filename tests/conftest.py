@@ -1,3 +1,5 @@
+from functools import cache
+
 import pytest
 
 from factorloom.operators.joins import TASK_ROWS_SETTING
@@ -6,16 +8,27 @@ from factorloom.sources.folders import Folder
 from factorloom.sources.market import Market
 from factorloom.sources.warehouse import Warehouse
 from tests import odd_market
-from tests.support import settings, write_inputs
+from tests.support import data_dir, run_query, settings, write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(memory="4g")
+def spark(tmp_path_factory):
+    for_tests = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # No test runs long enough for the optimizing compiler to pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(memory="4g", settings=for_tests)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def result_of(spark):
+    """The result of a query on the shared tables, computed once for all the tests that look at it."""
+    return cache(lambda name: run_query(spark, name, data_dir("sf0.01")))
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

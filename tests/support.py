@@ -13,9 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.queries.catalog import QUERIES
 from factorloom.sources.market import INPUT_SCHEMAS
 from factorloom.sources.schemas import PANEL, Schema, doubles
 from factorloom.sources.tables import Table
+from tests.result_columns import RESULT_COLUMNS
 
 OWN_FACTORS = ("premium_rate", "share_flow", "news_tone", "bid_spread", "fee_rate")
 CUSTOM_FACTORS = {**PANEL, **doubles([*OWN_FACTORS, "next_return"])}
@@ -28,10 +30,13 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
+    "binary": pa.binary(),
 }
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the shared tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -66,6 +71,13 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def run_query(spark: SparkSession, name: str, folder: str) -> pa.Table:
+    """A query's result, which must have exactly the columns and types that its users rely on."""
+    rows = QUERIES[name](spark, folder)
+    assert rows.dtypes == [tuple(column.split()) for column in RESULT_COLUMNS[name].split(",")]
+    return rows.toArrow()
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """Sorted tuples, with NULL first."""
     found = map(tuple, (rows.select(*columns) if columns else rows).collect())

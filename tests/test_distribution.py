@@ -4,12 +4,11 @@ import numpy as np
 import pytest
 
 from factorloom.operators import distribution
-from factorloom.operators.shapiro_wilk import shapiro_wilk
 from factorloom.queries import profiling
 from factorloom.queries.inputs_sql import FINITE_SCORES
 from factorloom.queries.profiling_sql import normality_of
 from factorloom.sources.scratch import pin
-from tests.support import frame, rows_of, run_sql
+from tests.support import assert_same_table, data_dir, frame, rows_of, run_sql
 
 
 def values(spark, **groups):
@@ -83,28 +82,9 @@ def test_qq_query_equals_sorting(spark, market, either_way):
     np.testing.assert_allclose(rows_of(profiling.score_qq_normal(spark, market.path)), expected, atol=1e-10)
 
 
-def shapiro_wilk_of(spark, sample):
-    return shapiro_wilk(pin(distribution.ecdf(values(spark, a=sample), "x", ["g"])), "x")
-
-
-def test_shapiro_wilk_on_the_example_of_its_authors(spark):
-    weights_of_eleven_men = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
-    w, p = shapiro_wilk_of(spark, weights_of_eleven_men)
-    assert w == pytest.approx(0.79, abs=0.005)
-    assert 0.005 < p < 0.01
-
-
-def test_shapiro_wilk_edge_cases(spark):
-    assert shapiro_wilk_of(spark, [1, 1, 2]) == pytest.approx((0.75, 0), abs=1e-7)
-    assert shapiro_wilk_of(spark, [NormalDist().inv_cdf(n / 201) for n in range(1, 201)]).p > 0.9
-    assert shapiro_wilk_of(spark, [4, 4, 4, 4]) == (None, None)
-
-
-def test_sample_normality_query(spark, market):
-    scores = np.sort(run_sql(market.path, FINITE_SCORES)["etf_score"])
-    normal_scores = [NormalDist().inv_cdf((n + 0.625) / (len(scores) + 0.25)) for n in range(len(scores))]
-    moments = run_sql(market.path, normality_of(FINITE_SCORES, "'all'")).drop_columns("key").to_pylist()[0]
-    found = profiling.score_sample_normality(spark, market.path).first()
-    assert {name: found[name] for name in moments} == pytest.approx(moments)
-    assert found.shapiro_w == pytest.approx(np.corrcoef(scores, normal_scores)[0, 1] ** 2, abs=0.002)
-    assert found.shapiro_p < 1e-20
+def test_all_scores_are_dealt_into_samples_that_are_tested_one_by_one(spark, market):
+    moments = run_sql(market.path, normality_of(FINITE_SCORES, "'all'")).drop_columns("key")
+    assert_same_table(profiling.score_sample_normality(spark, market.path).drop("sample_no"), moments)
+    sizes = [row.n_scores for row in profiling.score_sample_normality(spark, data_dir("sf0.1")).collect()]
+    assert sum(sizes) == run_sql(data_dir("sf0.1"), FINITE_SCORES).num_rows
+    assert 4_500 < min(sizes) <= max(sizes) < 5_500

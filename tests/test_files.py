@@ -7,25 +7,78 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from factorloom.operators.constituents import stock_funds
 from factorloom.operators.csv_lines import parse_bar_lines
-from factorloom.plans import checks, files, reports
+from factorloom.plans import checks, files, loads, reports
+from factorloom.queries.inputs import AS_OF
+from factorloom.queries.loading_sql import INDEX_BARS_FULL_LOAD
 from factorloom.settings import TradingRule
-from factorloom.sources.csv import read_csv, read_export, write_csv
+from factorloom.sources.csv import read_export, read_list, read_numbered_export, read_panel, write_csv
 from factorloom.sources.market import Market
 from factorloom.sources.parquet import read_table
 from factorloom.sources.schemas import FUND_BARS, INDEX_BARS, PANEL, SCORES, SIGNALS
 from factorloom.sources.text_lines import lines_of_folder
-from tests.support import column, day, frame, rows_of, settings
+from tests.support import assert_same_table, column, day, frame, rows_of, run_sql, settings
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
 
 
-def test_hand_made_csv_with_a_byte_order_mark_crlf_and_nan(folder, tmp_path):
-    (tmp_path / "list.csv").write_bytes("\ufeffcode,day,close\r\n甲,20240101,1.5\r\nnan,20240102,nan".encode())
-    expected = [(None, day(1), None), ("甲", day(0), 1.5)]
-    for schema in (None, {"code": "string", "day": "string", "close": "double"}):
-        rows = read_csv(folder / "list.csv", schema, dates=["day"])
-        assert rows_of(rows, "code", "day", "close") == expected
+def test_a_hand_made_list_with_a_byte_order_mark_crlf_nan_and_a_line_break(folder, tmp_path):
+    content = '\ufeffcode,note,day,close\r\n甲,"two\r\nlines",20240101,1.5\r\nnan,,2024-01-02,nan'
+    (tmp_path / "list.csv").write_bytes(content.encode())
+    rows = read_list(folder / "list.csv", {"line_no": "bigint", "close": "double", "day": "date", "code": "string"})
+    assert rows_of(rows) == [(1, 1.5, day(0), "甲"), (2, None, day(1), None)]
+
+
+def test_a_large_file_is_read_by_several_tasks_and_numbered_without_a_shuffle(spark, folder, tmp_path):
+    lines = "".join(f"{n:06d},2024-01-01,{n}\n" for n in range(300))
+    (tmp_path / "big.csv").write_text(f"ts_code,trade_date,etf_score\n{lines}")
+    with settings(spark, SMALL_BLOCKS):
+        numbered = read_numbered_export(folder / "big.csv", SCORES)
+        for rows in (read_panel(folder / "big.csv", ["etf_score"]), numbered):
+            assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert [(row.row_no, row.etf_score) for row in numbered.collect()] == list(enumerate(range(300), 1))
+
+
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        ("ts_code,trade_date,open\nA,20240101,1", "lacks the columns: close"),
+        ("ts_code,trade_date,close\nA,01/02/2024,1", "no readable trade_date"),
+        ("ts_code,trade_date,close\nA,20240101,one", "close is not a number: one"),
+    ],
+)
+def test_an_unreadable_file_fails(folder, tmp_path, content, message):
+    (tmp_path / "prices.csv").write_text(content)
+    with pytest.raises((ValueError, SparkRuntimeException), match=message):
+        read_panel(folder / "prices.csv", ["close"]).collect()
+
+
+def test_files_of_another_tool_are_backtested_whatever_their_layout(folder, tmp_path):
+    prices = "\ufeffclose,vol,trade_date,ts_code\r\n10,1,2024-01-01,A\r\n12,,2024-01-02,A\r\n5,1,20240101,B\r\n9,1,,A"
+    scores = "ts_code,trade_date,etf_score,robust_z,score_rank,signal\n"
+    scores += "A,20240101,2,,1,0\nB,20240101,1,,0,0\nA,20240102,nan,,,0"
+    (tmp_path / "prices.csv").write_bytes(prices.encode())
+    (tmp_path / "scores.csv").write_text(scores)
+    places = folder / "prices.csv", folder / "scores.csv", folder / "review"
+    course = reports.review_strategy(*places, day(0), TradingRule(picks=1, fee=0.0)).drop("pick_rule").distinct()
+    assert rows_of(course) == [(day(0), 1, 1, 0, 0), (day(1), 0, 0, 1, pytest.approx(0.1))]
+    assert rows_of(read_table(places[2] / "backtest"), "n_funds", "n_buys", "total_return") == [(2, 1, 0.1)] * 2
+    assert rows_of(read_table(places[2] / "score_distribution/2024-01-01/summary"), "n_total", "p50") == [(3, 1.5)]
+
+
+def test_loads_from_csv_lists_report_every_listed_code_and_a_rerun_adds_nothing(market, folder, warehouse):
+    names = ("industries", "industry_funds", "stock_fund_map")
+    for name in names:
+        rows = market.read(name)
+        write_csv(rows.orderBy(rows.columns[0]).drop("line_no"), folder / name)
+    night = (warehouse, market, *(folder / name for name in names), AS_OF)
+    first = loads.load_from_lists(*night).collect()
+    assert_same_table(warehouse.index_bars.read(), run_sql(market.path, INDEX_BARS_FULL_LOAD))
+    stocks = [row for row in first if row.kind == "stock"]
+    assert sorted((row.ts_code, row.etf_code) for row in stocks) == rows_of(stock_funds(market.read(names[2])))
+    assert sum(row.n_added for row in stocks) == warehouse.stock_bars.read().count() > 0
+    assert [row.n_added for row in loads.load_from_lists(*night).collect()] == [0] * len(first)
 
 
 def test_a_hand_kept_list_may_be_csv_and_keeps_its_line_order(spark, tmp_path):

@@ -1,9 +1,11 @@
 import random
+import re
 
 import numpy as np
 import pytest
 
 from factorloom.functions.sql import aggregate, derive
+from factorloom.operators.cross_section import leaders
 from factorloom.operators.groups import MixedGroups, SlicedGroups, WholeGroups, measure_groups
 from factorloom.operators.joins import TASK_ROWS_SETTING, GroupFigures, join_hot
 from tests.support import assert_same_table, frame, rows_of, settings
@@ -111,3 +113,19 @@ def test_figures_too_many_to_broadcast_are_joined(spark, records, tiny_tasks):
     rows = frame(spark, SCHEMA, records)
     sized = GroupFigures(aggregate(rows, ["g"], n="count(*)"), ["g"]).attach(rows)
     assert all(row.n == row.found for row in aggregate(sized, ["g", "n"], found="count(*)").collect())
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    rows = derive(spark.range(20 * 12_000), k="id % 12000")
+    with settings(spark, {**NO_BROADCAST_OR_COALESCING, TASK_ROWS_SETTING: 1}):
+        joined = derive(join_hot(rows, spark.range(12_000).toDF("k"), "k"), task="spark_partition_id()")
+        spread = aggregate(joined, ["k"], n_rows="count(*)", n_tasks="count(DISTINCT task)")
+        assert spread.where("n_rows = 20 AND n_tasks > 1").count() == 12_000
+
+
+def test_more_picks_than_spark_limits_per_task_still_spread_an_oversized_date(spark):
+    rows = derive(spark.range(40_000), trade_date="DATE '2024-01-01' + int(id % 100 = 0)", x="double(id div 3)")
+    with settings(spark, NO_BROADCAST_OR_COALESCING):
+        picks = leaders(rows, "x", 501)
+        assert re.search(r"hashpartitioning\(trade_date#\d+, _slice", str(picks._jdf.queryExecution().executedPlan()))
+        assert_same_table(picks.where("place <= 500"), leaders(rows, "x", 500))

@@ -177,7 +177,7 @@ def test_direction_model_reaches_the_optimum_on_separable_rows_and_is_saved(spar
     gradient = (errors.mean(), (errors * scaled).mean() + 0.002 * saved.weights[1])
     assert gradient == pytest.approx((0, 0), abs=1e-12)
     quality = (4, -np.log(1 - np.abs(errors)).mean(), (np.abs(errors) < 0.5).mean())
-    assert tuple(direction.direction_quality(predictions).first()) == pytest.approx(quality)
+    assert tuple(read_table(training.quality_report(folder / "model")).first()) == pytest.approx(quality)
     assert training.train_direction(factors.where("next_return > 0"), day(8), folder / "none").isEmpty()
 
 
@@ -206,7 +206,7 @@ def test_return_model_finds_a_planted_interaction_and_no_other(spark, folder, st
     saved = interactions.InteractionModel.from_table(read_table(folder / "model"))
     assert {tuple(pair) for pair in saved.pairs} == ({(1, 3)} if strength else set())
     assert_same_table(saved.predict(predictions.select(*CUSTOM_FACTORS)), predictions)
-    errors = interactions.prediction_errors(predictions).first()
+    errors = read_table(training.quality_report(folder / "model")).first()
     assert errors.model_error <= (0.7 if strength else 1) * errors.linear_error
 
 

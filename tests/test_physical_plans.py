@@ -5,15 +5,16 @@ import re
 
 import pytest
 
-from factorloom.operators import backtest
-from factorloom.operators.constituents import loss_ratio
+from factorloom.operators import backtest, scoring
+from factorloom.operators.constituents import bottom_up_fund_scores, loss_ratio
 from factorloom.operators.cross_section import leaders, zscore
 from factorloom.operators.factors import factor_table
 from factorloom.operators.ic import rolling_ic
-from factorloom.operators.ingest import dedup_bars, readable_bars
+from factorloom.operators.ingest import dedup_bars, landed_by, readable_bars
 from factorloom.operators.panel import clean_cross_sections, clean_series, typed_panel
 from factorloom.operators.signals import signal_table
-from tests.support import settings
+from factorloom.sources.scratch import materialize
+from tests.support import day, settings
 
 
 @pytest.fixture
@@ -81,4 +82,17 @@ def test_scans_prune_columns_rows_and_partitions(market, warehouse, plan):
     text = plan(loss_ratio(recent))
     assert "ReadSchema: struct<trade_date:date,pct_chg:double,etf_code:string>" in text
     assert re.search(r"PushedFilters: \[.*IsNotNull\(etf_code\)", text)
-    assert {path.split("/")[-2] for path in recent.inputFiles()} == {"trade_month=202506"}
+    assert min(path.split("/")[-2] for path in recent.inputFiles()) == "trade_day=20250604"
+
+
+def test_a_past_night_is_cut_out_by_the_scan(market, plan):
+    assert re.search(r"PushedFilters: \[.*LessThan\(fetched_at", plan(landed_by(market.read("index_feed"), day(0))))
+
+
+def test_bottom_up_scores_scan_shuffle_and_window_the_stock_bars_once(market, plan, monkeypatch):
+    stored = []
+    monkeypatch.setattr(scoring, "materialize", lambda rows: stored.append(plan(rows)) or materialize(rows))
+    rest = plan(bottom_up_fund_scores(typed_panel(market.read("stock_bars"))))
+    (first,) = stored
+    assert shuffle_keys(first) == [["ts_code"]] and first.count("FileScan") == first.count("Sort [") == 1
+    assert "stock_bars" not in rest and "lag(" not in rest

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from factorloom.operators.factors import factor_table
-from factorloom.operators.panel import clean_panel
+from factorloom.operators.panel import clean_panel, new_rows
 from factorloom.plans.factor_model import build_factors
 from factorloom.queries import streams_sql
 from factorloom.sources.market import Market
@@ -53,6 +53,7 @@ def run_with_replay(spark, market, warehouse, tmp_path):
         query = start(landing.stream())
         query.awaitTermination()
         assert [progress.batchId for progress in query.recentProgress] == [0, 1]
+        assert not list(Path(warehouse.root.path).glob("*/_changes/*"))
 
     return run
 
@@ -68,7 +69,7 @@ def test_stock_load(market, warehouse, run_with_replay):
     warehouse.stock_bars.replace(stored)
     run_with_replay("stock_feed", lambda feed: bars.stream_stock_load(feed, mapping, warehouse))
     expected = run_sql(market.path, streams_sql.STREAM_STOCK_LOAD)
-    assert_same_table(warehouse.stock_bars.loaded_rows().drop("action"), expected)
+    assert_same_table(new_rows(warehouse.stock_bars.read(), stored), expected)
     assert warehouse.stock_bars.read().count() == stored.count() + len(expected)
 
 
@@ -84,7 +85,7 @@ def test_fund_factors(market, warehouse, run_with_replay):
     run_with_replay("fund_feed", lambda feed: bars.stream_fund_factors(feed, warehouse))
     assert_same_table(warehouse.factors.read(), factor_table(clean_panel(warehouse.fund_bars.read())))
     added = run_sql(market.path, f"FROM ({streams_sql.STREAM_FUND_FACTORS}) WHERE is_new")
-    assert warehouse.fund_bars.loaded_rows().count() == len(added)
+    assert warehouse.fund_bars.read().count() == market.read("fund_bars").count() + len(added)
 
 
 def test_signals(market, warehouse, run_with_replay):

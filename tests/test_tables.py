@@ -5,16 +5,18 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from factorloom.functions.sql import derive
 from factorloom.plans.loads import insert_new
-from factorloom.sources import tables
+from factorloom.sources import folders, tables
+from factorloom.sources.folders import Folder
 from factorloom.sources.journal import run_steps
 from factorloom.sources.parquet import read_table, write_replace
 from factorloom.sources.schemas import SCORES
 from factorloom.sources.scratch import materialize, scratch_scope, shared_folder
 from factorloom.sources.tables import Period
-from tests.support import Stop, data_files, day, frame, rows_of, stop, stopped
+from tests.support import Stop, data_files, day, frame, rows_of, settings, stop, stopped
 
 STORED = [("A", day(0), 1.0), ("A", day(40), 2.0), ("A", day(70), 3.0), ("B", day(40), 4.0)]
 
@@ -22,7 +24,8 @@ STORED = [("A", day(0), 1.0), ("A", day(40), 2.0), ("A", day(70), 3.0), ("B", da
 @pytest.fixture
 def table(spark, warehouse):
     warehouse.scores.replace(frame(spark, SCORES, STORED))
-    return warehouse.scores
+    (warehouse.root / "report").create()
+    return replace(warehouse.scores, followers=["report", "absent"])
 
 
 def test_an_absent_table_reads_as_empty(warehouse):
@@ -33,16 +36,54 @@ def test_an_absent_table_reads_as_empty(warehouse):
 def test_reading_part_of_a_table(table):
     assert rows_of(table.read(since=day(40), before=day(70))) == [STORED[1], STORED[3]]
     assert rows_of(table.read_newest()) == [STORED[2]]
-    with pytest.raises(ValueError, match="partitioned by trade_month"):
-        replace(table, period=Period.YEAR).read()
+    with pytest.raises(ValueError, match="partitioned by trade_day"):
+        replace(table, period=Period.MONTH).read()
 
 
-def test_upsert_rewrites_only_the_touched_partitions(spark, table):
-    untouched = {name for name in data_files(table) if "202402" not in name}
+def test_an_upsert_writes_only_its_dates_and_those_once(spark, table, monkeypatch):
+    table.append(frame(spark, SCORES, [("B", day(41), 6.0)]))
+    untouched = {name for name in data_files(table) if "20240210" not in name}
+    write, written = DataFrameWriter.parquet, []
+
+    def counting(writer, path, *options, **more):
+        write(writer, path, *options, **more)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
     changes = [("A", day(40), None), ("C", day(100), 5.0)]
     table.upsert(frame(spark, SCORES, changes))
-    assert rows_of(table.read()) == [STORED[0], changes[0], *STORED[2:], changes[1]]
-    assert untouched < data_files(table)
+    assert rows_of(table.read()) == [STORED[0], changes[0], *STORED[2:], ("B", day(41), 6.0), changes[1]]
+    assert untouched < data_files(table) and written == [3]
+
+
+def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, table):
+    dates = "DATE '2024-01-01' + int(id % 3)"
+    rows = derive(spark.range(0, 3_000, 1, 20), ts_code="string(id)", trade_date=dates, etf_score="1D")
+    with settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        for write in (table.replace, table.upsert):
+            write(rows)
+            assert len(data_files(table)) == 3
+
+
+def test_many_small_loads_leave_few_files_and_an_empty_journal(spark, table):
+    table = replace(table, followers=[])
+    for number in range(20):
+        insert_new(table, frame(spark, SCORES, [(f"N{number // 2}", day(0), 1.0)]))
+        table.expire()
+    assert table.read().count() == len(STORED) + 10
+    assert len(data_files(table)) <= 6
+    assert (table.folder / "_changes").names() == (table.folder / "_rewrites").names() == []
+
+
+def test_a_load_is_kept_for_its_followers_and_never_removed_by_a_later_run(spark, table, monkeypatch):
+    insert_new(table, frame(spark, SCORES, [("C", day(1), 5.0)]))
+    table.expire()
+    (batch,) = (table.folder / "_changes").names()
+
+    monkeypatch.setattr(folders, "_own_folders", {})
+    assert table.follow("report", lambda rows: rows.count()) == 1
+    table.expire()
+    assert ((table.folder / "_changes").names(), (table.folder / "_retired").names()) == ([], [batch])
 
 
 def test_a_scope_deletes_rows_even_if_that_empties_a_partition(spark, table):
@@ -51,13 +92,18 @@ def test_a_scope_deletes_rows_even_if_that_empties_a_partition(spark, table):
     assert rows_of(table.read()) == [STORED[2], ("C", day(40), 9.0)]
 
 
-def test_a_partition_lost_in_the_middle_of_a_commit_is_restored(spark, table):
-    def lose_partition(*_):
-        shutil.rmtree(Path(table.folder.path, "trade_month=202402"))
-        stop()
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+def test_an_upsert_that_is_stopped_between_its_renames_is_completed(spark, table, moves_made):
+    move, moves = Folder.move_entries, []
+
+    def move_then_stop(*arguments):
+        if len(moves) < moves_made:
+            moves.append(move(*arguments))
+        if len(moves) == moves_made:
+            stop()
 
     correction = derive(frame(spark, SCORES, [("A", day(40), 9.0)]), action="'update'")
-    with stopped(tables, "write_partitions", lose_partition):
+    with stopped(Folder, "move_entries", move_then_stop):
         table.load(lambda: correction)
     assert table.load(lambda: correction.limit(0)).n_rows == 1
     assert rows_of(table.read()) == [STORED[0], ("A", day(40), 9.0), *STORED[2:]]
@@ -65,7 +111,7 @@ def test_a_partition_lost_in_the_middle_of_a_commit_is_restored(spark, table):
 
 def test_a_half_committed_append_is_completed_without_doubles(spark, table):
     def commit_half(self, rows):
-        tables.write_append(rows.where("ts_code = 'C'").drop("action"), self.folder / "trade_month=202404")
+        tables.write_append(rows.where("ts_code = 'C'").drop("action"), self.folder / "trade_day=20240410")
         stop()
 
     batch = [("C", day(100), 5.0), ("D", day(41), 6.0)]
@@ -76,8 +122,8 @@ def test_a_half_committed_append_is_completed_without_doubles(spark, table):
 
 
 def test_files_left_by_a_killed_write_are_never_published(spark, table):
-    january = Path(table.folder.path, "trade_month=202401")
-    shutil.copytree(january, january.parent / "_temporary/0/task_202401010000_0001_m_000000" / january.name)
+    first_day = Path(table.folder.path, "trade_day=20240101")
+    shutil.copytree(first_day, first_day.parent / "_temporary/0/task_202401010000_0001_m_000000" / first_day.name)
     table.append(frame(spark, SCORES, [("C", day(1), 5.0)]))
     assert rows_of(table.read()) == [*STORED, ("C", day(1), 5.0)]
 
