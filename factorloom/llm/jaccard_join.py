@@ -37,7 +37,7 @@ _SUMMARY = {
 }
 
 # A slice holds ``task_rows`` shingles. Each set counts for this many more, which bounds their number too.
-_SET_OVERHEAD = 128
+_SET_OVERHEAD = 1_000
 
 
 @dataclass(frozen=True)

@@ -63,7 +63,7 @@ def hard_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("task_rows", [250_000, 700])
+@pytest.mark.parametrize("task_rows", [250_000, 8_000])
 def test_hard_cases_group_as_by_brute_force(spark, task_rows):
     docs = documents(spark, hard_texts())
     with support.settings(spark, {TASK_ROWS_SETTING: task_rows}):
@@ -73,7 +73,7 @@ def test_hard_cases_group_as_by_brute_force(spark, task_rows):
 
 
 def test_every_link_is_counted_once_across_stars_and_tiles(spark):
-    with support.settings(spark, {TASK_ROWS_SETTING: 12_000}):
+    with support.settings(spark, {TASK_ROWS_SETTING: 50_000}):
         found = rows_of(jaccard_join(documents(spark, hard_texts()), count_links=True).documents, "doc_id", "n_links")
     sets = list(map(shingles, hard_texts()))
     n_alike = [sum(bool(own) and 5 * len(own & other) >= 4 * len(own | other) for other in sets) for own in sets]
