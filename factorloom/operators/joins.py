@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,20 @@ def join_hot(
     how: str = "inner",
     fan_out: int | None = 1,
     sizes: DataFrame | None = None,
+    reduce_to: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """An inner or left join in which ``rows`` may be skewed and ``other`` may be of any size.
 
     The keys of ``rows`` are counted first, unless ``sizes`` already gives each key's ``_size``.
     Every key that would give one task too many results is salted, and only its partners in
     ``other`` are replicated. ``fan_out`` is about how many rows ``other`` has per key, or None to
-    count that too. No row is dropped, whatever it is.
+    count that too. No row is dropped, whatever it is. With ``reduce_to``, ``other`` is first
+    reduced to those aggregates per key, within the shuffle that the join needs anyway.
     """
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(aggregate(right, on, **reduce_to) if reduce_to else right, on, how)
+
     limit = task_rows(rows.sparkSession)
     if fan_out is None:
         fan_out = aggregate(other, [key], n="count(*)").selectExpr("nvl(max(n), 1)").first()[0]
@@ -48,14 +54,14 @@ def join_hot(
     hot = materialize(salts.where("_salts > 1"))
     n_hot = hot.count()
     if not n_hot:
-        return rows.join(other, key, how)
+        return joined(rows, other, [key])
 
     # Too many hot keys to broadcast are looked up by a join of a stored table, which Spark can split.
     hot = F.broadcast(hot) if n_hot <= limit else hot
     salt = f"IF({quoted(key)} IS NULL, {row_hash(rows)}, pmod({row_hash(rows)}, nvl(_salts, 1)))"
     salted = derive(rows.join(hot, key, "left"), _salt=salt)
     copies = derive(other.join(hot, key, "left"), _salt="explode(sequence(0L, nvl(_salts, 1) - 1))")
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return joined(salted.drop("_salts"), copies.drop("_salts"), [key, "_salt"]).drop("_salt")
 
 
 class GroupFigures:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from factorloom.operators.factors import factor_table
 from factorloom.operators.groups import Groups
 from factorloom.operators.panel import clean_cross_sections, clean_panel, clean_series, typed_panel
+from factorloom.session import size_tasks
 from factorloom.sources.market import Market
 from factorloom.sources.scratch import scratch_folder
 from factorloom.sources.tables import Period
@@ -49,6 +50,7 @@ class Inputs(Market):
 
     def new_warehouse(self, period: Period = Period.DAY) -> Warehouse:
         """An empty warehouse in the shared folder, which is removed when the application exits."""
+        size_tasks(self.spark)
         root = scratch_folder(self.spark, "warehouse")
         log.info("writing to %s", root.path)
         return Warehouse(root, period)

@@ -4,12 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_TASK_SIZES = {
+    # Windows and partitioned writes cost much time per byte, so even a small shuffle is worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # By default, listing a table's daily partitions takes one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 _EVERYWHERE = {
+    **_TASK_SIZES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Windows cost much time per byte, so even a small shuffle is worth spreading over idle cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One factor plan generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,6 +29,13 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_EVERYWHERE, **(settings or {})}).getOrCreate()
 
 
+def size_tasks(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the library's task sizes, where it has none of its own."""
+    for name, value in _TASK_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def local_session(
     cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

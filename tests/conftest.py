@@ -13,12 +13,7 @@ from tests.support import data_dir, run_query, settings, write_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    for_tests = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # No test runs long enough for the optimizing compiler to pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = local_session(memory="4g", settings=for_tests)
+    session = local_session(memory="4g", settings={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
