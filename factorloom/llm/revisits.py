@@ -31,6 +31,9 @@ _IS_FULL = "record_type = 'response' AND http_status = 200 AND truncated IS NULL
 _IS_REVISIT = "record_type = 'revisit' AND nvl(contains(profile, '/server-not-modified'), http_status = 304)"
 _PLACED = "canonical_url IS NOT NULL AND captured_at IS NOT NULL"
 
+# A page is about as large as this many plain rows, so a much revisited one is salted that much sooner.
+_ROWS_PER_PAYLOAD = 1_000
+
 
 def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     """One row per not-modified revisit among ``RECORDS``, repeated ones included, with its ``outcome``:
@@ -62,7 +65,7 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
 
     content = "max(struct(record_id, http_headers, nvl(payload, X'') AS payload))"
     responses = derive(captures.where(f"{_IS_FULL} AND {_PLACED}"), capture=_capture("captured_at"))
-    paired = join_hot(wanted, aggregate(responses, ["capture"], original=content), "capture", "left")
+    paired = join_hot(wanted, responses, "capture", "left", _ROWS_PER_PAYLOAD, reduce_to={"original": content})
     checked = derive_once(paired, "agreed", validators_match("original.http_headers", "reply"))
     return project(
         checked,
