@@ -23,13 +23,14 @@ from factorloom.operators.groups import measure_groups, one_group, quantile_aggr
 from factorloom.operators.joins import GroupFigures, task_rows
 from factorloom.operators.panel import union_batches
 from factorloom.sources.schemas import KEYS
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import Store, materialize, store_and_aggregate
 
 # The quantiles of a profile, in percent.
 PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
 # Beyond this many bandwidths, a Gaussian kernel is smaller than the rounding error of its peak.
 _KERNEL_REACH = 9
+_GRID_POINTS = 200
 
 _MISSING = {"n_missing": "n_total - n_valid", "missing_share": "try_divide(n_total - n_valid, n_total)"}
 
@@ -65,22 +66,30 @@ def describe_scores(
     summary = measure_groups(rows, by).summarize(
         rows,
         value,
-        {f"p{percent:02d}": percent / 100 for percent in percents},
+        _named(percents),
         n_total="count(*)",
         **_extent(column) | _moments(column),
     )
-    return _with_shape(derive(summary, **_MISSING))
+    return describe_moments(summary)
 
 
-def describe_steps(steps: DataFrame, column: str, n_total: int, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """``describe_scores`` and the line of ``qq_normal``, in one pass over a stored ungrouped ``ecdf``.
+def store_with_moments(rows: DataFrame, column: str, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored rows, and their counts, range and moments, which the charts take as their ``figures``."""
+    return store_and_aggregate(rows, store, n_total="count(*)", **_extent(column) | _moments(column))
+
+
+def describe_moments(moments: DataFrame) -> DataFrame:
+    """Add the missing share, the shape and the normality test to the figures of ``store_with_moments``."""
+    return _with_shape(derive(moments, **_MISSING))
 
-    The charts take the result as their ``figures``, which saves each of them a pass.
-    """
-    placed = derive(_normal_points(steps), _value=quoted(column), _offset="place - 1", _size="1L", _n="n_valid")
-    quantiles = quantile_aggregates({f"p{percent:02d}": percent / 100 for percent in percents})
-    summary = aggregate(placed, [], **_extent(column) | _moments(column) | _line(column) | quantiles)
-    return _with_shape(derive(derive(summary, n_total=f"{n_total}L"), **_MISSING))
+
+def store_with_quantiles(
+    steps: DataFrame, column: str, store: Store, percents: Sequence[int] = PERCENTS
+) -> tuple[DataFrame, DataFrame]:
+    """An ungrouped ``ecdf`` as stored, and its exact quantiles ``p01`` and so on."""
+    placed = derive(steps, _value=quoted(column), _offset="n_at_or_below - n_equal", _size="n_equal", _n="n_valid")
+    quantiles = quantile_aggregates(_named(percents))
+    return store_and_aggregate(placed, lambda rows: store(project(rows, *steps.columns)), **quantiles)
 
 
 def approx_quantiles(
@@ -122,8 +131,11 @@ def fences_around(quartiles: DataFrame, by: Sequence[str] = (), k: float = 1.5)
     return GroupFigures(derive(quartiles, lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}"), by)
 
 
-def box_summary(rows: DataFrame, column: str, fences: GroupFigures) -> DataFrame:
-    """The fences, the whiskers (the most extreme values inside) and the counts strictly outside."""
+def box_summary(rows: DataFrame, column: str, fences: GroupFigures, /, **further: str) -> DataFrame:
+    """The fences, the whiskers (the most extreme values inside) and the counts strictly outside.
+
+    Any ``further`` aggregates share the pass.
+    """
     value = quoted(column)
     boxes = aggregate(
         fences.attach(_valid(rows, column)),
@@ -134,11 +146,17 @@ def box_summary(rows: DataFrame, column: str, fences: GroupFigures) -> DataFrame
         upper_whisker=f"max(IF({value} <= upper_fence, {value}, NULL))",
         n_below=f"count_if({value} < lower_fence)",
         n_above=f"count_if({value} > upper_fence)",
+        **further,
     )
     outside = "n_below + n_above"
     return derive(boxes, n_outliers=outside, outlier_share=f"try_divide({outside}, n_valid)")
 
 
+def box_and_line(steps: DataFrame, column: str, fences: GroupFigures) -> DataFrame:
+    """``box_summary`` together with the ``figures`` of ``qq_normal``, in one pass over a stored ``ecdf``."""
+    return box_summary(_normal_points(steps), column, fences, **_line(column))
+
+
 def iqr_outliers(rows: DataFrame, column: str, fences: GroupFigures) -> DataFrame:
     """The rows strictly outside the fences, with their ``side`` and their ``excess`` beyond it."""
     value = quoted(column)
@@ -151,66 +169,31 @@ def iqr_outliers(rows: DataFrame, column: str, fences: GroupFigures) -> DataFram
     )
 
 
-def histogram(
-    rows: DataFrame, column: str, by: Sequence[str] = (), bins: int | None = None, figures: DataFrame | None = None
-) -> DataFrame:
+def histogram(rows: DataFrame, column: str, by: Sequence[str] = (), bins: int | None = None) -> DataFrame:
     """Counts in equal-width bins, by default ``floor(sqrt(n))`` of them. Empty bins are included."""
-    valid, value = _valid(rows, column), quoted(column)
-    figures = figures or aggregate(valid, by, **_extent(column))
-    n_bins = f"IF(min_value < max_value, {bins or 'int(floor(sqrt(n_valid)))'}, 1)"
-    ranges = GroupFigures(project(figures, *by, _lo="min_value", _hi="max_value", _bins=n_bins), by)
-    position = f"nvl(floor(try_divide(_bins * ({value} - _lo), _hi - _lo)), 0)"
-    filled = project(ranges.attach(valid), *by, bin_no=f"int(least({position}, _bins - 1))", _hit="true")
-    edges = project(
-        derive(ranges.rows.where("_lo IS NOT NULL"), bin_no="explode(sequence(0, _bins - 1))"),
-        *by,
-        "bin_no",
-        lower_edge="_lo + bin_no * (_hi - _lo) / _bins",
-        upper_edge="_lo + (bin_no + 1) * (_hi - _lo) / _bins",
-    )
-    return aggregate(
-        union_batches(filled, edges),
-        [*by, "bin_no"],
-        lower_edge="max(lower_edge)",
-        upper_edge="max(upper_edge)",
-        n_values="count(_hit)",
-    )
+    valid = _valid(rows, column)
+    axes = _Axes(aggregate(valid, by, **_extent(column)), column, by, bins=bins)
+    return axes.histogram(project(axes.attach(valid), *by, bin_no=axes.bin_no, n_values="1L"))
 
 
-def kde(
-    rows: DataFrame, column: str, by: Sequence[str] = (), points: int = 200, figures: DataFrame | None = None
-) -> DataFrame:
+def kde(rows: DataFrame, column: str, by: Sequence[str] = (), points: int = _GRID_POINTS) -> DataFrame:
     """The Gaussian kernel density on an even grid over the range, with Scott's bandwidth.
 
     Each value adds only to the grid points within its reach. A constant group has no rows.
     """
-    valid, value = _valid(rows, column), quoted(column)
-    scales = project(
-        figures or aggregate(valid, by, **_extent(column)),
-        *by,
-        _n="n_valid",
-        _lo="min_value",
-        _step=f"(max_value - min_value) / {points - 1}",
-        _h="sd_value * pow(n_valid, -0.2D)",
-    )
-    grids = GroupFigures(scales.where("_step > 0 AND _h > 0"), by)
-    first = f"greatest(floor(({value} - _lo - {_KERNEL_REACH} * _h) / _step), 0)"
-    last = f"least(ceil(({value} - _lo + {_KERNEL_REACH} * _h) / _step), {points - 1})"
-    near = derive(
-        grids.attach(valid).where("_h > 0"), point_no=f"explode(sequence(int({first}), int({last})))"
-    )
-    distance = f"((_lo + point_no * _step - {value}) / _h)"
-    kernel = f"exp(-0.5D * {distance} * {distance}) / (_n * _h * {double(math.sqrt(2 * math.pi))})"
-    grid = derive(grids.rows, point_no=f"explode(sequence(0, {points - 1}))")
-    return aggregate(
-        union_batches(
-            project(near, *by, "point_no", density=kernel),
-            project(grid, *by, "point_no", density="0D", grid_value="_lo + point_no * _step"),
-        ),
-        [*by, "point_no"],
-        grid_value="max(grid_value)",
-        density="sum(density)",
-    )
+    valid = _valid(rows, column)
+    axes = _Axes(aggregate(valid, by, **_extent(column)), column, by, points=points)
+    near = derive(axes.attach(valid), point_no=f"explode({axes.points_in_reach})")
+    return axes.density(project(near, *by, "point_no", density=axes.kernel))
+
+
+def histogram_and_kde(rows: DataFrame, column: str, figures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both charts of all rows in one pass, in which each value goes to its grid points and then to its bin."""
+    axes = _Axes(figures, column)
+    near = derive(axes.attach(_valid(rows, column)), point_no=f"explode(array_append({axes.points_in_reach}, NULL))")
+    placed = derive(near, bin_no=f"IF(point_no IS NULL, {axes.bin_no}, NULL)")
+    sums = materialize(aggregate(placed, ["bin_no", "point_no"], n_values="count(*)", density=f"sum({axes.kernel})"))
+    return axes.histogram(sums.where("bin_no IS NOT NULL")), axes.density(sums.where("point_no IS NOT NULL"))
 
 
 def ecdf(rows: DataFrame, column: str, by: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
@@ -265,6 +248,73 @@ def score_heatmap(rows: DataFrame, column: str = "etf_score") -> DataFrame:
     return project(placed, *KEYS, "fund_pos", date_pos="bigint(day_no)", mean_value="mean_value")
 
 
+class _Axes:
+    """Each group's histogram bins and density grid, with the SQL that places a value on them."""
+
+    def __init__(
+        self,
+        extent: DataFrame,
+        column: str,
+        by: Sequence[str] = (),
+        bins: int | None = None,
+        points: int = _GRID_POINTS,
+    ) -> None:
+        scales = project(
+            extent,
+            *by,
+            _n="n_valid",
+            _lo="min_value",
+            _hi="max_value",
+            _bins=f"IF(min_value < max_value, {bins or 'int(floor(sqrt(n_valid)))'}, 1)",
+            _step=f"(max_value - min_value) / {points - 1}",
+            _h="sd_value * pow(n_valid, -0.2D)",
+        )
+        self._scales, self._by, self._points, self._value = GroupFigures(scales, by), by, points, quoted(column)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        return self._scales.attach(rows)
+
+    @property
+    def bin_no(self) -> str:
+        return f"int(least(nvl(floor(try_divide(_bins * ({self._value} - _lo), _hi - _lo)), 0), _bins - 1))"
+
+    @property
+    def points_in_reach(self) -> str:
+        first = f"greatest(floor(({self._value} - _lo - {_KERNEL_REACH} * _h) / _step), 0)"
+        last = f"least(ceil(({self._value} - _lo + {_KERNEL_REACH} * _h) / _step), {self._points - 1})"
+        return f"IF(_step > 0 AND _h > 0, sequence(int({first}), int({last})), array())"
+
+    @property
+    def kernel(self) -> str:
+        distance = f"try_divide(_lo + point_no * _step - {self._value}, _h)"
+        return f"try_divide(exp(-0.5D * {distance} * {distance}), _n * _h * {double(math.sqrt(2 * math.pi))})"
+
+    def histogram(self, parts: DataFrame) -> DataFrame:
+        """Add up ``n_values`` by ``bin_no``, over all bins."""
+        edges = project(
+            derive(self._scales.rows.where("_lo IS NOT NULL"), bin_no="explode(sequence(0, _bins - 1))"),
+            *self._by,
+            "bin_no",
+            n_values="0L",
+            lower_edge="_lo + bin_no * (_hi - _lo) / _bins",
+            upper_edge="_lo + (bin_no + 1) * (_hi - _lo) / _bins",
+        )
+        figures = {"lower_edge": "max(lower_edge)", "upper_edge": "max(upper_edge)", "n_values": "sum(n_values)"}
+        return aggregate(union_batches(parts, edges), [*self._by, "bin_no"], **figures)
+
+    def density(self, parts: DataFrame) -> DataFrame:
+        """Add up ``density`` by ``point_no``, over the whole grid."""
+        varied = self._scales.rows.where("_step > 0 AND _h > 0")
+        points = derive(varied, point_no=f"explode(sequence(0, {self._points - 1}))")
+        grid = project(points, *self._by, "point_no", density="0D", grid_value="_lo + point_no * _step")
+        figures = {"grid_value": "max(grid_value)", "density": "sum(density)"}
+        return aggregate(union_batches(parts, grid), [*self._by, "point_no"], **figures)
+
+
+def _named(percents: Sequence[int]) -> dict[str, float]:
+    return {f"p{percent:02d}": percent / 100 for percent in percents}
+
+
 def _valid(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(f"{quoted(column)} IS NOT NULL")
 

@@ -1,6 +1,7 @@
 """The reports that are made from CSV files, whichever tool wrote them: backtest and score distribution."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from factorloom.sources.csv import read_panel
 from factorloom.sources.folders import Folder
 from factorloom.sources.parquet import publish, read_table, write_replace
 from factorloom.sources.schemas import KEYS
-from factorloom.sources.scratch import materialize, scratch_scope
+from factorloom.sources.scratch import materialize, pin, scratch_scope
 
 # The raw score is needed as a second rule because the clipped rank picks nothing in a large universe.
 PICK_RULES = ("score_rank", "etf_score")
@@ -59,17 +60,30 @@ def backtest_report(
 def score_distribution_report(score_file: Folder, target: Folder, run_date: dt.date) -> DataFrame:
     """Profile all scores in a file in one row, and write it with its chart data under the run date.
 
-    The scores are ranked once. One pass over that order gives all figures, which the charts share.
+    The moments are taken while the scores are stored, and the quantiles while their ranks are. The charts
+    share those figures, and the ones that need no ranks don't wait for them.
     """
     folder = target / run_date.isoformat()
     with scratch_scope():
-        scores = materialize(checked_panel(read_panel(score_file, [_SCORE]), [_SCORE]))
-        report, _ = side_by_side(
+        checked = checked_panel(read_panel(score_file, [_SCORE]), [_SCORE])
+        scores, moments = distribution.store_with_moments(checked, _SCORE, materialize)
+        order, shape, *_ = side_by_side(
             target.spark,
-            lambda: _write_profile(scores, folder),
+            lambda: _write_ranked_charts(scores, moments.first().n_total, folder),
+            lambda: GroupFigures(distribution.describe_moments(moments), by=()),
+            lambda: _write_binned_charts(scores, moments, folder),
             lambda: write_replace(distribution.score_heatmap(scores), folder / "heatmap"),
         )
-    return report
+    named = {f"{figure}_score": f"{figure}_value" for figure in ("mean", "sd", "min", "max")}
+    report = project(
+        derive(shape.attach(order.drop("n_valid")), **named),
+        *("n_total", "n_valid", "n_missing", "missing_share"),
+        *named,
+        *(f"p{percent:02d}" for percent in distribution.PERCENTS),
+        *("skewness", "kurtosis", "k2", "k2_p"),
+        *("lower_fence", "upper_fence", "n_outliers", "outlier_share"),
+    )
+    return publish(report, folder / "summary")
 
 
 def review_strategy(
@@ -91,25 +105,21 @@ def review_strategy(
     )
 
 
-def _write_profile(scores: DataFrame, folder: Folder) -> DataFrame:
-    n_total = scores.count()
-    steps = publish(distribution.ecdf(scores, _SCORE, n_rows=n_total), folder / "ecdf")
-    profile = GroupFigures(distribution.describe_steps(steps, _SCORE, n_total), by=())
-    fences = distribution.fences_around(project(profile.rows, q1="p25", median="p50", q3="p75"))
-    box, *_ = side_by_side(
+def _write_ranked_charts(scores: DataFrame, n_total: int, folder: Folder) -> DataFrame:
+    """Write the ECDF, the box and the Q-Q plot, and return one row with the box's figures and the quantiles."""
+    ranked = distribution.ecdf(scores, _SCORE, n_rows=n_total)
+    steps, quantiles = distribution.store_with_quantiles(ranked, _SCORE, partial(publish, target=folder / "ecdf"))
+    fences = distribution.fences_around(derive(quantiles, q1="p25", median="p50", q3="p75"))
+    figures = pin(distribution.box_and_line(steps, _SCORE, fences))
+    side_by_side(
         folder.spark,
-        lambda: publish(distribution.box_summary(scores, _SCORE, fences), folder / "box"),
-        lambda: write_replace(distribution.qq_normal(steps, _SCORE, figures=profile.rows), folder / "qq"),
-        lambda: write_replace(distribution.histogram(scores, _SCORE, figures=profile.rows), folder / "histogram"),
-        lambda: write_replace(distribution.kde(scores, _SCORE, figures=profile.rows), folder / "density"),
+        lambda: write_replace(figures.drop(*quantiles.columns, "_slope", "_intercept"), folder / "box"),
+        lambda: write_replace(distribution.qq_normal(steps, _SCORE, figures=figures), folder / "qq"),
     )
-    named = {f"{figure}_score": f"{figure}_value" for figure in ("mean", "sd", "min", "max")}
-    report = project(
-        derive(profile.attach(box.drop("n_valid")), **named),
-        *("n_total", "n_valid", "n_missing", "missing_share"),
-        *named,
-        *(f"p{percent:02d}" for percent in distribution.PERCENTS),
-        *("skewness", "kurtosis", "k2", "k2_p"),
-        *("lower_fence", "upper_fence", "n_outliers", "outlier_share"),
-    )
-    return publish(report, folder / "summary")
+    return figures
+
+
+def _write_binned_charts(scores: DataFrame, moments: DataFrame, folder: Folder) -> None:
+    histogram, density = distribution.histogram_and_kde(scores, _SCORE, moments)
+    write_replace(histogram, folder / "histogram")
+    write_replace(density, folder / "density")

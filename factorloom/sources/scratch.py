@@ -1,11 +1,12 @@
 """Intermediate results that are computed once and survive the loss of any executor."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,9 @@ from factorloom.sources.folders import Folder, OwnFolder
 from factorloom.sources.parquet import write_append
 from factorloom.sources.schemas import Schema, ddl
 
+# Writes rows, and returns them as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -49,6 +53,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
+def store_and_aggregate(rows: DataFrame, store: Store, /, **aggregates: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows, and one row of aggregates that are taken as they are written, which saves a pass.
+
+    ``store`` must not shuffle: only in a job's last stage does Spark count a retried task once.
+    """
+    seen, calls = Observation(), [F.expr(sql).alias(name) for name, sql in aggregates.items()]
+    stored = store(rows.observe(seen, *calls))
+    values, schema = seen.get, dict(rows.agg(*calls).dtypes)
+    return stored, small_frame(rows.sparkSession, [[values[name] for name in schema]], schema)
+
+
 class Passes:
     """The result of an iteration's latest pass. Storing the next one frees the one before it.
 

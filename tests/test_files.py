@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from factorloom.operators import distribution
 from factorloom.operators.constituents import stock_funds
 from factorloom.operators.csv_lines import parse_bar_lines
 from factorloom.plans import checks, files, loads, reports
@@ -206,3 +207,19 @@ def test_distribution_report_is_written_with_its_chart_data(spark, folder):
     written = folder / "report" / "2025-01-02"
     sizes = {name: read_table(written / name).count() for name in written.names()}
     assert sizes == {"summary": 1, "histogram": 3, "density": 200, "box": 1, "ecdf": 9, "qq": 9, "heatmap": 9}
+
+
+@pytest.mark.parametrize("values", [[], [None], [2] * 5, [None, -40, 1, 1, 1, 2, 2.5, 3, 4, 90, 90]])
+def test_charts_that_share_their_passes_equal_those_made_alone(spark, folder, values):
+    scores = frame(spark, SCORES, [("A", day(n), value) for n, value in enumerate(values)])
+    write_csv(scores, folder / "csv")
+    report = reports.score_distribution_report(folder / "csv", folder, day(0))
+    figures = "n_total", "n_valid", "p01", "p50", "p95", "skewness", "k2"
+    assert_same_table(report.select(*figures), distribution.describe_scores(scores, "etf_score").select(*figures))
+    alone = {
+        "histogram": distribution.histogram(scores, "etf_score"),
+        "density": distribution.kde(scores, "etf_score"),
+        "box": distribution.box_summary(scores, "etf_score", distribution.iqr_fences(scores, "etf_score")),
+    }
+    for name, expected in alone.items():
+        assert_same_table(read_table(folder / day(0).isoformat() / name), expected)
