@@ -66,17 +66,17 @@ def build_ics(warehouse: Warehouse, rule: IcRule = IcRule()) -> None:
 
 def build_scores(warehouse: Warehouse) -> list[str]:
     """Replace the score table, and return the factors that were skipped for lack of values or ICs."""
-    factors, ics = typed_panel(warehouse.factors.as_stored().read()), warehouse.ics.read()
-    counts = aggregate(factors, [], **{name: f"count({quoted(name)})" for name in factor_names(factors)})
-    _, n_values, ic_rows = side_by_side(
+    table = warehouse.factors.as_stored()
+    factors, ics = typed_panel(table.read()), warehouse.ics.read()
+    names = set(factor_names(factors))
+    _, empty, ic_rows = side_by_side(
         factors.sparkSession,
         lambda: warehouse.scores.replace(score_table(factors, ics)),
-        counts.first,
+        # The history is searched only for the factors that the newest partition lacks.
+        lambda: _without_values(factors, _without_values(typed_panel(table.read_newest()), names)),
         ics.select("factor").distinct().collect,
     )
-    with_ic = {row.factor for row in ic_rows}
-    used = {name for name, count in n_values.asDict().items() if count} & with_ic
-    skipped = sorted({*counts.columns, *with_ic} - used)
+    skipped = sorted(empty | (names ^ {row.factor for row in ic_rows}))
     for name in skipped:
         log.warning("factor %s is left out of the score: it lacks values or ICs", name)
     return skipped
@@ -121,3 +121,10 @@ def bars_to_signals(
         },
     )
     return warehouse.signals.read()
+
+
+def _without_values(rows: DataFrame, columns: set[str]) -> set[str]:
+    if not columns:
+        return set()
+    counts = aggregate(rows, [], **{name: f"count({quoted(name)})" for name in sorted(columns)}).first()
+    return {name for name in columns if not counts[name]}

@@ -27,6 +27,9 @@ from factorloom.sources.warehouse import Warehouse
 
 LOSS_CHANGES = {**LOSS_RATIOS, "n_added": "bigint", "old_loss_ratio": "double"}
 
+# Up to this many codes are handed to a scan as a filter. More are left to the join alone.
+_CODES_IN_FILTER = 1_000
+
 
 def nightly_stock_run(warehouse: Warehouse, feed: DataFrame, mapping: DataFrame, as_of: dt.date) -> DataFrame:
     """Load the night's stock bars, merge the loss ratios that they touch and return those."""
@@ -149,7 +152,8 @@ def _with_history(table: Table, loaded: DataFrame, n_rows: int, counted: str = "
     """Each loaded fund's stored rows from its earliest loaded date, ``since``, and ``n_rows`` before.
 
     Most funds find those within a few weeks, in the recent partitions. Older rows are shuffled
-    only for the funds that don't, such as long suspended ones.
+    only for the funds that don't, such as new or long suspended ones. If these are few, only the
+    pages that can hold their codes are read.
     """
     reach = f"greatest(min(trade_date) - {2 * n_rows + 14}, {day(dt.date.min)})"
     funds = materialize(aggregate(typed_panel(loaded), ["ts_code"], since="min(trade_date)", horizon=reach))
@@ -158,7 +162,9 @@ def _with_history(table: Table, loaded: DataFrame, n_rows: int, counted: str = "
 
     n_before = f"count(DISTINCT IF(trade_date < since AND {counted}, trade_date, NULL))"
     lacking = materialize(aggregate(recent, funds.columns, n=n_before).where(f"n < {n_rows}").drop("n"))
-    if not lacking.isEmpty():
-        older = typed_panel(table.read(before=latest)).join(lacking, "ts_code").where("trade_date < horizon")
-        recent = recent.unionByName(older)
+    if codes := [row.ts_code for row in lacking.take(_CODES_IN_FILTER + 1)]:
+        older = table.read(before=latest)
+        if len(codes) <= _CODES_IN_FILTER:
+            older = older.where(older.ts_code.isin(codes))
+        recent = recent.unionByName(typed_panel(older).join(lacking, "ts_code").where("trade_date < horizon"))
     return clean_panel(recent.drop("horizon"))

@@ -253,9 +253,12 @@ class Table:
         return f"{self._partition_column}={partition}"
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing sends a partition to one task, or to several if it is large."""
+        """Rebalancing sends a partition to one task, or to several if it is large.
+
+        The writer sorts by partition anyway. With the keys in order too, a filter on them skips most pages.
+        """
         placed = derive(cast_to(rows, self.schema), **{self._partition_column: self._partition})
-        return placed.hint("rebalance", self._partition_column)
+        return placed.hint("rebalance", self._partition_column).sortWithinPartitions(self._partition_column, *self.keys)
 
     @property
     def _partition(self) -> str:

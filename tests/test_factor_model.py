@@ -13,7 +13,7 @@ from factorloom.plans import factor_model, loads, refresh
 from factorloom.queries.inputs import AS_OF
 from factorloom.queries.scoring_sql import BARS_TO_SIGNALS
 from factorloom.settings import IcRule
-from factorloom.sources.schemas import FUND_BARS, ICS
+from factorloom.sources.schemas import FUND_BARS, ICS, PANEL
 from tests.support import assert_same_table, data_files, day, frame, run_sql, stopped
 
 
@@ -62,7 +62,17 @@ def test_new_factor_columns_are_picked_up_and_useless_ones_reported(spark, marke
     assert factor_model.build_scores(warehouse) == ["empty", "retired"]
 
 
-def test_a_refresh_looks_back_past_any_pause_and_keeps_own_columns(spark, warehouse):
+def test_a_factor_that_only_older_dates_have_is_not_reported(spark, warehouse):
+    schema = {**PANEL, "ended": "double", "empty": "double"}
+    warehouse.factors.with_schema(schema).replace(frame(spark, schema, [("A", day(0), 1.0), ("A", day(1))]))
+    warehouse.ics.replace(frame(spark, ICS, [("A", day(0), "ended", 0.5), ("A", day(0), "empty", 0.5)]))
+    assert factor_model.build_scores(warehouse) == ["empty"]
+
+
+@pytest.mark.parametrize("codes_in_filter", [0, 1])
+def test_a_refresh_looks_back_past_any_pause_and_keeps_own_columns(spark, warehouse, monkeypatch, codes_in_filter):
+    monkeypatch.setattr(refresh, "_CODES_IN_FILTER", codes_in_filter)
+
     def bars(numbers, close=lambda n: 10.0 + n % 7):
         records = [{"ts_code": "A", "trade_date": f"{day(n):%Y%m%d}", "close": close(n)} for n in numbers]
         return frame(spark, FUND_BARS, records)

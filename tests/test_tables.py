@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -40,6 +41,11 @@ def test_reading_part_of_a_table(table):
         replace(table, period=Period.MONTH).read()
 
 
+def test_files_hold_their_rows_in_key_order(spark, table):
+    table.replace(frame(spark, SCORES, [(code, day(n), 1.0) for code in "DBCA" for n in (1, 0)]))
+    assert [pq.ParquetFile(name).read()["ts_code"].to_pylist() for name in data_files(table)] == [list("ABCD")] * 2
+
+
 def test_an_upsert_writes_only_its_dates_and_those_once(spark, table, monkeypatch):
     table.append(frame(spark, SCORES, [("B", day(41), 6.0)]))
     untouched = {name for name in data_files(table) if "20240210" not in name}
