@@ -110,15 +110,16 @@ def _score_at_shards(
 ) -> DataFrame:
     """Groups of documents send their distinct keys to the shards, and are scored with the answers.
 
+    Asking and scoring read the same columns in the same partitions, so they share one shuffle of the text.
     If there is more text than the model was trained on, copies of each shard share the questions.
     """
     n_groups = _n_parts(docs, SLICE_LENGTH)
     row = f"struct({', '.join([*map(quoted, keep), 'true AS _present'])})"
     group = f"pmod(xxhash64(monotonically_increasing_id()), {n_groups})"
-    grouped = materialize(project(docs, group=group, carried=row, text=TEXT))
+    grouped = materialize(project(docs, group=group, carried=row, text=TEXT)).repartition("group")
 
     ask = partial(ngram_scores.ask_shards, order=scorer.order, n_shards=model.n_shards)
-    questions = grouped.drop("carried").groupBy("group").applyInArrow(lambda texts: ask(texts), _QUESTION)
+    questions = grouped.groupBy("group").applyInArrow(lambda texts: ask(texts), _QUESTION)
 
     n_copies = math.ceil(n_groups * SLICE_LENGTH * scorer.order / (model.n_shards * model.settings.shard_bytes))
     by_copy = derive(questions, copy=f"group % {n_copies}").groupBy("shard", "copy")
