@@ -5,6 +5,8 @@ but the last return the ``COLUMNS`` of the documents, and any further input colu
 table passes through every stage.
 
     spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py DATA_DIR OUTPUT
+
+That keeps each stage's result under its name in ``OUTPUT``, and the same command resumes a stopped run.
 """
 
 import argparse
@@ -19,7 +21,9 @@ from factorloom.llm.mixing import mix_documents
 from factorloom.llm.quality_rules import apply_quality_rules
 from factorloom.llm.queries import read_input
 from factorloom.llm.secret_scan import RandomTokens, redact_secrets
+from factorloom.llm.stages import build_stages, stage_yields
 from factorloom.session import start_session
+from factorloom.sources.folders import Folder
 from factorloom.sources.scratch import Passes, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -79,9 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="where to write the result; it must not exist yet")
-    arguments = parser.parse_args()
-    run(start_session(), arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("output", help="a new folder for the stages' results, or that of a stopped run")
+    arguments, spark = parser.parse_args(), start_session()
+    inputs, output = Folder(spark, arguments.data_dir), Folder(spark, arguments.output)
+    build_stages(inputs, output, STAGES)
+    stage_yields(inputs, output, STAGES).orderBy("documents", ascending=False).show(truncate=False)
 
 
 if __name__ == "__main__":
