@@ -1,15 +1,23 @@
 """Exact confidence bounds for a proportion (Clopper and Pearson, 1934)."""
 
+import math
+
 import numpy as np
 
 _BISECTIONS = 50
+# Counts this many standard deviations below the one seen add less to its tail than rounding does.
+_DEVIATIONS = 40
 
 
 def upper_bound(failures: int, trials: int, miss_probability: float) -> float:
     """The failure rate at which no more than ``failures`` are seen with only ``miss_probability``."""
-    seen = np.arange(failures + 1)
-    log_choices = np.concatenate([[0.0], np.cumsum(np.log((trials - seen[:-1]) / seen[1:]))])
-    low, high = 0.0, 1.0
+    if failures == trials:
+        return 1.0
+    fewest = max(failures - _DEVIATIONS * math.isqrt(failures), 0)
+    seen = np.arange(fewest, failures + 1)
+    first = math.lgamma(trials + 1) - math.lgamma(fewest + 1) - math.lgamma(trials - fewest + 1)
+    log_choices = first + np.concatenate([[0.0], np.cumsum(np.log((trials - seen[:-1]) / seen[1:]))])
+    low, high = (fewest + failures) / 2 / trials if fewest else 0.0, 1.0
     for _ in range(_BISECTIONS):
         rate = (low + high) / 2
         chance = np.exp(log_choices + seen * np.log(rate) + (trials - seen) * np.log1p(-rate)).sum()

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from statistics import NormalDist
 
 import pytest
 
@@ -37,6 +38,12 @@ def test_the_bound_is_where_the_binomial_tail_equals_the_risk(failures, trials):
     assert tail == pytest.approx(0.01)
 
 
+def test_the_bound_for_a_billion_labels_nears_the_normal_one():
+    failures, trials = 40_000_000, 10**9
+    margin = NormalDist().inv_cdf(0.99) * math.sqrt(0.04 * 0.96 / trials)
+    assert upper_bound(failures, trials, 0.01) - 0.04 == pytest.approx(margin, rel=1e-3)
+
+
 def test_nothing_is_certified_without_a_success():
     assert upper_bound(0, 0, 0.05) == upper_bound(7, 7, 0.05) == 1
 
