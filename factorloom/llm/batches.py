@@ -8,7 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from factorloom.functions.sql import quoted
+from factorloom.llm.carried import Carried
 from factorloom.llm.kernels.ragged import Kernel, add_columns
 from factorloom.sources.schemas import Schema, ddl
 
@@ -18,21 +18,15 @@ TEXT = "string(text)"
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def carried(keep: Sequence[str], results: Sequence[str]) -> list[str]:
-    """The columns of ``keep`` that no result replaces."""
-    return [name for name in keep if name.lower() not in results]
-
-
 def map_column(
     rows: DataFrame, kernel: Kernel, results: Schema, keep: Sequence[str] = ID_ONLY, column: str = TEXT
 ) -> DataFrame:
     """One row per row: the ``keep`` columns, and the ``results`` that ``kernel`` makes of ``column``."""
-    keep = carried(keep, results)
-    by_position = [f"_{index}" for index in range(len(keep))]
-    sent = rows.selectExpr(*map(quoted, keep), column).toDF(*by_position, "_input")
+    carried = Carried(keep, results)
+    sent = carried.hide(rows, _input=column)
     schema = StructType([*sent.schema.fields[:-1], *StructType.fromDDL(ddl(results)).fields])
-    mapper = partial(add_columns, kernel=kernel, carried=by_position, added=list(results))
-    return map_batches(sent, mapper, schema).toDF(*keep, *results)
+    mapper = partial(add_columns, kernel=kernel, carried=carried.aliases, added=list(results))
+    return carried.restore(map_batches(sent, mapper, schema))
 
 
 def map_batches(rows: DataFrame, mapper: Callable, schema: StructType | str) -> DataFrame:

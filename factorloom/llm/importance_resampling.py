@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import aggregate, derive, project
 from factorloom.llm.batches import ID_ONLY, TEXT, map_batches, map_column
+from factorloom.llm.carried import Carried
 from factorloom.llm.draws import uniform
 from factorloom.llm.kernels.hashed_ngrams import bucket_counts, weight_sums
 from factorloom.llm.labels import quality_labels
@@ -57,10 +58,10 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     id share their noise. Equal keys, as of repeated rows, share a draw number and are kept together. A
     row without a weight is never drawn. The ranking is exact, and spread over the cluster for any ``k``.
     """
-    keyed = materialize(derive(weighted, gumbel_key=f"log_weight - ln(-ln({uniform('gumbel', seed)}))"))
+    carried = Carried(weighted.columns, ["gumbel_key", "draw", "kept"])
+    keyed = materialize(carried.hide(weighted, gumbel_key=f"log_weight - ln(-ln({uniform('gumbel', seed)}))"))
     ranked = measure_groups(keyed).with_ranks(keyed, "gumbel_key")
-    drawn = derive(ranked, draw="_n - _upto + 1", kept=f"nvl(_n - _upto < {k}, false)")
-    return drawn.drop("_below", "_upto", "_n")
+    return carried.restore(derive(ranked, draw="_n - _upto + 1", kept=f"nvl(_n - _upto < {k}, false)"))
 
 
 def resample_like_good(

@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from factorloom.functions.sql import derive, project, quoted
-from factorloom.llm.batches import ID_ONLY, TEXT, broadcast, carried, map_batches, map_column
+from factorloom.functions.sql import derive, project
+from factorloom.llm.batches import ID_ONLY, TEXT, broadcast, map_batches, map_column
+from factorloom.llm.carried import Carried
 from factorloom.llm.kernels import ngram_scores
 from factorloom.llm.kernels.log_bloom import Codebook
 from factorloom.llm.kernels.ragged import SLICE_LENGTH
@@ -93,7 +94,9 @@ def score_texts(
     order, weight, codebook = model.settings.order, model.settings.weight, Codebook(model.settings.base)
     scorer = ngram_scores.Scorer(order, weight, codebook, n_tokens, n_types, quantised_tokens)
     score = _score_by_broadcast if 8 * n_words + 16 * n_types <= broadcast_bytes else _score_at_shards
-    return derive(score(docs, model, scorer, carried(keep, SCORES)), train_tokens=f"{n_tokens}L")
+    carried = Carried(keep, [*SCORES, "train_tokens"])
+    scored = score(carried.hide(docs, text=TEXT), model, scorer, carried.aliases)
+    return carried.restore(derive(scored, train_tokens=f"{n_tokens}L"))
 
 
 def _score_by_broadcast(
@@ -114,7 +117,7 @@ def _score_at_shards(
     If there is more text than the model was trained on, copies of each shard share the questions.
     """
     n_groups = _n_parts(docs, SLICE_LENGTH)
-    row = f"struct({', '.join([*map(quoted, keep), 'true AS _present'])})"
+    row = f"struct({', '.join([*keep, 'true AS _present'])})"
     group = f"pmod(xxhash64(monotonically_increasing_id()), {n_groups})"
     grouped = materialize(project(docs, group=group, carried=row, text=TEXT)).repartition("group")
 

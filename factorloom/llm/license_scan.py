@@ -10,9 +10,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from factorloom.functions.sql import derive_once, project, text
+from factorloom.functions.sql import derive, derive_once, text
 from factorloom.llm.arrays import let, strings
-from factorloom.llm.batches import ID_ONLY, TEXT, carried
+from factorloom.llm.batches import ID_ONLY, TEXT
+from factorloom.llm.carried import Carried
 from factorloom.llm.license_catalog import CATEGORIES, CUES, PREAMBLE, RULES, SENTENCES, UNKNOWN, LicenseRule
 
 _RESULTS = ("licenses", "category", "sentences", "n_unmatched")
@@ -33,22 +34,21 @@ def find_licenses(
     recognised licence. With only such sentences the category is ``unknown``, and without any, as for a
     NULL or empty text, it is ``none``. Each row gives one row, and nothing is shuffled.
     """
-    keep = carried(keep, _RESULTS)
-    lowered = derive_once(project(docs, *keep, _text=TEXT), "_text", "lower(nvl(_text, ''))")
+    carried = Carried(keep, _RESULTS)
+    lowered = derive_once(carried.hide(docs, _text=TEXT), "_text", "lower(nvl(_text, ''))")
     identified = derive_once(lowered, "sentences", _identifiers("_text", sentences))
     marked = derive_once(identified, "_marks", f"IF(size(sentences) = 0, '', {_apply(rules)})")
 
     matched = "CAST(regexp_extract_all(_marks, '#([0-9]+)', 1) AS array<int>)"
     strictness = f"array({', '.join(str(CATEGORIES.index(rule.category)) for rule in rules)})"
     strictest = f"get({strings(CATEGORIES)}, array_max(transform({matched}, rule -> {strictness}[rule])))"
-    return project(
+    found = derive(
         marked,
-        *keep,
         licenses=f"array_distinct(transform({matched}, rule -> {strings(r.license for r in rules)}[rule]))",
         category=f"nvl({strictest}, IF(size(sentences) = 0, 'none', 'unknown'))",
-        sentences="sentences",
         n_unmatched="regexp_count(_marks, '<')",
     )
+    return carried.restore(found)
 
 
 def _identifiers(lowered: str, sentences: Mapping[str, str]) -> str:

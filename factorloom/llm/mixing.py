@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import aggregate, derive, double, project, quoted
-from factorloom.llm.batches import ID_ONLY, carried, map_column
+from factorloom.llm.batches import ID_ONLY, map_column
+from factorloom.llm.carried import Carried
 from factorloom.llm.draws import uniform
 from factorloom.llm.kernels.text_signals import size_and_topic
 from factorloom.operators.joins import GroupFigures, task_rows
@@ -71,7 +72,7 @@ def mix_documents(
     columns = list(dict.fromkeys([*keep, "doc_id", *mixture.targets]))
     mixed = mix_to_targets(materialize(measure_documents(docs, columns)), mixture, seed)
     results = ["n_tokens", "topic", "probability", "kept"]
-    return project(mixed, *carried(keep, results), *results)
+    return project(mixed, *Carried(keep, results).names, *results)
 
 
 def mix_to_targets(rows: DataFrame, mixture: Mixture = Mixture(), seed: int = 0) -> DataFrame:
@@ -82,10 +83,11 @@ def mix_to_targets(rows: DataFrame, mixture: Mixture = Mixture(), seed: int = 0)
     own in every dimension. A document without tokens has probability 0. The draw is a function of the seed
     and ``doc_id``, so repeated rows stay or go together, and rows without an id share one draw.
     """
-    rows = rows.drop("probability", "kept")
-    cells = GroupFigures(rake(rows, mixture), list(mixture.targets))
-    chances = derive(cells.attach(rows), probability="IF(n_tokens > 0, probability, 0)")
-    return derive(chances, kept=f"{uniform('mixture', seed)} < probability")
+    carried, dimensions = Carried(rows.columns, ["probability", "kept"]), _dimensions(mixture)
+    hidden = carried.hide(rows, **dimensions, n_tokens="n_tokens", draw=uniform("mixture", seed))
+    cells = GroupFigures(rake(rows, mixture).toDF(*dimensions, "probability"), list(dimensions))
+    chances = derive(cells.attach(hidden), probability="IF(n_tokens > 0, probability, 0)")
+    return carried.restore(derive(chances, kept="draw < probability"))
 
 
 def rake(rows: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -93,8 +95,8 @@ def rake(rows: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
     Up to ``task_rows`` cells are raked in memory, and more by the same sweeps as Spark jobs.
     """
-    dimensions = [f"value{index}" for index in range(len(mixture.targets))]
-    named = rows.where("n_tokens > 0").select(*map(quoted, mixture.targets), "n_tokens").toDF(*dimensions, "tokens")
+    dimensions = list(_dimensions(mixture))
+    named = project(rows.where("n_tokens > 0"), **_dimensions(mixture), tokens="n_tokens")
     cells = aimed = materialize(aggregate(named, dimensions, tokens="double(sum(tokens))"))
     n_cells, n_tokens = cells.selectExpr("count(*)", "nvl(sum(tokens), 0)").first()
     for dimension, target in zip(dimensions, mixture.targets.values(), strict=True):
@@ -118,6 +120,11 @@ def mixture_report(mixed: DataFrame, dimension: str) -> DataFrame:
     )
 
 
+def _dimensions(mixture: Mixture) -> dict[str, str]:
+    """A working name for each dimension's column."""
+    return {f"value{index}": quoted(name) for index, name in enumerate(mixture.targets)}
+
+
 def _shares(cells: DataFrame, dimension: str, target: Target) -> DataFrame:
     marginal = aggregate(cells, [dimension], tokens="sum(tokens)")
     if isinstance(target, Tempered):

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.sql import aggregate, derive, double, project, quoted, text
 from factorloom.llm.arrays import let, strings
-from factorloom.llm.batches import ID_ONLY, carried, map_column
+from factorloom.llm.batches import ID_ONLY, map_column
+from factorloom.llm.carried import Carried
 from factorloom.llm.kernels.binomial import upper_bound
 from factorloom.llm.kernels.text_signals import quality_counts
 from factorloom.llm.labels import quality_labels
@@ -90,7 +91,7 @@ def apply_quality_rules(
     measured = materialize(measure_texts(docs, keep=list(dict.fromkeys([*keep, "doc_id", *strata]))))
     judged = judge(measured, calibrate(measured, labels, strata, limit, rules), strata, rules)
     results = [*BASE_COUNTS, "base_failed", "kept", *FURTHER_COUNTS, "rejected_by", "risk_bound"]
-    return project(judged, *carried(keep, results), *results)
+    return project(judged, *Carried(keep, results).names, *results)
 
 
 def measure_texts(docs: DataFrame, keep: Sequence[str] = ID_ONLY) -> DataFrame:
@@ -115,17 +116,11 @@ def calibrate(
 
     A rule that catches no bad documents has no cutoff. Repeated rows count once.
     """
-    labelled = quality_labels(labels).attach(measured.where(f"NOT ({BASE_FAILED})")).where("is_good IS NOT NULL")
-    samples = materialize(
-        project(
-            labelled,
-            "doc_id",
-            "is_good",
-            stratum=_stratum(strata),
-            signals=_signals(rules),
-            held_out=f"is_good AND pmod(xxhash64(doc_id), 1000) >= {1000 * limit.proposal_share}",
-        ).distinct()
-    )
+    passed = measured.where(f"NOT ({BASE_FAILED})")
+    described = project(passed, "doc_id", stratum=_stratum(strata), signals=_signals(rules))
+    labelled = quality_labels(labels).attach(described).where("is_good IS NOT NULL")
+    held_out = f"is_good AND pmod(xxhash64(doc_id), 1000) >= {1000 * limit.proposal_share}"
+    samples = materialize(derive(labelled, held_out=held_out).distinct())
     ladders = GroupFigures(_propose(samples.where("NOT held_out"), limit, rules), ["stratum"])
     trials = ladders.attach(samples.where("held_out")).selectExpr("stratum", "signals", "inline(ladder)")
     counted = aggregate(
@@ -148,11 +143,14 @@ def judge(
     measured: DataFrame, calibration: DataFrame, strata: Sequence[str] = ("lang",), rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Add the verdicts of a calibration, which may be a stored one, to measured documents."""
-    placed = GroupFigures(calibration, ["stratum"]).attach(derive(measured, stratum=_stratum(strata)))
-    broken = [f"IF(({rule.signal}) > cutoffs[{text(rule.name)}], {text(rule.name)}, NULL)" for rule in rules]
-    reasons = f"IF({BASE_FAILED}, 'base', concat_ws(',', {', '.join(broken)}))"
-    judged = derive(placed, base_failed=BASE_FAILED, kept=f"{reasons} = ''", rejected_by=reasons)
-    return judged.drop("stratum", "cutoffs", "n_held_out", "n_rejected")
+    carried = Carried(measured.columns, ["base_failed", "kept", "rejected_by", "risk_bound"])
+    signals = {f"signal{index}": f"IF({BASE_FAILED}, NULL, {rule.signal})" for index, rule in enumerate(rules)}
+    hidden = carried.hide(measured, stratum=_stratum(strata), base_failed=BASE_FAILED, **signals)
+    placed = GroupFigures(calibration, ["stratum"]).attach(hidden)
+    names = [text(rule.name) for rule in rules]
+    broken = [f"IF({signal} > cutoffs[{name}], {name}, NULL)" for signal, name in zip(signals, names, strict=True)]
+    reasons = f"IF(base_failed, 'base', concat_ws(',', {', '.join(broken)}))"
+    return carried.restore(derive(placed, kept=f"{reasons} = ''", rejected_by=reasons))
 
 
 def _propose(samples: DataFrame, limit: RiskLimit, rules: Sequence[Rule]) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.sql import derive, double, project, text
 from factorloom.llm.arrays import let, running, strings
-from factorloom.llm.batches import ID_ONLY, TEXT, carried
+from factorloom.llm.batches import ID_ONLY, TEXT
+from factorloom.llm.carried import Carried
 from factorloom.llm.character_models import CharacterModels
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -42,7 +43,7 @@ def find_secrets(docs: DataFrame, random: RandomTokens, keep: Sequence[str] = ID
     patterns may overlap, but a random token that lies within an earlier span isn't reported again. Each
     row gives one row, and a NULL or empty text has no secrets.
     """
-    return project(docs, *carried(keep, ["secrets"]), secrets=_secrets(random))
+    return project(docs, *Carried(keep, ["secrets"]).names, secrets=_secrets(random))
 
 
 def redact_secrets(
@@ -58,9 +59,9 @@ def redact_secrets(
     pieces = f"transform(secrets, (secret, at) -> IF(secret.start < get(reached, at - 1), '', {kept_before}))"
     joined = f"concat(array_join({pieces}, ''), {piece.format('element_at(reached, -1)', 'length(text)')})"
     blanked = let("wide", "encode(text, 'UTF-32')", let("reached", _reached("secrets"), joined))
-    keep = carried(keep, ["text", "secrets", "n_secrets"])
-    found = find_secrets(derive(docs, text=TEXT), random, [*keep, "text"])
-    return project(found, *keep, text=f"IF(size(secrets) = 0, text, {blanked})", n_secrets="size(secrets)")
+    carried = Carried(keep, ["text", "n_secrets"])
+    found = find_secrets(carried.hide(docs, text=TEXT), random, [*carried.aliases, "text"])
+    return carried.restore(derive(found, text=f"IF(size(secrets) = 0, text, {blanked})", n_secrets="size(secrets)"))
 
 
 def _secrets(random: RandomTokens) -> str:
