@@ -4,6 +4,7 @@ import dataclasses
 import datetime as dt
 import logging
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from enum import Enum
 from typing import NamedTuple, TypeVar
@@ -204,10 +205,16 @@ class Table:
     def _append_and_compact(self, rows: DataFrame) -> None:
         grown = self._stored_partitions_of(rows)
         self.append(rows)
-        sizes = {partition: (self.folder / self._name_of(partition)).signature() for partition in grown}
-        if crowded := {p for p, size in sizes.items() if size.n_files > _SPARE_FILES + size.n_bytes // _BYTES_PER_FILE}:
+        if crowded := self._crowded(grown):
             self._publish(self._stage(self._read_partitions(crowded)), crowded)
 
+    def _crowded(self, partitions: set[int]) -> set[int]:
+        """Spark lists all the partitions at once, and only those with many files are then measured."""
+        n_files = Counter(path.split("/")[-2] for path in self._read_partitions(partitions).inputFiles())
+        in_doubt = (p for p in partitions if n_files[self._name_of(p)] > _SPARE_FILES)
+        sizes = {p: (self.folder / self._name_of(p)).signature() for p in in_doubt}
+        return {p for p, size in sizes.items() if size.n_files > _SPARE_FILES + size.n_bytes // _BYTES_PER_FILE}
+
     def _stage(self, rows: DataFrame) -> Folder:
         return self._rewrites.stage(self._placed(rows), [self._partition_column])
 
