@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.sql import aggregate, derive, project, quoted
+from factorloom.operators.key_screen import KeyScreen
 from factorloom.sources.scratch import materialize, pin
 
 TASK_ROWS_SETTING = "spark.factorloom.taskRows"
@@ -33,7 +34,7 @@ def join_hot(
     sizes: DataFrame | None = None,
     reduce_to: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """An inner or left join in which ``rows`` may be skewed and ``other`` may be of any size.
+    """An inner, left or anti join in which ``rows`` may be skewed and ``other`` may be of any size.
 
     The keys of ``rows`` are counted first, unless ``sizes`` already gives each key's ``_size``.
     Every key that would give one task too many results is salted, and only its partners in
@@ -86,13 +87,32 @@ class GroupFigures:
         if not self.by:
             only_row = self.rows.selectExpr("struct(*)").scalar()
             return rows.withColumn("_figures", only_row).selectExpr("* EXCEPT (_figures)", "_figures.*")
+        return self._join(rows, "left")
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose group has figures, with those. Most others are screened out before any shuffle."""
+        return self._join(rows if self._small else self._screen(rows).passed(rows), "inner")
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose group has no figures. Most of them skip the shuffle, at the cost of a second read."""
+        if self._small:
+            return self._join(rows, "left_anti")
+        screen = self._screen(rows)
+        return screen.stopped(rows).union(self._join(screen.passed(rows), "left_anti"))
+
+    def _screen(self, rows: DataFrame) -> KeyScreen:
+        """Keys are hashed as the type that both sides share, since equal numbers of two types hash apart."""
+        shared = project(rows, *self.by).union(project(self.rows, *self.by)).dtypes
+        key_hash = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in shared)})"
+        return KeyScreen(self.rows, key_hash, self.n_groups, task_rows(rows.sparkSession))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self._small:
             keys = {name: f"_key{index}" for index, name in enumerate(self.by)}
             same = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in keys.items())
             figures = F.broadcast(self.rows.withColumnsRenamed(keys))
-            return rows.join(figures, F.expr(same), "left").drop(*keys.values())
+            return rows.join(figures, F.expr(same), how).drop(*keys.values())
 
         group = f"struct({', '.join(map(quoted, self.by))})"
         figures = derive(self.rows, _group=group).drop(*self.by)
-        return join_hot(derive(rows, _group=group), figures, "_group", "left").drop("_group")
+        return join_hot(derive(rows, _group=group), figures, "_group", how).drop("_group")
