@@ -7,7 +7,7 @@ targets after another until they settle. A weight, capped at 1, is the probabili
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from factorloom.llm.carried import Carried
 from factorloom.llm.draws import uniform
 from factorloom.llm.kernels.text_signals import size_and_topic
 from factorloom.operators.joins import GroupFigures, task_rows
-from factorloom.sources.scratch import Passes, materialize, small_frame
+from factorloom.sources.scratch import Passes, materialize, scratch_scope, small_frame
 
 # Weights grow for ever where a target is out of reach, long after the probability has reached 1.
 _MAX_WEIGHT = 1e100
@@ -154,12 +154,14 @@ def _sweep_as_jobs(cells: DataFrame, dimensions: Sequence[str], mixture: Mixture
     passes = Passes()
     cells = passes.store(derive(cells, weight=double(mixture.budget)))
     for _ in range(mixture.max_sweeps):
-        swept = derive(cells, before="least(weight, 1)")
-        for dimension in dimensions:
-            totals = aggregate(swept, [dimension], expected="sum(tokens * least(weight, 1))")
-            scaled = f"least(weight * nvl(try_divide({dimension}_wanted, expected), 0), {double(_MAX_WEIGHT)})"
-            swept = derive(GroupFigures(totals, [dimension]).attach(swept), weight=scaled).drop("expected")
-        cells = passes.store(swept)
+        with scratch_scope():
+            cells = passes.store(reduce(_scale_to_targets, dimensions, derive(cells, before="least(weight, 1)")))
         if cells.where(f"abs(least(weight, 1) - before) > {double(mixture.tolerance)}").isEmpty():
             break
     return cells
+
+
+def _scale_to_targets(cells: DataFrame, dimension: str) -> DataFrame:
+    totals = aggregate(cells, [dimension], expected="sum(tokens * least(weight, 1))")
+    scaled = f"least(weight * nvl(try_divide({dimension}_wanted, expected), 0), {double(_MAX_WEIGHT)})"
+    return derive(GroupFigures(totals, [dimension]).attach(cells), weight=scaled).drop("expected")
