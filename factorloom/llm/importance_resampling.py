@@ -74,7 +74,7 @@ def resample_like_good(
     """
     known = quality_labels(labels)
     texts = project(docs, "doc_id", "text")
-    model = fit_importance_model(known.attach(texts).where("is_good"), texts)
+    model = fit_importance_model(known.matching(texts).where("is_good"), texts)
     if share is None:
         share = known.rows.selectExpr("nvl(avg(int(is_good)), 1)").first()[0]
     return gumbel_top_k(importance_weights(texts, model), round(share * texts.count()), seed)

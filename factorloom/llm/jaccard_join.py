@@ -85,7 +85,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), count_l
     describe = partial(parity.describe_sets, width=similarity.width, threshold=similarity.fraction)
     members = _members(materialize(map_column(texts, describe, _SUMMARY)))
 
-    suspects = GroupFigures(_suspects(texts, members, similarity), ["doc_id"]).attach(texts).where("suspect")
+    suspects = GroupFigures(_suspects(texts, members, similarity), ["doc_id"]).matching(texts)
     shingled = map_column(suspects.distinct(), describe, {"n_shingles": "bigint", "shingles": "array<bigint>"})
     sets = materialize(derive(shingled, node="monotonically_increasing_id()"))
     aliases = members.where("size(copy_ids) > 1").selectExpr("doc_id", "explode(copy_ids) AS other_id")
@@ -106,11 +106,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     found = jaccard_join(docs, similarity).documents.where("component_id != doc_id OR n_rows > 1")
     affected = GroupFigures(project(found, "doc_id", stays="component_id = doc_id"), ["doc_id"])
-    marked = affected.attach(project(docs, doc_id="bigint(doc_id)", row="struct(*)"))
-    untouched = marked.where("stays IS NULL").select("row.*")
-    if affected.rows.where("stays").isEmpty():
+    rows = project(docs, doc_id="bigint(doc_id)", row="struct(*)")
+    untouched = affected.lacking(rows).select("row.*")
+    if (repeated := affected.rows.where("stays")).isEmpty():
         return untouched
-    once = aggregate(marked.where("stays"), ["doc_id"], row="max_by(row, struct(row.text, to_json(row)))")
+    versions = GroupFigures(repeated, ["doc_id"]).matching(rows)
+    once = aggregate(versions, ["doc_id"], row="max_by(row, struct(row.text, to_json(row)))")
     return untouched.union(once.select("row.*"))
 
 
@@ -143,7 +144,7 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
     own_blocks = aggregate(own, ["doc_id", "band"], n_own="count(*)")
     placed = members.where("array_contains(copy_ids, doc_id)").selectExpr("doc_id", "n_rows", "inline(bands)")
     in_doubt = placed.join(own_blocks, ["doc_id", "band"], "left").where("nvl(n_own, 0) <= reach OR n_rows > 1")
-    return project(in_doubt, "doc_id", suspect="true").distinct()
+    return in_doubt.select("doc_id").distinct()
 
 
 def _stars(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -118,9 +118,8 @@ def calibrate(
     """
     passed = measured.where(f"NOT ({BASE_FAILED})")
     described = project(passed, "doc_id", stratum=_stratum(strata), signals=_signals(rules))
-    labelled = quality_labels(labels).attach(described).where("is_good IS NOT NULL")
     held_out = f"is_good AND pmod(xxhash64(doc_id), 1000) >= {1000 * limit.proposal_share}"
-    samples = materialize(derive(labelled, held_out=held_out).distinct())
+    samples = materialize(derive(quality_labels(labels).matching(described), held_out=held_out).distinct())
     ladders = GroupFigures(_propose(samples.where("NOT held_out"), limit, rules), ["stratum"])
     trials = ladders.attach(samples.where("held_out")).selectExpr("stratum", "signals", "inline(ladder)")
     counted = aggregate(

@@ -80,6 +80,13 @@ def test_every_link_is_counted_once_across_stars_and_tiles(spark):
     assert found == [(number, max(n - 1, 0)) for number, n in enumerate(n_alike)]
 
 
+def test_the_same_documents_stay_when_the_duplicates_are_too_many_to_broadcast(spark):
+    texts = [prose(number % 12, 30) for number in range(40)] + [prose(0, 31), None]
+    with support.settings(spark, {TASK_ROWS_SETTING: 8}):
+        kept = rows_of(drop_near_duplicates(documents(spark, texts)), "doc_id", "text")
+    assert kept == [*enumerate(texts[:12]), (41, None)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = odd_documents(spark, ["row", "stays", "component_id", "suspect", "node"])
     records = [(200, prose("x")), (201, prose("x")), (201, prose("y")), (202, prose("y") + " more")]
