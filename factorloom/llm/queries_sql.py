@@ -2,15 +2,16 @@
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE worded AS (
-    SELECT doc_id, coalesce(regexp_extract_all(
+    SELECT doc_id, row_number() OVER () AS row_no, coalesce(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ), []) AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), lambda place: array_to_string(words[place : place + 4], ' ')
-    )) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM placed
+    WINDOW five AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR count(*) OVER five = 5
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
