@@ -36,14 +36,17 @@ class RandomTokens:
     min_evidence: float = 10.0
 
 
-def find_secrets(docs: DataFrame, random: RandomTokens, keep: Sequence[str] = ID_ONLY) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, random: RandomTokens, keep: Sequence[str] = ID_ONLY, with_names: bool = False
+) -> DataFrame:
     """Each whole text's ``secrets``: their ``kind``, ``start`` and exclusive ``end`` in code points.
 
-    They are ordered by start, then as in ``KINDS``. An assignment's span is its value. Spans of different
-    patterns may overlap, but a random token that lies within an earlier span isn't reported again. Each
-    row gives one row, and a NULL or empty text has no secrets.
+    They are ordered by start, then as in ``KINDS``. An assignment's span is its value or, ``with_names``,
+    the whole match from its name on. Spans of different patterns may overlap, but a random token that lies
+    within an earlier span isn't reported again. Each row gives one row, and a NULL or empty text has no
+    secrets.
     """
-    return project(docs, *Carried(keep, ["secrets"]).names, secrets=_secrets(random))
+    return project(docs, *Carried(keep, ["secrets"]).names, secrets=_secrets(random, with_names))
 
 
 def redact_secrets(
@@ -64,8 +67,9 @@ def redact_secrets(
     return carried.restore(derive(found, text=f"IF(size(secrets) = 0, text, {blanked})", n_secrets="size(secrets)"))
 
 
-def _secrets(random: RandomTokens) -> str:
-    assigned = let("value", f"length(regexp_extract(hit, {_ASSIGN}, 2))", f"IF(value >= {_MIN_ASSIGNED}, value, 0)")
+def _secrets(random: RandomTokens, with_names: bool) -> str:
+    covered = f"IF(value >= {_MIN_ASSIGNED}, {'length(hit)' if with_names else 'value'}, 0)"
+    assigned = let("value", f"length(regexp_extract(hit, {_ASSIGN}, 2))", covered)
     evidence = random.models.log_likelihood_ratio("replace(hit, '=')")
     varied = f"hit RLIKE '[A-Za-z]' AND size(array_distinct(split(hit, ''))) >= {_MIN_DIFFERENT}"
     is_random = f"{varied} AND {evidence} > {double(random.min_evidence)}"

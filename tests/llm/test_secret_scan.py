@@ -23,9 +23,9 @@ def tokens(spark):
     return RandomTokens(fit_character_models(bootstrap_samples(read_input(spark, data_dir("sf0.01"), "documents"))))
 
 
-def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+def base_spans(text: str | None, with_names: bool = False) -> list[tuple[str, int, int]]:
     text = text or ""
-    found = [("assign", *m.span(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = [("assign", *m.span(0 if with_names else 2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -36,12 +36,28 @@ def test_the_shared_documents(spark):
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(spans))
     found = by_id(spans)
     for doc in shared_rows("documents"):
-        expected, row = base_spans(doc["text"]), found[doc["doc_id"]]
+        expected, row = base_spans(doc["text"], with_names=True), found[doc["doc_id"]]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
         assert row[1:4] == tuple(sum(span[0] == kind for span in expected) for kind in BASE_KINDS)
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
 
 
+def test_the_listed_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    expected = {
+        "😀 my_PassWord' : 'abcdef' token=short": "assign:5:24",
+        f"token={'0f' * 12} apikey:AKIA{'Z' * 16}": "assign:0:30,hex:6:30,assign:31:58,access:38:58",
+        f"secret={RANDOM} {RANDOM}": "assign:0:31,random:32:56",
+        "token=abcde": "",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_spans(spark, str(tmp_path)))
+    for number, listed in enumerate(expected.values()):
+        row, base = found[number], listed.partition(",random")[0]
+        assert row[1:4] == tuple(listed.count(kind) for kind in BASE_KINDS)
+        assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(base.encode()).hexdigest())
+
+
 def test_base_spans_are_those_of_a_regular_expression_search(spark, tokens):
     rng = random.Random(2)
     pieces = ["token", "SeCreT", "api_key", "toKen", *":= '\"\n😀é.", "AKIA", "Z9" * 4, "abc12", "0f" * 6, RANDOM]
